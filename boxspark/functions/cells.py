@@ -19,9 +19,9 @@ def fits(cell: str) -> str:
     if cell in _PAIRS:
         return f"(({cell} RLIKE r'{_PAIRS[cell]}') IS TRUE)"
     sign = "-?" if cell == "val" else ""
-    # Nine cells in ten are one digit, which a comparison tells much faster than a pattern.
-    one_digit = f"octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '9'"
-    return rf"(({one_digit} OR {cell} RLIKE r'\A\s*{sign}{_NUMBER}\s*\z') IS TRUE)"
+    # Nine cells in ten hold a small number, which a set tells much faster than a pattern.
+    small = tuple(map(str, range(11)))
+    return rf"(({cell} IN {small} OR {cell} RLIKE r'\A\s*{sign}{_NUMBER}\s*\z') IS TRUE)"
 
 
 def counts_fit() -> str:

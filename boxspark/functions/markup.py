@@ -1,99 +1,75 @@
-"""Reading elements and text out of stored HTML with Spark's regular expressions.
+"""Reading elements and text out of one stored HTML page.
 
-The patterns are possessive, so that a broken page costs no backtracking.
+Spark's own functions cannot decode entities and would scan a page once per field, so these helpers
+run in Python, on Arrow batches. The patterns are possessive: a broken page costs no backtracking.
 """
 
-from html.entities import html5
+import html
+import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from boxspark.functions.text import let
+from boxspark.functions.text import WHITE_SPACE
 
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ATTRIBUTE = r"""\s*+[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-_ANY_TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-_ENTITY_OR_TEXT = r"[^&]++|&(?:#[xX]\p{XDigit}++|#\d++|[A-Za-z]\p{Alnum}*+)?+;?+"
 
-# HTML has no NUL character: ``visible`` removes it and no entity decodes to it.
-_SEPARATOR = "\x00"
+# Comments, scripts and styles. This pattern and TABLE_TAG mean the same to Spark as to Python.
+HIDDEN = r"(?is)<(?:!--.*?(?:-->|$)|(script|style)\b.*?(?:</\1\s*>|$))"
+TABLE_TAG = rf"<(?i:table)(?=[\s/>]){_REST_OF_TAG}"
 
 
-def opening_tag(name: str, attribute: str | None = None, value: str = _VALUE) -> str:
-    """A pattern for an opening tag. With ``attribute``, one that has it; its value is group 1."""
-    if attribute is None:
-        return rf"<(?i:{name})(?=[\s/>]){_REST_OF_TAG}"
+def _tag_with(name: str, attribute: str, value: str = _VALUE) -> str:
     return rf"<(?i:{name})\s(?:{_ATTRIBUTE})*?\s*+(?i:{attribute})\s*+=\s*+{value}{_REST_OF_TAG}"
 
 
-def content_before(tags: str) -> str:
-    """A pattern for all markup up to the next of the given tags, such as ``/td|tr``."""
+def _content_before(tags: str) -> str:
     return rf"(?:[^<]++|<(?!(?i:{tags})[\s/>]))*+"
 
 
 # End tags of cells are optional in HTML. A cell that the end of the page cuts off is no cell.
-CELL_CONTENT = f"({content_before('/?t[dhr]|/table')})(?=<)"
-
+_CELL_CONTENT = f"({_content_before('/?t[dhr]|/table')})(?=<)"
 
-def visible(html: Column | str) -> Column:
-    """The page without its comments, scripts and styles."""
-    return F.replace(F.regexp_replace(html, _HIDDEN, ""), F.lit(_SEPARATOR))
+_TABLE = re.compile(f"{TABLE_TAG}({_content_before('/?table')})")
+_CELL = re.compile(rf"<(?i:td)(?=[\s/>]){_REST_OF_TAG}{_CELL_CONTENT}")
+_CLASSED_CELL = re.compile(_tag_with("td", "class") + _CELL_CONTENT)
+_LINK = re.compile(_tag_with("a", "href"))
+_ANY_TAG = re.compile(rf"</?[A-Za-z]{_REST_OF_TAG}")
+_ENTITY = re.compile(r"&#?\w{1,32};?")
 
 
-def span_by_id(page: Column, element_id: str) -> Column:
-    """The markup in the first span with this id, spans within it included; empty without one."""
-    start = opening_tag("span", "id", rf"""(["']?){element_id}\1(?![\w-])""")
-    flat = content_before("/?span")
-    content = rf"((?:{flat}<(?i:span){flat}</(?i:span))*+{flat})"
-    return F.regexp_extract(page, start + content, 2)
+def visible(page: str) -> str:
+    return re.sub(HIDDEN, "", page)
 
 
-def first_link(markup: Column) -> Column:
-    """Where the first link leads; null without one."""
-    targets = F.regexp_extract_all(markup, F.lit(opening_tag("a", "href")), 1)
-    return decode_entities(F.get(targets, 0))
+def plain_text(markup: str) -> str:
+    """The text of some markup: tags removed, entities decoded and ends trimmed."""
+    text = _ANY_TAG.sub("", markup) if "<" in markup else markup
+    return (_decoded(text) if "&" in text else text).strip(WHITE_SPACE)
 
 
-def plain_texts(markups: Column) -> Column:
-    """The texts of an array of markup: tags removed, entities decoded and ends trimmed.
+def table_cells(page: str) -> list[list[str]]:
+    """For each table, the markup in its td elements."""
+    return [_CELL.findall(table) for table in _TABLE.findall(page)]
 
-    The entries are cleaned as one text, which takes three scans rather than three per entry.
-    """
-    ended = F.concat(F.lit(_SEPARATOR), F.array_join(markups, _SEPARATOR), F.lit(_SEPARATOR))
-    within_entry = _ANY_TAG.replace("[^", r"[^\x00")
-    text = decode_entities(F.regexp_replace(ended, within_entry, ""))
-    return F.slice(F.split(text, r"(?:(?<!\s)\s++)?+\x00\s*+"), 2, F.size(markups))
 
+def classed_cells(page: str) -> list[tuple[str, str]]:
+    """Class and markup of every td element that has a class."""
+    return _CLASSED_CELL.findall(page)
 
-def decode_entities(text: Column) -> Column:
-    """Replace named and numeric character entities. Unknown names stay as they are."""
-    known = _SEPARATOR.join(f"&{name}\r{character}" for name, character in html5.items())
-    by_name = F.str_to_map(F.lit(known), F.lit(_SEPARATOR), F.lit("\r"))
 
-    def decode(piece: Column) -> Column:
-        return (
-            F.when(~piece.startswith("&"), piece)
-            .when(piece.startswith("&#"), _numeric_entity(piece))
-            .otherwise(F.coalesce(by_name[piece], piece))
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
-    return F.array_join(F.transform(pieces, decode), "")
+def span_by_id(page: str, element_id: str) -> str:
+    """The markup in the first span with this id, spans within it included; empty without one."""
+    start = _tag_with("span", "id", rf"""["']?{element_id}(?![\w-])""")
+    flat = _content_before("/?span")
+    found = re.search(rf"{start}((?:{flat}<(?i:span){flat}</(?i:span))*+{flat})", page)
+    return found[1] if found else ""
 
 
-def _numeric_entity(entity: Column) -> Column:
-    digits = F.regexp_extract(entity, r"\A&#[xX]?0*+(\p{XDigit}{1,7});?\z", 1)
-    decimal = F.when(entity.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits)
+def first_link(markup: str) -> str | None:
+    """Where the first link leads."""
+    found = _LINK.search(markup)
+    return _decoded(found[1]) if found else None
 
-    def character(code: Column) -> Column:
-        is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        # The leading byte-order mark keeps the decoder from swallowing an encoded one.
-        encoded = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
-        return F.when(is_valid, F.decode(encoded, "UTF-32")).otherwise("\ufffd")
 
-    # Browsers read the codes 128 to 159 as Windows-1252, and old pages count on it.
-    legacy = {chr(code): bytes([code]).decode("cp1252", "ignore") for code in range(128, 160)}
-    meant = "".join(letter or control for control, letter in legacy.items())
-    return F.translate(let(decimal.try_cast("int"), character), "".join(legacy), meant)
+def _decoded(text: str) -> str:
+    return _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)

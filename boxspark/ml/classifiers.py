@@ -26,6 +26,7 @@ from boxspark.columns import LEVEL_FEATURES, LEVEL_SCORES, LEVELS
 from boxspark.functions.numeric import named
 from boxspark.ml.levels import SEED, fill_formulas, with_levels, with_test_rows
 from boxspark.ml.models import Scaler, dot
+from boxspark.operators.distribution import use_all_cores
 from boxspark.session import run_together
 from boxspark.sources.tables import require_columns
 from boxspark.storage import materialize
@@ -35,8 +36,10 @@ FOREST_TREES = 100
 FOREST_DEPTH = 8
 HIDDEN_UNITS = 100
 NET_ITERATIONS = 300
+# Training ends early once twenty iterations gain less than this share of the first loss.
+NET_TOLERANCE = 0.01
 SVM_WAVES = 32
-SVM_ITERATIONS = 30
+SVM_ITERATIONS = 20
 
 # Declares three classes even if the training rows happen to lack one.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}
@@ -53,7 +56,8 @@ class Split:
     @classmethod
     def of(cls, seasons: DataFrame, seed: int = SEED) -> "Split":
         marked = with_test_rows(with_levels(seasons), seed)
-        rows = materialize(marked.select("row_id", "level", "level_code", "is_test", *LEVEL_FEATURES))
+        kept = marked.select("row_id", "level", "level_code", "is_test", *LEVEL_FEATURES)
+        rows = materialize(use_all_cores(kept))
         return cls(rows, Scaler.fit(rows.where("NOT is_test"), LEVEL_FEATURES), seed)
 
     @property
@@ -100,7 +104,7 @@ def _neural_net(split: Split) -> list[Transformer]:
     net = MultilayerPerceptronClassifier(
         layers=[len(LEVEL_FEATURES), HIDDEN_UNITS, len(LEVELS)],
         maxIter=NET_ITERATIONS,
-        tol=1e-3,
+        tol=NET_TOLERANCE,
         seed=split.seed,
     )
     return [*stages, net.fit(_through(stages, split.training))]

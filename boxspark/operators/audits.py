@@ -40,7 +40,7 @@ def contradictions(raw: DataFrame, team_games: DataFrame) -> DataFrame:
         for name, (expected, found) in checks.items()
     )
     return (
-        team_games.join(players, list(games.SIDE))
+        games.join_sides(team_games, players)
         .selectExpr("game_id", "team", f"inline(array({rows}))")
         .where("expected != found")
     )

@@ -37,11 +37,13 @@ def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_hash", F.xxhash64(*keys)).hint("rebalance", "_hash").drop("_hash")
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with few splits over the cores before rows that are costly to parse.
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows that are costly to process over the cores, if their scan has too few splits.
 
     Pages and files compress so well that a small table can hide minutes of parsing in one split.
-    A table with enough splits, as any large one has, is left alone.
+    A table with enough splits, as any large one has, is left alone. Name the ``scan`` if ``rows``
+    has been shuffled since.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits * 2 <= cores else rows

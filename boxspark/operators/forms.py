@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.functions.json_text import json_list, json_number, json_object
+from boxspark.functions.numeric import computed_once
 from boxspark.operators.distribution import broadcast_if_small
 from boxspark.operators.ordering import keep_first
 from boxspark.storage import materialize
@@ -29,7 +30,7 @@ def model_catalog(store: DataFrame) -> DataFrame:
         store.selectExpr("*", f"{json_object('config')} AS settings")
         .selectExpr(
             *("*", "settings['Model Name'] AS model_name", "settings IS NOT NULL AS readable"),
-            f"transform({entries}, (entry, index) -> {_field()}) AS fields",
+            computed_once({"fields": f"transform({entries}, (entry, index) -> {_field()})"}),
         )
         .selectExpr("*", f"{slots} AS slots", "zeroifnull(array_size(features)) AS n_features")
         .selectExpr(
@@ -79,7 +80,7 @@ def read_forms(requests: DataFrame, models: DataFrame) -> DataFrame:
         .join(models, "model_name", "left")
         .selectExpr("*", f"{given} AS given")
         .selectExpr("*", f"{numbers} AS numbers")
-        .selectExpr("*", f"if(sent_keys IS NULL, NULL, {values}) AS values")
+        .selectExpr("*", computed_once({"values": f"if(sent_keys IS NULL, NULL, {values})"}))
         .selectExpr("* EXCEPT (sent_keys, sent_values, given, numbers)", f"{status} AS status")
     )
 

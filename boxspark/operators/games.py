@@ -11,11 +11,10 @@ from boxspark.columns import AMOUNTS, GAME_ORDER, TEAM_SEASON
 from boxspark.functions import cells
 from boxspark.functions.numeric import unpack
 from boxspark.functions.text import fold_name, folds_to_nothing
-from boxspark.operators.lines import FETCH, parse_lines
+from boxspark.operators.lines import FETCH, parse_lines, without_repeats
 from boxspark.operators.ordering import has_large_group, keep_first, number_rows
 from boxspark.operators.totals import sums
 from boxspark.sources.tables import RAW_CELLS
-from boxspark.storage import materialize
 
 GAME_COLUMNS = ("game_id", "league_id", "season", "stage", "round_no")
 RESULT_COLUMNS = (*GAME_COLUMNS, "home_team", "away_team", "home_pts", "away_pts")
@@ -141,10 +140,14 @@ def with_total_columns(sides: DataFrame) -> DataFrame:
     return sides.selectExpr("*", *totals).drop("team_totals", "opp_totals")
 
 
-def with_game_numbers(sides: DataFrame, keys: tuple[str, ...] = TEAM_SEASON) -> DataFrame:
-    """Add ``game_no`` and ``last3``: a game's place among its team's, and if it is a recent one."""
-    sides = materialize(sides)
-    sliced = has_large_group(sides, keys)
+def with_game_numbers(
+    sides: DataFrame, results: DataFrame, keys: tuple[str, ...] = TEAM_SEASON
+) -> DataFrame:
+    """Add ``game_no`` and ``last3``: a game's place among its team's, and if it is a recent one.
+
+    The ``results`` tell how many games a team can have, so ``sides`` need not be run to find out.
+    """
+    sliced = has_large_group(both_sides(results), TEAM_SEASON)
     backwards = [F.desc(name) for name in GAME_ORDER]
     numbered = number_rows(sides, keys, GAME_ORDER, "game_no", sliced=sliced)
     numbered = number_rows(numbered, keys, backwards, "from_end", sliced=sliced)
@@ -152,9 +155,17 @@ def with_game_numbers(sides: DataFrame, keys: tuple[str, ...] = TEAM_SEASON) ->
 
 
 def player_lines(raw: DataFrame) -> DataFrame:
-    """The accepted player lines of every fetch, without repeats."""
+    """The accepted player lines of every fetch, without repeats and partitioned by side."""
     listed = raw.select(*SIDE, "line_no", *RAW_CELLS).where(~folds_to_nothing("player"))
-    return parse_lines(listed).distinct().withColumn("player", fold_name("player"))
+    return without_repeats(parse_lines(listed), raw, SIDE).withColumn("player", fold_name("player"))
+
+
+def join_sides(sides: DataFrame, per_side: DataFrame) -> DataFrame:
+    """Join team games with sums of ``player_lines``, which stay where they are.
+
+    Lines compress so well that Spark would take them for small enough to broadcast.
+    """
+    return sides.join(per_side.hint("merge"), list(SIDE))
 
 
 def player_games(raw: DataFrame, sides: DataFrame) -> DataFrame:
@@ -162,10 +173,5 @@ def player_games(raw: DataFrame, sides: DataFrame) -> DataFrame:
 
     Lines of one name on one side are one player. Someone listed with no time has played the game.
     """
-    players = (
-        player_lines(raw)
-        .repartition(*SIDE)
-        .groupBy(*SIDE, "player")
-        .agg(F.max("starter").alias("starter"), *sums(AMOUNTS))
-    )
-    return sides.join(players, list(SIDE))
+    players = player_lines(raw).groupBy(*SIDE, "player")
+    return join_sides(sides, players.agg(F.max("starter").alias("starter"), *sums(AMOUNTS)))

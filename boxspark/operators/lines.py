@@ -12,6 +12,7 @@ from boxspark.columns import AMOUNTS
 from boxspark.functions import cells
 from boxspark.functions.numeric import named
 from boxspark.functions.text import fold_name
+from boxspark.operators.ordering import has_large_group
 from boxspark.sources.tables import RAW_CELLS
 
 FETCH = ("game_id", "fetched_at")
@@ -34,16 +35,24 @@ def fold_names(parsed: DataFrame) -> DataFrame:
     return folded.withColumn("is_total", F.col("player") == "")
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """The accepted lines of every fetch, typed and without repeats.
+def without_repeats(lines: DataFrame, raw: DataFrame, keys: tuple[str, ...] = FETCH) -> DataFrame:
+    """The distinct ``lines``, partitioned by ``keys`` for the steps that follow.
 
-    Repeats collapse in the task that reads them, so even a flood of copies is never shuffled.
+    One shuffle does both. Only if a fetch in ``raw`` is too large for a task, as a flood of copies
+    would make it, are the copies first collapsed by the tasks that read them.
     """
-    return fold_names(parse_lines(raw).distinct())
+    if has_large_group(raw, FETCH):
+        return lines.distinct().repartition(*keys)
+    return lines.repartition(*keys).distinct()
+
+
+def current_lines(raw: DataFrame) -> DataFrame:
+    """The accepted lines of each game's latest fetch, typed and without repeats."""
+    return fold_names(of_latest_fetch(without_repeats(parse_lines(raw), raw), raw))
 
 
 def unreadable_lines(raw: DataFrame) -> DataFrame:
-    """The lines that ``typed_lines`` drops, with their raw cells and the names of the bad ones."""
+    """The lines that ``parse_lines`` drops, with their raw cells and the names of the bad ones."""
     faults = ", ".join(f"if({cells.fits(cell)}, NULL, '{cell}')" for cell in cells.COUNT_CELLS)
     reason = f"'unreadable ' || concat_ws(', ', {faults}) AS reason"
     return raw.where(f"NOT {cells.counts_fit()}").distinct().selectExpr("*", reason)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from boxspark.columns import PLAYER_METRICS, TEAM_METRICS
+from boxspark.columns import AMOUNTS, PLAYER_METRICS, TEAM_METRICS
 from boxspark.functions.numeric import denoised, named, ratio, whole_part
-from boxspark.operators.totals import box_figures
+from boxspark.operators.totals import CONTEXT, box_figures
 
 # The metrics that grow with every game played. Reports show them per game; the rest are rates.
 CUMULATIVE_METRICS = ("gscore", "sc_poss", "nsc_poss", "touches", "versatility", "win_score")
@@ -167,7 +167,10 @@ def player_figures(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         name: f"{name} / games" if name in CUMULATIVE_METRICS else name for name in PLAYER_METRICS
     }
     figures = named(box_figures(per_game=True) | metrics)
-    return with_player_metrics(totals).selectExpr(*keys, "games", *figures)
+    # As doubles that cannot be null, the amounts need no null or overflow checks in generated code.
+    plain = [f"coalesce(double({name}), 0D) AS {name}" for name in (*AMOUNTS, *CONTEXT)]
+    measured = with_player_metrics(totals.selectExpr(*keys, "games", *plain))
+    return measured.selectExpr(*keys, "games", *figures)
 
 
 def team_figures(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,12 @@
 """Scraping of stored calendar and game pages."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from boxspark.functions import markup
 from boxspark.operators.ordering import keep_first
@@ -37,12 +42,14 @@ TEAM_SPANS = (
 
 CALENDAR = ("league_id", "season", "stage")
 
+_CALENDAR_FIELDS = """games array<struct<
+    round_no int, slot int, home_team string, result string, away_team string, game_code string>>"""
+_GAME_FIELDS = "teams array<string>, cells array<array<string>>, reason string"
+
 
 def newest_pages(pages: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Per key, the page fetched last among those without a ``reason`` to be set aside."""
-    order = [F.col("reason").isNotNull(), F.desc("fetched_at"), F.desc("page_id")]
-    # Filtering first would make Spark evaluate the scrape twice, once for the filter alone.
-    return keep_first(pages, keys, order).where("reason IS NULL")
+    return keep_first(pages.where("reason IS NULL"), keys, [F.desc("fetched_at"), F.desc("page_id")])
 
 
 def set_aside(pages: DataFrame) -> DataFrame:
@@ -52,7 +59,7 @@ def set_aside(pages: DataFrame) -> DataFrame:
 
 def check_calendar_pages(pages: DataFrame) -> DataFrame:
     """Add ``reason``: why a calendar page cannot be used, null if it can."""
-    has_table = markup.visible("html").rlike(markup.opening_tag("table"))
+    has_table = F.regexp_replace("html", markup.HIDDEN, "").rlike(markup.TABLE_TAG)
     reason = F.when(F.col("html").isNull(), "no_html").when(~has_table, "no_table")
     return pages.withColumn("reason", reason)
 
@@ -62,25 +69,8 @@ def calendar_games(checked: DataFrame) -> DataFrame:
 
     A page has one table per round, whose cells come in triples of home team, result and away team.
     """
-    table = f"{markup.opening_tag('table')}({markup.content_before('/?table')})"
-    tables = F.regexp_extract_all(markup.visible("html"), F.lit(table), 1)
-    cell = markup.opening_tag("td") + markup.CELL_CONTENT
-    triples = """transform(array_repeat(0, int(size(cells) div 3)),
-                           (unused, slot) -> slice(cells, 3 * slot + 1, 3))"""
-    link = markup.first_link(F.col("triple")[1])
-    return (
-        newest_pages(checked, CALENDAR)
-        .select(*CALENDAR, F.posexplode(tables).alias("table_index", "table"))
-        .withColumn("cells", F.regexp_extract_all("table", F.lit(cell), 1))
-        .select(*CALENDAR, "table_index", F.posexplode(F.expr(triples)).alias("index", "triple"))
-        .withColumn("texts", markup.plain_texts(F.col("triple")))
-        .withColumn("game_code", F.substring_index(link, "?p=", -1))
-        .selectExpr(
-            *CALENDAR,
-            *("table_index + 1 AS round_no", "index + 1 AS slot"),
-            *("texts[0] AS home_team", "texts[1] AS result", "texts[2] AS away_team", "game_code"),
-        )
-    )
+    chosen = newest_pages(checked, CALENDAR).select(*CALENDAR, "html")
+    return _parsed(chosen, _read_calendar, _CALENDAR_FIELDS).select(*CALENDAR, F.inline("games"))
 
 
 def scrape_game_pages(pages: DataFrame) -> DataFrame:
@@ -89,28 +79,7 @@ def scrape_game_pages(pages: DataFrame) -> DataFrame:
     A page is readable, with a null ``reason``, if its lists are equally long and not empty. The
     markup is left behind here, before any shuffle.
     """
-    page = F.col("page")
-    cell = F.lit(markup.opening_tag("td", "class") + markup.CELL_CONTENT)
-    spans = F.array(*(markup.span_by_id(page, span) for span in TEAM_SPANS))
-    wanted = ", ".join(f"'{name}'" for name in CELL_CLASSES.values())
-    by_class = f"transform(array({wanted}), c -> filter(texts, (text, i) -> classes[i] = c))"
-    reason = """CASE
-        WHEN classes IS NULL THEN 'no_html'
-        WHEN exists(cells, list -> size(list) != size(cells[0])) THEN 'uneven_cells'
-        WHEN size(cells[0]) = 0 THEN 'no_cells'
-    END"""
-    others = [name for name in pages.columns if name != "html"]
-    return (
-        pages.select(*others, markup.visible("html").alias("page"))
-        .select(
-            *others,
-            markup.plain_texts(spans).alias("teams"),
-            F.regexp_extract_all(page, cell, 1).alias("classes"),
-            markup.plain_texts(F.regexp_extract_all(page, cell, 2)).alias("texts"),
-        )
-        .withColumn("cells", F.expr(by_class))
-        .selectExpr(*others, "teams", "cells", f"{reason} AS reason")
-    )
+    return _parsed(pages, _read_game, _GAME_FIELDS)
 
 
 def page_lines(scraped: DataFrame) -> DataFrame:
@@ -127,3 +96,42 @@ def page_lines(scraped: DataFrame) -> DataFrame:
         .withColumn("home", F.expr("home_total = 0 OR line_no <= home_total"))
         .selectExpr(*others, "line_no", "home", "teams[if(home, 0, 1)] AS team", *CELL_CLASSES)
     )
+
+
+def _read_calendar(html: str) -> tuple:
+    games = []
+    for round_no, cells in enumerate(markup.table_cells(markup.visible(html)), start=1):
+        for slot, triple in enumerate(zip(cells[::3], cells[1::3], cells[2::3]), start=1):
+            link = markup.first_link(triple[1])
+            code = link and link.rpartition("?p=")[2]
+            games.append((round_no, slot, *map(markup.plain_text, triple), code))
+    return (games,)
+
+
+def _read_game(html: str | None) -> tuple:
+    if html is None:
+        return None, None, "no_html"
+    page = markup.visible(html)
+    cells = {name: [] for name in CELL_CLASSES.values()}
+    for name, content in markup.classed_cells(page):
+        if name in cells:
+            cells[name].append(markup.plain_text(content))
+    lengths = set(map(len, cells.values()))
+    if len(lengths) > 1 or lengths == {0}:
+        return None, None, "uneven_cells" if len(lengths) > 1 else "no_cells"
+    teams = [markup.plain_text(markup.span_by_id(page, span)) for span in TEAM_SPANS]
+    return teams, list(cells.values()), None
+
+
+def _parsed(pages: DataFrame, read: Callable[[str], tuple], fields: str) -> DataFrame:
+    """``pages`` with ``html`` replaced by the ``fields`` that ``read`` finds in it."""
+    added = StructType.fromDDL(fields)
+    arrow_type = to_arrow_type(added)
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([read(html.as_py()) for html in batch["html"]], arrow_type)
+            kept = batch.drop_columns("html")
+            yield pa.record_batch(kept.columns + found.flatten(), kept.schema.names + added.names)
+
+    return pages.mapInArrow(read_batches, StructType([*pages.drop("html").schema, *added]))

@@ -26,13 +26,20 @@ class Archive:
         """The archive with just the results that meet the condition."""
         return replace(self, results=self.results.where(condition))
 
+    def settled(self) -> "Archive":
+        """The same archive with its results computed once, for jobs that read them repeatedly."""
+        return replace(self, results=materialize(self.results))
+
     def narrowed(self) -> "Archive":
-        """The same archive; if it has few results, the lines of other games are dropped unparsed."""
-        results = materialize(self.results)
+        """``settled``; and if there are few results, other games' lines are dropped at the scan."""
+        results = self.settled().results
         return Archive(prefilter(self.lines, results.select("game_id")), results)
 
     def team_games(self) -> DataFrame:
         return games.team_games(self.lines, self.results)
 
+    def numbered_games(self) -> DataFrame:
+        return games.with_game_numbers(self.team_games(), self.results)
+
     def player_games(self) -> DataFrame:
         return games.player_games(self.lines, self.team_games())

@@ -56,7 +56,7 @@ def box_line_load(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """
     out = output_folder(spark, out)
     raw = read_table(spark, data_dir, "box_lines")
-    accepted = lines.of_latest_fetch(lines.typed_lines(raw), raw).select(
+    accepted = lines.current_lines(raw).select(
         "game_id", "line_no", "league_id", "season", "home", *lines.TYPED_COLUMNS
     )
     rejected = lines.of_latest_fetch(lines.unreadable_lines(raw), raw)
@@ -112,7 +112,7 @@ def game_results(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def team_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every counted game from both sides, with own and opponent totals; written by season."""
-    sides = games.with_game_numbers(Archive.read(spark, data_dir).team_games())
+    sides = Archive.read(spark, data_dir).settled().numbered_games()
     table = games.with_total_columns(sides).select(
         "game_id", "team", *_GAME_CONTEXT, *AMOUNTS, *(f"opp_{name}" for name in AMOUNTS)
     )
@@ -121,9 +121,8 @@ def team_games(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 
 def player_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each listed player's numbers in every counted game, with its context; written by season."""
-    archive = Archive.read(spark, data_dir)
-    sides = games.with_game_numbers(archive.team_games().drop("team_totals", "opp_totals"))
-    table = games.player_games(archive.lines, sides).select(
+    archive = Archive.read(spark, data_dir).settled()
+    table = games.player_games(archive.lines, archive.numbered_games()).select(
         "game_id", "team", "player", *_GAME_CONTEXT, "starter", *AMOUNTS
     )
     return write_table(table, f"{output_folder(spark, out)}/player_games", ["season"])

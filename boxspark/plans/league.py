@@ -134,13 +134,9 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_segment_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scouting splits of every player at once; the standings say which opponents are strong."""
-    archive = Archive.read(spark, data_dir)
-    sides, table = run_together(
-        spark,
-        lambda: games.with_game_numbers(archive.team_games()),
-        lambda: rankings.standings(archive.results),
-    )
-    opponents = table.selectExpr(
+    archive = Archive.read(spark, data_dir).settled()
+    sides = archive.numbered_games()
+    opponents = rankings.standings(archive.results).selectExpr(
         *LEAGUE_SEASON, "team AS opp", "tier = 'top' AS vs_top", "tier = 'bottom' AS vs_bottom"
     )
     played = games.player_games(archive.lines, sides.join(opponents, [*LEAGUE_SEASON, "opp"]))

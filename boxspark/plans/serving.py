@@ -11,6 +11,7 @@ from boxspark.functions import decisions
 from boxspark.ml import classifiers, profiles
 from boxspark.ml.models import StoredModel
 from boxspark.operators import forms, reports, scoring, season_files
+from boxspark.operators.distribution import use_all_cores
 from boxspark.plans.archive import Archive
 from boxspark.plans.profiles import SERVED_PROFILES
 from boxspark.plans.season_files import read_lines
@@ -135,7 +136,8 @@ def season_files_to_served_models(
 
 def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
     models = forms.offered_models(read_table(spark, data_dir, "model_store"))
-    return forms.read_forms(read_table(spark, data_dir, "score_requests").distinct(), models)
+    requests = read_table(spark, data_dir, "score_requests")
+    return forms.read_forms(use_all_cores(requests.distinct(), scan=requests), models)
 
 
 def _inputs(valid: DataFrame, catalog: DataFrame, key: str, features: tuple[str, ...]) -> DataFrame:

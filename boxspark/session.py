@@ -16,6 +16,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the aggregation that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the metric formulas would fuse into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share most of their stages, but one job alone overflows the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep state for every game or request, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxspark.operators.distribution import use_all_cores
 from boxspark.operators.lines import fold_names, parse_lines
 from boxspark.sinks.revised import RevisedTable
 from boxspark.storage import materialize
@@ -38,7 +39,8 @@ class LineStore:
         """
         revision = self.table.next_revision() if revision is None else revision
         versions = materialize(raw.select(self.game, *self.version).distinct())
-        arrived = fold_names(parse_lines(raw)).unionByName(versions, allowMissingColumns=True)
+        typed = fold_names(use_all_cores(parse_lines(raw), scan=raw))
+        arrived = typed.unionByName(versions, allowMissingColumns=True)
         before = self.table.lookup(versions, revision, like=arrived)
         newest = (
             versions.union(before.select(*versions.columns))
@@ -46,8 +48,8 @@ class LineStore:
             .agg(F.max(F.struct(*self.version)).alias("newest"))
             .select(self.game, "newest.*")
         )
-        after = materialize(arrived.union(before).distinct().join(newest, newest.columns, "semi"))
-        self.table.commit(revision, after.select(*arrived.columns))
+        merged = arrived.union(before).distinct().join(newest, newest.columns, "semi")
+        after = self.table.commit(revision, merged.select(*arrived.columns))
         return _lines_of(before), _lines_of(after)
 
 

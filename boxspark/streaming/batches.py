@@ -20,14 +20,17 @@ from boxspark.storage import materialize
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch, materialised, and its number to ``handle``."""
+    """A writer that hands each batch and its number to ``handle``.
+
+    Every action on a batch runs it again. A handler that reads a costly or stateful batch more than
+    once materialises it first.
+    """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         # A stateful stream's own session has adaptive execution off. A union takes the session of
         # its left side, which gives the handler skew handling and right-sized tasks back.
-        rows = spark.range(0).select().unionByName(materialize(batch), allowMissingColumns=True)
-        handle(rows, number)
+        handle(spark.range(0).select().unionByName(batch, allowMissingColumns=True), number)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boxspark.columns import AMOUNTS, GAME_ORDER, PLAYER_FIGURES, PLAYER_SEASON, TEAM_SEASON
 from boxspark.operators import forms, games, lines, pages, scoring, season_files
+from boxspark.operators.distribution import use_all_cores
 from boxspark.operators.quantiles import long_values
 from boxspark.operators.rankings import recent_form
 from boxspark.operators.totals import sums
@@ -28,13 +29,13 @@ class LivePageLines:
         self.store = LineStore(spark, f"{folder}/lines", "game_code", ("fetched_at", "page_id"))
 
     def writer(self, game_pages: DataFrame) -> DataStreamWriter:
-        scraped = pages.scrape_game_pages(game_pages)
-        return for_each_batch(scraped, f"{self.folder}/checkpoint", self._apply)
+        return for_each_batch(game_pages, f"{self.folder}/checkpoint", self._apply)
 
     def read(self) -> DataFrame:
         return self.store.read().select("game_code", "line_no", "page_id", "home", *lines.TYPED_COLUMNS)
 
-    def _apply(self, scraped: DataFrame, number: int) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        scraped = materialize(pages.scrape_game_pages(use_all_cores(batch)))
         raw = pages.page_lines(scraped.where("reason IS NULL"))
         run_together(
             scraped.sparkSession,
@@ -97,7 +98,8 @@ class LiveTeamGames:
     def read(self) -> DataFrame:
         return games.with_total_columns(self.sides.read())
 
-    def _apply(self, states: DataFrame, number: int) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        states = materialize(batch)
         listed = states.withColumn("listing", F.col("listing").dropFields("fetched_at"))
         played = games.read_results(listed.select("*", "listing.*")).where("reason IS NULL")
         self.sides.commit(number, games.counted_sides(games.judge_box_scores(played)), states)
@@ -117,12 +119,13 @@ class LiveTeamForm:
         self.form = RevisedTable(spark, f"{folder}/form", TEAM_SEASON)
 
     def writer(self, fixtures: DataFrame) -> DataStreamWriter:
-        return for_each_batch(games.read_results(fixtures), f"{self.folder}/checkpoint", self._apply)
+        return for_each_batch(fixtures, f"{self.folder}/checkpoint", self._apply)
 
     def read(self) -> DataFrame:
         return self.form.read()
 
-    def _apply(self, arrived: DataFrame, number: int) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        arrived = materialize(games.read_results(batch))
         before = self.by_game.lookup(arrived, number, like=arrived)
         after = materialize(games.latest_fixtures(arrived.union(before)))
         new = self._sides(after)
@@ -150,13 +153,14 @@ class LiveSeasonMeans:
         self.sums = RevisedTable(spark, f"{folder}/season_sums", ["season", "metric"])
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
-        typed = season_files.type_lines(season_files.split_lines(files.dropDuplicates(["path"])))
-        return for_each_batch(typed, f"{self.folder}/checkpoint", self._apply)
+        first_seen = files.dropDuplicates(["path"])
+        return for_each_batch(first_seen, f"{self.folder}/checkpoint", self._apply)
 
     def read(self) -> DataFrame:
         return self.sums.read().selectExpr("* EXCEPT (total)", "try_divide(total, n) AS mean")
 
-    def _apply(self, typed: DataFrame, number: int) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        typed = materialize(season_files.type_lines(season_files.split_lines(batch)))
         rows = season_files.kept_rows(typed)
         per_file = (
             long_values(rows.where("season IS NOT NULL"), PLAYER_FIGURES, ["season", "path"])
