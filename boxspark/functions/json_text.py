@@ -9,11 +9,13 @@ _NUMBER = r"r'\A-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+\z'"
 def json_object(text: str) -> str:
     """A JSON object as a map of texts, values other than strings as JSON. Null for anything else.
 
-    ``from_json`` overlooks whatever follows the first value, so the text is read as the head of a
-    list that must end right after it.
+    ``from_json`` overlooks whatever follows the first value. So the text is read as the head of a
+    list whose next entry must be a seal that the text cannot contain: its own hash.
     """
-    parsed = f"from_json('[' || {text} || ']', 'array<map<string, string>>', {_STRICT})"
-    return f"get(get(filter(array({parsed}), objects -> size(objects) = 1), 0), 0)"
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""'[' || {text} || ', {{"seal": ' || {seal} || '}}]'"""
+    parsed = f"from_json({sealed}, 'array<map<string, string>>', {_STRICT})"
+    return f"get(get(filter(array({parsed}), list -> get(list, 1)['seal'] = {seal}), 0), 0)"
 
 
 def json_list(text: str) -> str:

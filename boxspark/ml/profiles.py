@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxspark.columns import PROFILE_FEATURES
 from boxspark.ml.blocks import Vectors
@@ -48,8 +49,10 @@ def _by_kmeans(seasons: DataFrame, scaler: Scaler) -> DataFrame:
 
 
 def _by_bisection(seasons: DataFrame, scaler: Scaler) -> DataFrame:
-    assembler = VectorAssembler(inputCols=scaler.outputs, outputCol="features")
-    vectors = assembler.transform(scaler.transform(seasons))
+    # Spark splits a cluster by nudging its centre in proportion to the centre's length. For centred
+    # data that first nudge would be nothing, so the vectors are moved off the origin.
+    moved = F.expr(f"array({', '.join(f'{name} + 1' for name in scaler.outputs)})")
+    vectors = scaler.transform(seasons).withColumn("features", array_to_vector(moved))
     estimator = BisectingKMeans(k=CLUSTERS, maxIter=10, seed=SEED, predictionCol="cluster")
     return estimator.fit(vectors).transform(vectors)
 

@@ -20,6 +20,9 @@ _CHUNK_ROWS = 64
 # Squared distances below this are what rounding leaves of identical vectors.
 _NOISE = 1e-24
 
+# Keeps divisions finite for rows on a centroid and for features without spread.
+_SOFTENING = 1e-4
+
 
 class Scores(NamedTuple):
     n: int
@@ -107,15 +110,11 @@ class Clustering:
 
     def _row_silhouette(self) -> Column:
         anchors, sizes = self._anchors(), self.sizes
-        offsets = [
-            radius - np.linalg.norm(points - centroid, axis=1).mean()
-            for points, centroid, radius in zip(anchors, self.centroids, self.radii)
-        ]
 
         @F.pandas_udf("double")
         def silhouette(own: pd.Series, vectors: pd.DataFrame) -> pd.Series:
             own, points = own.to_numpy(), vectors.to_numpy()
-            means = np.column_stack([_mean_distances(points, group) for group in anchors]) + offsets
+            means = np.column_stack([_mean_distances(points, *group) for group in anchors])
             is_own = own[:, None] == np.arange(len(sizes))
             near = means[is_own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
             far = np.where(is_own, np.inf, means).min(axis=1)
@@ -124,14 +123,38 @@ class Clustering:
 
         return silhouette("own", F.struct(*self.columns))
 
-    def _anchors(self) -> list[np.ndarray]:
-        """About ``ANCHORS`` rows of each cluster, drawn by a hash of their ids."""
+    def _anchors(self) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        """Per cluster: about ``ANCHORS`` rows, their weights, and how far their radius falls short.
+
+        The weights make the anchors lean to the same side of the centroid as the whole cluster.
+        """
         draw = F.shiftrightunsigned(F.xxhash64("row_id", F.lit("anchor")), 11) / 2.0**53
         rate = F.lit((ANCHORS / self.sizes).tolist())[F.col("own")]
         drawn = self.rows.where(draw < rate).select("own", *self.columns).toArrow().to_pandas()
-        return [group[self.columns].to_numpy() for _, group in drawn.groupby("own")]
-
-
-def _mean_distances(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        anchors = []
+        for (own, group), lean in zip(drawn.groupby("own"), self._mean_directions(), strict=True):
+            points = group[self.columns].to_numpy()
+            radii = np.linalg.norm(points - self.centroids[own], axis=1)
+            directions = (points - self.centroids[own]) / (radii[:, None] + _SOFTENING)
+            usual = directions.mean(axis=0)
+            centred = directions - usual
+            spread = centred.T @ centred + _SOFTENING * np.eye(len(usual))
+            weights = 1 / len(points) + centred @ np.linalg.solve(spread, lean - usual)
+            anchors.append((points, weights, self.radii[own] - weights @ radii))
+        return anchors
+
+    def _mean_directions(self) -> np.ndarray:
+        """Per cluster, the mean of the unit vectors from its centroid to its rows."""
+        scaled = ", ".join(f"avg({name} / radius)" for name in ("1", *self.columns))
+        rows = self.rows.selectExpr("*", f"sqrt(squares[own]) + {_SOFTENING} AS radius")
+        found = sorted(rows.groupBy("own").agg(F.expr(f"array({scaled})")).collect())
+        means = np.array([mean for _, mean in found])
+        return means[:, 1:] - means[:, :1] * self.centroids
+
+
+def _mean_distances(
+    points: np.ndarray, anchors: np.ndarray, weights: np.ndarray, shortfall: float
+) -> np.ndarray:
     chunks = np.array_split(points, len(points) // _CHUNK_ROWS + 1)
-    return np.concatenate([np.sqrt(pairwise_squares(c, anchors)).mean(axis=1) for c in chunks])
+    sampled = [np.sqrt(pairwise_squares(chunk, anchors)) @ weights for chunk in chunks]
+    return np.concatenate(sampled) + shortfall

@@ -57,11 +57,13 @@ def spectral_clusters(
 
 
 def _kernel_width(landmarks: np.ndarray) -> float:
-    """The usual squared distance from a landmark to the next one."""
-    if len(landmarks) < 2:
-        return 1.0
-    to_next = np.sort(pairwise_squares(landmarks, landmarks), axis=1)[:, 1]
-    return float(np.median(to_next)) or 1.0
+    """The usual squared distance from a landmark to its seventh neighbour.
+
+    That neighbour is the choice of Zelnik-Manor and Perona (2004). Narrower kernels split off small
+    groups that change with the draw of the landmarks.
+    """
+    by_distance = np.sort(pairwise_squares(landmarks, landmarks), axis=1)
+    return float(np.median(by_distance[:, min(7, len(landmarks) - 1)])) or 1.0
 
 
 def _leading_axes(shared: np.ndarray, count: int) -> np.ndarray:

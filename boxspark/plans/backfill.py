@@ -1,7 +1,5 @@
 """The runs that go all the way from stored pages to reports and to the unified dataset."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,20 +47,21 @@ def season_backfill(
     settings = {"first_round": first_round, "last_round": last_round, "lang": lang}
     ledger = Ledger(spark, f"{out}/finished_seasons", LEAGUE_SEASON, **settings)
 
-    calendars = ledger.unfinished(_calendar_pages(spark, data_dir, leagues, seasons))
+    all_calendars = _calendar_pages(spark, data_dir, leagues, seasons)
+    calendars = ledger.unfinished(all_calendars)
     in_range = reports.within_rounds(F.lit(first_round), F.lit(last_round))
     listed = materialize(_planned_games(spark, data_dir, calendars).where(in_range))
     if ledger.next_wave() and listed.isEmpty():
         return ledger.read()
 
     scraped = _scraped_pages(spark, data_dir, listed if leagues or seasons else None)
-    _set_aside(calendars, scraped, listed, f"{out}/set_aside", ledger.next_wave())
+    run_together(
+        spark,
+        lambda: write_table(pages.set_aside(all_calendars), f"{out}/unreadable_calendar_pages"),
+        lambda: write_table(pages.set_aside(scraped), f"{out}/unreadable_game_pages"),
+    )
     for wave in ledger.waves(listed, games_per_wave):
-        archive = _archive(wave, scraped)
-        sides = materialize(archive.team_games())
-        played = materialize(games.player_games(archive.lines, sides))
-        written = write_league_reports(sides, played, out, lang, keep_others=True)
-        ledger.enter(_summary(wave, sides, written))
+        ledger.enter(_write_wave(wave, scraped, out, lang, ledger.next_wave()))
     return ledger.read()
 
 
@@ -128,25 +127,20 @@ def _scraped_pages(spark: SparkSession, data_dir: str, listed: DataFrame | None)
 def _archive(listed: DataFrame, scraped: DataFrame) -> Archive:
     """Listed games with their lines. Pages meet their games whole, before they become lines."""
     chosen = pages.newest_pages(scraped, ("game_code",))
-    linked = chosen.join(listed.select("game_code", "game_id"), "game_code")
+    linked = materialize(chosen.join(listed.select("game_code", "game_id"), "game_code"))
     return Archive(pages.page_lines(linked), games.usable_results(games.read_results(listed)))
 
 
-def _set_aside(
-    calendars: DataFrame, scraped: DataFrame, listed: DataFrame, folder: str, wave: int
-) -> None:
-    unusable = {
-        "calendar_pages": pages.set_aside(calendars),
-        "game_pages": pages.set_aside(scraped),
-        "lines": lines.unreadable_lines(_archive(listed, scraped).lines),
-    }
-    run_together(
+def _write_wave(listed: DataFrame, scraped: DataFrame, out: str, lang: str, wave: int) -> DataFrame:
+    """Write the reports and rejected lines of some seasons, and return their summary."""
+    archive = _archive(listed, scraped)
+    sides, _ = run_together(
         listed.sparkSession,
-        *(
-            partial(write_table, rows, f"{folder}/{name}/wave={wave}")
-            for name, rows in unusable.items()
-        ),
+        lambda: materialize(archive.team_games()),
+        lambda: write_table(lines.unreadable_lines(archive.lines), f"{out}/rejected_lines/wave={wave}"),
     )
+    played = materialize(games.player_games(archive.lines, sides))
+    return _summary(listed, sides, write_league_reports(sides, played, out, lang, keep_others=True))
 
 
 def _summary(listed: DataFrame, sides: DataFrame, written: dict[str, DataFrame]) -> DataFrame:

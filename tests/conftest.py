@@ -1,14 +1,15 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from boxspark.operators import distribution, ordering
 from boxspark.session import build_session
+from boxspark.sinks import revised
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -44,3 +45,20 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_before(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Make a job stop, once, when it has written a revision but not yet published its marker."""
+    publish = revised.publish_marker
+
+    def arm(marker: str) -> None:
+        def publish_or_stop(session: SparkSession, path: str, content: dict) -> None:
+            if path.endswith(marker):
+                monkeypatch.setattr(revised, "publish_marker", publish)
+                raise RuntimeError("stopped on purpose")
+            publish(session, path, content)
+
+        monkeypatch.setattr(revised, "publish_marker", publish_or_stop)
+
+    return arm
