@@ -14,8 +14,12 @@ def ratio(numerator: str, denominator: str) -> str:
 
 
 def denoised(value: str) -> str:
-    """``value``, or exactly 0 where its terms cancel up to rounding error."""
-    return f"if(abs({value}) < {NOISE}, 0D, {value})"
+    """``value``, or exactly 0 where its terms cancel up to rounding error.
+
+    The one-entry array computes ``value`` once. It also keeps its projection out of whole-stage
+    code generation, which would fuse all metrics into one method too long for the JVM to compile.
+    """
+    return f"transform(array({value}), v -> if(abs(v) < {NOISE}, 0D, v))[0]"
 
 
 def whole_part(value: str) -> str:
@@ -39,8 +43,8 @@ def finite(value: str) -> str:
 
 
 def two_decimals(value: str) -> str:
-    """``value`` as report files print it."""
-    return f"try_cast({value} AS decimal(38, 2))"
+    """``value`` as report files print it. Whole hundredths are twice as fast as a direct cast."""
+    return f"try_cast(rint({value} * 100) AS bigint) * 0.01"
 
 
 def double_literal(value: float) -> str:

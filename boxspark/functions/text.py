@@ -17,11 +17,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def trimmed(text: Column | str) -> Column:
-    """``text`` without ASCII white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def blank_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.columns import LEVEL_FEATURES, LEVEL_SCORES, LEVELS
@@ -41,9 +41,6 @@ NET_TOLERANCE = 0.01
 SVM_WAVES = 32
 SVM_ITERATIONS = 20
 
-# Declares three classes even if the training rows happen to lack one.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}
-
 
 @dataclass(frozen=True)
 class Split:
@@ -63,12 +60,13 @@ class Split:
     @property
     def training(self) -> DataFrame:
         """All that a classifier is shown: the features and the ``label`` of the training rows."""
-        label = F.col("level_code").cast("double").alias("label", metadata=_LABEL_METADATA)
-        return self.rows.where("NOT is_test").select(label, *LEVEL_FEATURES)
+        return self.rows.where("NOT is_test").select(_label("level_code", LEVELS), *LEVEL_FEATURES)
 
 
 def fit_classifier(name: str, split: Split) -> PipelineModel:
     """Train one of ``CLASSIFIERS`` on the training rows."""
+    if split.training.isEmpty():
+        raise ValueError("there are no rated rows to train on")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(LEVELS))
     return PipelineModel([*CLASSIFIERS[name](split), naming])
 
@@ -129,7 +127,7 @@ def _svm(split: Split) -> list[Transformer]:
         machine = LinearSVC(
             maxIter=SVM_ITERATIONS, regParam=1e-3, rawPredictionCol=f"margin_{code}", predictionCol=""
         )
-        return machine.fit(expanded.withColumn("label", (F.col("label") == code).cast("double")))
+        return machine.fit(expanded.select(_label(f"label = {code}", ("rest", "it")), "features"))
 
     fits = (partial(against_the_rest, code) for code in range(len(LEVELS)))
     machines = run_together(expanded.sparkSession, *fits)
@@ -140,6 +138,12 @@ def _svm(split: Split) -> list[Transformer]:
     return [*stages, *margins, calibration.fit(_through(margins, expanded))]
 
 
+def _label(code: str, classes: Sequence[str]) -> Column:
+    """A label column that declares all its classes, even if the training rows lack one."""
+    declared = {"ml_attr": {"type": "nominal", "vals": list(classes)}}
+    return F.expr(f"double({code})").alias("label", metadata=declared)
+
+
 def _filled_features(scaler: Scaler) -> list[Transformer]:
     filled = {f"filled_{name}": formula for name, formula in fill_formulas(scaler).items()}
     return [_adding(named(filled)), _assembling(tuple(filled))]

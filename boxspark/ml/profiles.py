@@ -27,6 +27,8 @@ def fit_scaler(seasons: DataFrame) -> Scaler:
 
 def fit_profiles(seasons: DataFrame, scaler: Scaler, starts: int = STARTS) -> StoredModel:
     """The best of many k-means starts, as a model that can be stored and served."""
+    if seasons.isEmpty():
+        raise ValueError("there are no rows to cluster")
     with _vectors(seasons, scaler) as vectors:
         return StoredModel(FITTED_KEY, "clustering", scaler, fit_kmeans(vectors, CLUSTERS, starts))
 

@@ -24,13 +24,13 @@ def replay_table(
 ) -> DataFrame:
     """A whole stored table as a stream of several batches, as when a live table is first filled.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies; one with
-    too few is first copied, once, into more files below ``out``.
+    A batch is made of whole files. A table with enough files is streamed where it lies. One with too
+    few, or with columns that exist only in folder names, is first copied, once, to below ``out``.
     """
     table = read_table(spark, data_dir, name)
     folder, files = f"{data_dir}/{name}.parquet", table.inputFiles()
     is_flat = len({file.rpartition("/")[0] for file in files}) == 1
-    if len(files) < batches or not is_flat:
+    if (len(files) < batches or not is_flat) and not table.isEmpty():
         folder = f"{out}/replay/{name}"
         writer = table.withColumn("batch", _batch_of(table, batches)).write.partitionBy("batch")
         write_once(spark, folder, writer.mode("overwrite").parquet)

@@ -84,3 +84,11 @@ def test_points_matter_and_the_defensive_rating_does_not(spark, medium_tables):
     for _, rows in found.set_index("feature").groupby("model"):
         assert rows.importance.sum() == pytest.approx(1)
         assert rows.place["pts"] <= 2 and rows.place["der"] > 3
+
+
+def test_ties_that_leave_a_level_empty_stop_no_classifier(spark):
+    ratings = [0.0] * 40 + [9.0] * 10
+    split = classifiers.Split.of(table(spark, "player_seasons", seasons_with(ratings, pts=ratings)))
+    for name in ("tree", "svm"):
+        predicted = classifiers.predict(classifiers.fit_classifier(name, split), split.rows)
+        assert set(rows_of(predicted, "level", "predicted")) == {("alto", "alto"), ("bajo", "bajo")}
