@@ -59,7 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=parameter.default, **_parsing(parameter.annotation))
+            parsing = _parsing(parameter.annotation)
+            command.add_argument(option, default=parameter.default, **parsing)
     return parser
 
 

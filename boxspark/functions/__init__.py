@@ -1 +1 @@
-"""Column expressions: cleaning text, reading cells and markup, safe arithmetic and report labels."""
+"""Expressions and helpers: names, cells, markup, JSON, safe arithmetic and report labels."""

@@ -125,7 +125,10 @@ def _svm(split: Split) -> list[Transformer]:
 
     def against_the_rest(code: int) -> Transformer:
         machine = LinearSVC(
-            maxIter=SVM_ITERATIONS, regParam=1e-3, rawPredictionCol=f"margin_{code}", predictionCol=""
+            maxIter=SVM_ITERATIONS,
+            regParam=1e-3,
+            rawPredictionCol=f"margin_{code}",
+            predictionCol="",
         )
         return machine.fit(expanded.select(_label(f"label = {code}", ("rest", "it")), "features"))
 

@@ -75,10 +75,11 @@ class StoredModel:
             raise LookupError(f"the model store holds no model {key!r}")
         names, means, scales, weights = zip(*row.features)
         scaler = Scaler(names, means, scales)
-        return cls(key, row.kind, scaler, np.array(weights).T, row.intercepts, row.classes, row.config)
+        by_output = np.array(weights).T
+        return cls(key, row.kind, scaler, by_output, row.intercepts, row.classes, row.config)
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
-        """Write and return a model store with just this model. A plain form is made up if needed."""
+        """Write and return a model store with just this model, and a plain form if it has none."""
         scaler = self.scaler
         features = list(zip(scaler.names, scaler.means, scaler.scales, self.weights.T.tolist()))
         fields = [{"id": name, "model_col": name, "default": mean} for name, mean, *_ in features]
@@ -91,11 +92,11 @@ class StoredModel:
         squares = squared_distances(self.scaler.outputs, self.weights)
         return (
             self.scaler.transform(frame)
-            .selectExpr("*", f"{squares} AS _squares")
+            .selectExpr("*", f"transform({squares}, square -> sqrt(square)) AS _distances")
             .selectExpr(
-                "* EXCEPT (_squares)",
-                f"{decisions.least_position('_squares')} AS cluster",
-                "sqrt(array_min(_squares)) AS distance",
+                "* EXCEPT (_distances)",
+                f"{decisions.least_position('_distances')} AS cluster",
+                "array_min(_distances) AS distance",
             )
         )
 

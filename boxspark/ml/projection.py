@@ -19,7 +19,7 @@ class Projection:
 
     @classmethod
     def fit(cls, centred: DataFrame, columns: Sequence[str]) -> "Projection":
-        """The main axes of columns with mean 0, each signed so that its largest entry is positive."""
+        """The main axes of columns with mean 0, each signed to make its largest entry positive."""
         scatter = np.zeros((len(columns), len(columns)))
         if not centred.isEmpty():
             scatter = Vectors.of(centred, columns, 0).reduce(lambda _, points: points.T @ points)

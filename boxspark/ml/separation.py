@@ -54,7 +54,8 @@ class Clustering:
             "row_id", "cluster", *columns, own.alias("own"), squares.alias("squares")
         )
         square = F.expr(f"if(squares[own] < {_NOISE}, 0D, squares[own])")
-        spread = sorted(self.rows.groupBy("own").agg(F.avg(square), F.avg(F.sqrt(square))).collect())
+        spreads = self.rows.groupBy("own").agg(F.avg(square), F.avg(F.sqrt(square)))
+        spread = sorted(spreads.collect())
         self.variances = np.array([variance for _, variance, _ in spread])
         self.radii = np.array([radius for *_, radius in spread])
 

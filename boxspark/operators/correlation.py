@@ -13,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows, means, sums of squared deviations and the sum of their products, for columns a and b.
+_MOMENT_COLUMNS = ("n", "mean_a", "mean_b", "ss_a", "ss_b", "sp")
+
 
 class _Moments(NamedTuple):
     """Square matrices whose entry [a, b] describes column a on the rows where b is present too."""
@@ -27,7 +30,7 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. ``r`` is null where either is constant or too short."""
     parts = frame.selectExpr(*(f"double({name})" for name in columns)).mapInArrow(
         _task_moments,
-        "a long, b long, n double, mean_a double, mean_b double, ss_a double, ss_b double, sp double",
+        "a long, b long, " + ", ".join(f"{name} double" for name in _MOMENT_COLUMNS),
     )
     pair = Window.partitionBy("a", "b")
     # Offsets are taken from the largest part's mean, so that equal means differ by exactly 0.
@@ -42,7 +45,9 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         parts.withColumns(offsets)
         .groupBy("a", "b")
-        .agg(F.sum("n").alias("n"), F.expr(f"try_divide({pooled('sp', 'da', 'db')}, {spread}) AS r"))
+        .agg(
+            F.sum("n").alias("n"), F.expr(f"try_divide({pooled('sp', 'da', 'db')}, {spread}) AS r")
+        )
         .select(
             names[F.col("a")].alias("metric_a"),
             names[F.col("b")].alias("metric_b"),
@@ -60,8 +65,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return
     n, mean, squares, products = reduce(_merge, moments, first)
     columns = (*np.indices(n.shape), n, mean, mean.T, squares, squares.T, products)
-    names = ["a", "b", "n", "mean_a", "mean_b", "ss_a", "ss_b", "sp"]
-    yield pa.record_batch([column.ravel() for column in columns], names)
+    yield pa.record_batch([column.ravel() for column in columns], ["a", "b", *_MOMENT_COLUMNS])
 
 
 def _moments(values: np.ndarray) -> _Moments:

@@ -19,6 +19,9 @@ WHISKER_REACH = 1.5
 # Keeps a value that lies on a fence or on the edge of a bin from falling off by rounding error.
 _EDGE = 1e-9
 
+_TOO_LOW = f"q1 - {WHISKER_REACH}D * (q3 - q1) - value > {_EDGE}"
+_TOO_HIGH = f"value - (q3 + {WHISKER_REACH}D * (q3 - q1)) > {_EDGE}"
+
 # KLL sketches of this size miss a rank by less than 0.2% of the values.
 _SKETCH_SIZE = 1600
 
@@ -54,17 +57,27 @@ def summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_plot(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers on either side, for each column."""
-    low = f"q1 - {WHISKER_REACH}D * (q3 - q1) - value > {_EDGE}"
-    high = f"value - (q3 + {WHISKER_REACH}D * (q3 - q1)) > {_EDGE}"
     described = _by_quartiles(value_counts(frame, columns)).agg(
-        F.expr(f"min(value) FILTER (WHERE NOT {low}) AS whisker_low"),
-        F.expr(f"max(value) FILTER (WHERE NOT {high}) AS whisker_high"),
-        F.expr(f"sum(times) FILTER (WHERE {low}) AS low_outliers"),
-        F.expr(f"sum(times) FILTER (WHERE {high}) AS high_outliers"),
+        F.expr(f"min(value) FILTER (WHERE NOT {_TOO_LOW}) AS whisker_low"),
+        F.expr(f"max(value) FILTER (WHERE NOT {_TOO_HIGH}) AS whisker_high"),
+        F.expr(f"sum(times) FILTER (WHERE {_TOO_LOW}) AS low_outliers"),
+        F.expr(f"sum(times) FILTER (WHERE {_TOO_HIGH}) AS high_outliers"),
     )
     return _with_empty_columns(described, columns, ["n", "low_outliers", "high_outliers"])
 
 
+def outliers(frame: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """The cells that ``box_plot`` counts as outliers, with their row's ``ids`` and their side."""
+    quartiles = exact_quantiles(value_counts(frame, columns), QUARTILES)
+    # ``quartiles`` has one row per column.
+    return (
+        long_values(frame, columns, ids)
+        .join(F.broadcast(quartiles), "metric")
+        .where(f"{_TOO_LOW} OR {_TOO_HIGH}")
+        .selectExpr(*ids, "metric", "value", f"if({_TOO_LOW}, 'low', 'high') AS side")
+    )
+
+
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Equal-width bins from the least to the greatest value of each column, empty ones included."""
     values = long_values(frame, columns).where("value IS NOT NULL")
@@ -137,7 +150,9 @@ def _by_quartiles(counts: DataFrame) -> GroupedData:
     return counts.join(F.broadcast(quartiles), "metric").groupBy(*quartiles.columns)
 
 
-def _with_empty_columns(described: DataFrame, columns: Sequence[str], zeros: list[str]) -> DataFrame:
+def _with_empty_columns(
+    described: DataFrame, columns: Sequence[str], zeros: list[str]
+) -> DataFrame:
     """Give the columns without any value a row too."""
     names = described.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("metric"))
     return names.join(described, "metric", "left").fillna(0, zeros)

@@ -99,7 +99,8 @@ def _field() -> str:
         entry['id'] AS field_id,
         coalesce(entry['label'], entry['id']) AS label,
         {kind} AS field_type,
-        if(entry['model_col'] != '', entry['model_col'], replace(entry['id'], '_', ' ')) AS model_col,
+        if(entry['model_col'] != '', entry['model_col'], replace(entry['id'], '_', ' '))
+            AS model_col,
         if({kind} = 'str', {default}, NULL) AS default_text,
         {_typed(f"try_cast({default} AS double)", kind)} AS default_number,
         {_typed("try_cast(entry['min'] AS double)", kind)} AS min_value,
@@ -109,4 +110,5 @@ def _field() -> str:
 
 def _typed(number: str, field_type: str) -> str:
     """A number as its field holds it: cut toward zero in an int field, absent in a str field."""
-    return f"CASE {field_type} WHEN 'float' THEN {number} WHEN 'int' THEN {number} - {number} % 1 END"
+    whole = f"{number} - {number} % 1"
+    return f"CASE {field_type} WHEN 'float' THEN {number} WHEN 'int' THEN {whole} END"

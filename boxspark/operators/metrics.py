@@ -56,7 +56,9 @@ _PLAYER_STEPS = (
     {
         **_FIELD_GOALS,
         "court_share": ratio("5D * secs", "team_secs"),
-        "poss": denoised(f"({_possessions('team_', 'opp_')} + {_possessions('opp_', 'team_')}) / 2"),
+        "poss": denoised(
+            f"({_possessions('team_', 'opp_')} + {_possessions('opp_', 'team_')}) / 2"
+        ),
         "both_missed": _both_missed(""),
         "team_sc_poss": _scoring_possessions("team_"),
         "team_orb_rate": ratio("team_orb", "team_orb + opp_drb"),
@@ -130,7 +132,7 @@ _PLAYER_STEPS = (
 
 
 def _whole_possessions(who: str) -> str:
-    """0.96 * (plays - offensive rebounds), cut toward zero; in integers so that the cut is exact."""
+    """0.96 * (plays - offensive rebounds), cut toward zero; in integers to keep the cut exact."""
     shots = f"{who}t2a + {who}t3a"
     return f"96 * (100 * ({shots} + {who}tov - {who}orb) + 44 * {who}t1a) div 10000"
 

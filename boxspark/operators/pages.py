@@ -49,7 +49,8 @@ _GAME_FIELDS = "teams array<string>, cells array<array<string>>, reason string"
 
 def newest_pages(pages: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Per key, the page fetched last among those without a ``reason`` to be set aside."""
-    return keep_first(pages.where("reason IS NULL"), keys, [F.desc("fetched_at"), F.desc("page_id")])
+    newest_first = [F.desc("fetched_at"), F.desc("page_id")]
+    return keep_first(pages.where("reason IS NULL"), keys, newest_first)
 
 
 def set_aside(pages: DataFrame) -> DataFrame:

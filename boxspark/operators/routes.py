@@ -16,9 +16,10 @@ def with_address(requests: DataFrame, rules: DataFrame) -> DataFrame:
         """ruled_division = pieces[0] AND (group_code IS NULL OR group_code = get(pieces, 1))
            AND season BETWEEN coalesce(season_from, season) AND coalesce(season_to, season)"""
     )
+    rules = broadcast_if_small(rules.withColumnRenamed("division", "ruled_division"))
     candidates = requests.selectExpr(
         "*", "transform(split(division, ','), piece -> upper(trim(piece))) AS pieces"
-    ).join(broadcast_if_small(rules.withColumnRenamed("division", "ruled_division")), applies, "left")
+    ).join(rules, applies, "left")
     preference = [F.col("group_code").isNull(), F.desc_nulls_last("season_from"), "rule_id"]
     address = "'calendario/' || competition || '/' || site_group || '/' || string(season)"
     chosen = keep_first(candidates, ["request_id"], preference)

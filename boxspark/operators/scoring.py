@@ -25,7 +25,8 @@ def with_scores(forms: DataFrame) -> DataFrame:
                                 {summed("z * get(f.weights, c)", "get(intercepts, c)")})))"""
     best = f"""if(kind = 'clustering', {decisions.least_position("scores")},
                                        {decisions.greatest_position("scores")})"""
-    for name, formula in {"inputs": inputs, "scaled": scaled, "scores": scores, "best": best}.items():
+    steps = {"inputs": inputs, "scaled": scaled, "scores": scores, "best": best}
+    for name, formula in steps.items():
         forms = forms.withColumn(name, F.expr(formula))
     return forms
 
@@ -45,7 +46,8 @@ def answers(forms: DataFrame) -> DataFrame:
 
 def refusals(answered: DataFrame) -> DataFrame:
     """The requests that got no prediction, with the reason."""
-    return answered.where("status != 'ok'").selectExpr("request_id", "model_key", "status AS reason")
+    refused = answered.where("status != 'ok'")
+    return refused.selectExpr("request_id", "model_key", "status AS reason")
 
 
 def class_probabilities(forms: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     headers = F.lit([HEADERS[column].spanish for column in _COLUMNS])
     lines = F.split(F.regexp_replace("content", "\\A\ufeff|\r(?=\n)", ""), "\n")
-    cells = "if(size(fields) = width, transform(places, place -> get(fields, int(place) - 1)), NULL)"
+    cells = "if(size(fields) = width, transform(places, p -> get(fields, int(p) - 1)), NULL)"
     return (
         files.where(name.startswith(FILE_PREFIX) & name.endswith(FILE_SUFFIX))
         .select("path", lines.alias("lines"))
@@ -46,7 +46,7 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
-    """The ``split_lines`` with clean names and numbers. ``bad_line`` is set on the unusable ones."""
+    """The ``split_lines`` with clean names and numbers. The unusable ones have a ``bad_line``."""
     player, team = (F.col("cells")[_COLUMNS.index(name)] for name in ("player", "team"))
     numbers = f"transform(cells, c -> if(c RLIKE {_PLAIN_DECIMAL}, try_cast(c AS double), NULL))"
     typed = lines.select(

@@ -36,6 +36,7 @@ def season_backfill(
     first_round: int | None = None,
     last_round: int | None = None,
     lang: str = SPANISH,
+    min_games: int | None = None,
     games_per_wave: int = 50_000_000,
 ) -> DataFrame:
     """The main run: turn stored pages into the four report files of each league season.
@@ -44,7 +45,8 @@ def season_backfill(
     into the same ``out`` skips them. Returns that list, with the rows that each report holds.
     """
     out = output_folder(spark, out)
-    settings = {"first_round": first_round, "last_round": last_round, "lang": lang}
+    options = {"lang": lang, "min_games": min_games}
+    settings = {"first_round": first_round, "last_round": last_round, **options}
     ledger = Ledger(spark, f"{out}/finished_seasons", LEAGUE_SEASON, **settings)
 
     all_calendars = _calendar_pages(spark, data_dir, leagues, seasons)
@@ -61,7 +63,10 @@ def season_backfill(
         lambda: write_table(pages.set_aside(scraped), f"{out}/unreadable_game_pages"),
     )
     for wave in ledger.waves(listed, games_per_wave):
-        ledger.enter(_write_wave(wave, scraped, out, lang, ledger.next_wave()))
+        rejects = f"{out}/rejected_lines/wave={ledger.next_wave()}"
+        sides, played = _load_games(_archive(wave, scraped), rejects)
+        written = write_league_reports(sides, played, out, **options, keep_others=True)
+        ledger.enter(_summary(wave, sides, written))
     return ledger.read()
 
 
@@ -74,10 +79,8 @@ def pages_to_unified_dataset(
     are computed and replaced.
     """
     out = output_folder(spark, out)
-    calendars = _calendar_pages(spark, data_dir, None, seasons)
-    listed = materialize(_planned_games(spark, data_dir, calendars))
-    scraped = _scraped_pages(spark, data_dir, listed if seasons else None)
-    report = reports.player_report(_archive(listed, scraped).player_games(), PLAYER_SEASON)
+    played = archive_of_pages(spark, data_dir, seasons).player_games()
+    report = reports.player_report(played, PLAYER_SEASON)
     dataset = materialize(report.select("player", "season", "league_id", "team", *PLAYER_FIGURES))
 
     table, export, layout = f"{out}/unified", f"{out}/unified_csv", layouts.UNIFIED_FROM_PAGES
@@ -95,6 +98,13 @@ def pages_to_unified_dataset(
     return spark.read.schema(dataset.schema).parquet(table).select(*dataset.columns)
 
 
+def archive_of_pages(spark: SparkSession, folder: str, seasons: list[int] | None = None) -> Archive:
+    """The games on the pages stored in ``folder``, for any report or for ``serve_requests``."""
+    calendars = _calendar_pages(spark, folder, None, seasons)
+    listed = materialize(_planned_games(spark, folder, calendars))
+    return _archive(listed, _scraped_pages(spark, folder, listed if seasons else None))
+
+
 def _calendar_pages(
     spark: SparkSession, data_dir: str, leagues: list[int] | None, seasons: list[int] | None
 ) -> DataFrame:
@@ -131,16 +141,14 @@ def _archive(listed: DataFrame, scraped: DataFrame) -> Archive:
     return Archive(pages.page_lines(linked), games.usable_results(games.read_results(listed)))
 
 
-def _write_wave(listed: DataFrame, scraped: DataFrame, out: str, lang: str, wave: int) -> DataFrame:
-    """Write the reports and rejected lines of some seasons, and return their summary."""
-    archive = _archive(listed, scraped)
+def _load_games(archive: Archive, rejects: str) -> tuple[DataFrame, DataFrame]:
+    """Team games and player games, materialised. The rejected lines are written to ``rejects``."""
     sides, _ = run_together(
-        listed.sparkSession,
+        archive.lines.sparkSession,
         lambda: materialize(archive.team_games()),
-        lambda: write_table(lines.unreadable_lines(archive.lines), f"{out}/rejected_lines/wave={wave}"),
+        lambda: write_table(lines.unreadable_lines(archive.lines), rejects),
     )
-    played = materialize(games.player_games(archive.lines, sides))
-    return _summary(listed, sides, write_league_reports(sides, played, out, lang, keep_others=True))
+    return sides, materialize(games.player_games(archive.lines, sides))
 
 
 def _summary(listed: DataFrame, sides: DataFrame, written: dict[str, DataFrame]) -> DataFrame:

@@ -30,6 +30,12 @@ def dataset_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.box_plot(_dataset(spark, data_dir), PLAYER_FIGURES)
 
 
+def dataset_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that a box plot draws beyond its whiskers, and whose seasons they are."""
+    ids = ("row_id", "season", "player", "team")
+    return describe.outliers(_dataset(spark, data_dir), PLAYER_FIGURES, ids)
+
+
 def dataset_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count, mean, spread and exact quartiles of every numeric column. Writes ``summary``."""
     table = describe.summary(_dataset(spark, data_dir), NUMERIC_COLUMNS)
@@ -44,11 +50,12 @@ def dataset_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) ->
 def dataset_season_trend(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The mean of every figure from season to season. Writes ``season_trend`` in season order."""
     means = describe.group_means(_dataset(spark, data_dir), "season", PLAYER_FIGURES).drop("std")
-    return write_table(means.orderBy("season", "metric"), f"{output_folder(spark, out)}/season_trend")
+    series = means.orderBy("season", "metric")
+    return write_table(series, f"{output_folder(spark, out)}/season_trend")
 
 
 def dataset_correlations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The Pearson correlation of every pair of numeric columns. Writes ``correlations``, rounded."""
+    """The Pearson correlation of every pair of numeric columns. Writes rounded ``correlations``."""
     matrix = materialize(correlations(_dataset(spark, data_dir), NUMERIC_COLUMNS))
     shown = matrix.withColumn("r", F.expr(two_decimals("r")))
     write_table(shown, f"{output_folder(spark, out)}/correlations")

@@ -77,7 +77,7 @@ def box_line_upsert(
 ) -> DataFrame:
     """Merge scraped lines, delivery by delivery, into ``current_lines`` and sum up each game.
 
-    Corrected, late and repeated lines may come in any order, and a stopped run can be started again.
+    Corrected, late and repeated lines may come in any order, and a stopped run can start again.
     """
     store = LineStore(spark, f"{output_folder(spark, out)}/current_lines")
     for delivery in cut_into_deliveries(read_table(spark, data_dir, "box_lines"), deliveries):

@@ -14,7 +14,7 @@ from boxspark.operators.careers import careers
 from boxspark.plans.archive import Archive
 from boxspark.session import run_together
 from boxspark.sinks import layouts
-from boxspark.sinks.csv_files import write_csv
+from boxspark.sinks.csv_files import read_back, write_csv
 from boxspark.sinks.tables import write_table
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize, output_folder
@@ -59,7 +59,9 @@ def league_team_report(
     return _exported(report, out, "team_report", lang)
 
 
-def league_rankings(spark: SparkSession, data_dir: str, *, min_games: int | None = None) -> DataFrame:
+def league_rankings(
+    spark: SparkSession, data_dir: str, *, min_games: int | None = None
+) -> DataFrame:
     """Rank every league season's players on each of 43 figures.
 
     Players need more than ``min_games`` games, by default more than half the league season's most.
@@ -158,7 +160,13 @@ def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_league_reports(
-    sides: DataFrame, played: DataFrame, out: str, lang: str, *, keep_others: bool = False
+    sides: DataFrame,
+    played: DataFrame,
+    out: str,
+    lang: str,
+    *,
+    min_games: int | None = None,
+    keep_others: bool = False,
 ) -> dict[str, DataFrame]:
     """Write player report, team report, rankings and round log, and return them as stored.
 
@@ -166,11 +174,12 @@ def write_league_reports(
     """
 
     def write(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        path, layout = f"{out}/{name}", _LAYOUTS[name]
-        return name, write_csv(rows, path, layout, lang, LEAGUE_SEASON, keep_others=keep_others)
+        arguments = (rows, f"{out}/{name}", _LAYOUTS[name], lang, LEAGUE_SEASON)
+        write_csv(*arguments, keep_others=keep_others)
+        return name, read_back(*arguments)
 
     def ranking_sheet() -> DataFrame:
-        ranked = rankings.rank_players(report, LEAGUE_SEASON, F.lit(None))
+        ranked = rankings.rank_players(report, LEAGUE_SEASON, F.lit(min_games))
         return materialize(rankings.side_by_side(ranked, LEAGUE_SEASON))
 
     report = materialize(reports.player_report(played, PLAYER_SEASON))

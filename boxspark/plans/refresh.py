@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxspark.columns import LEAGUE_SEASON, PLAYER_SEASON
 from boxspark.operators import games, reports
 from boxspark.operators.distribution import broadcast_if_small
+from boxspark.operators.lines import FETCH
 from boxspark.plans.archive import Archive
 from boxspark.sinks.revised import RevisedTable
 from boxspark.sources.tables import read_table
@@ -57,7 +58,7 @@ def league_report_refresh(
 def _touched_seasons(raw: DataFrame, fixtures: DataFrame, since: int) -> DataFrame:
     """Every league season under which a game with later rows has ever been listed."""
     is_later = F.col("fetched_at") > F.timestamp_micros(F.lit(since))
-    changed = raw.where(is_later).select("game_id").union(fixtures.where(is_later).select("game_id"))
+    changed = raw.select(*FETCH).union(fixtures.select(*FETCH)).where(is_later).select("game_id")
     return fixtures.join(changed.distinct(), "game_id", "semi").select(*LEAGUE_SEASON).distinct()
 
 

@@ -4,15 +4,17 @@ They read the ``season_files`` table or, given ``root``, a folder tree of such f
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxspark.operators import season_files
 from boxspark.operators.distribution import use_all_cores
 from boxspark.session import run_together
 from boxspark.sinks import layouts
-from boxspark.sinks.csv_files import write_csv, write_keyed_csv
+from boxspark.sinks.csv_files import read_back, write_csv, write_keyed_csv
 from boxspark.sinks.tables import write_table
 from boxspark.sources.season_tree import read_season_tree
 from boxspark.sources.tables import read_table
+from boxspark.sources.unified_csv import read_unified_csv
 from boxspark.storage import materialize, output_folder
 
 
@@ -26,12 +28,36 @@ def unify_season_files(
     out = output_folder(spark, out)
     typed = materialize(season_files.type_lines(read_lines(spark, data_dir, root)))
     rows = season_files.kept_rows(typed)
-    stored, _ = run_together(
+    path, layout = f"{out}/unified_files", layouts.UNIFIED_FROM_FILES
+    run_together(
         spark,
-        lambda: write_csv(rows, f"{out}/unified_files", layouts.UNIFIED_FROM_FILES),
+        lambda: write_csv(rows, path, layout),
         lambda: write_table(season_files.bad_lines(typed), f"{out}/bad_file_lines"),
     )
-    return stored.select(*rows.columns)
+    return read_back(rows, path, layout).select(*rows.columns)
+
+
+def dataset_import(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, csv: str | None = None
+) -> DataFrame:
+    """Make the ``player_seasons`` table, which models and dashboard read, from a unified CSV.
+
+    ``csv`` is a file or folder such as either unification exports; without it the season files are
+    unified first. Afterwards ``out`` serves as the ``data_dir`` of the jobs that read the dataset.
+    Rows without a league go to league 0, and those without a season to ``rows_without_season``.
+    """
+    out = output_folder(spark, out)
+    if csv is None:
+        unify_season_files(spark, data_dir, out)
+    unified = read_unified_csv(spark, csv or f"{out}/unified_files")
+    rows = materialize(unified.fillna(0, "league_id"))
+    # Stored rows keep their places, so a retried task hands out the same ids.
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return run_together(
+        spark,
+        lambda: write_table(numbered.where("season IS NOT NULL"), f"{out}/player_seasons.parquet"),
+        lambda: write_table(rows.where("season IS NULL"), f"{out}/rows_without_season"),
+    )[0]
 
 
 def build_test_set(

@@ -48,7 +48,8 @@ def model_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each model's form to the submitted values: types, defaults, bounds and column names."""
     values = _forms(spark, data_dir).select("request_id", "model_key", F.inline("values"))
-    return values.select("request_id", "position", "model_key", "model_col", "text", "number", "state")
+    shown = ("request_id", "position", "model_key", "model_col", "text", "number", "state")
+    return values.select(*shown)
 
 
 def score_forms(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def season_files_to_served_models(
 ) -> DataFrame:
     """Unify the season files, train and save both models, then answer the forms with them.
 
-    Writes ``training_data``, ``level_model``, ``profile_model`` and ``answers``. A run into the same
+    Writes ``training_data``, ``level_model``, ``profile_model`` and ``answers``. Another run into
     ``out`` reuses whichever of the first three were completed.
     """
     out = output_folder(spark, out)

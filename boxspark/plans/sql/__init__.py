@@ -18,5 +18,8 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The statement ``name`` with all that it builds on filled in."""
     file = _FOLDER / f"{name}.sql"
-    template = Template((file if file.is_file() else _FOLDER / "parts" / file.name).read_text("utf-8"))
-    return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
+    if not file.is_file():
+        file = _FOLDER / "parts" / file.name
+    template = Template(file.read_text("utf-8"))
+    parts = {part: f"(\n{statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

@@ -34,7 +34,7 @@ def stream_player_totals(
 def stream_team_games(
     spark: SparkSession, data_dir: str, out: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Publish each game once its result and its box score have arrived, and revise it afterwards."""
+    """Publish each game once its result and its box score have arrived, and revise it later."""
     table = live.LiveTeamGames(spark, f"{output_folder(spark, out)}/live_team_games")
     box_lines = replay_table(spark, data_dir, "box_lines", table.folder, batches)
     fixtures = replay_table(spark, data_dir, "fixtures", table.folder, batches)

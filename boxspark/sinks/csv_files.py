@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from boxspark.functions.labels import SPANISH
 from boxspark.sinks.layouts import Layout
-from boxspark.sinks.tables import overwrite_mode
+from boxspark.sinks.tables import replacing
 from boxspark.storage import exists, publish_marker, read_marker
 
 BUCKET_ROWS = 500_000
@@ -29,18 +29,23 @@ def write_csv(
     folders: tuple[str, ...] = (),
     *,
     keep_others: bool = False,
-) -> DataFrame:
-    """Write ``rows`` with one sub-folder per value of ``folders``, and return what is stored.
+) -> None:
+    """Write ``rows`` with one sub-folder per value of ``folders``.
 
-    The returned frame reads the files back under the layout's column names. Rows are sorted by
-    range, so a huge league becomes several files whose names keep the order. Sorting reads ``rows``
-    twice; pass something materialised. With ``keep_others``, other sub-folders stay as they are.
+    Rows are sorted by range, so a huge league becomes several files whose names keep the order.
+    Sorting reads ``rows`` twice; pass something materialised. With ``keep_others``, sub-folders for
+    which there are no rows stay as they are.
     """
-    printed = layout.render(rows, lang, folders)
-    options = {**_DIALECT, "sep": layout.separator}
-    writer = printed.write.options(**options, partitionOverwriteMode=overwrite_mode(keep_others))
-    writer.partitionBy(*folders).csv(path, mode="overwrite")
-    stored = rows.sparkSession.read.options(**options).csv(path, printed.schema)
+    writer = replacing(layout.render(rows, lang, folders), path, folders, keep_others)
+    writer.csv(path, sep=layout.separator, **_DIALECT)
+
+
+def read_back(
+    rows: DataFrame, path: str, layout: Layout, lang: str = SPANISH, folders: tuple[str, ...] = ()
+) -> DataFrame:
+    """What ``write_csv`` has stored for the same arguments, under the layout's column names."""
+    schema = layout.render(rows, lang, folders).schema
+    stored = rows.sparkSession.read.csv(path, schema, sep=layout.separator, **_DIALECT)
     return stored.toDF(*layout.columns, *folders)
 
 
@@ -50,19 +55,21 @@ def write_keyed_csv(
     """Like ``write_csv``, laid out so that ``fetch_csv`` finds the rows of one ``key`` cheaply.
 
     A folder per key would mean millions of tiny files. Keys are hashed into buckets of bounded
-    size instead, and a fetch reads a single bucket.
+    size instead, and a fetch reads a single bucket. Returns the rows as stored.
     """
     buckets = rows.count() // BUCKET_ROWS + 1
     bucketed = rows.withColumn("bucket", _bucket(F.col(key), buckets))
-    stored = write_csv(bucketed, path, layout.led_by(key), lang, ("bucket",))
+    write_csv(bucketed, path, layout.led_by(key), lang, ("bucket",))
+    stored = read_back(bucketed, path, layout, lang, ("bucket",)).drop("bucket")
+    headers = [layout.header(name, lang) for name in layout.columns]
     index = {
         "buckets": buckets,
         "key": layout.header(key, lang),
         "separator": layout.separator,
-        "schema": layout.render(rows, lang).schema.jsonValue(),
+        "schema": stored.toDF(*headers).schema.jsonValue(),
     }
     publish_marker(rows.sparkSession, f"{path}/_index.json", index)
-    return stored.drop("bucket")
+    return stored
 
 
 def fetch_csv(spark: SparkSession, path: str, key: int | str) -> DataFrame:
@@ -73,7 +80,7 @@ def fetch_csv(spark: SparkSession, path: str, key: int | str) -> DataFrame:
     folder = f"{path}/bucket={bucket}"
     if not exists(spark, folder):
         return spark.createDataFrame([], schema)
-    stored = spark.read.options(**_DIALECT, sep=index["separator"]).csv(folder, schema)
+    stored = spark.read.csv(folder, schema, sep=index["separator"], **_DIALECT)
     return stored.where(stored[index["key"]] == key)
 
 

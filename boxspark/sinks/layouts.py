@@ -37,17 +37,19 @@ class Layout:
         return replace(self, order=(key, *self.order))
 
     def render(self, rows: DataFrame, lang: str, folders: tuple[str, ...] = ()) -> DataFrame:
-        """The rows as they are printed, in order within ``folders`` and followed by those columns."""
+        """The rows as they are printed, ordered within ``folders``, and then those columns."""
         worded = rows.withColumn("lang", F.lit(lang)).withColumns(
             {name: F.expr(sql) for name, sql in self.wording.items()}
         )
         ordered = worded.orderBy(*folders, *self.order) if self.order else worded
-        doubles = {name for name, kind in rows.dtypes if kind == "double" and self.rounded}
-        shown = [
-            f"{two_decimals(name) if name in doubles else name} AS `{self.header(name, lang)}`"
-            for name in self.columns
-        ]
-        return ordered.selectExpr(*shown, *folders)
+        shown = {name: name for name in self.columns}
+        doubles = [name for name, kind in rows.dtypes if kind == "double" and name in shown]
+        if self.rounded and doubles:
+            rounded = f"transform(array({', '.join(doubles)}), x -> {two_decimals('x')})"
+            ordered = ordered.withColumn("_rounded", F.expr(rounded))
+            shown |= {name: f"_rounded[{position}]" for position, name in enumerate(doubles)}
+        headed = (f"{value} AS `{self.header(name, lang)}`" for name, value in shown.items())
+        return ordered.selectExpr(*headed, *folders)
 
 
 _OUTCOME = ("home_team", "away_team", "win", "diff")

@@ -1,29 +1,40 @@
 """Parquet outputs."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boxspark.storage import list_names
 
-def write_table(
-    frame: DataFrame, path: str, partition_by: Sequence[str] = (), *, keep_others: bool = False
-) -> DataFrame:
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+
+
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` in place of the table at ``path`` and return the stored table.
 
-    With ``keep_others``, partitions for which ``frame`` has no rows stay as they are. Partitioned
-    rows are rebalanced, so that a small partition gets one file and a hot one many writers.
+    Partitioned rows are rebalanced: a small partition gets one file and a hot one many writers.
     """
     laid_out = frame.hint("rebalance", *partition_by) if partition_by else frame
-    writer = laid_out.write.option("partitionOverwriteMode", overwrite_mode(keep_others))
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replacing(laid_out, path, partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def overwrite_mode(keep_others: bool) -> str:
-    return "dynamic" if keep_others else "static"
+def replacing(
+    frame: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool = False
+) -> DataFrameWriter:
+    """A writer that replaces an earlier output, or with ``keep_others`` only the partitions it has.
+
+    A folder that holds anything Spark would not have written there is never replaced.
+    """
+    names = list_names(frame.sparkSession, path)
+    if foreign := [name for name in names if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"{path} is no earlier output: it holds {foreign[0]}")
+    writer = frame.write.mode("overwrite").partitionBy(*partition_by)
+    return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

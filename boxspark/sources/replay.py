@@ -24,7 +24,7 @@ def replay_table(
 ) -> DataFrame:
     """A whole stored table as a stream of several batches, as when a live table is first filled.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies. One with too
+    Batches are made of whole files. A table with enough of them is streamed in place. One with too
     few, or with columns that exist only in folder names, is first copied, once, to below ``out``.
     """
     table = read_table(spark, data_dir, name)

@@ -32,16 +32,18 @@ class LivePageLines:
         return for_each_batch(game_pages, f"{self.folder}/checkpoint", self._apply)
 
     def read(self) -> DataFrame:
-        return self.store.read().select("game_code", "line_no", "page_id", "home", *lines.TYPED_COLUMNS)
+        shown = ("game_code", "line_no", "page_id", "home", *lines.TYPED_COLUMNS)
+        return self.store.read().select(*shown)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         scraped = materialize(pages.scrape_game_pages(use_all_cores(batch)))
         raw = pages.page_lines(scraped.where("reason IS NULL"))
+        unreadable, rejected = pages.set_aside(scraped), lines.unreadable_lines(raw)
         run_together(
             scraped.sparkSession,
             lambda: self.store.merge(raw, number),
-            lambda: append_batch(pages.set_aside(scraped), f"{self.folder}/unreadable_pages", number),
-            lambda: append_batch(lines.unreadable_lines(raw), f"{self.folder}/rejected_lines", number),
+            lambda: append_batch(unreadable, f"{self.folder}/unreadable_pages", number),
+            lambda: append_batch(rejected, f"{self.folder}/rejected_lines", number),
         )
 
 
@@ -60,10 +62,11 @@ class LivePlayerTotals:
         return self.totals.read()
 
     def _apply(self, raw: DataFrame, number: int) -> None:
+        rejected = lines.unreadable_lines(raw)
         (before, after), _ = run_together(
             raw.sparkSession,
             lambda: self.store.merge(raw, number),
-            lambda: append_batch(lines.unreadable_lines(raw), f"{self.folder}/rejected_lines", number),
+            lambda: append_batch(rejected, f"{self.folder}/rejected_lines", number),
         )
         add_to(self.totals, number, self._added(after, 1).union(self._added(before, -1)), "games")
 
@@ -185,14 +188,16 @@ class LiveAnswers:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.counts = RevisedTable(spark, f"{folder}/counts", ["day", "model_key", "status", "label"])
+        outcome = ("day", "model_key", "status", "label")
+        self.counts = RevisedTable(spark, f"{folder}/counts", outcome)
 
     def writer(self, requests: DataFrame, model_store: DataFrame) -> DataStreamWriter:
         models = forms.offered_models(model_store)
 
         def apply(batch: DataFrame, number: int) -> None:
             answered = scoring.answers(forms.read_forms(batch, models))
-            self._record(materialize(answered.select(*scoring.ANSWER_COLUMNS, "submitted_at")), number)
+            kept = answered.select(*scoring.ANSWER_COLUMNS, "submitted_at")
+            self._record(materialize(kept), number)
 
         first_seen = requests.dropDuplicates(["request_id"])
         return for_each_batch(first_seen, f"{self.folder}/checkpoint", apply)

@@ -49,7 +49,8 @@ def request(request_id: int, target: str | None = "owl", **fields) -> dict:
 
 def game_page(page_id: int, code: str, lines: list[dict] | None, fetched: float = 0) -> dict:
     """A page that shows ``lines``, or an error page if there are none."""
-    spans = "".join(f'<span id="{span}">{n}</span>' for span, n in zip(TEAM_SPANS, ("Owls", "Foxes")))
+    teams = zip(TEAM_SPANS, ("Owls", "Foxes"))
+    spans = "".join(f'<span id="{span}">{team}</span>' for span, team in teams)
     rows = (
         "".join(f'<td class="{kind}">{row[cell]}</td>' for cell, kind in CELL_CLASSES.items())
         for row in lines or []

@@ -8,7 +8,8 @@ from tests.builders import rows_of, table
 
 
 def case(model, actual, predicted=None, scores=(0.2, 0.3, 0.5)):
-    return {"model": model, "actual": actual, "predicted": predicted} | dict(zip(LEVEL_SCORES, scores))
+    labels = {"model": model, "actual": actual, "predicted": predicted}
+    return labels | dict(zip(LEVEL_SCORES, scores))
 
 
 def share_of_ordered_pairs(scored):

@@ -74,7 +74,8 @@ def test_numbers_are_read_strictly_and_checked_after_they_are_cut(read):
 
 def test_a_text_field_shows_other_values_as_json(read):
     found = read(("a", '{"who": "Ana"}'), ("a", '{"who": [1,true]}'), ("a", '{"who": ""}'))
-    assert [row[1][0].text for row in rows_of(found, "request_id", "values")] == ["Ana", "[1,true]", ""]
+    texts = [values[0].text for _, values in rows_of(found, "request_id", "values")]
+    assert texts == ["Ana", "[1,true]", ""]
 
 
 def test_each_request_gets_the_first_status_that_applies(read):

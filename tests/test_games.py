@@ -16,7 +16,8 @@ def test_only_the_latest_listing_of_a_game_gives_its_result(spark):
         fixture(4, home_team=None),
     ]
     results = games.game_results(table(spark, "fixtures", listings * 2))
-    assert rows_of(results, "game_id", "home_team", "home_pts", "away_pts") == [(1, "BUHOS", 70, 70)]
+    shown = ("game_id", "home_team", "home_pts", "away_pts")
+    assert rows_of(results, *shown) == [(1, "BUHOS", 70, 70)]
 
 
 def test_the_two_sides_mirror_each_other_and_a_tie_is_lost_by_both(spark):
@@ -39,7 +40,8 @@ def test_games_are_numbered_as_played_and_not_by_id(spark):
 def test_lines_of_one_name_are_one_player_but_copies_count_once(spark):
     namesake = line(1, 7, player=" Ruíz,  Ana", starter=" ", pts="5", clock="0:30")
     played = archive_of(spark, [*box_score(), namesake] * 2, [fixture()]).player_games()
-    assert rows_of(played.where("player = 'RUIZ, ANA'"), "pts", "secs", "starter") == [(13, 660, True)]
+    merged = played.where("player = 'RUIZ, ANA'")
+    assert rows_of(merged, "pts", "secs", "starter") == [(13, 660, True)]
 
 
 def test_every_game_is_either_counted_or_a_gap_with_its_reason(spark):

@@ -51,7 +51,7 @@ def test_gaps_are_filled_from_the_training_rows_alone(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "accuracy"), [("tree", 0.75), ("forest", 0.8), ("neural_net", 0.82), ("svm", 0.78)]
 )
-def test_a_classifier_tells_the_levels_of_held_out_rows(spark, medium_tables, tmp_path, name, accuracy):
+def test_held_out_rows_are_told_their_level(spark, medium_tables, tmp_path, name, accuracy):
     found = getattr(levels, f"level_{name}")(spark, medium_tables, str(tmp_path))
     rows = found.toPandas()
     chances = rows[list(LEVEL_SCORES)].to_numpy()
@@ -64,7 +64,8 @@ def test_a_classifier_tells_the_levels_of_held_out_rows(spark, medium_tables, tm
 
     raw = read_table(spark, medium_tables, "player_seasons").join(found, "row_id", "semi")
     again = classifiers.predict(PipelineModel.load(f"{tmp_path}/{name}/model"), raw.drop("val"))
-    assert_same_rows(*(rows.select("row_id", "predicted", *LEVEL_SCORES) for rows in (again, found)))
+    shown = ("row_id", "predicted", *LEVEL_SCORES)
+    assert_same_rows(again.select(*shown), found.select(*shown))
 
 
 def test_the_comparison_agrees_with_its_written_predictions(spark, medium_tables, tmp_path):

@@ -72,7 +72,7 @@ def test_a_wrong_schema_is_reported_in_full(spark):
 
 def test_estimates_of_distinct_names_are_close_and_ignore_spelling(spark, tmp_path):
     rows = [line(n // 5, n, player=f"Ñu {n}", team=f"t{n % 7}") for n in range(20_000)]
-    rows += [line(0, 1, player=name, team=None, league_id=2) for name in ("ÑU 1", " nu  1", "", None)]
+    rows += [line(player=name, team=None, league_id=2) for name in ("ÑU 1", " nu  1", "", None)]
     found = audits.approx_distinct_names(spark, write_tables(tmp_path, box_lines=rows))
     large, small = rows_of(found, "league_id", "n_rows", "games", "teams", "players")
     assert large == (1, 20_000, pytest.approx(4000, 0.03), 7, pytest.approx(20_000, 0.03))

@@ -59,7 +59,8 @@ def exact_defense(p, t, o, poss):
     f = div(g * (1 - r), g * (1 - r) + (1 - g) * r)
     stops = p.stl + p.blk * f * (1 - KEPT * r) + p.drb * (1 - f)
     if o.t1a and t.pf:
-        stops += ((o.fga - o.fgm - t.blk) * f * (1 - KEPT * r) + o.tov - t.stl) * div(p.secs, t.secs)
+        forced = (o.fga - o.fgm - t.blk) * f * (1 - KEPT * r) + o.tov - t.stl
+        stops += forced * div(p.secs, t.secs)
         stops += FT * o.t1a * o.miss * p.pf / t.pf
     d = div(o.pts, o.fgm + FT * o.t1a * (1 - o.miss)) if o.t1a else 0
     der = div(80 * o.pts, poss) + 20 * d * (1 - div(stops * t.secs, poss * p.secs))

@@ -16,12 +16,14 @@ def test_cells_are_found_whatever_their_quoting_and_other_attributes():
 
 
 def test_text_loses_tags_first_and_is_decoded_once():
-    content = '\n <a title=">">PE&Ntilde;A</a> &#193;&#x27; &lt;b&gt; &amp;amp; R&D 1 < 2&nbsp;&#32;'
+    content = '\n <a title=">">PE&Ntilde;A</a> &#193;&#x27; '
+    content += "&lt;b&gt; &amp;amp; R&D 1 < 2&nbsp;&#32;"
     assert markup.plain_text(content) == "PEÑA Á' <b> &amp; R&D 1 < 2\xa0"
 
 
 def test_a_span_is_matched_by_its_whole_id_and_keeps_inner_spans():
-    page = "<span id='team2'>no</span><span lang=es id='team'>CB <span>SOL</span> B</span> no</span>"
+    page = """<span id='team2'>no</span>
+              <span lang=es id='team'>CB <span>SOL</span> B</span> no</span>"""
     assert markup.plain_text(markup.span_by_id(page, "team")) == "CB SOL B"
     assert markup.span_by_id(page, "tea") == ""
 

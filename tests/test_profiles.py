@@ -43,7 +43,8 @@ def z_scores(rows, scaler):
 
 @pytest.fixture(scope="module")
 def vectors(spark, medium_tables):
-    return in_order(profiles.profile_features(spark, medium_tables))[list(PROFILE_FEATURES)].to_numpy()
+    features = in_order(profiles.profile_features(spark, medium_tables))
+    return features[list(PROFILE_FEATURES)].to_numpy()
 
 
 def test_constant_and_empty_features_scale_to_zero(spark):
@@ -70,10 +71,12 @@ def test_spectral_clustering_separates_rings_that_no_centres_could(spark):
 
 
 def test_small_clusterings_get_their_exact_silhouette(spark):
-    points, labels = np.array([(0, 0), (0, 0), (1, 0), (4, 4), (5, 3), (9, 0.0)]), [0, 0, 0, 2, 2, 7]
+    points = np.array([(0, 0), (0, 0), (1, 0), (4, 4), (5, 3), (9, 0.0)])
+    labels = [0, 0, 0, 2, 2, 7]
     exact = silhouettes(distances(points, points), np.array(labels))
     found = Clustering(plane(spark, points, labels), "xy").silhouettes()
-    expected = [(-1, 6, exact.mean()), (0, 3, exact[:3].mean()), (2, 2, exact[3:5].mean()), (7, 1, 0)]
+    means = (exact.mean(), exact[:3].mean(), exact[3:5].mean(), 0)
+    expected = list(zip((-1, 0, 2, 7), (6, 3, 2, 1), means))
     np.testing.assert_allclose(rows_of(found, "cluster", "n", "silhouette"), expected)
 
 
@@ -104,7 +107,8 @@ def test_the_served_profiles_are_scored_and_refitted_as_by_brute_force(spark, me
     radii = np.linalg.norm(z - centroids[labels], axis=1)
     within, apart = (radii**2).sum(), ((centroids[labels] - z.mean(axis=0)) ** 2).sum()
     spread = np.array([radii[labels == c].mean() for c in range(4)])
-    overlap = np.add.outer(spread, spread) / (distances(centroids, centroids) + np.diag([np.inf] * 4))
+    gaps = distances(centroids, centroids) + np.diag([np.inf] * 4)
+    overlap = np.add.outer(spread, spread) / gaps
     indices = (apart / 3 / (within / (len(z) - 4)), overlap.max(axis=1).mean())
     assert tuple(profiles.profile_quality(spark, medium_tables).first()) == pytest.approx(
         (len(z), 4, within, apart, *indices, silhouettes(between**2, labels).mean())
@@ -122,7 +126,7 @@ def test_the_served_profiles_are_scored_and_refitted_as_by_brute_force(spark, me
     np.testing.assert_allclose(refit.distance, distances(z, centres).min(axis=1))
 
 
-def test_kmeans_settles_on_four_tight_profiles_and_saves_them(spark, medium_tables, vectors, tmp_path):
+def test_kmeans_settles_on_four_tight_profiles(spark, medium_tables, vectors, tmp_path):
     rows = in_order(profiles.profile_kmeans(spark, medium_tables, str(tmp_path)))
     centres = StoredModel.load(spark.read.parquet(f"{tmp_path}/profile_model"), "profiles").weights
     assert rows.cluster.tolist() == distances(vectors, centres).argmin(axis=1).tolist()
@@ -140,7 +144,8 @@ def test_the_sweep_scores_what_it_wrote_and_picks_the_best(spark, medium_tables,
     for row in scores:
         labels = written.get_group(row.method).cluster
         assert row.sizes == labels.value_counts().tolist() and len(row.sizes) == 4
-        assert row.silhouette == pytest.approx(silhouettes(between, labels.values).mean(), abs=0.005)
+        exact = silhouettes(between, labels.to_numpy()).mean()
+        assert row.silhouette == pytest.approx(exact, abs=0.005)
         assert row.silhouette > 0.1
         assert row.best == (row.silhouette == max(other.silhouette for other in scores))
 

@@ -19,7 +19,8 @@ REQUESTS = [
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
-    fixtures = [fixture(1), fixture(2, result="50-70"), fixture(3, stage=2), fixture(4, season=2021)]
+    fixtures = [fixture(1), fixture(2, result="50-70"), fixture(3, stage=2)]
+    fixtures.append(fixture(4, season=2021))
     lines = [row for game in (1, 2, 3, 4) for row in box_score(game, pts=str(game * game))]
     folder = tmp_path_factory.mktemp("tables")
     return write_tables(folder, box_lines=lines, fixtures=fixtures, report_requests=REQUESTS)
@@ -60,7 +61,8 @@ def test_the_ranking_sheet_shows_the_rankings_side_by_side(spark, small_tables):
     assert len(sheet) * 43 == len(ranked)
     for entry in ranked:
         row = by_place[entry.league_id, entry.season, entry.place]
-        assert (row[f"{entry.stat}_player"], row[f"{entry.stat}_value"]) == (entry.player, entry.value)
+        assert row[f"{entry.stat}_player"] == entry.player
+        assert row[f"{entry.stat}_value"] == entry.value
 
 
 def test_a_large_report_is_split_into_files_that_keep_their_order(spark, as_if_huge, tmp_path):
@@ -80,7 +82,7 @@ def test_a_key_is_fetched_from_its_own_bucket(spark, tmp_path, monkeypatch):
     assert len(fetched.inputFiles()) == 1 < len(list(tmp_path.rglob("*.csv")))
 
 
-def test_a_stopped_scouting_run_resumes_and_serves_each_language(spark, tables, tmp_path, stop_before):
+def test_a_stopped_scouting_run_resumes_in_both_languages(spark, tables, tmp_path, stop_before):
     out = str(tmp_path)
     arguments = (read_table(spark, tables, "report_requests"), Archive.read(spark, tables), out)
     stop_before("finished_requests/_published/1.json")

@@ -2,13 +2,14 @@
 
 import pytest
 
-from boxspark.plans import season_files
+from boxspark.plans import dataset, season_files
 from boxspark.sinks.csv_files import fetch_csv
 from tests.builders import file_lines, rows_of
+from tests.compare import assert_same_rows
 
 FILES = {
     "a/2001/pDIA-PlAv.csv": (
-        "﻿Nombre;Equipo;Puntos;Otro;Puntos\r\n"
+        "\ufeffNombre;Equipo;Puntos;Otro;Puntos\r\n"
         "b'ANA';\"['CB; SOL']\"; 12.5 ;x;99\r\n"
         "\r\n"
         "too;short\r\n"
@@ -49,6 +50,25 @@ def test_a_tree_is_unified_by_header_and_survives_the_trip_through_csv(spark, ro
     assert rows_of(quarantined, "line_no", "line") == [(4, "too;short")]
 
 
+def test_imported_files_become_a_dataset_that_other_jobs_read(spark, small_tables, tmp_path):
+    imported = season_files.dataset_import(spark, small_tables, str(tmp_path))
+    unified = season_files.unify_season_files(spark, small_tables).where("season IS NOT NULL")
+    shared = imported.columns[2:]
+    assert_same_rows(imported.select(*shared), unified.select(*shared))
+    ids = imported.select("row_id").distinct().count()
+    assert dataset.dataset_overview(spark, str(tmp_path)).first().n_rows == ids > 0
+
+
+def test_a_unified_csv_may_lack_columns_and_hold_text_for_numbers(spark, tmp_path):
+    file = tmp_path / "unified.csv"
+    header = "Nombre;Temporada;Reb. Ofensivos;Puntos"
+    file.write_text(f"{header}\r\nANA;2001;1.5;n/d\r\nEVA;draft;1;2\r\n")
+    imported = season_files.dataset_import(spark, "", str(tmp_path), csv=str(file))
+    shown = ("league_id", "season", "player", "team", "orb", "pts")
+    assert rows_of(imported, *shown) == [(0, 2001, "ANA", None, 1.5, None)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows_without_season"), "player") == [("EVA",)]
+
+
 def test_a_missing_root_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         season_files.unify_season_files(spark, "", root=f"{tmp_path}/nowhere")

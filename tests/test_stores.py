@@ -11,7 +11,7 @@ from boxspark.plans import backfill, refresh, serving
 from boxspark.sinks import revised
 from boxspark.sinks.line_store import LineStore
 from boxspark.sinks.revised import RevisedTable
-from boxspark.sinks.tables import small_frame
+from boxspark.sinks.tables import small_frame, write_table
 from tests.builders import (
     box_score,
     calendar_page,
@@ -32,7 +32,8 @@ def test_a_revised_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_p
     for revision in range(8):
         rows = [(draw.randrange(8), draw.randrange(99)) for _ in range(draw.randrange(5))]
         gone = draw.randrange(8)
-        frames = small_frame(spark, rows, "key int, n int"), small_frame(spark, [(gone,)], "key int")
+        cleared = small_frame(spark, [(gone,)], "key int")
+        frames = small_frame(spark, rows, "key int, n int"), cleared
         assert rows_of(stored.commit(revision, *frames), "key", "n") == sorted(rows)
         stored.commit(revision, small_frame(spark, [(0, -1)], "key int, n int"))
         before = expected
@@ -48,7 +49,7 @@ def test_deliveries_may_be_late_split_repeated_and_interrupted(spark, tmp_path,
         box_score(1, 1, pts="99") + box_score(2, 7)[:1] + box_score(3),
         box_score(1, 5)[1:],
     ]
-    store = LineStore(spark, str(tmp_path))
+    store = LineStore(spark, f"{tmp_path}/odd name 100%")
     store.merge(table(spark, "box_lines", deliveries[0]))
     stop_before("1.json")
     with pytest.raises(RuntimeError, match="stopped on purpose"):
@@ -71,7 +72,8 @@ def test_a_refresh_rewrites_the_touched_seasons_and_no_others(spark, tmp_path):
         return rows_of(report.where("player = 'SOL, EVA'"), "season", "pts", "rewritten")
 
     assert refreshed() == refreshed() == [(2001, 8, False), (2003, 30, True), (2009, 8, True)]
-    write_tables(tmp_path / "tables", fixtures=[*fixtures, fixture(3, 500, season=2003, result="-")])
+    fixtures.append(fixture(3, 500, season=2003, result="-"))
+    write_tables(tmp_path / "tables", fixtures=fixtures)
     assert refreshed() == [(2001, 8, False), (2009, 8, False)]
 
 
@@ -143,6 +145,13 @@ def test_saved_models_answer_the_forms_and_are_not_trained_twice(
     assert_same_rows(again, answers)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

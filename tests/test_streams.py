@@ -29,7 +29,8 @@ def feed(spark, tmp_path):
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, small_tables, tmp_path):
     sizes = []
     stream = replay_table(spark, small_tables, "fixtures", str(tmp_path))
-    drain(for_each_batch(stream, f"{tmp_path}/checkpoint", lambda rows, _: sizes.append(rows.count())))
+    checkpoint = f"{tmp_path}/checkpoint"
+    drain(for_each_batch(stream, checkpoint, lambda rows, _: sizes.append(rows.count())))
     assert len(sizes) >= 3 and sum(sizes) == read_table(spark, small_tables, "fixtures").count()
 
 
@@ -39,7 +40,8 @@ def test_a_correction_takes_back_its_game_even_when_its_batch_is_replayed(
     table = live.LivePlayerTotals(spark, str(tmp_path))
     first = [line(1, 1), line(1, 2, player="SOL, EVA"), line(2, 1)]
     shown = ("player", "games", "pts")
-    assert rows_of(feed(table, box_lines=first), *shown) == [("RUIZ, ANA", 2, 16), ("SOL, EVA", 1, 8)]
+    totals = feed(table, box_lines=first)
+    assert rows_of(totals, *shown) == [("RUIZ, ANA", 2, 16), ("SOL, EVA", 1, 8)]
     stop_before("totals/_published/1.json")
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         feed(table, box_lines=[line(1, 1, 5, pts="1"), line(1, 3, 5, pts="x")])
@@ -93,7 +95,8 @@ def test_a_season_file_that_lands_twice_is_added_once(spark, tmp_path, feed):
 
 
 def test_a_request_is_answered_once_however_late_its_repeat(spark, small_tables, tmp_path, feed):
-    table, store = live.LiveAnswers(spark, str(tmp_path)), read_table(spark, small_tables, "model_store")
+    table = live.LiveAnswers(spark, str(tmp_path))
+    store = read_table(spark, small_tables, "model_store")
     sent = [{"request_id": number, "submitted_at": day(0.99), "form": "{}"} for number in (1, 2)]
     feed(table, store, score_requests=sent[:1] * 2)
     counts = feed(table, store, score_requests=sent)
