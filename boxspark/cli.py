@@ -31,8 +31,20 @@ from boxspark.plans import (
 from boxspark.session import build_session
 
 _MODULES = (
-    *(backfill, ingest, audits, league, metrics, refresh, scouting),
-    *(season_files, dataset, levels, evaluation, profiles, serving, streams),
+    backfill,
+    ingest,
+    audits,
+    league,
+    metrics,
+    refresh,
+    scouting,
+    season_files,
+    dataset,
+    levels,
+    evaluation,
+    profiles,
+    serving,
+    streams,
 )
 
 

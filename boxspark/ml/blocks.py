@@ -10,6 +10,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from boxspark.operators.distribution import use_all_cores
+
 Summary = TypeVar("Summary")
 
 # Few enough rows that a block's distances to some hundred points stay in the processor's cache.
@@ -35,7 +37,7 @@ class Vectors:
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str], seed: int) -> "Vectors":
         """The given double columns, free of nulls, of a frame with a ``row_id``."""
-        hashed = frame.select(F.xxhash64("row_id", F.lit(seed)), *columns)
+        hashed = use_all_cores(frame.select(F.xxhash64("row_id", F.lit(seed)), *columns))
         return cls(hashed.mapInArrow(_pack, "hashes binary, points binary").rdd.map(_unpack))
 
     def __enter__(self) -> "Vectors":
@@ -61,10 +63,11 @@ class Vectors:
 
 def pairwise_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The squared distance from every row of ``left`` to every row of ``right``."""
-    squares = left @ (-2 * right.T)
-    squares += np.square(left).sum(axis=1)[:, None]
-    squares += np.square(right).sum(axis=1)
-    return np.maximum(squares, 0, out=squares)
+    # |a - b|^2 = -2 a.b + |a|^2 + |b|^2, which two extra columns turn into one matrix product.
+    first = np.column_stack([-2 * left, np.square(left).sum(axis=1), np.ones(len(left))])
+    second = np.column_stack([right, np.ones(len(right)), np.square(right).sum(axis=1)])
+    squares = first @ second.T
+    return np.abs(squares, out=squares)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

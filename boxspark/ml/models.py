@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.functions import decisions
-from boxspark.functions.numeric import double_literal, finite
+from boxspark.functions.numeric import computed_once, double_literal, finite
 from boxspark.sinks.tables import small_frame, write_table
 from boxspark.sources.tables import SCHEMAS, require_columns
 
@@ -92,11 +92,11 @@ class StoredModel:
         squares = squared_distances(self.scaler.outputs, self.weights)
         return (
             self.scaler.transform(frame)
-            .selectExpr("*", f"transform({squares}, square -> sqrt(square)) AS _distances")
+            .selectExpr("*", computed_once({"_squares": squares}))
             .selectExpr(
-                "* EXCEPT (_distances)",
-                f"{decisions.least_position('_distances')} AS cluster",
-                "array_min(_distances) AS distance",
+                "* EXCEPT (_squares)",
+                f"{decisions.least_position('_squares')} AS cluster",
+                "sqrt(array_min(_squares)) AS distance",
             )
         )
 
@@ -110,7 +110,7 @@ class StoredModel:
         code = f"get(array({codes}), {decisions.greatest_position('_scores')})"
         return (
             self.scaler.transform(frame)
-            .selectExpr(*frame.columns, f"array({scores}) AS _scores")
+            .selectExpr(*frame.columns, computed_once({"_scores": f"array({scores})"}))
             .selectExpr(
                 *frame.columns,
                 f"{decisions.level_name(code)} AS level",

@@ -1,6 +1,7 @@
 """How well a clustering separates its rows. No score here compares all pairs of rows."""
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ from boxspark.ml.models import squared_distances
 # The expected number of rows that stand for a cluster when the silhouette is estimated.
 ANCHORS = 2048
 
-_CHUNK_ROWS = 64
+# Distances are taken in square tiles that fit the processor's cache.
+_TILE = 256
 
 # Squared distances below this are what rounding leaves of identical vectors.
 _NOISE = 1e-24
@@ -156,6 +158,9 @@ class Clustering:
 def _mean_distances(
     points: np.ndarray, anchors: np.ndarray, weights: np.ndarray, shortfall: float
 ) -> np.ndarray:
-    chunks = np.array_split(points, len(points) // _CHUNK_ROWS + 1)
-    sampled = [np.sqrt(pairwise_squares(chunk, anchors)) @ weights for chunk in chunks]
-    return np.concatenate(sampled) + shortfall
+    means = np.full(len(points), shortfall)
+    for first_point, first_anchor in product(*(range(0, len(x), _TILE) for x in (points, anchors))):
+        rows, columns = (slice(first, first + _TILE) for first in (first_point, first_anchor))
+        squares = pairwise_squares(points[rows], anchors[columns])
+        means[rows] += np.sqrt(squares, out=squares) @ weights[columns]
+    return means

@@ -34,8 +34,16 @@ def careers(player_games: DataFrame) -> DataFrame:
         F.max("season").alias("last_season"),
     )
     return totals.join(_moves(rows), "player").selectExpr(
-        *("player", "games", "seasons", "teams", "moves", "first_season", "last_season"),
-        *("first_team", "last_team", "secs / 60 AS minutes"),
+        "player",
+        "games",
+        "seasons",
+        "teams",
+        "moves",
+        "first_season",
+        "last_season",
+        "first_team",
+        "last_team",
+        "secs / 60 AS minutes",
         *(f"{ratio(f'2400D * {name}', 'secs')} AS {name}_40" for name in _OUTPUT),
     )
 
@@ -47,7 +55,10 @@ def transitions(clustered: DataFrame) -> DataFrame:
     """
     person = ("league_id", "player")
     named = clustered.where("player != ''").selectExpr(
-        *(*person, "season", "row_id", "cluster"),
+        *person,
+        "season",
+        "row_id",
+        "cluster",
         *(f"{finite(name)} AS {name}" for name in ("games", "val")),
     )
     kept = keep_first(named, (*person, "season"), [F.desc_nulls_last("games"), "row_id"])

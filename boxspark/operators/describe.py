@@ -93,8 +93,11 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame
         extremes.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .join(counts, ["metric", "bin"], "left")
         .selectExpr(
-            *("metric", "bin", f"lo + bin * (hi - lo) / {bins} AS bin_low"),
-            *(f"lo + (bin + 1) * (hi - lo) / {bins} AS bin_high", "zeroifnull(count) AS n"),
+            "metric",
+            "bin",
+            f"lo + bin * (hi - lo) / {bins} AS bin_low",
+            f"lo + (bin + 1) * (hi - lo) / {bins} AS bin_high",
+            "zeroifnull(count) AS n",
         )
     )
 

@@ -43,9 +43,13 @@ def class_scores(log: DataFrame) -> DataFrame:
         .select("model", F.inline("tallies"))
         .where("support + claimed > 0")
         .selectExpr(
-            *("model", "label", f"{ratio('correct', 'claimed')} AS precision"),
+            "model",
+            "label",
+            f"{ratio('correct', 'claimed')} AS precision",
             f"{ratio('correct', 'support')} AS recall",
-            *("2 * correct / (support + claimed) AS f1", "support", "correct"),
+            "2 * correct / (support + claimed) AS f1",
+            "support",
+            "correct",
         )
     )
     averages = {
@@ -73,8 +77,13 @@ def roc_points(log: DataFrame) -> DataFrame:
         _at_or_above(counts)
         .join(sizes, ["model", "scope"])
         .selectExpr(
-            *("model", "scope AS level", "threshold", "tp", "fp"),
-            *("try_divide(tp, all_positives) AS tpr", "try_divide(fp, all_negatives) AS fpr"),
+            "model",
+            "scope AS level",
+            "threshold",
+            "tp",
+            "fp",
+            "try_divide(tp, all_positives) AS tpr",
+            "try_divide(fp, all_negatives) AS fpr",
         )
     )
 

@@ -29,7 +29,9 @@ def model_catalog(store: DataFrame) -> DataFrame:
     return (
         store.selectExpr("*", f"{json_object('config')} AS settings")
         .selectExpr(
-            *("*", "settings['Model Name'] AS model_name", "settings IS NOT NULL AS readable"),
+            "*",
+            "settings['Model Name'] AS model_name",
+            "settings IS NOT NULL AS readable",
             computed_once({"fields": f"transform({entries}, (entry, index) -> {_field()})"}),
         )
         .selectExpr("*", f"{slots} AS slots", "zeroifnull(array_size(features)) AS n_features")

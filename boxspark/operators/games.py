@@ -123,7 +123,13 @@ def counted_sides(paired: DataFrame) -> DataFrame:
     """
     return both_sides(paired.where("has_players AND has_totals")).selectExpr(
         *GAME_COLUMNS,
-        *("fetched_at", "home", "team", "opp", "score", "diff", "win"),
+        "fetched_at",
+        "home",
+        "team",
+        "opp",
+        "score",
+        "diff",
+        "win",
         "if(home, home_last_total, away_last_total).totals AS team_totals",
         "if(home, away_last_total, home_last_total).totals AS opp_totals",
     )

@@ -12,7 +12,7 @@ from boxspark.columns import AMOUNTS
 from boxspark.functions import cells
 from boxspark.functions.numeric import named
 from boxspark.functions.text import fold_name
-from boxspark.operators.ordering import has_large_group
+from boxspark.operators.ordering import fits_one_task
 from boxspark.sources.tables import RAW_CELLS
 
 FETCH = ("game_id", "fetched_at")
@@ -38,12 +38,17 @@ def fold_names(parsed: DataFrame) -> DataFrame:
 def without_repeats(lines: DataFrame, raw: DataFrame, keys: tuple[str, ...] = FETCH) -> DataFrame:
     """The distinct ``lines``, partitioned by ``keys`` for the steps that follow.
 
-    One shuffle does both. Only if a fetch in ``raw`` is too large for a task, as a flood of copies
-    would make it, are the copies first collapsed by the tasks that read them.
+    One shuffle does both, unless a fetch in ``raw`` is too large for a task. If copies made it so,
+    they are first collapsed by the tasks that read them. If it really has that many lines, they
+    stay spread out and the later steps shuffle as they need.
     """
-    if has_large_group(raw, FETCH):
-        return lines.distinct().repartition(*keys)
-    return lines.repartition(*keys).distinct()
+    fetches = raw.groupBy(*FETCH).agg(
+        F.count("*").alias("rows"), F.expr("1L + max(line_no) - min(line_no) AS numbers")
+    )
+    rows, numbers = (most or 0 for most in fetches.agg(F.max("rows"), F.max("numbers")).first())
+    if fits_one_task(rows):
+        return lines.repartition(*keys).distinct()
+    return lines.distinct().repartition(*keys) if fits_one_task(numbers) else lines.distinct()
 
 
 def current_lines(raw: DataFrame) -> DataFrame:

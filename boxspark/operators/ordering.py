@@ -29,10 +29,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def fits_one_task(rows: int) -> bool:
+    return rows <= WINDOW_ROWS
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for a plain window. Runs ``rows`` once."""
     largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > WINDOW_ROWS
+    return not fits_one_task(largest or 0)
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -52,16 +52,31 @@ def per_forty_minutes(report: DataFrame) -> DataFrame:
 def player_log(player_games: DataFrame, lang: str) -> DataFrame:
     """Each player's box score, game by game, with the teams and the outcome."""
     return player_games.selectExpr(
-        *(*LEAGUE_SEASON, "game_id", "stage", "round_no", "player", _round_label(lang), "team"),
+        *LEAGUE_SEASON,
+        "game_id",
+        "stage",
+        "round_no",
+        "player",
+        _round_label(lang),
+        "team",
         *named(box_figures(per_game=False)),
-        *(*VENUE, "win", "diff", "starter"),
+        *VENUE,
+        "win",
+        "diff",
+        "starter",
     )
 
 
 def team_log(team_games: DataFrame, lang: str) -> DataFrame:
     """Each team's and its opponent's totals, game by game, with the teams and the outcome."""
     return own_and_rival(team_games).selectExpr(
-        *(*LEAGUE_SEASON, "game_id", "stage", "round_no", "team", "side", _round_label(lang)),
+        *LEAGUE_SEASON,
+        "game_id",
+        "stage",
+        "round_no",
+        "team",
+        "side",
+        _round_label(lang),
         *named(box_figures(per_game=False)),
         *VENUE_BY_SIDE,
     )

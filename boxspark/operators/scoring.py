@@ -57,7 +57,9 @@ def class_probabilities(forms: DataFrame) -> DataFrame:
         with_scores(forms.where("kind = 'classification'"))
         .selectExpr("request_id", "scores", "best", classes)
         .selectExpr(
-            *("request_id", "index + 1 AS position", "code"),
+            "request_id",
+            "index + 1 AS position",
+            "code",
             f"{decisions.level_name('code')} AS label",
             f"{decisions.probability('scores', 'get(scores, index)')} AS probability",
             "index = best AS predicted",

@@ -78,7 +78,10 @@ def profile_inputs(unified: DataFrame) -> DataFrame:
     # A file is a single value of the input, so its rows are never more than one task has held.
     position = F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
     return unified.withColumn("position", position).selectExpr(
-        *("path", "position - 1L AS row_index", "player", "team"),
+        "path",
+        "position - 1L AS row_index",
+        "player",
+        "team",
         *(f"float({name}) AS {name}" for name in PROFILE_FEATURES),
     )
 

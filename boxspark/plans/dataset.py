@@ -57,7 +57,8 @@ def dataset_season_trend(spark: SparkSession, data_dir: str, out: str | None = N
 def dataset_correlations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The Pearson correlation of every pair of numeric columns. Writes rounded ``correlations``."""
     matrix = materialize(correlations(_dataset(spark, data_dir), NUMERIC_COLUMNS))
-    shown = matrix.withColumn("r", F.expr(two_decimals("r")))
+    by_row = matrix.groupBy(F.col("metric_a").alias("metric"))
+    shown = by_row.pivot("metric_b", list(NUMERIC_COLUMNS)).agg(F.max(F.expr(two_decimals("r"))))
     write_table(shown, f"{output_folder(spark, out)}/correlations")
     return matrix
 

@@ -81,7 +81,7 @@ def profile_model_sweep(spark: SparkSession, data_dir: str, out: str | None = No
     Writes ``sweep_clusters`` by method, and ``sweep_scores`` with the best method first.
     """
     out = output_folder(spark, out)
-    figures = materialize(_figures(spark, data_dir))
+    figures = materialize(use_all_cores(_figures(spark, data_dir)))
     scaler = profiles.fit_scaler(figures)
 
     def try_method(name: str) -> tuple:
@@ -134,7 +134,9 @@ def profile_assign(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Give every player season its profile under the served model. Writes ``profiled_dataset``."""
     seasons = read_table(spark, data_dir, "player_seasons")
     profiled = _served(spark, data_dir).assign(seasons).selectExpr(
-        *(*seasons.columns, "cluster", "distance"),
+        *seasons.columns,
+        "cluster",
+        "distance",
         f"{decisions.profile_name('cluster')} AS profile",
         f"{decisions.profile_colour('cluster')} AS colour",
     )
@@ -185,8 +187,7 @@ def profile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    seasons = read_table(spark, data_dir, "player_seasons")
-    return use_all_cores(seasons.select("row_id", *PROFILE_FEATURES))
+    return read_table(spark, data_dir, "player_seasons").select("row_id", *PROFILE_FEATURES)
 
 
 def _served(spark: SparkSession, data_dir: str) -> StoredModel:
@@ -195,8 +196,9 @@ def _served(spark: SparkSession, data_dir: str) -> StoredModel:
 
 def _served_clustering(spark: SparkSession, data_dir: str) -> Clustering:
     model = _served(spark, data_dir)
-    seasons = read_table(spark, data_dir, "player_seasons").select("row_id", *model.scaler.names)
-    return Clustering(model.assign(use_all_cores(seasons)), model.scaler.outputs)
+    assigned = model.assign(read_table(spark, data_dir, "player_seasons"))
+    vectors = assigned.select("row_id", "cluster", *model.scaler.outputs)
+    return Clustering(materialize(use_all_cores(vectors)), model.scaler.outputs)
 
 
 def _scorecard(rows: DataFrame, columns: tuple[str, ...]) -> tuple:

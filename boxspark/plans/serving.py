@@ -40,7 +40,10 @@ def model_config_fields(spark: SparkSession, data_dir: str, out: str | None = No
 def model_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every model is stored and that its form supplies all the features it needs."""
     return forms.model_catalog(read_table(spark, data_dir, "model_store")).selectExpr(
-        *("model_key", "model_name IS NOT NULL AS listed", "n_features", "missing"),
+        "model_key",
+        "model_name IS NOT NULL AS listed",
+        "n_features",
+        "missing",
         "model_status AS status",
     )
 
@@ -82,7 +85,11 @@ def box_scores_to_predictions(
     levels, roles = (StoredModel.load(store, key) for key in (SERVED_LEVELS, SERVED_PROFILES))
     report = reports.player_report(Archive.read(spark, data_dir).player_games(), PLAYER_SEASON)
     predicted = roles.assign(levels.classify(report)).selectExpr(
-        *(*PLAYER_SEASON, "games", "level", "probability", "cluster"),
+        *PLAYER_SEASON,
+        "games",
+        "level",
+        "probability",
+        "cluster",
         f"{decisions.profile_name('cluster')} AS profile",
     )
     return write_table(predicted, f"{output_folder(spark, out)}/player_predictions", ["season"])
@@ -122,15 +129,21 @@ def season_files_to_served_models(
     chances = f"array({', '.join(LEVEL_SCORES)})"
     levels = classifiers.predict(forest, _inputs(valid, catalog, SERVED_LEVELS, LEVEL_FEATURES))
     levels = levels.selectExpr(
-        *("request_id", "model_key", f"{decisions.greatest_position(chances)} AS code"),
-        *("predicted AS label", f"array_max({chances}) AS value"),
+        "request_id",
+        "model_key",
+        f"{decisions.greatest_position(chances)} AS code",
+        "predicted AS label",
+        f"array_max({chances}) AS value",
     )
 
     centres = StoredModel.load(spark.read.parquet(f"{out}/profile_model"), profiles.FITTED_KEY)
     roles = centres.assign(_inputs(valid, catalog, SERVED_PROFILES, centres.scaler.names))
     roles = roles.selectExpr(
-        *("request_id", "model_key", "cluster AS code"),
-        *(f"{decisions.cluster_label('cluster')} AS label", "distance AS value"),
+        "request_id",
+        "model_key",
+        "cluster AS code",
+        f"{decisions.cluster_label('cluster')} AS label",
+        "distance AS value",
     )
     return write_table(levels.union(roles), f"{out}/answers")
 

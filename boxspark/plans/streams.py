@@ -40,8 +40,18 @@ def stream_team_games(
     fixtures = replay_table(spark, data_dir, "fixtures", table.folder, batches)
     drain(table.writer(box_lines, fixtures))
     return table.read().select(
-        *("game_id", "team", "opp", "league_id", "season", "home", "diff", "win"),
-        *("pts", "opp_pts", "val", "opp_val"),
+        "game_id",
+        "team",
+        "opp",
+        "league_id",
+        "season",
+        "home",
+        "diff",
+        "win",
+        "pts",
+        "opp_pts",
+        "val",
+        "opp_val",
     )
 
 

@@ -209,8 +209,11 @@ class LiveAnswers:
         outcomes = answers.selectExpr(
             # Whole days since 1970 give the date in UTC, whatever the session's time zone.
             "date_from_unix_date(int(floor(unix_seconds(submitted_at) / 86400))) AS day",
-            *("coalesce(model_key, '') AS model_key", "status", "coalesce(label, '') AS label"),
-            *("1 AS n", "value AS total"),
+            "coalesce(model_key, '') AS model_key",
+            "status",
+            "coalesce(label, '') AS label",
+            "1 AS n",
+            "value AS total",
         )
         run_together(
             answers.sparkSession,

@@ -19,8 +19,16 @@ def day(number: float) -> datetime:
 
 def line(game_id: int = 1, line_no: int = 1, fetched: float = 0, **cells) -> dict:
     usual = dict.fromkeys(RAW_CELLS, "1") | {
-        **{"league_id": 1, "season": 2020, "home": True, "team": "OWLS", "player": "RUIZ, ANA"},
-        **{"starter": "*", "clock": "10:30", "pts": "8", "t2": "2/4 50%", "t3": "1/3 33,3%"},
+        "league_id": 1,
+        "season": 2020,
+        "home": True,
+        "team": "OWLS",
+        "player": "RUIZ, ANA",
+        "starter": "*",
+        "clock": "10:30",
+        "pts": "8",
+        "t2": "2/4 50%",
+        "t3": "1/3 33,3%",
         "t1": "1/2 50%",
     }
     return usual | {"game_id": game_id, "line_no": line_no, "fetched_at": day(fetched)} | cells

@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from boxspark.operators import distribution, ordering
-from boxspark.session import build_session
+from boxspark.session import build_session, run_together
 from boxspark.sinks import revised
 
 
@@ -15,6 +17,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -31,6 +35,20 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def run_jobs(spark: SparkSession, medium_tables: str, tmp_path_factory) -> Callable[..., dict]:
+    """Run slow jobs side by side on the sample tables; each gives its result and output folder."""
+
+    def run(job: Callable[..., DataFrame], out: Path) -> tuple[DataFrame, Path]:
+        return job(spark, medium_tables, str(out)), out
+
+    def run_all(*jobs: Callable[..., DataFrame]) -> dict:
+        runs = [partial(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs]
+        return dict(zip(jobs, run_together(spark, *runs)))
+
+    return run_all
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths of huge ones: sliced windows and no broadcasts."""

@@ -15,8 +15,11 @@ def columns():
     wide[:3] = np.nan, np.inf, -np.inf
     early = np.arange(600) < 200
     values = (
-        *(wide, draw.integers(0, 4, 600) * 0.1, np.full(600, 0.1)),
-        *(np.where(np.arange(600) == 9, 2.5, np.nan), np.full(600, np.nan)),
+        wide,
+        draw.integers(0, 4, 600) * 0.1,
+        np.full(600, 0.1),
+        np.where(np.arange(600) == 9, 2.5, np.nan),
+        np.full(600, np.nan),
         np.where(early, 0.3, draw.normal(1e5, 1, 600)),
         np.where(early, wide + draw.normal(size=600), np.nan),
     )

@@ -39,7 +39,9 @@ def test_a_constant_score_gives_a_half_and_a_missing_level_nothing(spark):
     areas = dict(rows_of(evaluation.areas_under_roc(log), "scope", "auc"))
     assert areas == {"alto": 0.5, "bajo": 0.5, "medio": None, "macro": None, "micro": 0.25}
     assert rows_of(evaluation.roc_points(log), "level", "tp", "fp", "tpr") == [
-        *(("alto", 1, 1, 1.0), ("bajo", 1, 1, 1.0), ("medio", 0, 2, None))
+        ("alto", 1, 1, 1.0),
+        ("bajo", 1, 1, 1.0),
+        ("medio", 0, 2, None),
     ]
 
 

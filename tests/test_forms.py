@@ -57,14 +57,18 @@ def test_fields_get_their_defaults_and_broken_configs_are_reported(spark, tmp_pa
     ]
     assert rows_of(spark.read.parquet(f"{folder}/invalid_configs"), "model_key") == [("f_broken",)]
     assert rows_of(serving.model_feature_check(spark, folder), "listed", "missing", "status") == [
-        *((False, ["pts"], "missing_features"), (True, [], "no_model"))
+        (False, ["pts"], "missing_features"),
+        (True, [], "no_model"),
     ]
 
 
 def test_numbers_are_read_strictly_and_checked_after_they_are_cut(read):
     expected = {
-        **{"9.9": (9.0, "ok"), '"-1.9e0"': (-1.0, "ok"), "10": (10.0, "out_of_range")},
-        **{"null": (2.0, "default"), '99, "games_played": 3': (3.0, "ok")},
+        "9.9": (9.0, "ok"),
+        '"-1.9e0"': (-1.0, "ok"),
+        "10": (10.0, "out_of_range"),
+        "null": (2.0, "default"),
+        '99, "games_played": 3': (3.0, "ok"),
         **dict.fromkeys(('" 3"', '"03"', '"3,5"', "true", "[3]", "1e999"), (None, "malformed")),
     }
     found = read(*(("a", f'{{"games_played": {value}}}') for value in expected))
@@ -83,8 +87,10 @@ def test_each_request_gets_the_first_status_that_applies(read):
     expected = [
         *((name, "{", "unknown_model") for name in (None, "A", "f")),
         *(("a", form, "bad_form") for form in no_objects),
-        *(("e", '{"p": "x"}', "bad_value"), ("e", "{}", "no_model")),
-        *(("d", "{}", "missing_features"), ("a", ' {"other": {"p": "x"}}\n', "ok")),
+        ("e", '{"p": "x"}', "bad_value"),
+        ("e", "{}", "no_model"),
+        ("d", "{}", "missing_features"),
+        ("a", ' {"other": {"p": "x"}}\n', "ok"),
     ]
     answers = rows_of(scoring.answers(read(*(e[:2] for e in expected))), *scoring.ANSWER_COLUMNS)
     assert [answer[2] for answer in answers] == [status for *_, status in expected]

@@ -10,8 +10,10 @@ def archive_of(spark, lines, fixtures):
 
 def test_only_the_latest_listing_of_a_game_gives_its_result(spark):
     listings = [
-        *(fixture(1), fixture(1, 2, result=" 70 -\t70\n", home_team="Búhos ")),
-        *(fixture(2), fixture(2, 2, result="-")),
+        fixture(1),
+        fixture(1, 2, result=" 70 -\t70\n", home_team="Búhos "),
+        fixture(2),
+        fixture(2, 2, result="-"),
         fixture(3, away_team="owls"),
         fixture(4, home_team=None),
     ]

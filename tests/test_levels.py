@@ -23,7 +23,8 @@ def test_equal_ratings_share_a_level_and_missing_ones_have_none(spark):
     labelled = with_levels(table(spark, "player_seasons", rows))
     assert rows_of(labelled, "val", "level", "level_code", "cut_low", "cut_high") == [
         *[(1.0, "bajo", 1, 1.0, 3.0)] * 3,
-        *((4.0, "alto", 0, 1.0, 3.0), (9.0, "alto", 0, 1.0, 3.0)),
+        (4.0, "alto", 0, 1.0, 3.0),
+        (9.0, "alto", 0, 1.0, 3.0),
     ]
 
 
@@ -48,29 +49,36 @@ def test_gaps_are_filled_from_the_training_rows_alone(spark, tmp_path):
     assert saved == pytest.approx(dict.fromkeys(LEVEL_FEATURES, 0) | {"pts": mean})
 
 
+@pytest.fixture(scope="module")
+def trained(run_jobs):
+    singles = (getattr(levels, f"level_{name}") for name in classifiers.CLASSIFIERS)
+    return run_jobs(*singles, levels.level_model_comparison)
+
+
 @pytest.mark.parametrize(
     ("name", "accuracy"), [("tree", 0.75), ("forest", 0.8), ("neural_net", 0.82), ("svm", 0.78)]
 )
-def test_held_out_rows_are_told_their_level(spark, medium_tables, tmp_path, name, accuracy):
-    found = getattr(levels, f"level_{name}")(spark, medium_tables, str(tmp_path))
+def test_held_out_rows_are_told_their_level(spark, medium_tables, trained, name, accuracy):
+    found, out = trained[getattr(levels, f"level_{name}")]
     rows = found.toPandas()
     chances = rows[list(LEVEL_SCORES)].to_numpy()
     np.testing.assert_allclose(chances.sum(axis=1), 1)
     assert rows.predicted.tolist() == [LEVELS[code] for code in chances.argmax(axis=1)]
     right = (rows.predicted == rows.level)[rows.is_test].mean()
     assert right >= accuracy
-    report = spark.read.parquet(f"{tmp_path}/{name}/class_report")
+    report = spark.read.parquet(f"{out}/{name}/class_report")
     assert report.where("label = 'accuracy'").first().f1 == pytest.approx(right)
 
     raw = read_table(spark, medium_tables, "player_seasons").join(found, "row_id", "semi")
-    again = classifiers.predict(PipelineModel.load(f"{tmp_path}/{name}/model"), raw.drop("val"))
+    again = classifiers.predict(PipelineModel.load(f"{out}/{name}/model"), raw.drop("val"))
     shown = ("row_id", "predicted", *LEVEL_SCORES)
     assert_same_rows(again.select(*shown), found.select(*shown))
 
 
-def test_the_comparison_agrees_with_its_written_predictions(spark, medium_tables, tmp_path):
-    compared = levels.level_model_comparison(spark, medium_tables, str(tmp_path)).collect()
-    written = spark.read.parquet(f"{tmp_path}/test_predictions").toPandas().groupby("model")
+def test_the_comparison_agrees_with_its_written_predictions(spark, trained):
+    comparison, out = trained[levels.level_model_comparison]
+    compared = comparison.collect()
+    written = spark.read.parquet(f"{out}/test_predictions").toPandas().groupby("model")
     assert sorted(row.model for row in compared) == sorted(classifiers.CLASSIFIERS)
     for row in compared:
         cases = written.get_group(row.model)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from boxspark.operators import lines
+from boxspark.operators import lines, ordering
 from boxspark.plans import audits, ingest
 from boxspark.sources.tables import SchemaError, conform
 from tests.builders import box_score, line, rows_of, table, write_tables
@@ -59,7 +59,9 @@ def test_the_load_keeps_the_latest_fetch_once_and_quarantines_the_rest(spark, tm
     assert rows_of(rejected, "game_id", "pts", "reason") == [(2, "?", "unreadable pts")]
 
 
-def test_a_flood_of_copies_is_collapsed_before_it_is_partitioned(spark, as_if_huge):
+@pytest.mark.parametrize("task_rows", [1, 100, 1000])
+def test_a_flood_of_copies_counts_once_whether_or_not_it_fits_a_task(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", task_rows)
     typed = lines.current_lines(table(spark, "box_lines", box_score(1) + [line(2)] * 500))
     assert rows_of(typed.groupBy("game_id").count(), "game_id", "count") == [(1, 6), (2, 1)]
 

@@ -47,8 +47,11 @@ def exact_offense(p, t, o, poss):
     produced += div(p.orb * w * play * t.pts, scp)
     own = div(100 * produced, trunc(scored) + trunc(failed))
     return {
-        **{"sc_poss": scored, "nsc_poss": failed, "floor_pct": div(100 * scored, scored + failed)},
-        **{"produced": produced, "oer": own if own >= 1 else div(100 * t.pts, poss)},
+        "sc_poss": scored,
+        "nsc_poss": failed,
+        "floor_pct": div(100 * scored, scored + failed),
+        "produced": produced,
+        "oer": own if own >= 1 else div(100 * t.pts, poss),
         "ast_pct": div(100 * p.ast, mates),
         "stl_pct": div(100 * p.stl, s * poss),
     }

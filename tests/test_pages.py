@@ -32,15 +32,24 @@ def test_the_newest_readable_page_gives_a_games_lines(spark, tmp_path):
     cut_off = game_page(4, "a", box_score(), 3)
     cut_off["html"] = cut_off["html"][:-60]
     pages = [
-        *(game_page(9, "a", box_score(), 0), game_page(1, "a", box_score(), 1)),
-        *(game_page(2, "a", box_score(pts="x"), 1), game_page(3, "a", None, 2), cut_off),
-        *(game_page(5, "b", box_score()[:2]), game_page(6, "c", None) | {"html": None}),
+        game_page(9, "a", box_score(), 0),
+        game_page(1, "a", box_score(), 1),
+        game_page(2, "a", box_score(pts="x"), 1),
+        game_page(3, "a", None, 2),
+        cut_off,
+        game_page(5, "b", box_score()[:2]),
+        game_page(6, "c", None) | {"html": None},
     ]
     found = ingest.game_page_scrape(spark, write_tables(tmp_path, game_pages=pages), str(tmp_path))
     assert rows_of(found, "page_id", "line_no", "home", "team", "pts") == [
-        *((2, 1, True, "Owls", "x"), (2, 2, True, "Owls", "x"), (2, 3, True, "Owls", "40")),
-        *((2, 4, False, "Foxes", "x"), (2, 5, False, "Foxes", "x"), (2, 6, False, "Foxes", "40")),
-        *((5, 1, True, "Owls", "8"), (5, 2, True, "Owls", "8")),
+        (2, 1, True, "Owls", "x"),
+        (2, 2, True, "Owls", "x"),
+        (2, 3, True, "Owls", "40"),
+        (2, 4, False, "Foxes", "x"),
+        (2, 5, False, "Foxes", "x"),
+        (2, 6, False, "Foxes", "40"),
+        (5, 1, True, "Owls", "8"),
+        (5, 2, True, "Owls", "8"),
     ]
     unreadable = spark.read.parquet(f"{tmp_path}/unreadable_game_pages")
     reasons = [(3, "no_cells"), (4, "uneven_cells"), (6, "no_html")]

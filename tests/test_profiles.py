@@ -126,19 +126,28 @@ def test_the_served_profiles_are_scored_and_refitted_as_by_brute_force(spark, me
     np.testing.assert_allclose(refit.distance, distances(z, centres).min(axis=1))
 
 
-def test_kmeans_settles_on_four_tight_profiles(spark, medium_tables, vectors, tmp_path):
-    rows = in_order(profiles.profile_kmeans(spark, medium_tables, str(tmp_path)))
-    centres = StoredModel.load(spark.read.parquet(f"{tmp_path}/profile_model"), "profiles").weights
+@pytest.fixture(scope="module")
+def fitted(run_jobs):
+    return run_jobs(
+        profiles.profile_kmeans, profiles.profile_model_sweep, profiles.profile_test_set
+    )
+
+
+def test_kmeans_settles_on_four_tight_profiles(spark, vectors, fitted):
+    found, out = fitted[profiles.profile_kmeans]
+    rows = in_order(found)
+    centres = StoredModel.load(spark.read.parquet(f"{out}/profile_model"), "profiles").weights
     assert rows.cluster.tolist() == distances(vectors, centres).argmin(axis=1).tolist()
     means = np.array([vectors[rows.cluster == c].mean(axis=0) for c in range(4)])
     assert np.linalg.norm(means - centres, axis=1).max() <= 0.01
     assert (rows.distance**2).sum() <= 0.52 * (vectors**2).sum()
-    assert len(file_lines(tmp_path / "clustered_dataset")) == len(rows) + 1
+    assert len(file_lines(out / "clustered_dataset")) == len(rows) + 1
 
 
-def test_the_sweep_scores_what_it_wrote_and_picks_the_best(spark, medium_tables, vectors, tmp_path):
-    scores = profiles.profile_model_sweep(spark, medium_tables, str(tmp_path)).collect()
-    written = in_order(spark.read.parquet(f"{tmp_path}/sweep_clusters")).groupby("method")
+def test_the_sweep_scores_what_it_wrote_and_picks_the_best(spark, vectors, fitted):
+    found, out = fitted[profiles.profile_model_sweep]
+    scores = found.collect()
+    written = in_order(spark.read.parquet(f"{out}/sweep_clusters")).groupby("method")
     between = distances(vectors, vectors)
     assert len(scores) == 3
     for row in scores:
@@ -150,7 +159,7 @@ def test_the_sweep_scores_what_it_wrote_and_picks_the_best(spark, medium_tables,
         assert row.best == (row.silhouette == max(other.silhouette for other in scores))
 
 
-def test_unseen_files_are_placed_with_what_training_found(spark, medium_tables, vectors, tmp_path):
+def test_unseen_files_are_placed_with_what_training_found(spark, medium_tables, vectors, fitted):
     _, strengths, axes = np.linalg.svd(vectors, full_matrices=False)
     axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes[:2]])
     known = in_order(profiles.profile_pca(spark, medium_tables))
@@ -158,8 +167,9 @@ def test_unseen_files_are_placed_with_what_training_found(spark, medium_tables,
     np.testing.assert_allclose(known.share2, strengths[1] ** 2 / (strengths**2).sum())
 
     keys = ("path", "row_index")
-    placed = in_order(profiles.profile_test_set(spark, medium_tables, str(tmp_path)), *keys)
-    model = StoredModel.load(spark.read.parquet(f"{tmp_path}/profile_model"), "profiles")
+    found, out = fitted[profiles.profile_test_set]
+    placed = in_order(found, *keys)
+    model = StoredModel.load(spark.read.parquet(f"{out}/profile_model"), "profiles")
     unseen = in_order(season_files.build_test_set(spark, medium_tables), *keys)
     z = z_scores(unseen, model.scaler)
     np.testing.assert_allclose(placed[["pc1", "pc2"]], z @ axes.T, atol=1e-9)

@@ -46,8 +46,10 @@ def test_two_stage_leagues_get_all_four_merged_reports(spark, tables, tmp_path):
     merged = {path.name: file_lines(path) for path in (tmp_path / "both_stages").iterdir()}
     sizes = {name: (len(lines) - 1, lines[0].count(";") + 1) for name, lines in merged.items()}
     assert sizes == {
-        **{"player_report": (4, 46), "team_report": (4, 36)},
-        **{"rankings": (4, 86), "round_log": (12, 31)},
+        "player_report": (4, 46),
+        "team_report": (4, 36),
+        "rankings": (4, 86),
+        "round_log": (12, 31),
     }
     assert merged["team_report"][2].startswith("FOXES;Media Rival;3;200.00;")
     assert merged["rankings"][0].startswith("Minutos (jugador);Minutos (valor);Puntos (jugador);")
@@ -105,5 +107,6 @@ def test_a_stopped_scouting_run_resumes_in_both_languages(spark, tables, tmp_pat
     assert [row.Condicion for row in spanish.take(3)] == ["1 Media", "2 Derrota", "2 Victoria"]
     english = scouting.fetch_from_run(spark, out, "player_phases_per_40", 2)
     assert [(row.Round, str(row.Points)) for row in english.collect()] == [
-        *(("Round 01", "15.24"), ("Round 02", "34.29"))
+        ("Round 01", "15.24"),
+        ("Round 02", "34.29"),
     ]

@@ -82,11 +82,14 @@ def stored_pages(tmp_path):
     return write_tables(
         tmp_path / "tables",
         calendar_pages=[
-            *(calendar_page(1, 2001, ["a", "a", "missing", "b"]), calendar_page(2, 2002, ["b"])),
-            *(calendar_page(3, 2002, ["error"], league_id=2), calendar_page(4, 1990, ["a"])),
+            calendar_page(1, 2001, ["a", "a", "missing", "b"]),
+            calendar_page(2, 2002, ["b"]),
+            calendar_page(3, 2002, ["error"], league_id=2),
+            calendar_page(4, 1990, ["a"]),
         ],
         game_pages=[
-            *(game_page(1, "a", box_score()), game_page(2, "error", None)),
+            game_page(1, "a", box_score()),
+            game_page(2, "error", None),
             game_page(3, "b", [line(pts="x"), *box_score(pts="3")]),
         ],
         season_rounds=[{"season": 2001, "rounds": 3}, {"season": 2002, "rounds": 3}],
@@ -107,7 +110,8 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_seasons(
     assert len(finished) == 4
 
     expected = [
-        *((1, 2001, 3, 2, 4, 4, 4, 8, 64), (1, 2002, 1, 1, 4, 4, 4, 4, 12)),
+        (1, 2001, 3, 2, 4, 4, 4, 8, 64),
+        (1, 2002, 1, 1, 4, 4, 4, 4, 12),
         (2, 2002, 1, 0, 0, 0, 0, 0, 0),
     ]
     assert run() == run() == expected

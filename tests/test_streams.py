@@ -74,7 +74,8 @@ def test_only_a_newer_readable_page_replaces_a_game(spark, tmp_path, feed):
     table = live.LivePageLines(spark, str(tmp_path))
     feed(table, game_pages=[game_page(1, "a", box_score(), 5), game_page(2, "b", box_score())])
     later = [
-        *(game_page(3, "a", None, 9), game_page(4, "a", box_score(), 1)),
+        game_page(3, "a", None, 9),
+        game_page(4, "a", box_score(), 1),
         game_page(5, "b", [line(), line(pts="x")]),
     ]
     lines = feed(table, game_pages=later)
