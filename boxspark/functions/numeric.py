@@ -32,6 +32,14 @@ def millionths(value: str) -> str:
     return f"(signum({value}) * floor(abs({value}) * 1e6 + 0.5D) + 0D)"
 
 
+def spread(aggregate: str, value: str) -> str:
+    """A variance or deviation of ``value``, and exactly 0 where all values are equal.
+
+    Merging the means of several tasks can leave a trace, which would pass for a scale to divide by.
+    """
+    return f"({aggregate}({value}) * int(min({value}) < max({value})))"
+
+
 def is_finite(value: str) -> str:
     """Whether ``value`` is neither NaN nor infinite; null for null."""
     return f"(abs({value}) < double('inf'))"

@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.columns import LEVEL_FEATURES, LEVEL_SCORES, LEVELS
@@ -29,7 +29,7 @@ from boxspark.ml.models import Scaler, dot
 from boxspark.operators.distribution import use_all_cores
 from boxspark.session import run_together
 from boxspark.sources.tables import require_columns
-from boxspark.storage import materialize
+from boxspark.storage import materialize, require_replaceable
 
 TREE_DEPTH = 5
 FOREST_TREES = 100
@@ -71,6 +71,11 @@ def fit_classifier(name: str, split: Split) -> PipelineModel:
     return PipelineModel([*CLASSIFIERS[name](split), naming])
 
 
+def save_classifier(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    require_replaceable(spark, path)
+    model.write().overwrite().save(path)
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the ``predicted`` level and each level's probability."""
     require_columns(rows, LEVEL_FEATURES, "the level classifier")

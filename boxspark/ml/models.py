@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.functions import decisions
-from boxspark.functions.numeric import computed_once, double_literal, finite
+from boxspark.functions.numeric import computed_once, double_literal, finite, spread
 from boxspark.sinks.tables import small_frame, write_table
 from boxspark.sources.tables import SCHEMAS, require_columns
 
@@ -27,7 +27,7 @@ class Scaler:
         """Means, and population deviations of the columns once their gaps hold the mean."""
         means = ", ".join(f"zeroifnull(avg({name}))" for name in names)
         scales = ", ".join(
-            f"zeroifnull(sqrt(var_pop({name}) * try_divide(count({name}), count(*))))"
+            f"zeroifnull(sqrt({spread('var_pop', name)} * try_divide(count({name}), count(*))))"
             for name in names
         )
         present = frame.selectExpr(*(f"{finite(f'double({name})')} AS {name}" for name in names))

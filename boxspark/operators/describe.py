@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from boxspark.functions.numeric import finite
+from boxspark.functions.numeric import finite, spread
 from boxspark.operators.quantiles import (
     QUARTILES,
     TERCILES,
@@ -116,7 +116,7 @@ def group_profiles(frame: DataFrame, group: str, columns: Sequence[str]) -> Data
     overall = (
         long_values(frame, columns)
         .groupBy("metric")
-        .agg(F.avg("value").alias("centre"), F.std("value").alias("spread"))
+        .agg(F.avg("value").alias("centre"), F.expr(spread("std", "value")).alias("spread"))
     )
     # ``overall`` has one row per column.
     return (

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxspark.functions.numeric import computed_once
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
@@ -19,6 +21,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys`` of ``rows``, ready for a semi-join whatever is hot on either side."""
+    return splittable(rows.select(*keys).distinct(), keys)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop, at the scan, rows whose key is not among ``wanted``, if that takes no shuffle.
 
@@ -29,6 +36,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small(wanted) else rows
 
 
+def splittable(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``summary``, grouped by ``keys``, made ready for a join with rows among which a key is hot.
+
+    Spark splits a hot join key over many tasks only if both sides come straight from a shuffle. A
+    summary that already lies by the join keys is not shuffled again, which rules the split out. So
+    its keys are handed through a generator, behind which Spark no longer knows how they lie.
+    """
+    hidden = {key: f"_{key}" for key in keys}
+    renamed = summary.withColumnsRenamed(hidden)
+    return renamed.selectExpr("*", computed_once(hidden)).select(*summary.columns)
+
+
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of a key together, except that a hot key is split over several tasks.
 

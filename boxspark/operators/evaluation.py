@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import LEVEL_SCORES, LEVELS
 from boxspark.functions.numeric import is_finite, ratio
+from boxspark.operators.distribution import splittable
 from boxspark.operators.ordering import has_large_group, running_totals
 from boxspark.storage import materialize
 
+_CURVE = ["model", "scope"]
 _SCORES = ("precision", "recall", "f1")
 
 
@@ -70,12 +72,12 @@ def class_scores(log: DataFrame) -> DataFrame:
 def roc_points(log: DataFrame) -> DataFrame:
     """Every point of each model's ROC curve for each level against the rest."""
     counts = _score_counts(log, "array(level)")
-    sizes = counts.groupBy("model", "scope").agg(
+    sizes = counts.groupBy(*_CURVE).agg(
         F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives")
     )
     return (
         _at_or_above(counts)
-        .join(sizes, ["model", "scope"])
+        .join(splittable(sizes, _CURVE), _CURVE)
         .selectExpr(
             "model",
             "scope AS level",
@@ -98,7 +100,7 @@ def areas_under_roc(log: DataFrame) -> DataFrame:
     cases = f"sum(positives + negatives) div if(scope = 'micro', {len(LEVELS)}, 1)"
     areas = (
         _at_or_above(_score_counts(log, "array(level, 'micro')"))
-        .groupBy("model", "scope")
+        .groupBy(*_CURVE)
         .agg(
             F.expr(f"{cases} AS n"),
             F.expr(f"try_divide({ordered_pairs}, double(sum(positives)) * sum(negatives)) AS auc"),
@@ -149,7 +151,6 @@ def _score_counts(log: DataFrame, scopes: str) -> DataFrame:
 
 
 def _at_or_above(counts: DataFrame) -> DataFrame:
-    curve = ["model", "scope"]
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    sliced = has_large_group(counts, curve)
-    return running_totals(counts, curve, [F.desc("threshold")], amounts, sliced=sliced)
+    sliced = has_large_group(counts, _CURVE)
+    return running_totals(counts, _CURVE, [F.desc("threshold")], amounts, sliced=sliced)

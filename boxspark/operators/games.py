@@ -97,7 +97,7 @@ def box_score_aggregates() -> list[Column]:
     return [F.expr(aggregate) for aggregate in aggregates]
 
 
-def judge_box_scores(aggregated: DataFrame) -> DataFrame:
+def with_completeness(aggregated: DataFrame) -> DataFrame:
     """Add ``has_players`` and ``has_totals`` to the result of ``box_score_aggregates``."""
     has_players = " AND ".join(f"{venue}_players_at = fetched_at" for venue in _VENUES)
     has_totals = " AND ".join(
@@ -112,7 +112,8 @@ def judge_box_scores(aggregated: DataFrame) -> DataFrame:
 
 def box_scores(raw: DataFrame, *more: Column) -> DataFrame:
     """One row per game in the raw lines: its latest fetch, total lines and whether it is whole."""
-    return judge_box_scores(line_kinds(raw).groupBy("game_id").agg(*box_score_aggregates(), *more))
+    by_game = line_kinds(raw).groupBy("game_id")
+    return with_completeness(by_game.agg(*box_score_aggregates(), *more))
 
 
 def counted_sides(paired: DataFrame) -> DataFrame:
@@ -174,10 +175,12 @@ def join_sides(sides: DataFrame, per_side: DataFrame) -> DataFrame:
     return sides.join(per_side.hint("merge"), list(SIDE))
 
 
-def player_games(raw: DataFrame, sides: DataFrame) -> DataFrame:
-    """One row per row of ``sides`` and player listed for it, with all columns of both.
-
-    Lines of one name on one side are one player. Someone listed with no time has played the game.
-    """
+def listed_players(raw: DataFrame) -> DataFrame:
+    """One row per side and player. Lines of one name on one side are one player."""
     players = player_lines(raw).groupBy(*SIDE, "player")
-    return join_sides(sides, players.agg(F.max("starter").alias("starter"), *sums(AMOUNTS)))
+    return players.agg(F.max("starter").alias("starter"), *sums(AMOUNTS))
+
+
+def player_games(raw: DataFrame, sides: DataFrame) -> DataFrame:
+    """One row per team game and player listed for it, even with no time; with all their columns."""
+    return join_sides(sides, listed_players(raw))

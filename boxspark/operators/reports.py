@@ -9,6 +9,7 @@ from boxspark.columns import AMOUNTS, COUNTS, LEAGUE_SEASON, PLAYER_SEASON
 from boxspark.functions.labels import ROUND, numbered
 from boxspark.functions.numeric import named
 from boxspark.functions.text import fold_name
+from boxspark.operators.distribution import splittable
 from boxspark.operators.metrics import CUMULATIVE_METRICS, player_figures, team_figures
 from boxspark.operators.totals import (
     CONTEXT,
@@ -86,7 +87,8 @@ def of_two_stage_seasons(team_games: DataFrame) -> DataFrame:
     """The games of stages 1 and 2 in the league seasons that have games in both."""
     staged = team_games.where("stage IN (1, 2)")
     stages = staged.groupBy(*LEAGUE_SEASON).agg(F.expr("min(stage) < max(stage) AS has_both"))
-    return staged.join(stages.where("has_both"), list(LEAGUE_SEASON), "left_semi")
+    wanted = splittable(stages.where("has_both"), LEAGUE_SEASON)
+    return staged.join(wanted, list(LEAGUE_SEASON), "semi")
 
 
 def stage_report(player_games: DataFrame) -> DataFrame:

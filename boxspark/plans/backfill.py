@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from boxspark.columns import LEAGUE_SEASON, PLAYER_FIGURES, PLAYER_SEASON
 from boxspark.functions.labels import SPANISH
 from boxspark.operators import games, lines, pages, reports
-from boxspark.operators.distribution import broadcast_if_small, prefilter, use_all_cores
+from boxspark.operators.distribution import broadcast_if_small, prefilter, splittable, use_all_cores
+from boxspark.operators.ordering import has_large_group
 from boxspark.operators.totals import tally
 from boxspark.plans.archive import Archive
 from boxspark.plans.league import write_league_reports
@@ -137,6 +138,8 @@ def _scraped_pages(spark: SparkSession, data_dir: str, listed: DataFrame | None)
 def _archive(listed: DataFrame, scraped: DataFrame) -> Archive:
     """Listed games with their lines. Pages meet their games whole, before they become lines."""
     chosen = pages.newest_pages(scraped, ("game_code",))
+    if has_large_group(listed.where("game_code IS NOT NULL"), ["game_code"]):
+        chosen = splittable(chosen, ["game_code"])
     linked = materialize(chosen.join(listed.select("game_code", "game_id"), "game_code"))
     return Archive(pages.page_lines(linked), games.usable_results(games.read_results(listed)))
 

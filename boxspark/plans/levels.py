@@ -111,7 +111,7 @@ def _train_and_evaluate(name: str, split: Split, out: str | None) -> DataFrame:
     """Save the model, predict every row with the reloaded one and write the test rows' scores."""
     spark = split.rows.sparkSession
     folder = f"{output_folder(spark, out)}/{name}"
-    classifiers.fit_classifier(name, split).write().overwrite().save(f"{folder}/model")
+    classifiers.save_classifier(spark, classifiers.fit_classifier(name, split), f"{folder}/model")
     predicted = classifiers.predict(PipelineModel.load(f"{folder}/model"), split.rows)
     rows = materialize(predicted.select("row_id", "level", "is_test", "predicted", *LEVEL_SCORES))
     log = _as_log(name, rows)

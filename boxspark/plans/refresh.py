@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import LEAGUE_SEASON, PLAYER_SEASON
 from boxspark.operators import games, reports
-from boxspark.operators.distribution import broadcast_if_small
+from boxspark.operators.distribution import broadcast_if_small, key_set
 from boxspark.operators.lines import FETCH
 from boxspark.plans.archive import Archive
 from boxspark.sinks.revised import RevisedTable
@@ -58,14 +58,15 @@ def league_report_refresh(
 def _touched_seasons(raw: DataFrame, fixtures: DataFrame, since: int) -> DataFrame:
     """Every league season under which a game with later rows has ever been listed."""
     is_later = F.col("fetched_at") > F.timestamp_micros(F.lit(since))
-    changed = raw.select(*FETCH).union(fixtures.select(*FETCH)).where(is_later).select("game_id")
-    return fixtures.join(changed.distinct(), "game_id", "semi").select(*LEAGUE_SEASON).distinct()
+    changed = raw.select(*FETCH).union(fixtures.select(*FETCH)).where(is_later)
+    listings = fixtures.join(key_set(changed, ["game_id"]), "game_id", "semi")
+    return listings.select(*LEAGUE_SEASON).distinct()
 
 
 def _results_of(seasons: DataFrame, fixtures: DataFrame) -> DataFrame:
     """The games now in these league seasons. All fetches of a game decide, as games can move."""
     seasons = broadcast_if_small(seasons)
-    ever_listed = fixtures.join(seasons, seasons.columns, "semi").select("game_id").distinct()
+    ever_listed = key_set(fixtures.join(seasons, seasons.columns, "semi"), ["game_id"])
     results = games.game_results(fixtures.join(ever_listed, "game_id", "semi"))
     return results.join(seasons, seasons.columns, "semi")
 

@@ -111,7 +111,7 @@ def season_files_to_served_models(
 
     def train_levels(path: str) -> None:
         model = classifiers.fit_classifier("forest", classifiers.Split.of(seasons))
-        model.write().overwrite().save(path)
+        classifiers.save_classifier(spark, model, path)
 
     def train_profiles(path: str) -> None:
         profiles.fit_profiles(seasons, profiles.fit_scaler(seasons)).save(spark, path)

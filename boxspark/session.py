@@ -16,7 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the aggregation that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and the metric formulas would fuse into one.
+    # Scraped text compresses so well that a megabyte of it is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # The JVM never compiles a longer method, and wide projections would fuse into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs share most of their stages, but one job alone overflows the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",

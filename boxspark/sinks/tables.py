@@ -1,6 +1,5 @@
 """Parquet outputs."""
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,9 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boxspark.storage import list_names
-
-_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+from boxspark.storage import require_replaceable
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -26,13 +23,8 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def replacing(
     frame: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool = False
 ) -> DataFrameWriter:
-    """A writer that replaces an earlier output, or with ``keep_others`` only the partitions it has.
-
-    A folder that holds anything Spark would not have written there is never replaced.
-    """
-    names = list_names(frame.sparkSession, path)
-    if foreign := [name for name in names if not _WRITTEN_BY_SPARK.match(name)]:
-        raise FileExistsError(f"{path} is no earlier output: it holds {foreign[0]}")
+    """A writer that replaces an earlier output; with ``keep_others``, just its own partitions."""
+    require_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").partitionBy(*partition_by)
     return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxspark.sinks.tables import replacing
 from boxspark.sources.tables import SCHEMAS, read_table
 from boxspark.storage import write_once
 
@@ -32,8 +33,8 @@ def replay_table(
     is_flat = len({file.rpartition("/")[0] for file in files}) == 1
     if (len(files) < batches or not is_flat) and not table.isEmpty():
         folder = f"{out}/replay/{name}"
-        writer = table.withColumn("batch", _batch_of(table, batches)).write.partitionBy("batch")
-        write_once(spark, folder, writer.mode("overwrite").parquet)
+        cut = table.withColumn("batch", _batch_of(table, batches))
+        write_once(spark, folder, lambda path: replacing(cut, path, ["batch"]).parquet(path))
         files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return read_stream(spark, folder, name, max(len(files) // batches, 1))
 

@@ -1,12 +1,16 @@
 """The cluster's shared folder, checkpoints, and small marker files on any Hadoop file system."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, markers, partition folders and the parts of a saved pipeline.
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=|(metadata|stages)$")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -48,6 +52,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to write over a folder that holds anything Spark would not have written there."""
+    if foreign := [name for name in list_names(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"{folder} is no earlier output: it holds {foreign[0]}")
+
+
 def publish_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all, and only once."""
     file_system, location = _locate(spark, path)

@@ -105,7 +105,7 @@ class LiveTeamGames:
         states = materialize(batch)
         listed = states.withColumn("listing", F.col("listing").dropFields("fetched_at"))
         played = games.read_results(listed.select("*", "listing.*")).where("reason IS NULL")
-        self.sides.commit(number, games.counted_sides(games.judge_box_scores(played)), states)
+        self.sides.commit(number, games.counted_sides(games.with_completeness(played)), states)
 
 
 class LiveTeamForm:

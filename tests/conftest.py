@@ -51,12 +51,14 @@ def run_jobs(spark: SparkSession, medium_tables: str, tmp_path_factory) -> Calla
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the paths of huge ones: sliced windows and no broadcasts."""
+    """Make small inputs take the paths of huge ones: slices, split keys and no broadcasts."""
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 1)
     monkeypatch.setattr(distribution, "BROADCAST_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -8,6 +8,7 @@ from boxspark.ml.kmeans import fit_kmeans
 from boxspark.ml.models import Scaler, StoredModel
 from boxspark.ml.separation import Clustering
 from boxspark.ml.spectral import spectral_clusters
+from boxspark.operators.describe import group_profiles
 from boxspark.plans import profiles, season_files
 from boxspark.sinks.tables import small_frame
 from boxspark.sources.tables import read_table
@@ -55,6 +56,14 @@ def test_constant_and_empty_features_scale_to_zero(spark):
     np.testing.assert_allclose(scaled, [(0, 0, -(2**0.5)), (0, 0, 0), (0, 0, 2**0.5)])
 
 
+def test_merging_tasks_leaves_no_spread_in_a_constant(spark):
+    names = [f"c{number}" for number in range(1, 20)]
+    constants = (f"{number / 10}D + 0 * id AS {name}" for number, name in enumerate(names, 1))
+    frame = spark.range(0, 148, numPartitions=3).selectExpr("1 AS cluster", *constants)
+    assert set(Scaler.fit(frame, names).scales) == {0}
+    assert set(rows_of(group_profiles(frame, "cluster", names), "z")) == {(None,)}
+
+
 def test_kmeans_finds_rare_points_among_a_flood_of_equal_ones(spark):
     points = [(0, 0)] * 3000 + [(1, 0), (0, 2), (5, 5)]
     with Vectors.of(plane(spark, points), "xy", 1) as cached:

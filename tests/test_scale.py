@@ -4,12 +4,15 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxspark.cli import jobs
-from boxspark.operators import ordering
+from boxspark.operators import ordering, rankings, scouting
 from boxspark.plans import metrics
 from boxspark.session import run_together
-from tests.builders import box_score, fixture, request, write_tables
+from boxspark.sources.tables import read_table
+from boxspark.storage import materialize
+from tests.builders import box_score, day, fixture, request, write_tables
 from tests.compare import assert_same_rows, expected_result
 
 
@@ -56,6 +59,30 @@ def test_lines_are_shuffled_once_for_players_and_never_for_teams(spark, small_ta
     ]
 
 
+def largest_task_share(frame):
+    sizes = frame.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    return max(sizes) / sum(sizes)
+
+
+def test_a_hot_league_is_split_when_it_meets_its_own_summary(spark, as_if_huge):
+    report = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, id % 100, 0) AS league_id", "hash(id) AS games"
+    )
+    qualified = rankings.with_qualification(report, ["league_id"], F.lit(None))
+    assert largest_task_share(qualified) < 0.2
+
+
+def test_a_game_that_all_requests_ask_for_is_split(spark, lopsided_tables, as_if_huge, monkeypatch):
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 1000)
+    side = {"game_id": 1, "fetched_at": day(0), "home": True, "players": ["RUIZ"]}
+    scouted = spark.range(0, 100_000, numPartitions=16).withColumns(
+        {name: F.lit(value) for name, value in side.items()}
+    )
+    raw = read_table(spark, lopsided_tables, "box_lines")
+    players = scouting.scouted_players(materialize(scouted), raw)
+    assert largest_task_share(players.select("id", "pts")) < 0.2
+
+
 def test_the_first_row_of_a_group_is_picked_before_the_shuffle(spark, capsys):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key")
     plan = physical_plan(ordering.keep_first(rows, ["key"], ["id"]), capsys)

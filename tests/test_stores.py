@@ -7,7 +7,7 @@ import pytest
 
 from boxspark import storage
 from boxspark.operators.lines import current_lines
-from boxspark.plans import backfill, refresh, serving
+from boxspark.plans import backfill, refresh, scouting, serving
 from boxspark.sinks import revised
 from boxspark.sinks.line_store import LineStore
 from boxspark.sinks.revised import RevisedTable
@@ -19,6 +19,7 @@ from tests.builders import (
     fixture,
     game_page,
     line,
+    request,
     rows_of,
     table,
     write_tables,
@@ -132,6 +133,15 @@ def test_running_one_season_again_replaces_only_that_season(spark, stored_pages,
     assert exported[-1].startswith("SOL, EVA;2002;OWLS;1;10.50;5.00;")
 
 
+def test_a_team_can_be_scouted_from_pages_with_fewer_reports(spark, stored_pages, tmp_path):
+    write_tables(tmp_path / "tables", report_requests=[request(1, season=2001)])
+    off = dict.fromkeys(scouting.Switches._fields, False)
+    summary = scouting.scout_run(spark, stored_pages, str(tmp_path), from_pages=True, **off)
+    assert rows_of(summary, *summary.columns) == [(1, "ok", 1, 2, 12, 0, 2, 2, 0)]
+    written = sorted(path.name for path in (tmp_path / "wave=0").iterdir())
+    assert written == ["player_phases", "player_rankings", "player_segments"]
+
+
 def test_saved_models_answer_the_forms_and_are_not_trained_twice(
     spark, medium_tables, tmp_path, monkeypatch
 ):
