@@ -58,22 +58,3 @@ def two_decimals(value: str) -> str:
 def double_literal(value: float) -> str:
     """A constant that Spark reads back as exactly the same double."""
     return f"double('{float(value)!r}')"
-
-
-def named(formulas: dict[str, str]) -> list[str]:
-    """Formulas by column name as arguments for ``selectExpr``."""
-    return [f"{formula} AS {name}" for name, formula in formulas.items()]
-
-
-def computed_once(formulas: dict[str, str]) -> str:
-    """Like ``named``, for costly formulas.
-
-    Spark copies a column's formula into every filter on it, even into the body of a loop over an
-    array. It does not look into a generator, so these columns come out of one that yields one row.
-    """
-    return f"inline(array(struct({', '.join(named(formulas))})))"
-
-
-def unpack(array: str, names: tuple[str, ...], prefix: str = "") -> list[str]:
-    """The entries of an array column as named columns, for ``selectExpr``."""
-    return [f"{array}[{position}] AS {prefix}{name}" for position, name in enumerate(names)]

@@ -1,4 +1,8 @@
-"""A table's vectors as cached NumPy blocks, for algorithms that pass over them many times."""
+"""A table's vectors as cached NumPy blocks, for algorithms that pass over them many times.
+
+This is the one place that works on an RDD, as Spark ML does inside. Through a DataFrame, every pass
+would be planned anew and would convert all rows to arrays again.
+"""
 
 import math
 from collections.abc import Callable, Iterator, Sequence

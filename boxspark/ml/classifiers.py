@@ -22,8 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxspark.columns import LEVEL_FEATURES, LEVEL_SCORES, LEVELS
-from boxspark.functions.numeric import named
+from boxspark.columns import LEVELS, LEVEL_FEATURES, LEVEL_SCORES
+from boxspark.functions.selecting import named
 from boxspark.ml.levels import SEED, fill_formulas, with_levels, with_test_rows
 from boxspark.ml.models import Scaler, dot
 from boxspark.operators.distribution import use_all_cores

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.functions import decisions
-from boxspark.functions.numeric import computed_once, double_literal, finite, spread
-from boxspark.sinks.tables import small_frame, write_table
+from boxspark.functions.numeric import double_literal, finite, spread
+from boxspark.functions.selecting import computed_once
+from boxspark.sinks.tables import write_table
+from boxspark.sources.literals import small_frame
 from boxspark.sources.tables import SCHEMAS, require_columns
 
 

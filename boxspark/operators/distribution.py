@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxspark.functions.numeric import computed_once
+from boxspark.functions.selecting import computed_once
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 

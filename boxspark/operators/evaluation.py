@@ -8,7 +8,7 @@ sorted in slices.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxspark.columns import LEVEL_SCORES, LEVELS
+from boxspark.columns import LEVELS, LEVEL_SCORES
 from boxspark.functions.numeric import is_finite, ratio
 from boxspark.operators.distribution import splittable
 from boxspark.operators.ordering import has_large_group, running_totals

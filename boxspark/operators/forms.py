@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.functions.json_text import json_list, json_number, json_object
-from boxspark.functions.numeric import computed_once
+from boxspark.functions.selecting import computed_once
 from boxspark.operators.distribution import broadcast_if_small
 from boxspark.operators.ordering import keep_first
 from boxspark.storage import materialize

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import AMOUNTS, GAME_ORDER, TEAM_SEASON
 from boxspark.functions import cells
-from boxspark.functions.numeric import unpack
+from boxspark.functions.selecting import unpack
 from boxspark.functions.text import fold_name, folds_to_nothing
 from boxspark.operators.lines import FETCH, parse_lines, without_repeats
 from boxspark.operators.ordering import has_large_group, keep_first, number_rows

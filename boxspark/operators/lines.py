@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import AMOUNTS
 from boxspark.functions import cells
-from boxspark.functions.numeric import named
+from boxspark.functions.selecting import named
 from boxspark.functions.text import fold_name
 from boxspark.operators.ordering import fits_one_task
 from boxspark.sources.tables import RAW_CELLS

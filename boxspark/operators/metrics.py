@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from boxspark.columns import AMOUNTS, PLAYER_METRICS, TEAM_METRICS
-from boxspark.functions.numeric import denoised, named, ratio, whole_part
+from boxspark.functions.numeric import denoised, ratio, whole_part
+from boxspark.functions.selecting import named
 from boxspark.operators.totals import CONTEXT, box_figures
 
 # The metrics that grow with every game played. Reports show them per game; the rest are rates.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import AMOUNTS, COUNTS, LEAGUE_SEASON, PLAYER_SEASON
 from boxspark.functions.labels import ROUND, numbered
-from boxspark.functions.numeric import named
+from boxspark.functions.selecting import named
 from boxspark.functions.text import fold_name
 from boxspark.operators.distribution import splittable
 from boxspark.operators.metrics import CUMULATIVE_METRICS, player_figures, team_figures

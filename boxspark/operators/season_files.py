@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxspark.columns import PLAYER_FIGURES, PROFILE_FEATURES
 from boxspark.functions.delimited import split_fields
 from boxspark.functions.labels import HEADERS
-from boxspark.functions.numeric import unpack
+from boxspark.functions.selecting import unpack
 from boxspark.functions.text import blank_to_null, strip_bytes_literal, strip_list_literal
 
 # How the files that hold a league's player averages are named.

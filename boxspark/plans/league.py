@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import AMOUNTS, LEAGUE_SEASON, PLAYER_SEASON, TEAM_SEASON
 from boxspark.functions.labels import SPANISH
-from boxspark.functions.numeric import named
+from boxspark.functions.selecting import named
 from boxspark.operators import games, rankings, reports, segments, totals
 from boxspark.operators.careers import careers
 from boxspark.plans.archive import Archive

@@ -11,7 +11,8 @@ from boxspark.ml.classifiers import CLASSIFIERS, Split
 from boxspark.ml.levels import SEED, with_gaps_filled, with_levels
 from boxspark.operators import evaluation
 from boxspark.session import run_together
-from boxspark.sinks.tables import small_frame, write_table
+from boxspark.sinks.tables import write_table
+from boxspark.sources.literals import small_frame
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize, output_folder
 

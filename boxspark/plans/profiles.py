@@ -19,7 +19,8 @@ from boxspark.plans.season_files import read_lines
 from boxspark.session import run_together
 from boxspark.sinks import layouts
 from boxspark.sinks.csv_files import write_csv
-from boxspark.sinks.tables import small_frame, write_table
+from boxspark.sinks.tables import write_table
+from boxspark.sources.literals import small_frame
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize, output_folder
 

@@ -2,10 +2,7 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from boxspark.storage import require_replaceable
 
@@ -27,11 +24,3 @@ def replacing(
     require_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").partitionBy(*partition_by)
     return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows, such as model parameters, as a local table that needs no Python worker."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
-    return spark.createDataFrame(table, declared).coalesce(1)

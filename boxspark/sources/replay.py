@@ -1,9 +1,12 @@
 """Tables as streams: from a folder where files land, or replayed from storage in batches."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxspark.sinks.tables import replacing
+from boxspark.session import run_together
+from boxspark.sinks.tables import write_table
 from boxspark.sources.tables import SCHEMAS, read_table
 from boxspark.storage import write_once
 
@@ -31,10 +34,9 @@ def replay_table(
     table = read_table(spark, data_dir, name)
     folder, files = f"{data_dir}/{name}.parquet", table.inputFiles()
     is_flat = len({file.rpartition("/")[0] for file in files}) == 1
-    if (len(files) < batches or not is_flat) and not table.isEmpty():
+    if len(files) < batches or not is_flat:
         folder = f"{out}/replay/{name}"
-        cut = table.withColumn("batch", _batch_of(table, batches))
-        write_once(spark, folder, lambda path: replacing(cut, path, ["batch"]).parquet(path))
+        write_once(spark, folder, partial(_write_batches, table, batches))
         files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return read_stream(spark, folder, name, max(len(files) // batches, 1))
 
@@ -44,6 +46,12 @@ def cut_into_deliveries(table: DataFrame, count: int = BATCHES) -> list[DataFram
     return [table.where(_batch_of(table, count) == number) for number in range(count)]
 
 
+def _write_batches(table: DataFrame, batches: int, folder: str) -> None:
+    parts = enumerate(cut_into_deliveries(table, batches))
+    writes = (partial(write_table, rows, f"{folder}/batch={number}") for number, rows in parts)
+    run_together(table.sparkSession, *writes)
+
+
 def _batch_of(table: DataFrame, batches: int) -> Column:
     """Rows of one moment stay together. Moments are dealt out in no order, so many come late."""
     moment = next(name for name, kind in table.dtypes if kind == "timestamp")

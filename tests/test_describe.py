@@ -3,7 +3,7 @@ import pytest
 
 from boxspark.operators import describe
 from boxspark.operators.correlation import correlations
-from boxspark.sinks.tables import small_frame
+from boxspark.sources.literals import small_frame
 
 NAMES = ("wide", "tied", "constant", "single", "empty", "partly_flat", "sparse")
 

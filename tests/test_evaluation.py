@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from boxspark.columns import LEVEL_SCORES, LEVELS
+from boxspark.columns import LEVELS, LEVEL_SCORES
 from boxspark.operators import evaluation
 from tests.builders import rows_of, table
 

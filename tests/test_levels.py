@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from boxspark.columns import LEVEL_FEATURES, LEVEL_SCORES, LEVELS
+from boxspark.columns import LEVELS, LEVEL_FEATURES, LEVEL_SCORES
 from boxspark.ml import classifiers
 from boxspark.ml.levels import with_levels, with_test_rows
 from boxspark.plans import levels

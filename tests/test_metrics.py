@@ -10,7 +10,7 @@ import pytest
 from boxspark.columns import AMOUNTS
 from boxspark.operators.metrics import with_player_metrics, with_team_metrics
 from boxspark.operators.totals import CONTEXT
-from boxspark.sinks.tables import small_frame
+from boxspark.sources.literals import small_frame
 
 FT, FT_PLAY, KEPT = Fr("0.4"), Fr("0.44"), Fr("1.07")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boxspark.operators import distribution, ordering
 from boxspark.operators.matching import contained_pieces
-from boxspark.sinks.tables import small_frame
+from boxspark.sources.literals import small_frame
 from tests.builders import rows_of
 
 

@@ -10,7 +10,7 @@ from boxspark.ml.separation import Clustering
 from boxspark.ml.spectral import spectral_clusters
 from boxspark.operators.describe import group_profiles
 from boxspark.plans import profiles, season_files
-from boxspark.sinks.tables import small_frame
+from boxspark.sources.literals import small_frame
 from boxspark.sources.tables import read_table
 from tests.builders import file_lines, rows_of
 

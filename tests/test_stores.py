@@ -11,7 +11,8 @@ from boxspark.plans import backfill, refresh, scouting, serving
 from boxspark.sinks import revised
 from boxspark.sinks.line_store import LineStore
 from boxspark.sinks.revised import RevisedTable
-from boxspark.sinks.tables import small_frame, write_table
+from boxspark.sinks.tables import write_table
+from boxspark.sources.literals import small_frame
 from tests.builders import (
     box_score,
     calendar_page,

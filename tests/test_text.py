@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxspark.functions import labels, text
 from boxspark.functions.delimited import split_fields
-from boxspark.sinks.tables import small_frame
+from boxspark.sources.literals import small_frame
 
 
 def applied(spark, values, function):
