@@ -22,7 +22,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs share most of their stages, but one job alone overflows the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams keep state for every game or request, which must not have to fit in the heap.
+    # Streams keep state for every game or file, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

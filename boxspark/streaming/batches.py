@@ -42,8 +42,8 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def append_batch(rows: DataFrame, path: str, number: int) -> None:
-    """Add one batch's rows to a table that only grows."""
-    write_table(rows, f"{path}/batch={number}")
+    """Add one batch's rows to a table that only grows, in as few files as their size allows."""
+    write_table(rows.hint("rebalance"), f"{path}/batch={number}")
 
 
 def add_to(table: RevisedTable, number: int, changes: DataFrame, count: str) -> None:

@@ -184,10 +184,15 @@ class LiveSeasonMeans:
 
 
 class LiveAnswers:
-    """One answer per prediction request, and the outcomes counted per day and model."""
+    """One answer per prediction request, and the outcomes counted per day and model.
+
+    Repeats are told from the stored answers. Spark's own removal of repeats from a stream would
+    send a flood of copies of one request to a single task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
+        self.answers = RevisedTable(spark, f"{folder}/answers", ["request_id"])
         outcome = ("day", "model_key", "status", "label")
         self.counts = RevisedTable(spark, f"{folder}/counts", outcome)
 
@@ -195,12 +200,13 @@ class LiveAnswers:
         models = forms.offered_models(model_store)
 
         def apply(batch: DataFrame, number: int) -> None:
-            answered = scoring.answers(forms.read_forms(batch, models))
-            kept = answered.select(*scoring.ANSWER_COLUMNS, "submitted_at")
-            self._record(materialize(kept), number)
+            arrived = materialize(use_all_cores(batch.distinct(), scan=batch))
+            known = self.answers.lookup(arrived, number, like=arrived.select("request_id"))
+            new = forms.read_forms(arrived.join(known, "request_id", "anti"), models)
+            answered = scoring.answers(new).select(*scoring.ANSWER_COLUMNS, "submitted_at")
+            self._record(self.answers.commit(number, answered), number)
 
-        first_seen = requests.dropDuplicates(["request_id"])
-        return for_each_batch(first_seen, f"{self.folder}/checkpoint", apply)
+        return for_each_batch(requests, f"{self.folder}/checkpoint", apply)
 
     def read(self) -> DataFrame:
         return self.counts.read().selectExpr("* EXCEPT (total)", "total / n AS mean_value")
@@ -217,7 +223,6 @@ class LiveAnswers:
         )
         run_together(
             answers.sparkSession,
-            lambda: append_batch(answers, f"{self.folder}/answers", number),
             lambda: append_batch(scoring.refusals(answers), f"{self.folder}/refused", number),
             lambda: add_to(self.counts, number, outcomes, "n"),
         )

@@ -102,4 +102,5 @@ def test_a_request_is_answered_once_however_late_its_repeat(spark, small_tables,
     feed(table, store, score_requests=sent[:1] * 2)
     counts = feed(table, store, score_requests=sent)
     assert rows_of(counts, *counts.columns) == [(day(0).date(), "", "unknown_model", "", 2, None)]
+    assert rows_of(table.answers.read(), "request_id") == [(1,), (2,)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/refused"), "request_id") == [(1,), (2,)]
