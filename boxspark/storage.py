@@ -4,13 +4,18 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Data files, markers, partition folders and the parts of a saved pipeline.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=|(metadata|stages)$")
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -39,6 +44,32 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return out.rstrip("/") if out else f"{shared_folder(spark)}/boxspark-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that writes a frame to a new table in the shared folder and reads it back.
+
+    Unlike a checkpoint, such a table is compressed and can be read column by column. Nothing needs
+    the shuffle files behind a written table, so they are freed at once. The tables are removed when
+    the block ends: ``materialize`` what has to outlive it.
+    """
+    folder = output_folder(spark, None)
+
+    def store(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield store
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
