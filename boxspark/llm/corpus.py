@@ -50,9 +50,3 @@ def identified(docs: DataFrame) -> DataFrame:
     versions = filled.select("doc_id", F.struct("*").alias("row"))
     order = [F.length("row.text").desc(), F.to_json("row")]
     return keep_first(versions, ["doc_id"], order).select("row.*")
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is not among the ``rejected``."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
