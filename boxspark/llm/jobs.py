@@ -1,13 +1,19 @@
 """Each corpus operator with its production settings, over the tables of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.llm.corpus import read_corpus, tokenizer_file
 from boxspark.llm.decontamination import find_contamination
+from boxspark.llm.jaccard_join import near_duplicate_groups
 from boxspark.llm.line_chunks import remove_repeated_chunks
+from boxspark.llm.main_text import default_extractor, extract_main_text
 from boxspark.llm.piece_model import read_vocabulary
+from boxspark.llm.pii import bootstrap_tagger, find_personal_data
+from boxspark.llm.pii_patterns import KINDS
 from boxspark.llm.quality_rules import judge_quality
+from boxspark.llm.site_quality import score_quality
+from boxspark.llm.substrings import remove_repeated_spans
 from boxspark.llm.token_store import read_tokens, write_tokens
 from boxspark.llm.unigram import UnigramTokenizer, encode_pieces
 from boxspark.storage import output_folder
@@ -27,6 +33,12 @@ def token_blocks(
     return read_tokens(spark, folder, with_ids=False)
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every stored web page, without menus, adverts, comments and markup."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, default_extractor()).drop("marginals")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is made of 13-word passages of the benchmark, and of which items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
@@ -46,6 +58,38 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents that share 85% of their 4-word shingles link."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated runs of 35, and a digest of the others."""
+    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeated_spans(read_corpus(spark, data_dir), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with the counts of the kinds that have a pattern."""
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long")
+
+    docs = read_corpus(spark, data_dir)
+    return find_personal_data(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def unigram_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -68,3 +112,12 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
         "p_good",
         F.array_join("rules_against", ",").alias("rules_against"),
     )
+
+
+def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from its text and from the site it comes from.
+
+    Documents carry no address, so the source is the host and its language section the path.
+    """
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return score_quality(read_corpus(spark, data_dir), labels, F.col("source"), F.col("lang"))
