@@ -1,7 +1,8 @@
 """Reading elements and text out of one stored HTML page.
 
 Spark's own functions cannot decode entities and would scan a page once per field, so these helpers
-run in Python, on Arrow batches. The patterns are possessive: a broken page costs no backtracking.
+run in Python, on Arrow batches. The patterns are possessive, and a tag that is never closed matches
+up to the end of the page. So no stretch is scanned twice, and a broken page costs linear time.
 """
 
 import html
@@ -9,31 +10,26 @@ import re
 
 from boxspark.functions.text import WHITE_SPACE
 
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_ATTRIBUTE = r"""\s*+[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
 # Comments, scripts and styles. This pattern and TABLE_TAG mean the same to Spark as to Python.
 HIDDEN = r"(?is)<(?:!--.*?(?:-->|$)|(script|style)\b.*?(?:</\1\s*>|$))"
-TABLE_TAG = rf"<(?i:table)(?=[\s/>]){_REST_OF_TAG}"
+# Its group is the closing bracket, which is empty if the page ends first.
+TABLE_TAG = rf"<(?i:table)(?=[\s/>]){_IN_TAG}(>?)"
 
 
-def _tag_with(name: str, attribute: str, value: str = _VALUE) -> str:
-    return rf"<(?i:{name})\s(?:{_ATTRIBUTE})*?\s*+(?i:{attribute})\s*+=\s*+{value}{_REST_OF_TAG}"
-
-
-def _content_before(tags: str) -> str:
-    return rf"(?:[^<]++|<(?!(?i:{tags})[\s/>]))*+"
+def _tags(names: str) -> re.Pattern:
+    """Start and end tags, with groups for the slash, name, attributes and closing bracket."""
+    return re.compile(rf"<(/?)((?i:{names}))(?=[\s/>])({_IN_TAG})(>?)")
 
 
+_TABLE_PARTS, _SPANS, _LINKS = _tags("table|t[dhr]"), _tags("span"), _tags("a")
 # End tags of cells are optional in HTML. A cell that the end of the page cuts off is no cell.
-_CELL_CONTENT = f"({_content_before('/?t[dhr]|/table')})(?=<)"
-
-_TABLE = re.compile(f"{TABLE_TAG}({_content_before('/?table')})")
-_CELL = re.compile(rf"<(?i:td)(?=[\s/>]){_REST_OF_TAG}{_CELL_CONTENT}")
-_CLASSED_CELL = re.compile(_tag_with("td", "class") + _CELL_CONTENT)
-_LINK = re.compile(_tag_with("a", "href"))
-_ANY_TAG = re.compile(rf"</?[A-Za-z]{_REST_OF_TAG}")
+_CELL = re.compile(
+    rf"<(?i:td)(?=[\s/>])({_IN_TAG})>?((?:[^<]++|<(?!(?i:/?t[dhr]|/table)[\s/>]))*+)(?=(<?))"
+)
+_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+(=)\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+_ANY_TAG = re.compile(rf"</?[A-Za-z]{_IN_TAG}>?")
 _ENTITY = re.compile(r"&#?\w{1,32};?")
 
 
@@ -48,27 +44,54 @@ def plain_text(markup: str) -> str:
 
 
 def table_cells(page: str) -> list[list[str]]:
-    """For each table, the markup in its td elements."""
-    return [_CELL.findall(table) for table in _TABLE.findall(page)]
+    """For each table, nested ones included, the markup in its own td elements."""
+    tables, open_tables, open_cells = [], [], []
+    for tag in _TABLE_PARTS.finditer(page):
+        name = tag[1] + tag[2].lower()
+        if name == "table":
+            tables.append([])
+            open_tables.append(tables[-1])
+            open_cells.append(None)
+        elif open_tables:
+            if open_cells[-1] is not None:
+                open_tables[-1].append(page[open_cells[-1] : tag.start()])
+            open_cells[-1] = tag.end() if name == "td" else None
+            if name == "/table":
+                del open_tables[-1], open_cells[-1]
+    return tables
 
 
 def classed_cells(page: str) -> list[tuple[str, str]]:
     """Class and markup of every td element that has a class."""
-    return _CLASSED_CELL.findall(page)
+    cells = [(attributes, content) for attributes, content, ended in _CELL.findall(page) if ended]
+    classes = {attributes: _attribute(attributes, "class") for attributes in dict(cells)}
+    return [(classes[own], content) for own, content in cells if classes[own] is not None]
 
 
 def span_by_id(page: str, element_id: str) -> str:
     """The markup in the first span with this id, spans within it included; empty without one."""
-    start = _tag_with("span", "id", rf"""["']?{element_id}(?![\w-])""")
-    flat = _content_before("/?span")
-    found = re.search(rf"{start}((?:{flat}<(?i:span){flat}</(?i:span))*+{flat})", page)
-    return found[1] if found else ""
+    start, depth = len(page), 0
+    for tag in _SPANS.finditer(page):
+        if depth:
+            depth += -1 if tag[1] else 1
+            if not depth:
+                return page[start : tag.start()]
+        elif not tag[1] and element_id in tag[3] and _attribute(tag[3], "id") == element_id:
+            start, depth = tag.end(), 1
+    return page[start:]
 
 
 def first_link(markup: str) -> str | None:
     """Where the first link leads."""
-    found = _LINK.search(markup)
-    return _decoded(found[1]) if found else None
+    targets = (_attribute(tag[3], "href") for tag in _LINKS.finditer(markup) if tag[4])
+    return next((_decoded(target) for target in targets if target is not None), None)
+
+
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, has_value, *values in _ATTRIBUTE.findall(attributes):
+        if has_value and name.lower() == wanted:
+            return "".join(values)
+    return None
 
 
 def _decoded(text: str) -> str:

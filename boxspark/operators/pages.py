@@ -60,7 +60,8 @@ def set_aside(pages: DataFrame) -> DataFrame:
 
 def check_calendar_pages(pages: DataFrame) -> DataFrame:
     """Add ``reason``: why a calendar page cannot be used, null if it can."""
-    has_table = F.regexp_replace("html", markup.HIDDEN, "").rlike(markup.TABLE_TAG)
+    visible = F.regexp_replace("html", markup.HIDDEN, "")
+    has_table = F.regexp_extract(visible, markup.TABLE_TAG, 1) == ">"
     reason = F.when(F.col("html").isNull(), "no_html").when(~has_table, "no_table")
     return pages.withColumn("reason", reason)
 

@@ -1,5 +1,9 @@
 """Scraping. All markup here, broken or not, is made up for the tests."""
 
+import time
+
+import pytest
+
 from boxspark.functions import markup
 from boxspark.plans import ingest
 from tests.builders import box_score, calendar_page, day, game_page, rows_of, write_tables
@@ -28,6 +32,24 @@ def test_a_span_is_matched_by_its_whole_id_and_keeps_inner_spans():
     assert markup.span_by_id(page, "tea") == ""
 
 
+def test_omitted_end_tags_and_nested_tables_lose_no_cell():
+    bare = "<table><tr><td>A<td>1-2<td>B<tr><td>C<td>3-4<td>D</table>"
+    assert markup.table_cells(bare) == [["A", "1-2", "B", "C", "3-4", "D"]]
+    nested = markup.table_cells(bare.replace("B", "<table><td>B</table>") + "<table><td>E<td>cut")
+    texts = [list(map(markup.plain_text, cells)) for cells in nested]
+    assert texts == [["A", "1-2", "B", "C", "3-4", "D"], ["B"], ["E"]]
+
+
+@pytest.mark.parametrize("piece", ["<td ", "<table ", "<a ", "<span ", '<td class="', "<td>", "<x"])
+@pytest.mark.parametrize("end", ["", ">"])
+def test_a_broken_page_is_read_in_linear_time(piece, end):
+    page, began = piece * (200_000 // len(piece)) + end, time.process_time()
+    for read in (markup.classed_cells, markup.table_cells, markup.plain_text, markup.first_link):
+        read(markup.visible(page))
+    markup.span_by_id(page, "team")
+    assert time.process_time() - began < 1
+
+
 def test_the_newest_readable_page_gives_a_games_lines(spark, tmp_path):
     cut_off = game_page(4, "a", box_score(), 3)
     cut_off["html"] = cut_off["html"][:-60]
