@@ -28,7 +28,10 @@ class _Moments(NamedTuple):
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns. ``r`` is null where either is constant or too short."""
-    parts = frame.selectExpr(*(f"double({name})" for name in columns)).mapInArrow(
+    values = frame.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    # A row of nulls counts for no pair, but makes every pair appear even if the table is empty.
+    nothing = frame.sparkSession.range(0, 1, numPartitions=1).select()
+    parts = values.unionByName(nothing, allowMissingColumns=True).mapInArrow(
         _task_moments,
         "a long, b long, " + ", ".join(f"{name} double" for name in _MOMENT_COLUMNS),
     )

@@ -85,3 +85,8 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     names = ("league_rankings", "stream_team_form")
     runs = (partial(jobs()[name], spark, folder) for name in names)
     assert all(result.isEmpty() for result in run_together(spark, *runs))
+
+
+def test_an_empty_dataset_still_has_every_pair_of_columns(spark, tmp_path):
+    matrix = jobs()["dataset_correlations"](spark, write_tables(tmp_path, player_seasons=[]))
+    assert matrix.select("n", "r").collect() == [(0, None)] * 45**2
