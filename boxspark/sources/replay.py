@@ -4,41 +4,47 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from boxspark.session import run_together
 from boxspark.sinks.tables import write_table
-from boxspark.sources.tables import SCHEMAS, read_table
-from boxspark.storage import write_once
+from boxspark.sources.tables import SCHEMAS, conform, read_table
+from boxspark.storage import file_version, write_once
 
 BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, under the declared schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = _file_reader(spark, files_per_batch).schema(SCHEMAS[name])
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, out: str, batches: int = BATCHES
 ) -> DataFrame:
-    """A whole stored table as a stream of several batches, as when a live table is first filled.
+    """A stored table as a stream, which on a later run delivers what has been added since.
 
-    Batches are made of whole files. A table with enough of them is streamed in place. One with too
-    few, or with columns that exist only in folder names, is first copied, once, to below ``out``.
+    A folder, partitioned or not, is streamed in place, in batches of whole files: ``batches`` of
+    them if it has the files for that, and never more than ``MAX_FILES_PER_BATCH`` in one. Spark
+    cannot stream a table that is a single file, so each version of such a file is cut up below
+    ``out``. The rows that it shares with an earlier version arrive as repeats.
     """
-    table = read_table(spark, data_dir, name)
-    folder, files = f"{data_dir}/{name}.parquet", table.inputFiles()
-    is_flat = len({file.rpartition("/")[0] for file in files}) == 1
-    if len(files) < batches or not is_flat:
-        folder = f"{out}/replay/{name}"
-        write_once(spark, folder, partial(_write_batches, table, batches))
-        files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return read_stream(spark, folder, name, max(len(files) // batches, 1))
+    path, table = f"{data_dir}/{name}.parquet", read_table(spark, data_dir, name)
+    if version := file_version(spark, path):
+        cut = f"{out}/replay/{name}/{version}"
+        write_once(spark, cut, partial(_write_batches, table, batches))
+        return read_stream(spark, f"{out}/replay/{name}", name, files_per_batch=1)
+
+    # The list of files stays in the JVM.
+    files = table._jdf.inputFiles()
+    is_partitioned = "=" in files[0].rpartition(f"/{name}.parquet/")[2]
+    reader = _file_reader(spark, min(max(len(files) // batches, 1), MAX_FILES_PER_BATCH))
+    reader = reader.schema(spark.read.parquet(path).schema)
+    return conform(reader.parquet(path, recursiveFileLookup=not is_partitioned), name)
 
 
 def cut_into_deliveries(table: DataFrame, count: int = BATCHES) -> list[DataFrame]:
@@ -46,8 +52,14 @@ def cut_into_deliveries(table: DataFrame, count: int = BATCHES) -> list[DataFram
     return [table.where(_batch_of(table, count) == number) for number in range(count)]
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _write_batches(table: DataFrame, batches: int, folder: str) -> None:
-    parts = enumerate(cut_into_deliveries(table, batches))
+    parts = enumerate(rows.coalesce(1) for rows in cut_into_deliveries(table, batches))
     writes = (partial(write_table, rows, f"{folder}/batch={number}") for number, rows in parts)
     run_together(table.sparkSession, *writes)
 

@@ -1,13 +1,20 @@
 """Live tables, fed file by file and stopped and restarted in between."""
 
+import os
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from boxspark.plans import streams
+from boxspark.session import run_together
 from boxspark.sources.replay import read_stream, replay_table
 from boxspark.sources.tables import read_table
 from boxspark.streaming import live
 from boxspark.streaming.batches import drain, for_each_batch
 from tests.builders import box_score, day, fixture, game_page, line, rows_of, write_tables
+from tests.compare import assert_same_rows, expected_result
 
 
 @pytest.fixture
@@ -34,6 +41,37 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, small_tables
     assert len(sizes) >= 3 and sum(sizes) == read_table(spark, small_tables, "fixtures").count()
 
 
+def test_rows_that_land_between_two_runs_arrive_however_a_table_lies(spark, small_tables, tmp_path):
+    cases = {
+        "stream_team_form": {"fixtures": "partitioned"},
+        "stream_team_games": {"fixtures": "file", "box_lines": "partitioned"},
+        "stream_player_totals": {"box_lines": "folder"},
+        "stream_game_pages": {"game_pages": "folder"},
+        "stream_season_files": {"season_files": "file"},
+        "stream_form_scoring": {"score_requests": "folder", "model_store": "fixed"},
+    }
+
+    def land(path, layout, second):
+        rows = pq.read_table(f"{small_tables}/{path.name}")
+        half = rows.take(list(range(second, len(rows), 2)))
+        if layout in ("file", "fixed"):
+            return pq.write_table(rows if second or layout == "fixed" else half, path)
+        before = set(path.rglob("*.parquet"))
+        pq.write_to_dataset(half, path, ["season"] if layout == "partitioned" else None)
+        for file in set(path.rglob("*.parquet")) - before if second else ():
+            os.utime(file, (1e9, 1e9))
+
+    def run_twice(name):
+        (tmp_path / name).mkdir()
+        for second in (False, True):
+            for table, layout in cases[name].items():
+                land(tmp_path / name / f"{table}.parquet", layout, second)
+            result = getattr(streams, name)(spark, *[str(tmp_path / name)] * 2, batches=1)
+        assert_same_rows(result, expected_result(name, small_tables))
+
+    run_together(spark, *(partial(run_twice, name) for name in cases))
+
+
 def test_a_correction_takes_back_its_game_even_when_its_batch_is_replayed(
     spark, tmp_path, feed, stop_before
 ):
