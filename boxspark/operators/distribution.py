@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.functions.selecting import computed_once
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# How many partners of a row one task of ``fan_out_join`` serves.
+FAN_OUT = 16
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether ``frame`` may be broadcast. Runs it once, so pass something cheap or materialised."""
@@ -26,6 +29,12 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return splittable(rows.select(*keys).distinct(), keys)
 
 
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among ``wanted``, which has just the key columns and is run twice."""
+    keys = broadcast_if_small(key_set(wanted, wanted.columns))
+    return rows.join(keys, wanted.columns, "left_semi").select(*rows.columns)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop, at the scan, rows whose key is not among ``wanted``, if that takes no shuffle.
 
@@ -48,6 +57,25 @@ def splittable(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return renamed.selectExpr("*", computed_once(hidden)).select(*summary.columns)
 
 
+def fan_out_join(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have so ``many`` partners that it yields far more than it reads.
+
+    Spark sizes tasks by what they read. So a key's partners are dealt into lanes, its ``rows`` are
+    copied to each, and the lanes are spread over all tasks. ``many`` should be materialised.
+    """
+    keys, tasks = list(keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.least(F.ceil(F.count("*") / FAN_OUT), F.lit(32 * tasks))
+    lanes = splittable(many.groupBy(*keys).agg(wanted.alias("_lanes")), keys)
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        dealt = side.join(lanes, keys).withColumn("_lane", lane).drop("_lanes")
+        return dealt.repartition(tasks, *keys, "_lane")
+
+    copies = in_lanes(rows, F.expr("explode(sequence(0L, _lanes - 1))"))
+    partners = in_lanes(many, F.pmod(F.xxhash64(*many.columns), "_lanes"))
+    return copies.join(partners, [*keys, "_lane"]).drop("_lane")
+
+
 def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of a key together, except that a hot key is split over several tasks.
 

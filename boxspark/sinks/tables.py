@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from boxspark.storage import require_replaceable
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False
+) -> DataFrame:
     """Write ``frame`` in place of the table at ``path`` and return the stored table.
 
     Partitioned rows are rebalanced: a small partition gets one file and a hot one many writers.
     """
     laid_out = frame.hint("rebalance", *partition_by) if partition_by else frame
-    replacing(laid_out, path, partition_by).parquet(path)
+    replacing(laid_out, path, partition_by, keep_others).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
