@@ -11,43 +11,45 @@ from boxspark.operators.distribution import broadcast_if_small, key_set
 from boxspark.operators.lines import FETCH
 from boxspark.plans.archive import Archive
 from boxspark.sinks.revised import RevisedTable
+from boxspark.sinks.tables import write_table
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize, output_folder
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def league_report_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    *,
-    settled_days: int = 180,
-    late_days: int = 0,
+    spark: SparkSession, data_dir: str, out: str | None = None, *, settled_days: int = 180
 ) -> DataFrame:
     """Bring the stored player report up to date, rewriting only the league seasons that changed.
 
     A new store is first filled with what had been fetched ``settled_days`` before the last box
-    score. The store notes the fetch time up to which it is current; if rows can reach the tables
-    some days after their fetch, ``late_days`` looks back that far. ``rewritten`` marks the rows of
-    league seasons that the latest refresh replaced.
+    score. ``applied_inputs`` keeps a fingerprint of the rows that each league season was computed
+    from, so a row is noticed however long after its fetch it arrives. ``rewritten`` marks the rows
+    of league seasons that the latest refresh replaced.
     """
-    raw, fixtures = (read_table(spark, data_dir, name) for name in ("box_lines", "fixtures"))
-    store = RevisedTable(spark, f"{output_folder(spark, out)}/stored_report", LEAGUE_SEASON)
-    last_lines, last_fixtures = _last_fetch(raw), _last_fetch(fixtures)
+    out = output_folder(spark, out)
+    tables = [read_table(spark, data_dir, name) for name in ("box_lines", "fixtures")]
+    store = RevisedTable(spark, f"{out}/stored_report", LEAGUE_SEASON)
+
+    def inputs_of(revision: int) -> str:
+        return f"{out}/applied_inputs/revision={revision}"
 
     if not store.revisions():
-        cut_off = last_lines - timedelta(days=settled_days) // _MICROSECOND
-        settled = Archive(_up_to(raw, cut_off), games.game_results(_up_to(fixtures, cut_off)))
-        store.commit(0, _report(settled), applied_through=cut_off)
-
-    now = max(last_lines, last_fixtures)
-    since = store.notes()["applied_through"] - timedelta(days=late_days) // _MICROSECOND
-    if since < now:
-        raw, fixtures = _up_to(raw, now), _up_to(fixtures, now)
-        touched = materialize(_touched_seasons(raw, fixtures, since))
+        # In microseconds since 1970, which no time zone can shift.
+        last = tables[0].agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
+        cut_off = last - timedelta(days=settled_days) // timedelta(microseconds=1)
+        is_settled = F.col("fetched_at") <= F.timestamp_micros(F.lit(cut_off))
+        raw, fixtures = (rows.where(is_settled) for rows in tables)
+        write_table(_fingerprints(raw, fixtures), inputs_of(0))
+        store.commit(0, _report(Archive(raw, games.game_results(fixtures))))
+
+    (raw, fixtures), revision = tables, store.next_revision()
+    present = write_table(_fingerprints(raw, fixtures), inputs_of(revision))
+    applied = spark.read.schema(present.schema).parquet(inputs_of(revision - 1))
+    unmatched = present.union(applied).groupBy(*present.columns).count().where("count = 1")
+    touched = materialize(unmatched.select(*LEAGUE_SEASON).distinct())
+    if not touched.isEmpty():
         changed = Archive(raw, _results_of(touched, fixtures)).narrowed()
-        store.commit(store.next_revision(), _report(changed), touched, applied_through=now)
+        store.commit(revision, _report(changed), touched)
 
     rewritten = F.col("revised_in") == max(store.revisions()[-1], 1)
     return store.read(with_revision=True).select(
@@ -55,12 +57,13 @@ def league_report_refresh(
     )
 
 
-def _touched_seasons(raw: DataFrame, fixtures: DataFrame, since: int) -> DataFrame:
-    """Every league season under which a game with later rows has ever been listed."""
-    is_later = F.col("fetched_at") > F.timestamp_micros(F.lit(since))
-    changed = raw.select(*FETCH).union(fixtures.select(*FETCH)).where(is_later)
-    listings = fixtures.join(key_set(changed, ["game_id"]), "game_id", "semi")
-    return listings.select(*LEAGUE_SEASON).distinct()
+def _fingerprints(raw: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Per league season, a sum over the keys of all rows of the games ever listed under it."""
+    keys = raw.select(*FETCH, "line_no").unionByName(fixtures.select(*FETCH), True)
+    row_print = F.xxhash64(*keys.columns).cast("decimal(19, 0)")
+    per_game = keys.groupBy("game_id").agg(F.sum(row_print).alias("fingerprint"))
+    listed = fixtures.select("game_id", *LEAGUE_SEASON).distinct().join(per_game, "game_id")
+    return listed.groupBy(*LEAGUE_SEASON).agg(F.sum("fingerprint").alias("fingerprint"))
 
 
 def _results_of(seasons: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -73,12 +76,3 @@ def _results_of(seasons: DataFrame, fixtures: DataFrame) -> DataFrame:
 
 def _report(archive: Archive) -> DataFrame:
     return reports.player_report(archive.player_games(), PLAYER_SEASON)
-
-
-def _last_fetch(rows: DataFrame) -> int:
-    """Times are kept as microseconds since 1970, which no time zone can shift."""
-    return rows.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
-
-
-def _up_to(rows: DataFrame, moment: int) -> DataFrame:
-    return rows.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(moment)))
