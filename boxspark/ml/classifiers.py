@@ -5,7 +5,7 @@ one loads in any Spark application.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -33,13 +33,27 @@ from boxspark.storage import materialize, require_replaceable
 
 TREE_DEPTH = 5
 FOREST_TREES = 100
-FOREST_DEPTH = 8
+# The deepest that Spark grows a tree.
+FOREST_DEPTH = 30
 HIDDEN_UNITS = 100
 NET_ITERATIONS = 300
-# Training ends early once twenty iterations gain less than this share of the first loss.
-NET_TOLERANCE = 0.01
-SVM_WAVES = 32
-SVM_ITERATIONS = 20
+
+# Optimisers stop once they gain less than this. The limit only ends one that fails to converge.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 10_000
+
+
+@dataclass(frozen=True)
+class Capacity:
+    """How large the models may get.
+
+    Fully grown trees grow with their rows, and the forest has to fit in the memory of every
+    task. So it learns from at most ``forest_rows`` labelled rows, drawn by a hash of their ids.
+    ``svm_waves`` random directions, each with a sine and a cosine, stand in for the radial kernel.
+    """
+
+    forest_rows: int = 10_000
+    svm_waves: int = 64
 
 
 @dataclass(frozen=True)
@@ -49,13 +63,14 @@ class Split:
     rows: DataFrame
     scaler: Scaler
     seed: int
+    capacity: Capacity
 
     @classmethod
-    def of(cls, seasons: DataFrame, seed: int = SEED) -> "Split":
+    def of(cls, seasons: DataFrame, seed: int = SEED, capacity: Capacity = Capacity()) -> "Split":
         marked = with_test_rows(with_levels(seasons), seed)
         kept = marked.select("row_id", "level", "level_code", "is_test", *LEVEL_FEATURES)
         rows = materialize(use_all_cores(kept))
-        return cls(rows, Scaler.fit(rows.where("NOT is_test"), LEVEL_FEATURES), seed)
+        return cls(rows, Scaler.fit(rows.where("NOT is_test"), LEVEL_FEATURES), seed, capacity)
 
     @property
     def training(self) -> DataFrame:
@@ -99,7 +114,9 @@ def _tree(split: Split) -> list[Transformer]:
 def _forest(split: Split) -> list[Transformer]:
     stages = _filled_features(split.scaler)
     forest = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=split.seed)
-    return [*stages, forest.fit(_through(stages, split.training))]
+    by_draw = split.rows.where("NOT is_test").orderBy(F.xxhash64("row_id", F.lit("forest")))
+    drawn = materialize(use_all_cores(materialize(by_draw.limit(split.capacity.forest_rows))))
+    return [*stages, forest.fit(_through(stages, replace(split, rows=drawn).training))]
 
 
 def _neural_net(split: Split) -> list[Transformer]:
@@ -107,7 +124,7 @@ def _neural_net(split: Split) -> list[Transformer]:
     net = MultilayerPerceptronClassifier(
         layers=[len(LEVEL_FEATURES), HIDDEN_UNITS, len(LEVELS)],
         maxIter=NET_ITERATIONS,
-        tol=NET_TOLERANCE,
+        tol=TOLERANCE,
         seed=split.seed,
     )
     return [*stages, net.fit(_through(stages, split.training))]
@@ -118,7 +135,7 @@ def _svm(split: Split) -> list[Transformer]:
     (Rahimi and Recht, 2007). A logistic fit turns the three margins into probabilities.
     """
     gamma = 1 / len(LEVEL_FEATURES)
-    shape = (SVM_WAVES, len(LEVEL_FEATURES))
+    shape = (split.capacity.svm_waves, len(LEVEL_FEATURES))
     directions = np.random.default_rng(split.seed).normal(scale=np.sqrt(2 * gamma), size=shape)
     waves = {
         f"{wave}_{number}": f"{wave}({dot(split.scaler.outputs, direction)})"
@@ -130,7 +147,8 @@ def _svm(split: Split) -> list[Transformer]:
 
     def against_the_rest(code: int) -> Transformer:
         machine = LinearSVC(
-            maxIter=SVM_ITERATIONS,
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
             regParam=1e-3,
             rawPredictionCol=f"margin_{code}",
             predictionCol="",
@@ -141,7 +159,11 @@ def _svm(split: Split) -> list[Transformer]:
     machines = run_together(expanded.sparkSession, *fits)
     margins = [*machines, _assembling([m.getRawPredictionCol() for m in machines], "margins")]
     calibration = LogisticRegression(
-        featuresCol="margins", family="multinomial", maxIter=15, regParam=1e-4
+        featuresCol="margins",
+        family="multinomial",
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        regParam=1e-4,
     )
     return [*stages, *margins, calibration.fit(_through(margins, expanded))]
 

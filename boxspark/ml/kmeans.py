@@ -43,6 +43,16 @@ def refine_centres(vectors: Vectors, centres: np.ndarray, iterations: int) -> np
     return centres
 
 
+def draw_by_distance(vectors: Vectors, chosen: np.ndarray, count: int) -> np.ndarray:
+    """``count`` rows, each drawn from all by its squared distance to the nearest of ``chosen``."""
+
+    def draw(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
+        weights = pairwise_squares(chosen, points).min(axis=0)
+        return _winners(weights, len(chosen) * count + np.arange(count), hashes, points)
+
+    return vectors.reduce(draw, _better_draw)[:, 1:]
+
+
 def _lloyd_step(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Mean and number of the rows nearest to each centre, and each start's cost.
 
@@ -77,14 +87,20 @@ def _seed_centres(vectors: Vectors, clusters: int, starts: int) -> np.ndarray:
 def _draw(
     centres: np.ndarray | None, starts: int, hashes: np.ndarray, points: np.ndarray
 ) -> np.ndarray:
-    """Per start, the block's winning ticket followed by its row.
+    step = 0 if centres is None else centres.shape[1]
+    weights = 1.0 if centres is None else _to_centres(centres, points).min(axis=1)
+    return _winners(weights, step * starts + np.arange(starts), hashes, points)
+
+
+def _winners(
+    weights: np.ndarray | float, draws: np.ndarray, hashes: np.ndarray, points: np.ndarray
+) -> np.ndarray:
+    """Per numbered draw, the block's winning ticket followed by its row.
 
     A ticket is a row's weight over an exponential draw. The greatest ticket of all falls on a row
     with a chance in proportion to its weight, however the rows are split into blocks.
     """
-    step = 0 if centres is None else centres.shape[1]
-    weights = 1.0 if centres is None else _to_centres(centres, points).min(axis=1)
-    tickets = weights / -np.log(_uniform(hashes, step * starts + np.arange(starts)))
+    tickets = weights / -np.log(_uniform(hashes, draws))
     return np.column_stack([tickets.max(axis=1), points[tickets.argmax(axis=1)]])
 
 

@@ -55,7 +55,7 @@ def _by_bisection(seasons: DataFrame, scaler: Scaler) -> DataFrame:
     # data that first nudge would be nothing, so the vectors are moved off the origin.
     moved = F.expr(f"array({', '.join(f'{name} + 1' for name in scaler.outputs)})")
     vectors = scaler.transform(seasons).withColumn("features", array_to_vector(moved))
-    estimator = BisectingKMeans(k=CLUSTERS, maxIter=10, seed=SEED, predictionCol="cluster")
+    estimator = BisectingKMeans(k=CLUSTERS, seed=SEED, predictionCol="cluster")
     return estimator.fit(vectors).transform(vectors)
 
 

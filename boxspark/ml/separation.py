@@ -95,15 +95,18 @@ class Clustering:
         apart = self.rows.selectExpr(f"{near} AS a", f"least({others}) AS b")
         return apart.selectExpr(f"avg({ratio('b - a', 'greatest(a, b)')})").first()[0]
 
-    def silhouettes(self) -> DataFrame:
+    def silhouettes(self, anchors: int | None = None) -> DataFrame:
         """The mean Euclidean silhouette of each cluster, and of all rows as cluster -1.
 
         Every row is scored. Its mean distance to a cluster is the cluster's exact mean radius plus
         the mean of ``distance(row, anchor) - radius(anchor)`` over random anchors. By the triangle
         inequality no such term exceeds the mean being estimated, so outliers cannot spoil it. The
-        error is a few thousandths, and none at all for clusters of up to ``ANCHORS`` rows.
+        error is a few thousandths, and none at all for clusters of up to ``anchors`` rows, by
+        default ``ANCHORS``.
         """
-        silhouette = F.lit(None).cast("double") if len(self.sizes) < 2 else self._row_silhouette()
+        silhouette = F.lit(None).cast("double")
+        if len(self.sizes) > 1:
+            silhouette = self._row_silhouette(anchors or ANCHORS)
         return (
             self.rows.withColumn("silhouette", silhouette)
             .rollup("cluster")
@@ -111,8 +114,8 @@ class Clustering:
             .fillna(-1, ["cluster"])
         )
 
-    def _row_silhouette(self) -> Column:
-        anchors, sizes = self._anchors(), self.sizes
+    def _row_silhouette(self, count: int) -> Column:
+        anchors, sizes = self._anchors(count), self.sizes
 
         @F.pandas_udf("double")
         def silhouette(own: pd.Series, vectors: pd.DataFrame) -> pd.Series:
@@ -126,13 +129,13 @@ class Clustering:
 
         return silhouette("own", F.struct(*self.columns))
 
-    def _anchors(self) -> list[tuple[np.ndarray, np.ndarray, float]]:
-        """Per cluster: about ``ANCHORS`` rows, their weights, and how far their radius falls short.
+    def _anchors(self, count: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        """Per cluster: about ``count`` rows, their weights, and how far their radius falls short.
 
         The weights make the anchors lean to the same side of the centroid as the whole cluster.
         """
         draw = F.shiftrightunsigned(F.xxhash64("row_id", F.lit("anchor")), 11) / 2.0**53
-        rate = F.lit((ANCHORS / self.sizes).tolist())[F.col("own")]
+        rate = F.lit((count / self.sizes).tolist())[F.col("own")]
         drawn = self.rows.where(draw < rate).select("own", *self.columns).toArrow().to_pandas()
         anchors = []
         for (own, group), lean in zip(drawn.groupby("own"), self._mean_directions(), strict=True):

@@ -3,7 +3,8 @@
 A similarity graph over all pairs of rows cannot be built at scale. Every row is tied instead to a
 fixed number of landmark rows, and two rows are as similar as a walk from one over a landmark to the
 other is likely. The eigenvectors of that graph follow from a landmarks-by-landmarks matrix, which
-one pass adds up.
+one pass adds up. Half of the landmarks are drawn evenly and the others by their distance from those
+chosen so far, so that a small group far from the rest gets landmarks of its own.
 """
 
 from collections.abc import Sequence
@@ -14,20 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.ml.blocks import Vectors, pairwise_squares
-from boxspark.ml.kmeans import fit_kmeans
+from boxspark.ml.kmeans import draw_by_distance, fit_kmeans
 
 LANDMARKS = 300
 _STARTS = 10
+_DRAWING_PASSES = 3
 
 
 def spectral_clusters(
-    frame: DataFrame, columns: Sequence[str], clusters: int, seed: int
+    frame: DataFrame, columns: Sequence[str], clusters: int, seed: int, n_landmarks: int = LANDMARKS
 ) -> DataFrame:
     """Add ``cluster`` to a frame with a ``row_id`` and standardised ``columns``."""
-    drawn = frame.orderBy(F.xxhash64("row_id", F.lit(seed + 1))).select(*columns).take(LANDMARKS)
-    if not drawn:
+    by_draw = frame.orderBy(F.xxhash64("row_id", F.lit(seed + 1))).select(*columns)
+    if not (drawn := by_draw.take(n_landmarks // 2 + 1)):
         raise ValueError("there are no rows to cluster")
-    landmarks = np.unique(np.array(drawn), axis=0)
+    vectors, landmarks = Vectors.of(frame, columns, seed), np.array(drawn)
+    for _ in range(_DRAWING_PASSES):
+        distant = draw_by_distance(vectors, landmarks, max(n_landmarks // 2 // _DRAWING_PASSES, 1))
+        landmarks = np.concatenate([landmarks, distant])
+    landmarks = np.unique(landmarks, axis=0)
     width = _kernel_width(landmarks)
 
     def ties(points: np.ndarray) -> np.ndarray:
@@ -39,7 +45,6 @@ def spectral_clusters(
         weights = ties(points)
         return weights.T @ weights
 
-    vectors = Vectors.of(frame, columns, seed)
     axes = _leading_axes(vectors.reduce(shared_ties), clusters)
 
     def embed(points: np.ndarray) -> np.ndarray:

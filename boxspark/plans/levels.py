@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxspark.columns import LEVEL_FEATURES, LEVEL_SCORES
 from boxspark.ml import classifiers
-from boxspark.ml.classifiers import CLASSIFIERS, Split
+from boxspark.ml.classifiers import CLASSIFIERS, Capacity, Split
 from boxspark.ml.levels import SEED, with_gaps_filled, with_levels
 from boxspark.operators import evaluation
 from boxspark.session import run_together
@@ -50,10 +50,19 @@ def level_tree(
 
 
 def level_forest(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    seed: int = SEED,
+    max_rows: int = Capacity.forest_rows,
 ) -> DataFrame:
-    """Train, save and evaluate a random forest of a hundred trees."""
-    return _train_and_evaluate("forest", _split(spark, data_dir, seed), out)
+    """Train, save and evaluate a random forest of a hundred fully grown trees.
+
+    Such trees grow with their rows, so they learn from ``max_rows`` of the training rows at most.
+    """
+    split = _split(spark, data_dir, seed, Capacity(forest_rows=max_rows))
+    return _train_and_evaluate("forest", split, out)
 
 
 def level_neural_net(
@@ -64,10 +73,18 @@ def level_neural_net(
 
 
 def level_svm(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    seed: int = SEED,
+    waves: int = Capacity.svm_waves,
 ) -> DataFrame:
-    """Train, save and evaluate one radial support vector machine per level against the rest."""
-    return _train_and_evaluate("svm", _split(spark, data_dir, seed), out)
+    """Train, save and evaluate one radial support vector machine per level against the rest.
+
+    The more ``waves``, the closer the kernel is approximated.
+    """
+    return _train_and_evaluate("svm", _split(spark, data_dir, seed, Capacity(svm_waves=waves)), out)
 
 
 def level_model_comparison(
@@ -104,8 +121,8 @@ def level_feature_importance(spark: SparkSession, data_dir: str, *, seed: int =
     return small_frame(spark, rows, "model string, feature string, importance double, place int")
 
 
-def _split(spark: SparkSession, data_dir: str, seed: int) -> Split:
-    return Split.of(read_table(spark, data_dir, "player_seasons"), seed)
+def _split(spark: SparkSession, data_dir: str, seed: int, capacity: Capacity = Capacity()) -> Split:
+    return Split.of(read_table(spark, data_dir, "player_seasons"), seed, capacity)
 
 
 def _train_and_evaluate(name: str, split: Split, out: str | None) -> DataFrame:

@@ -11,7 +11,8 @@ from boxspark.functions.numeric import two_decimals
 from boxspark.ml import profiles
 from boxspark.ml.models import StoredModel
 from boxspark.ml.projection import Projection
-from boxspark.ml.separation import Clustering
+from boxspark.ml.separation import ANCHORS, Clustering
+from boxspark.ml.spectral import LANDMARKS, spectral_clusters
 from boxspark.operators import describe, season_files
 from boxspark.operators.careers import transitions
 from boxspark.operators.distribution import use_all_cores
@@ -43,11 +44,18 @@ def profile_features(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def profile_kmeans(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, starts: int = profiles.STARTS
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    starts: int = profiles.STARTS,
+    anchors: int = ANCHORS,
 ) -> DataFrame:
     """Find four player profiles by k-means, save the model and label every row with the saved one.
 
-    Writes ``profile_model``, ``clustered_dataset``, ``cluster_scores`` and ``cluster_summary``.
+    Writes ``profile_model``, ``clustered_dataset``, ``cluster_scores`` and ``cluster_summary``. The
+    silhouette holds every row against about ``anchors`` rows of each cluster. If a cluster has more,
+    it is an estimate, and ``silhouette_is_estimate`` says so.
     """
     out = output_folder(spark, out)
     figures = _figures(spark, data_dir)
@@ -57,8 +65,9 @@ def profile_kmeans(
     rows = materialize(model.assign(seasons).selectExpr("*", _CLUSTER_LABEL))
 
     def write_scores() -> None:
-        scores = small_frame(spark, [_scorecard(rows, model.scaler.outputs)], _SCORECARD)
-        write_table(scores, f"{out}/cluster_scores")
+        scores = small_frame(spark, [_scorecard(rows, model.scaler.outputs, anchors)], _SCORECARD)
+        how = (f"sizes[0] > {anchors} AS silhouette_is_estimate", f"{anchors} AS silhouette_anchors")
+        write_table(scores.selectExpr("*", *how), f"{out}/cluster_scores")
 
     run_together(
         spark,
@@ -69,10 +78,17 @@ def profile_kmeans(
     return rows.select("row_id", "cluster", "cluster_label", "distance")
 
 
-def profile_spectral(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the player seasons into four groups over a similarity graph, k-means' rival."""
+def profile_spectral(
+    spark: SparkSession, data_dir: str, *, landmarks: int = LANDMARKS
+) -> DataFrame:
+    """Cluster the player seasons into four groups over a similarity graph, k-means' rival.
+
+    The graph ties every row to about so many ``landmarks``.
+    """
     figures = _figures(spark, data_dir)
-    clustered = profiles.METHODS["spectral"](figures, profiles.fit_scaler(figures))
+    scaler = profiles.fit_scaler(figures)
+    settings = (scaler.outputs, profiles.CLUSTERS, profiles.SEED, landmarks)
+    clustered = spectral_clusters(scaler.transform(figures), *settings)
     return clustered.selectExpr("row_id", "cluster", _CLUSTER_LABEL)
 
 
@@ -166,6 +182,26 @@ def profile_summary(spark: SparkSession, data_dir: str, out: str | None = None)
     return _write_summary(rows, output_folder(spark, out))
 
 
+def profile_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every centre of every stored clustering in the figures' own units, as for a radar chart."""
+    return (
+        read_table(spark, data_dir, "model_store")
+        .where("kind = 'clustering'")
+        .selectExpr("model_key", "posexplode(features) AS (place, feature)")
+        .selectExpr("*", "posexplode(feature.weights) AS (cluster, z)")
+        .selectExpr(
+            "model_key",
+            "cluster",
+            "place + 1 AS position",
+            "feature.name AS metric",
+            "z",
+            "feature.mean + feature.scale * z AS centre_value",
+            f"{decisions.profile_name('cluster')} AS profile",
+            f"{decisions.profile_colour('cluster')} AS colour",
+        )
+    )
+
+
 def profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact separation scores of the served profiles."""
     clustering = _served_clustering(spark, data_dir)
@@ -176,9 +212,9 @@ def profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [(*clustering.scores(), clustering.squared_silhouette())], schema)
 
 
-def profile_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_silhouette(spark: SparkSession, data_dir: str, *, anchors: int = ANCHORS) -> DataFrame:
     """Estimate the Euclidean silhouette of each served profile, and of all rows as cluster -1."""
-    return _served_clustering(spark, data_dir).silhouettes()
+    return _served_clustering(spark, data_dir).silhouettes(anchors)
 
 
 def profile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,10 +238,10 @@ def _served_clustering(spark: SparkSession, data_dir: str) -> Clustering:
     return Clustering(materialize(use_all_cores(vectors)), model.scaler.outputs)
 
 
-def _scorecard(rows: DataFrame, columns: tuple[str, ...]) -> tuple:
+def _scorecard(rows: DataFrame, columns: tuple[str, ...], anchors: int = ANCHORS) -> tuple:
     clustering = Clustering(rows, columns)
     scores = clustering.scores()
-    silhouette = clustering.silhouettes().where("cluster = -1").first().silhouette
+    silhouette = clustering.silhouettes(anchors).where("cluster = -1").first().silhouette
     sizes = sorted(clustering.sizes.tolist(), reverse=True)
     return scores.n, sizes, silhouette, scores.calinski_harabasz, scores.davies_bouldin
 

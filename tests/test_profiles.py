@@ -12,7 +12,7 @@ from boxspark.operators.describe import group_profiles
 from boxspark.plans import profiles, season_files
 from boxspark.sources.literals import small_frame
 from boxspark.sources.tables import read_table
-from tests.builders import file_lines, rows_of
+from tests.builders import file_lines, rows_of, write_tables
 
 
 def plane(spark, points, clusters=None):
@@ -79,6 +79,16 @@ def test_spectral_clustering_separates_rings_that_no_centres_could(spark):
     assert sorted(row.cluster for row in found.distinct().collect()) == [0, 1]
 
 
+def test_spectral_clustering_finds_a_small_distant_group(spark, tmp_path):
+    draw, groups = np.random.default_rng(2), np.repeat(range(4), [6000, 6000, 6000, 12])
+    centres = draw.normal(scale=[[4], [4], [4], [15]], size=(4, len(PROFILE_FEATURES)))
+    points = draw.normal(centres[groups]).tolist()
+    rows = [dict(zip(PROFILE_FEATURES, point), row_id=n) for n, point in enumerate(points)]
+    found = profiles.profile_spectral(spark, write_tables(tmp_path, player_seasons=rows))
+    matched = {(groups[row_id], cluster) for row_id, cluster in rows_of(found, "row_id", "cluster")}
+    assert sorted(cluster for _, cluster in matched) == [0, 1, 2, 3]
+
+
 def test_small_clusterings_get_their_exact_silhouette(spark):
     points = np.array([(0, 0), (0, 0), (1, 0), (4, 4), (5, 3), (9, 0.0)])
     labels = [0, 0, 0, 2, 2, 7]
