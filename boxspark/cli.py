@@ -8,7 +8,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,7 @@ from boxspark.plans import (
     league,
     levels,
     metrics,
+    orders,
     profiles,
     refresh,
     scouting,
@@ -32,6 +33,7 @@ from boxspark.session import build_session
 
 _MODULES = (
     backfill,
+    orders,
     ingest,
     audits,
     league,
@@ -48,11 +50,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[types.ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -60,28 +62,39 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = _MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boxspark", description="Box-score analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option = f"--{parameter.name.replace('_', '-')}"
-            parsing = _parsing(parameter.annotation)
-            command.add_argument(option, default=parameter.default, **parsing)
+        for option, annotation, default in _options(job):
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=default, **_parsing(annotation))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, shown = jobs()[options.pop("job")], options.pop("show")
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, shown = jobs(modules)[options.pop("job")], options.pop("show")
     job(build_session(), **options).show(shown)
 
 
+def _options(job: Callable) -> Iterator[tuple[str, object, object]]:
+    """Name, type and default of a job's options, those that it takes as ``**Unpack`` included."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.kind is parameter.VAR_KEYWORD:
+            (fields,) = typing.get_args(parameter.annotation)
+            yield from ((*field, None) for field in typing.get_type_hints(fields).items())
+        else:
+            yield parameter.name, parameter.annotation, parameter.default
+
+
 def _parsing(annotation: object) -> dict:
     """How argparse reads an option of this type."""
     if isinstance(annotation, types.UnionType):

@@ -11,7 +11,7 @@ from boxspark.columns import AMOUNTS, GAME_ORDER, TEAM_SEASON
 from boxspark.functions import cells
 from boxspark.functions.selecting import unpack
 from boxspark.functions.text import fold_name, folds_to_nothing
-from boxspark.operators.lines import FETCH, parse_lines, without_repeats
+from boxspark.operators.lines import FETCH, parse_lines, size_aggregates, without_repeats
 from boxspark.operators.ordering import has_large_group, keep_first, number_rows
 from boxspark.operators.totals import sums
 from boxspark.sources.tables import RAW_CELLS
@@ -136,9 +136,9 @@ def counted_sides(paired: DataFrame) -> DataFrame:
     )
 
 
-def team_games(raw: DataFrame, results: DataFrame) -> DataFrame:
-    """Every counted game from both sides, with the side's and the opponent's total line."""
-    return counted_sides(results.join(box_scores(raw), "game_id"))
+def team_games(per_game: DataFrame, results: DataFrame) -> DataFrame:
+    """Every counted game of ``box_scores`` from both sides, with its and the opponent's totals."""
+    return counted_sides(results.join(per_game, "game_id"))
 
 
 def with_total_columns(sides: DataFrame) -> DataFrame:
@@ -161,10 +161,15 @@ def with_game_numbers(
     return numbered.withColumn("last3", F.col("from_end") <= 3).drop("from_end")
 
 
-def player_lines(raw: DataFrame) -> DataFrame:
-    """The accepted player lines of every fetch, without repeats and partitioned by side."""
+def player_lines(raw: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The accepted player lines of every fetch, without repeats and partitioned by side.
+
+    Pass the games' ``size_aggregates`` if they are at hand, which saves a scan.
+    """
+    sizes = raw.groupBy("game_id").agg(*size_aggregates()) if sizes is None else sizes
     listed = raw.select(*SIDE, "line_no", *RAW_CELLS).where(~folds_to_nothing("player"))
-    return without_repeats(parse_lines(listed), raw, SIDE).withColumn("player", fold_name("player"))
+    distinct = without_repeats(parse_lines(listed), sizes, SIDE)
+    return distinct.withColumn("player", fold_name("player"))
 
 
 def join_sides(sides: DataFrame, per_side: DataFrame) -> DataFrame:
@@ -175,12 +180,12 @@ def join_sides(sides: DataFrame, per_side: DataFrame) -> DataFrame:
     return sides.join(per_side.hint("merge"), list(SIDE))
 
 
-def listed_players(raw: DataFrame) -> DataFrame:
+def listed_players(raw: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per side and player. Lines of one name on one side are one player."""
-    players = player_lines(raw).groupBy(*SIDE, "player")
+    players = player_lines(raw, sizes).groupBy(*SIDE, "player")
     return players.agg(F.max("starter").alias("starter"), *sums(AMOUNTS))
 
 
-def player_games(raw: DataFrame, sides: DataFrame) -> DataFrame:
+def player_games(raw: DataFrame, sides: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row per team game and player listed for it, even with no time; with all their columns."""
-    return join_sides(sides, listed_players(raw))
+    return join_sides(sides, listed_players(raw, sizes))

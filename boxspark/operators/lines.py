@@ -5,7 +5,7 @@ stored more than once. A line is accepted if all its count cells are readable; a
 other line.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.columns import AMOUNTS
@@ -14,6 +14,7 @@ from boxspark.functions.selecting import named
 from boxspark.functions.text import fold_name
 from boxspark.operators.ordering import fits_one_task
 from boxspark.sources.tables import RAW_CELLS
+from boxspark.storage import materialize
 
 FETCH = ("game_id", "fetched_at")
 
@@ -23,10 +24,7 @@ TYPED_COLUMNS = ("team", "player", "is_total", "starter", *AMOUNTS)
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """The accepted lines with numbers in place of their cells. Other columns pass through."""
-    others = [name for name in raw.columns if name not in RAW_CELLS]
-    starter = r"(starter RLIKE r'\S') IS TRUE AS starter"
-    accepted = raw.where(cells.counts_fit())
-    return accepted.selectExpr(*others, "player", starter, *named(cells.amounts()))
+    return _typed(raw.where(cells.counts_fit()))
 
 
 def fold_names(parsed: DataFrame) -> DataFrame:
@@ -35,25 +33,40 @@ def fold_names(parsed: DataFrame) -> DataFrame:
     return folded.withColumn("is_total", F.col("player") == "")
 
 
-def without_repeats(lines: DataFrame, raw: DataFrame, keys: tuple[str, ...] = FETCH) -> DataFrame:
+def size_aggregates() -> list[Column]:
+    """Aggregates over a game's raw lines that tell ``without_repeats`` how large it is."""
+    return [F.count("*").alias("n_rows"), F.expr("1L + max(line_no) - min(line_no) AS n_numbers")]
+
+
+def without_repeats(lines: DataFrame, sizes: DataFrame, keys: tuple[str, ...] = FETCH) -> DataFrame:
     """The distinct ``lines``, partitioned by ``keys`` for the steps that follow.
 
-    One shuffle does both, unless a fetch in ``raw`` is too large for a task. If copies made it so,
-    they are first collapsed by the tasks that read them. If it really has that many lines, they
+    One shuffle does both, unless the ``sizes`` show a game too large for a task. If copies made it
+    so, they are first collapsed by the tasks that read them. If it really has that many lines, they
     stay spread out and the later steps shuffle as they need.
     """
-    fetches = raw.groupBy(*FETCH).agg(
-        F.count("*").alias("rows"), F.expr("1L + max(line_no) - min(line_no) AS numbers")
-    )
-    rows, numbers = (most or 0 for most in fetches.agg(F.max("rows"), F.max("numbers")).first())
+    rows, numbers = (most or 0 for most in sizes.agg(F.max("n_rows"), F.max("n_numbers")).first())
     if fits_one_task(rows):
         return lines.repartition(*keys).distinct()
     return lines.distinct().repartition(*keys) if fits_one_task(numbers) else lines.distinct()
 
 
+def sort_out_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``current_lines``, and the ``unreadable_lines`` of the same fetches.
+
+    ``raw`` is scanned twice, once for its keys alone.
+    """
+    latest = materialize(latest_fetches(raw, *size_aggregates()))
+    kept_raw = F.when(~F.expr(cells.counts_fit()), F.struct(*raw.columns))
+    distinct = without_repeats(_typed(raw.withColumn("rejected", kept_raw)), latest)
+    current = materialize(distinct.join(latest, list(FETCH), "left_semi"))
+    accepted = fold_names(current.where("rejected IS NULL").drop("rejected"))
+    return accepted, unreadable_lines(current.where("rejected IS NOT NULL").select("rejected.*"))
+
+
 def current_lines(raw: DataFrame) -> DataFrame:
     """The accepted lines of each game's latest fetch, typed and without repeats."""
-    return fold_names(of_latest_fetch(without_repeats(parse_lines(raw), raw), raw))
+    return sort_out_lines(raw)[0]
 
 
 def unreadable_lines(raw: DataFrame) -> DataFrame:
@@ -63,9 +76,9 @@ def unreadable_lines(raw: DataFrame) -> DataFrame:
     return raw.where(f"NOT {cells.counts_fit()}").distinct().selectExpr("*", reason)
 
 
-def latest_fetches(rows: DataFrame) -> DataFrame:
-    """``game_id`` and ``fetched_at`` of each game's latest fetch."""
-    return rows.groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"))
+def latest_fetches(rows: DataFrame, *more: Column) -> DataFrame:
+    """``game_id`` and ``fetched_at`` of each game's latest fetch, and ``more`` aggregates."""
+    return rows.groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"), *more)
 
 
 def of_latest_fetch(lines: DataFrame, raw: DataFrame) -> DataFrame:
@@ -89,3 +102,9 @@ def faulty_cells(raw: DataFrame) -> DataFrame:
         .where("NOT readable")
         .selectExpr("game_id", "line_no", "cell", "raw", reason, "line_rejected")
     )
+
+
+def _typed(raw: DataFrame) -> DataFrame:
+    others = [name for name in raw.columns if name not in RAW_CELLS]
+    starter = r"(starter RLIKE r'\S') IS TRUE AS starter"
+    return raw.selectExpr(*others, "player", starter, *named(cells.amounts()))

@@ -4,7 +4,7 @@ Spark's CSV reader maps columns by position under one schema. These files lack,
 columns, so every file's header is resolved by name instead, once per file.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxspark.columns import PLAYER_FIGURES, PROFILE_FEATURES
@@ -12,36 +12,49 @@ from boxspark.functions.delimited import split_fields
 from boxspark.functions.labels import HEADERS
 from boxspark.functions.selecting import unpack
 from boxspark.functions.text import blank_to_null, strip_bytes_literal, strip_list_literal
+from boxspark.operators.ordering import running_totals
+from boxspark.storage import materialize
 
 # How the files that hold a league's player averages are named.
 FILE_PREFIX = "pDIA"
 FILE_SUFFIX = "PlAv.csv"
 
+# Where the league jobs of this library write those averages, and how they begin in Spanish.
+_OWN_PATH = r"/player_report/league_id=-?\d+/season=(-?\d+)/part-[^/]*\.csv\z"
+_OWN_HEADER = ";".join(HEADERS[name].spanish for name in ("player", "team", *PLAYER_FIGURES))
+
 _COLUMNS = (*PLAYER_FIGURES, "player", "team")
 _PLAIN_DECIMAL = r"r'\A *+-?+\d++(?:\.\d++)?+ *+\z'"
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, own_reports: bool = False) -> DataFrame:
     """One row per non-empty line after the header of every player report among ``files``.
 
     ``cells`` holds the line's figures, player and team in a fixed order, null where the file has no
-    such column. It is null as a whole if the line has not as many fields as the header.
+    such column. It is null as a whole if the line has not as many fields as the header. With
+    ``own_reports``, the Spanish player reports that the league jobs write count as well.
     """
     name = F.substring_index("path", "/", -1)
+    wanted = name.startswith(FILE_PREFIX) & name.endswith(FILE_SUFFIX)
+    if own_reports:
+        wanted |= F.col("own") & F.col("content").startswith(_OWN_HEADER)
+    folder = F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1)
+    folder = F.when(F.col("own"), F.regexp_extract("path", _OWN_PATH, 1)).otherwise(folder)
     headers = F.lit([HEADERS[column].spanish for column in _COLUMNS])
     lines = F.split(F.regexp_replace("content", "\\A\ufeff|\r(?=\n)", ""), "\n")
     cells = "if(size(fields) = width, transform(places, p -> get(fields, int(p) - 1)), NULL)"
     return (
-        files.where(name.startswith(FILE_PREFIX) & name.endswith(FILE_SUFFIX))
-        .select("path", lines.alias("lines"))
+        files.withColumn("own", F.col("path").rlike(_OWN_PATH))
+        .where(wanted)
+        .select("path", "own", lines.alias("lines"))
         .withColumn("header", split_fields(F.col("lines")[0]))
         .withColumn("places", F.transform(headers, lambda h: F.array_position("header", h)))
         .withColumn("width", F.size("header"))
-        .withColumn("folder", F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1))
+        .withColumn("folder", folder)
         .select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where("index > 0 AND line != ''")
         .withColumn("fields", split_fields(F.col("line")))
-        .selectExpr("path", "folder", "index + 1 AS line_no", "line", f"{cells} AS cells")
+        .selectExpr("path", "own", "folder", "index + 1 AS line_no", "line", f"{cells} AS cells")
     )
 
 
@@ -49,12 +62,13 @@ def type_lines(lines: DataFrame) -> DataFrame:
     """The ``split_lines`` with clean names and numbers. The unusable ones have a ``bad_line``."""
     player, team = (F.col("cells")[_COLUMNS.index(name)] for name in ("player", "team"))
     numbers = f"transform(cells, c -> if(c RLIKE {_PLAIN_DECIMAL}, try_cast(c AS double), NULL))"
+    own = F.col("own")
     typed = lines.select(
         "path",
         "line_no",
-        blank_to_null(strip_bytes_literal(player)).alias("player"),
-        F.expr(r"if(folder RLIKE r'\A\d{4}\z', try_cast(folder AS int), NULL) AS season"),
-        blank_to_null(strip_list_literal(team)).alias("team"),
+        blank_to_null(F.when(own, player).otherwise(strip_bytes_literal(player))).alias("player"),
+        F.expr(r"if(own OR folder RLIKE r'\A\d{4}\z', try_cast(folder AS int), NULL) AS season"),
+        blank_to_null(F.when(own, team).otherwise(strip_list_literal(team))).alias("team"),
         F.expr("if(cells IS NULL, line, NULL) AS bad_line"),
         F.expr(f"{numbers} AS numbers"),
     )
@@ -73,6 +87,30 @@ def bad_lines(typed: DataFrame) -> DataFrame:
     )
 
 
+def league_of(path: Column) -> Column:
+    """The league of a file at LEAGUE/SEASON/FILE: the number that the folder's name ends in.
+
+    A name without one gives a negative number of its own, and a path without that folder null.
+    """
+    folder = F.regexp_extract(path, r"([^/]+)/[^/]+/[^/]+\z", 1)
+    number = F.regexp_extract(folder, r"(?:(?<==)-)?\d+\z", 0).try_cast("bigint")
+    return F.when(folder != "", F.coalesce(number, F.xxhash64(folder).bitwiseOR(-(2**63))))
+
+
+def as_player_seasons(unified: DataFrame) -> DataFrame:
+    """Unified rows that have a season, in the shape of ``player_seasons``.
+
+    A row without a ``league_id`` takes the league of its ``path``, or else league 0. Rows are
+    numbered by league, season, path and line, so their ids do not depend on the order they came in.
+    """
+    league = F.coalesce("league_id", league_of(F.col("path")), F.lit(0))
+    rows = materialize(unified.where("season IS NOT NULL").withColumn("league_id", league))
+    shown = ["league_id", "season", "player", "team", *PLAYER_FIGURES]
+    order = ["league_id", "season", "path", "line_no", "player", "team", F.xxhash64(*PLAYER_FIGURES)]
+    numbered = running_totals(rows, [], order, {"row_id": F.lit(1)}, sliced=True)
+    return numbered.select("row_id", *shown)
+
+
 def profile_inputs(unified: DataFrame) -> DataFrame:
     """Each file's rows as the profile model takes them: numbered from 0, 23 figures as floats."""
     # A file is a single value of the input, so its rows are never more than one task has held.

@@ -1,15 +1,36 @@
-"""The scraped games, which most jobs start from."""
+"""The games that jobs start from: scraped ones, or those already typed and stored."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import TypedDict, Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxspark.columns import AMOUNTS
 from boxspark.operators import games
 from boxspark.operators.distribution import prefilter
+from boxspark.operators.lines import size_aggregates
+from boxspark.operators.reports import within_rounds
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize
 
 
+class Selection(TypedDict, total=False):
+    """The games that a job covers. What is left out or None does not restrict them."""
+
+    leagues: list[int] | None
+    seasons: list[int] | None
+    first_round: int | None
+    last_round: int | None
+
+
+class Source(Selection, total=False):
+    """``stored`` is the folder that ``team_games`` and ``player_games`` wrote to, to start there."""
+
+    stored: str | None
+
+
 @dataclass(frozen=True)
 class Archive:
     """Raw box-score lines, and the results of the games that they may belong to."""
@@ -18,13 +39,12 @@ class Archive:
     results: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Archive":
+    def read(cls, spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> "Archive":
+        """The calendar decides where a game belongs, so lines are selected by their game's id."""
         fixtures = read_table(spark, data_dir, "fixtures")
-        return cls(read_table(spark, data_dir, "box_lines"), games.game_results(fixtures))
-
-    def where(self, condition: Column) -> "Archive":
-        """The archive with just the results that meet the condition."""
-        return replace(self, results=self.results.where(condition))
+        whole = cls(read_table(spark, data_dir, "box_lines"), games.game_results(fixtures))
+        selected = whole.results.where(is_selected(**selection))
+        return whole if all(value is None for value in selection.values()) else whole.only(selected)
 
     def settled(self) -> "Archive":
         """The same archive with its results computed once, for jobs that read them repeatedly."""
@@ -35,11 +55,63 @@ class Archive:
         results = self.settled().results
         return Archive(prefilter(self.lines, results.select("game_id")), results)
 
+    def only(self, results: DataFrame) -> "Archive":
+        """The ``narrowed`` archive of some of its results."""
+        return replace(self, results=results).narrowed()
+
+    @cached_property
+    def box_scores(self) -> DataFrame:
+        """One scan gives each game's latest fetch, its total lines and its size, for all to share."""
+        return materialize(games.box_scores(self.lines, *size_aggregates()))
+
     def team_games(self) -> DataFrame:
-        return games.team_games(self.lines, self.results)
+        return games.team_games(self.box_scores, self.results)
 
     def numbered_games(self) -> DataFrame:
         return games.with_game_numbers(self.team_games(), self.results)
 
+    def player_games(self, sides: DataFrame | None = None) -> DataFrame:
+        """The player games of all team games, or of the given ones."""
+        sides = self.team_games() if sides is None else sides
+        return games.player_games(self.lines, sides, self.box_scores)
+
+
+@dataclass(frozen=True)
+class StoredGames:
+    """The written tables of team games and player games, in the shapes that an ``Archive`` gives."""
+
+    sides: DataFrame
+    players: DataFrame
+
+    def team_games(self) -> DataFrame:
+        rival = [f"opp_{name}" for name in AMOUNTS]
+        totals = {"team_totals": F.array(*AMOUNTS), "opp_totals": F.array(*rival)}
+        return self.sides.withColumns(totals).drop(*AMOUNTS, *rival)
+
     def player_games(self) -> DataFrame:
-        return games.player_games(self.lines, self.team_games())
+        own = self.players.select("game_id", "home", "player", "starter", *AMOUNTS)
+        return self.team_games().join(own, ["game_id", "home"])
+
+
+def select_games(
+    spark: SparkSession, folder: str, stored: str | None = None, **selection: Unpack[Selection]
+) -> Archive | StoredGames:
+    """The games of a ``Source``. Of stored tables, only the selected seasons' folders are read."""
+    if stored is None:
+        return Archive.read(spark, folder, **selection)
+    tables = (spark.read.parquet(f"{stored}/{name}") for name in ("team_games", "player_games"))
+    return StoredGames(*(table.where(is_selected(**selection)) for table in tables))
+
+
+def is_among(leagues: list[int] | None, seasons: list[int] | None) -> Column:
+    in_leagues = F.col("league_id").isin(leagues) if leagues else F.lit(True)
+    return in_leagues & F.col("season").isin(seasons) if seasons else in_leagues
+
+
+def is_selected(
+    leagues: list[int] | None = None,
+    seasons: list[int] | None = None,
+    first_round: int | None = None,
+    last_round: int | None = None,
+) -> Column:
+    return is_among(leagues, seasons) & within_rounds(F.lit(first_round), F.lit(last_round))

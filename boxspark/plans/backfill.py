@@ -5,26 +5,25 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import LEAGUE_SEASON, PLAYER_FIGURES, PLAYER_SEASON
 from boxspark.functions.labels import SPANISH
-from boxspark.operators import games, lines, pages, reports
-from boxspark.operators.distribution import broadcast_if_small, prefilter, splittable, use_all_cores
-from boxspark.operators.ordering import has_large_group
+from boxspark.operators import reports
+from boxspark.operators.distribution import broadcast_if_small
 from boxspark.operators.totals import tally
-from boxspark.plans.archive import Archive
-from boxspark.plans.league import write_league_reports
-from boxspark.plans.progress import Ledger
+from boxspark.plans.archive import is_among
+from boxspark.plans.league_files import LeagueReports
+from boxspark.plans.page_archive import (
+    PageArchive,
+    listed_games,
+    read_calendars,
+    set_aside_calendars,
+    unreadable_strays,
+)
+from boxspark.plans.progress import WAVES, Ledger
 from boxspark.session import run_together
 from boxspark.sinks import layouts
 from boxspark.sinks.csv_files import write_csv
 from boxspark.sinks.tables import write_table
 from boxspark.sources.tables import read_table
-from boxspark.storage import materialize, output_folder
-
-_ROW_COUNTS = {
-    "player_rows": "player_report",
-    "team_rows": "team_report",
-    "ranking_rows": "rankings",
-    "log_rows": "round_log",
-}
+from boxspark.storage import materialize, output_folder, write_once
 
 
 def season_backfill(
@@ -38,37 +37,50 @@ def season_backfill(
     last_round: int | None = None,
     lang: str = SPANISH,
     min_games: int | None = None,
-    games_per_wave: int = 50_000_000,
+    waves: int = WAVES,
+    redo: bool = False,
 ) -> DataFrame:
     """The main run: turn stored pages into the four report files of each league season.
 
-    Seasons are done in waves, and ``finished_seasons`` lists those whose files are complete. A run
-    into the same ``out`` skips them. Returns that list, with the rows that each report holds.
+    Seasons are done in ``waves``, and ``finished_seasons`` lists those whose files are complete. A
+    run into the same ``out`` leaves their pages unparsed, unless it is told to ``redo`` them, as
+    after a new fetch. Returns that list for the chosen leagues and seasons, with the rows that each
+    report holds. What cannot be read is set aside, and adds up over the runs.
     """
-    out = output_folder(spark, out)
-    options = {"lang": lang, "min_games": min_games}
-    settings = {"first_round": first_round, "last_round": last_round, **options}
-    ledger = Ledger(spark, f"{out}/finished_seasons", LEAGUE_SEASON, **settings)
-
-    all_calendars = _calendar_pages(spark, data_dir, leagues, seasons)
-    calendars = ledger.unfinished(all_calendars)
+    out, chosen = output_folder(spark, out), is_among(leagues, seasons)
+    rounds = {"first_round": first_round, "last_round": last_round}
+    path = f"{out}/finished_seasons"
+    ledger = Ledger(spark, path, LEAGUE_SEASON, lang=lang, min_games=min_games, **rounds)
+    if redo:
+        ledger.reopen(chosen)
+
+    calendars = read_calendars(spark, data_dir).where(chosen)
+    game_pages, unfinished = read_table(spark, data_dir, "game_pages"), ledger.unfinished(calendars)
     in_range = reports.within_rounds(F.lit(first_round), F.lit(last_round))
-    listed = materialize(_planned_games(spark, data_dir, calendars).where(in_range))
-    if ledger.next_wave() and listed.isEmpty():
-        return ledger.read()
 
-    scraped = _scraped_pages(spark, data_dir, listed if leagues or seasons else None)
-    run_together(
+    def set_aside_strays(path: str) -> None:
+        planned = materialize(_planned_games(spark, data_dir, calendars).where(in_range))
+        write_table(unreadable_strays(game_pages, planned), path)
+
+    def set_aside() -> None:
+        set_aside_calendars(unfinished, out)
+        # Pages that belong to no season concern only a run over everything, and only its first try.
+        if not (leagues or seasons):
+            write_once(spark, f"{out}/unreadable_game_pages/wave=-1", set_aside_strays)
+
+    listed, _ = run_together(
         spark,
-        lambda: write_table(pages.set_aside(all_calendars), f"{out}/unreadable_calendar_pages"),
-        lambda: write_table(pages.set_aside(scraped), f"{out}/unreadable_game_pages"),
+        lambda: materialize(_planned_games(spark, data_dir, unfinished).where(in_range)),
+        set_aside,
     )
-    for wave in ledger.waves(listed, games_per_wave):
-        rejects = f"{out}/rejected_lines/wave={ledger.next_wave()}"
-        sides, played = _load_games(_archive(wave, scraped), rejects)
-        written = write_league_reports(sides, played, out, **options, keep_others=True)
-        ledger.enter(_summary(wave, sides, written))
-    return ledger.read()
+    for wave in ledger.waves(listed, waves):
+        archive = PageArchive(wave, game_pages, out, ledger.next_wave()).whole()
+        sides = materialize(archive.team_games())
+        played = materialize(archive.player_games(sides))
+        made = LeagueReports(sides, played.withColumn("min_games", F.lit(min_games).cast("int")))
+        made.write(out, lang, wave.select(*LEAGUE_SEASON).distinct())
+        ledger.enter(_summary(wave, made.tallies(out, lang)))
+    return ledger.read().where(chosen).drop("wave")
 
 
 def pages_to_unified_dataset(
@@ -80,8 +92,10 @@ def pages_to_unified_dataset(
     are computed and replaced.
     """
     out = output_folder(spark, out)
-    played = archive_of_pages(spark, data_dir, seasons).player_games()
-    report = reports.player_report(played, PLAYER_SEASON)
+    calendars = read_calendars(spark, data_dir).where(is_among(None, seasons))
+    listed = materialize(_planned_games(spark, data_dir, calendars))
+    archive = PageArchive(listed, read_table(spark, data_dir, "game_pages")).whole()
+    report = reports.player_report(archive.player_games(), PLAYER_SEASON)
     dataset = materialize(report.select("player", "season", "league_id", "team", *PLAYER_FIGURES))
 
     table, export, layout = f"{out}/unified", f"{out}/unified_csv", layouts.UNIFIED_FROM_PAGES
@@ -99,69 +113,14 @@ def pages_to_unified_dataset(
     return spark.read.schema(dataset.schema).parquet(table).select(*dataset.columns)
 
 
-def archive_of_pages(spark: SparkSession, folder: str, seasons: list[int] | None = None) -> Archive:
-    """The games on the pages stored in ``folder``, for any report or for ``serve_requests``."""
-    calendars = _calendar_pages(spark, folder, None, seasons)
-    listed = materialize(_planned_games(spark, folder, calendars))
-    return _archive(listed, _scraped_pages(spark, folder, listed if seasons else None))
-
-
-def _calendar_pages(
-    spark: SparkSession, data_dir: str, leagues: list[int] | None, seasons: list[int] | None
-) -> DataFrame:
-    calendars = read_table(spark, data_dir, "calendar_pages")
-    for column, wanted in (("league_id", leagues), ("season", seasons)):
-        if wanted:
-            calendars = calendars.where(F.col(column).isin(wanted))
-    return pages.check_calendar_pages(calendars)
-
-
 def _planned_games(spark: SparkSession, data_dir: str, calendars: DataFrame) -> DataFrame:
-    """The calendar's games within their season's planned rounds. A game's place is its id."""
+    """The calendars' games within their season's planned rounds."""
     rounds = broadcast_if_small(read_table(spark, data_dir, "season_rounds"))
-    return (
-        pages.calendar_games(calendars)
-        .join(rounds, "season")
-        .where("round_no <= rounds")
-        .withColumn("game_id", F.concat_ws("/", *pages.CALENDAR, "round_no", "slot"))
-    )
-
-
-def _scraped_pages(spark: SparkSession, data_dir: str, listed: DataFrame | None) -> DataFrame:
-    """Scrape the game pages once. A run over few ``listed`` games leaves the others unparsed."""
-    stored = use_all_cores(read_table(spark, data_dir, "game_pages"))
-    if listed is not None:
-        stored = prefilter(stored, listed.select("game_code"))
-    return materialize(pages.scrape_game_pages(stored))
-
-
-def _archive(listed: DataFrame, scraped: DataFrame) -> Archive:
-    """Listed games with their lines. Pages meet their games whole, before they become lines."""
-    chosen = pages.newest_pages(scraped, ("game_code",))
-    if has_large_group(listed.where("game_code IS NOT NULL"), ["game_code"]):
-        chosen = splittable(chosen, ["game_code"])
-    linked = materialize(chosen.join(listed.select("game_code", "game_id"), "game_code"))
-    return Archive(pages.page_lines(linked), games.usable_results(games.read_results(listed)))
-
-
-def _load_games(archive: Archive, rejects: str) -> tuple[DataFrame, DataFrame]:
-    """Team games and player games, materialised. The rejected lines are written to ``rejects``."""
-    sides, _ = run_together(
-        archive.lines.sparkSession,
-        lambda: materialize(archive.team_games()),
-        lambda: write_table(lines.unreadable_lines(archive.lines), rejects),
-    )
-    return sides, materialize(games.player_games(archive.lines, sides))
+    return listed_games(calendars).join(rounds, "season").where("round_no <= rounds")
 
 
-def _summary(listed: DataFrame, sides: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+def _summary(listed: DataFrame, tallies: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per league season of the wave: its games, and the rows read back from each report."""
     seasons = [row.season for row in listed.select("season").distinct().collect()]
-    tallies = {
-        "listed": (listed, "1"),
-        "games": (sides.where("home"), "1"),
-        **{name: (written[report], "1") for name, report in _ROW_COUNTS.items()},
-        "pts": (written["round_log"], "pts"),
-    }
-    summary = tally(tallies, LEAGUE_SEASON).where(F.col("season").isin(seasons))
-    return summary.where("listed > 0")
+    summary = tally({"listed": (listed, "1"), **tallies}, LEAGUE_SEASON)
+    return summary.where(F.col("season").isin(seasons)).where("listed > 0")

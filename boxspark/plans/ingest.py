@@ -55,11 +55,10 @@ def box_line_load(spark: SparkSession, data_dir: str, out: str | None = None) ->
     Writes ``typed_lines`` by season, and ``rejected_lines`` with their raw cells.
     """
     out = output_folder(spark, out)
-    raw = read_table(spark, data_dir, "box_lines")
-    accepted = lines.current_lines(raw).select(
+    current, rejected = lines.sort_out_lines(read_table(spark, data_dir, "box_lines"))
+    accepted = current.select(
         "game_id", "line_no", "league_id", "season", "home", *lines.TYPED_COLUMNS
     )
-    rejected = lines.of_latest_fetch(lines.unreadable_lines(raw), raw)
     return run_together(
         spark,
         lambda: write_table(accepted, f"{out}/typed_lines", ["season"]),
@@ -122,7 +121,7 @@ def team_games(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 def player_games(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each listed player's numbers in every counted game, with its context; written by season."""
     archive = Archive.read(spark, data_dir).settled()
-    table = games.player_games(archive.lines, archive.numbered_games()).select(
+    table = archive.player_games(archive.numbered_games()).select(
         "game_id", "team", "player", *_GAME_CONTEXT, "starter", *AMOUNTS
     )
     return write_table(table, f"{output_folder(spark, out)}/player_games", ["season"])

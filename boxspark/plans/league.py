@@ -1,8 +1,12 @@
-"""Season reports, rankings and logs for every league at once.
+"""Season reports, rankings and logs, for every league at once or for a selection.
 
+Every job takes ``leagues``, ``seasons``, ``first_round`` and ``last_round``. Those that need only
+counted games can start from the ``stored`` team games and player games, and parse nothing again.
 Report files are ';'-separated, with two decimals, in one folder per league and season.
 """
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +15,13 @@ from boxspark.functions.labels import SPANISH
 from boxspark.functions.selecting import named
 from boxspark.operators import games, rankings, reports, segments, totals
 from boxspark.operators.careers import careers
-from boxspark.plans.archive import Archive
-from boxspark.session import run_together
-from boxspark.sinks import layouts
-from boxspark.sinks.csv_files import read_back, write_csv
+from boxspark.plans.archive import Archive, Selection, Source, is_selected, select_games
+from boxspark.plans.league_files import LAYOUTS, LeagueReports
+from boxspark.sinks.csv_files import write_csv
 from boxspark.sinks.tables import write_table
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize, output_folder
 
-_LAYOUTS = {
-    "player_report": layouts.PLAYER_REPORT,
-    "team_report": layouts.TEAM_REPORT,
-    "rankings": layouts.RANKINGS,
-    "round_log": layouts.ROUND_LOG,
-    "team_round_log": layouts.TEAM_ROUND_LOG,
-}
-
 _SPLIT_FIGURES = tuple("games minutes pts reb ast val ts usage_pct oer der net".split())
 
 
@@ -36,37 +31,41 @@ def league_player_report(
     out: str | None = None,
     *,
     lang: str = SPANISH,
-    first_round: int | None = None,
-    last_round: int | None = None,
     players: str | None = None,
+    **source: Unpack[Source],
 ) -> DataFrame:
     """Each player's per-game averages and twenty advanced metrics, per team and season.
 
     ``players`` is a comma-separated list of name words; it keeps the players who have one of them.
     """
-    in_range = reports.within_rounds(F.lit(first_round), F.lit(last_round))
-    played = Archive.read(spark, data_dir).where(in_range).player_games()
+    played = select_games(spark, data_dir, **source).player_games()
     if players:
         played = played.where(reports.is_wanted_player(reports.name_words(F.lit(players))))
     return _exported(reports.player_report(played, PLAYER_SEASON), out, "player_report", lang)
 
 
 def league_team_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, lang: str = SPANISH
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    lang: str = SPANISH,
+    **source: Unpack[Source],
 ) -> DataFrame:
     """Per-game averages and ten metrics of each team's season, and of its opponents against it."""
-    report = reports.team_report(Archive.read(spark, data_dir).team_games(), TEAM_SEASON)
-    return _exported(report, out, "team_report", lang)
+    sides = select_games(spark, data_dir, **source).team_games()
+    return _exported(reports.team_report(sides, TEAM_SEASON), out, "team_report", lang)
 
 
 def league_rankings(
-    spark: SparkSession, data_dir: str, *, min_games: int | None = None
+    spark: SparkSession, data_dir: str, *, min_games: int | None = None, **source: Unpack[Source]
 ) -> DataFrame:
     """Rank every league season's players on each of 43 figures.
 
     Players need more than ``min_games`` games, by default more than half the league season's most.
     """
-    ranked = rankings.rank_players(_season_report(spark, data_dir), LEAGUE_SEASON, F.lit(min_games))
+    report = _season_report(spark, data_dir, **source)
+    ranked = rankings.rank_players(report, LEAGUE_SEASON, F.lit(min_games))
     return ranked.select(*LEAGUE_SEASON, "stat", "place", "player", "team", "value", "qualified")
 
 
@@ -77,124 +76,117 @@ def league_rankings_wide(
     *,
     lang: str = SPANISH,
     min_games: int | None = None,
+    **source: Unpack[Source],
 ) -> DataFrame:
     """The ranking sheet of every league season: a line per place with 43 players and values."""
-    ranked = league_rankings(spark, data_dir, min_games=min_games)
+    ranked = league_rankings(spark, data_dir, min_games=min_games, **source)
     return _exported(rankings.side_by_side(ranked, LEAGUE_SEASON), out, "rankings", lang)
 
 
 def league_round_log(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, lang: str = SPANISH
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    lang: str = SPANISH,
+    **source: Unpack[Source],
 ) -> DataFrame:
     """Every player's box score round by round, with the game's teams and outcome."""
-    log = reports.player_log(Archive.read(spark, data_dir).player_games(), lang)
+    log = reports.player_log(select_games(spark, data_dir, **source).player_games(), lang)
     return _exported(log, out, "round_log", lang).drop("round_no")
 
 
 def league_team_round_log(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, lang: str = SPANISH
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    lang: str = SPANISH,
+    **source: Unpack[Source],
 ) -> DataFrame:
     """Every team's and its opponent's totals round by round."""
-    log = reports.team_log(Archive.read(spark, data_dir).team_games(), lang)
+    log = reports.team_log(select_games(spark, data_dir, **source).team_games(), lang)
     return _exported(log, out, "team_round_log", lang).drop("round_no")
 
 
-def team_season_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def team_season_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
     """The team-only run: save each team's season totals, and its opponents', one table per side."""
-    summed = totals.team_totals(Archive.read(spark, data_dir).team_games(), TEAM_SEASON)
+    summed = totals.team_totals(select_games(spark, data_dir, **source).team_games(), TEAM_SEASON)
     table = summed.select(*TEAM_SEASON, "side", "games", *AMOUNTS)
     return write_table(table, f"{output_folder(spark, out)}/team_totals", ["side"])
 
 
-def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_totals(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
     """Add up each player's season with each team: games, time, counts and shooting shares."""
-    summed = totals.player_totals(Archive.read(spark, data_dir).player_games(), PLAYER_SEASON)
+    played = select_games(spark, data_dir, **source).player_games()
+    summed = totals.player_totals(played, PLAYER_SEASON)
     figures = totals.box_figures(per_game=False)
     derived = {name: figures[name] for name in ("reb", "t2_pct", "t3_pct", "t1_pct")}
     return summed.selectExpr(*PLAYER_SEASON, "games", "starts", *AMOUNTS, *named(derived))
 
 
 def two_stage_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, *, lang: str = SPANISH
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    *,
+    lang: str = SPANISH,
+    **selection: Unpack[Selection],
 ) -> DataFrame:
     """The player report of two-stage leagues: each stage alone, and both pooled.
 
     Writes the four league reports over the pooled games.
     """
-    archive = Archive.read(spark, data_dir)
-    archive = Archive(archive.lines, reports.of_two_stage_seasons(archive.results)).narrowed()
+    archive = Archive.read(spark, data_dir, **selection)
+    archive = archive.only(reports.of_two_stage_seasons(archive.results))
     sides = reports.of_two_stage_seasons(materialize(archive.team_games()))
-    played = materialize(games.player_games(archive.lines, sides))
-    write_league_reports(sides, played, f"{output_folder(spark, out)}/both_stages", lang)
+    played = materialize(archive.player_games(sides))
+    made = LeagueReports(sides, played.withColumn("min_games", F.lit(None).cast("int")))
+    made.write(f"{output_folder(spark, out)}/both_stages", lang)
     return reports.stage_report(played)
 
 
-def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_standings(
+    spark: SparkSession, data_dir: str, **selection: Unpack[Selection]
+) -> DataFrame:
     """Each league season's table of wins and points, with its top and bottom teams."""
-    return rankings.standings(games.game_results(read_table(spark, data_dir, "fixtures")))
+    results = games.game_results(read_table(spark, data_dir, "fixtures"))
+    return rankings.standings(results.where(is_selected(**selection)))
 
 
-def league_segment_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_segment_splits(
+    spark: SparkSession, data_dir: str, **selection: Unpack[Selection]
+) -> DataFrame:
     """The scouting splits of every player at once; the standings say which opponents are strong."""
-    archive = Archive.read(spark, data_dir).settled()
+    archive = Archive.read(spark, data_dir, **selection).settled()
     sides = archive.numbered_games()
     opponents = rankings.standings(archive.results).selectExpr(
         *LEAGUE_SEASON, "team AS opp", "tier = 'top' AS vs_top", "tier = 'bottom' AS vs_bottom"
     )
-    played = games.player_games(archive.lines, sides.join(opponents, [*LEAGUE_SEASON, "opp"]))
+    played = archive.player_games(sides.join(opponents, [*LEAGUE_SEASON, "opp"]))
     labelled = segments.by_segment(played, PLAYER_SEASON, segments.PLAYER_SEGMENTS)
     keys = (*PLAYER_SEASON, "segment")
     return reports.player_report(labelled, keys).select(*keys, *_SPLIT_FIGURES)
 
 
-def season_leaders(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def season_leaders(
+    spark: SparkSession, data_dir: str, *, top: int = 10, **source: Unpack[Source]
+) -> DataFrame:
     """The best qualified players of each season across all leagues, on each of 43 figures."""
-    return rankings.leaders(_season_report(spark, data_dir), top).select(
+    return rankings.leaders(_season_report(spark, data_dir, **source), top).select(
         "season", "stat", "place", "league_id", "team", "player", "games", "value"
     )
 
 
-def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_careers(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
     """Follow each player by name across teams, leagues and seasons."""
-    return careers(Archive.read(spark, data_dir).player_games())
-
-
-def write_league_reports(
-    sides: DataFrame,
-    played: DataFrame,
-    out: str,
-    lang: str,
-    *,
-    min_games: int | None = None,
-    keep_others: bool = False,
-) -> dict[str, DataFrame]:
-    """Write player report, team report, rankings and round log, and return them as stored.
-
-    ``sides`` are team games and ``played`` their player games, which should be materialised.
-    """
-
-    def write(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        arguments = (rows, f"{out}/{name}", _LAYOUTS[name], lang, LEAGUE_SEASON)
-        write_csv(*arguments, keep_others=keep_others)
-        return name, read_back(*arguments)
-
-    def ranking_sheet() -> DataFrame:
-        ranked = rankings.rank_players(report, LEAGUE_SEASON, F.lit(min_games))
-        return materialize(rankings.side_by_side(ranked, LEAGUE_SEASON))
-
-    report = materialize(reports.player_report(played, PLAYER_SEASON))
-    written = run_together(
-        sides.sparkSession,
-        lambda: write("player_report", report),
-        lambda: write("team_report", materialize(reports.team_report(sides, TEAM_SEASON))),
-        lambda: write("rankings", ranking_sheet()),
-        lambda: write("round_log", reports.player_log(played, lang)),
-    )
-    return dict(written)
+    return careers(select_games(spark, data_dir, **source).player_games())
 
 
-def _season_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    played = Archive.read(spark, data_dir).player_games()
+def _season_report(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
+    played = select_games(spark, data_dir, **source).player_games()
     return materialize(reports.player_report(played, PLAYER_SEASON))
 
 
@@ -202,5 +194,5 @@ def _exported(rows: DataFrame, out: str | None, name: str, lang: str) -> DataFra
     """Write a report's files and return its unrounded rows."""
     rows = materialize(rows)
     path = f"{output_folder(rows.sparkSession, out)}/{name}"
-    write_csv(rows, path, _LAYOUTS[name], lang, LEAGUE_SEASON)
+    write_csv(rows, path, LAYOUTS[name], lang, LEAGUE_SEASON)
     return rows

@@ -1,13 +1,18 @@
 """Jobs over season report files.
 
-They read the ``season_files`` table or, given ``root``, a folder tree of such files.
+They read the ``season_files`` table or, given ``root``, a folder tree of such files. In a tree, the
+player reports that the league jobs of this library write count too.
 """
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.operators import season_files
 from boxspark.operators.distribution import use_all_cores
+from boxspark.plans.archive import Source
+from boxspark.plans.league import league_player_report
 from boxspark.session import run_together
 from boxspark.sinks import layouts
 from boxspark.sinks.csv_files import read_back, write_csv, write_keyed_csv
@@ -44,22 +49,36 @@ def dataset_import(
 
     ``csv`` is a file or folder such as either unification exports; without it the season files are
     unified first. Afterwards ``out`` serves as the ``data_dir`` of the jobs that read the dataset.
-    Rows without a league go to league 0, and those without a season to ``rows_without_season``.
+    A row's league is that of its file's folder. Rows without a season go to ``rows_without_season``.
     """
     out = output_folder(spark, out)
     if csv is None:
         unify_season_files(spark, data_dir, out)
-    unified = read_unified_csv(spark, csv or f"{out}/unified_files")
-    rows = materialize(unified.fillna(0, "league_id"))
-    # Stored rows keep their places, so a retried task hands out the same ids.
-    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    rows = read_unified_csv(spark, csv or f"{out}/unified_files")
     return run_together(
         spark,
-        lambda: write_table(numbered.where("season IS NOT NULL"), f"{out}/player_seasons.parquet"),
+        lambda: write_table(season_files.as_player_seasons(rows), f"{out}/player_seasons.parquet"),
         lambda: write_table(rows.where("season IS NULL"), f"{out}/rows_without_season"),
     )[0]
 
 
+def league_reports_to_dataset(
+    spark: SparkSession, data_dir: str, out: str | None = None, **source: Unpack[Source]
+) -> DataFrame:
+    """From box scores through the leagues' player report files to the dataset that models read.
+
+    Writes ``player_report``, and from those files alone ``player_seasons.parquet`` and its export
+    ``unified_csv``. Afterwards ``out`` serves as the ``data_dir`` of the jobs that read the dataset.
+    """
+    out = output_folder(spark, out)
+    league_player_report(spark, data_dir, out, **source)
+    typed = season_files.type_lines(read_lines(spark, data_dir, f"{out}/player_report"))
+    rows = season_files.kept_rows(typed).withColumn("league_id", F.lit(None).cast("bigint"))
+    dataset = write_table(season_files.as_player_seasons(rows), f"{out}/player_seasons.parquet")
+    write_csv(dataset, f"{out}/unified_csv", layouts.UNIFIED_FROM_PAGES)
+    return dataset
+
+
 def build_test_set(
     spark: SparkSession, data_dir: str, out: str | None = None, *, root: str | None = None
 ) -> DataFrame:
@@ -84,5 +103,5 @@ def read_lines(spark: SparkSession, folder: str, root: str | None = None) -> Dat
         files = read_table(spark, folder, "season_files")
     else:
         pattern = f"{season_files.FILE_PREFIX}*{season_files.FILE_SUFFIX}"
-        files = read_season_tree(spark, root, pattern)
-    return season_files.split_lines(use_all_cores(files))
+        files = read_season_tree(spark, root, f"{{{pattern},part-*.csv}}")
+    return season_files.split_lines(use_all_cores(files), own_reports=root is not None)

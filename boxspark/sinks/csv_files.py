@@ -40,6 +40,15 @@ def write_csv(
     writer.csv(path, sep=layout.separator, **_DIALECT)
 
 
+def write_headers(
+    places: DataFrame, path: str, layout: Layout, lang: str, folders: tuple[str, ...]
+) -> None:
+    """Replace the sub-folder that each row of ``places`` names by a file without data rows."""
+    headers = (F.lit(layout.header(name, lang)).alias(name) for name in layout.columns)
+    writer = replacing(places.select(*headers, *folders), path, folders, keep_others=True)
+    writer.csv(path, sep=layout.separator, **_DIALECT | {"header": False})
+
+
 def read_back(
     rows: DataFrame, path: str, layout: Layout, lang: str = SPANISH, folders: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -49,6 +49,7 @@ SCHEMAS = {
         "competition string, site_group string"
     ),
 }
+SCHEMAS["page_requests"] = SCHEMAS["report_requests"]
 
 # Writers differ in how wide they make integers and whether timestamps carry a zone.
 _INTERCHANGEABLE = ((T.IntegralType,), (T.TimestampType, T.TimestampNTZType))

@@ -9,7 +9,7 @@ from boxspark.sources.tables import SCHEMAS, require_columns
 
 
 def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of ``player_seasons`` but ``row_id``, found by their Spanish headers.
+    """``path``, ``line_no`` and the columns of ``player_seasons`` but its id, by Spanish header.
 
     A column that the files lack is null, and so is a cell that is no number where one is due.
     """
@@ -21,5 +21,5 @@ def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
         cell = F.col(f"`{header}`") if header in cells.columns else F.lit(None)
         return cell.try_cast(field.dataType).alias(field.name)
 
-    declared = StructType.fromDDL(SCHEMAS["player_seasons"])
+    declared = StructType.fromDDL(f"{SCHEMAS['player_seasons']}, path string, line_no int")
     return cells.select(*(typed(field) for field in declared if field.name != "row_id"))

@@ -7,6 +7,8 @@ def test_options_follow_the_jobs_parameters():
     assert (backfill.seasons, backfill.last_round, backfill.out) == ([2001, 2002], 9, "x")
     run = parse("scout_run tables --no-per-40".split())
     assert (run.per_40, run.game_logs) == (False, True)
+    report = parse("league_team_report tables --leagues 7 --stored games".split())
+    assert (report.leagues, report.stored, report.first_round) == ([7], "games", None)
 
 
 def test_every_job_is_described_in_the_help():

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxspark.cli import jobs
-from boxspark.operators import ordering, rankings, scouting
+from boxspark.operators import games, ordering, rankings, scouting
 from boxspark.plans import metrics
+from boxspark.plans.archive import Archive
 from boxspark.session import run_together
 from boxspark.sources.tables import read_table
 from boxspark.storage import materialize
-from tests.builders import box_score, day, fixture, request, write_tables
+from tests.builders import box_score, day, fixture, request, table, write_tables
 from tests.compare import assert_same_rows, expected_result
 
 
@@ -83,6 +84,32 @@ def test_a_game_that_all_requests_ask_for_is_split(spark, lopsided_tables, as_if
     assert largest_task_share(players.select("id", "pts")) < 0.2
 
 
+def test_thousands_of_requests_for_one_team_are_spread(spark, lopsided_tables, monkeypatch):
+    archive = Archive.read(spark, lopsided_tables).settled()
+    requests = table(spark, "report_requests", [request(number) for number in range(4000)])
+    teams = materialize(scouting.requested_teams(requests.coalesce(1), archive.results))
+    monkeypatch.setattr(games, "with_game_numbers", lambda rows, *_: rows.selectExpr("*", "1 game_no"))
+    scouted = scouting.scouted_games(teams, archive.team_games(), archive.results)
+    assert largest_task_share(teams) < 0.2
+    assert largest_task_share(scouted.select("game_id")) < 0.2
+
+
+@pytest.mark.parametrize("name", ["box_line_load", "league_player_report"])
+def test_raw_lines_are_scanned_twice_at_most(spark, small_tables, name):
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = executions.executionsList().takeRight(30)
+        found = (latest.apply(number) for number in range(latest.size()))
+        return {execution.executionId(): execution.physicalPlanDescription() for execution in found}
+
+    before = plans()
+    jobs()[name](spark, small_tables)
+    ran = (plan.split("== Initial Plan ==")[0] for no, plan in plans().items() if no not in before)
+    assert sum(len(re.findall("FileScan.*line_no#", plan)) for plan in ran) == 2
+
+
 def test_the_first_row_of_a_group_is_picked_before_the_shuffle(spark, capsys):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key")
     plan = physical_plan(ordering.keep_first(rows, ["key"], ["id"]), capsys)

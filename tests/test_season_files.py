@@ -2,6 +2,7 @@
 
 import pytest
 
+from boxspark.functions.labels import HEADERS
 from boxspark.plans import dataset, season_files
 from boxspark.sinks.csv_files import fetch_csv
 from tests.builders import file_lines, rows_of
@@ -59,6 +60,21 @@ def test_imported_files_become_a_dataset_that_other_jobs_read(spark, small_table
     assert dataset.dataset_overview(spark, str(tmp_path)).first().n_rows == ids > 0
 
 
+def test_leagues_survive_an_import_and_ids_do_not_follow_the_order_of_rows(spark, tmp_path):
+    paths = ["x/liga007/2001/f", "x/liga012/2001/f", "x/north/2001/f", "x/south/2001/f"]
+    rows = [f"ANA;2001;{path};{line_no}" for path in paths for line_no in (2, 10)]
+    header = ";".join(HEADERS[name].spanish for name in ("player", "season", "path", "line_no"))
+
+    def imported(lines):
+        (tmp_path / "unified.csv").write_text("\n".join([header, *lines]))
+        found = season_files.dataset_import(spark, "", str(tmp_path), csv=f"{tmp_path}/unified.csv")
+        return rows_of(found, "row_id", "league_id")
+
+    found = imported(rows)
+    assert found == imported(rows[::-1])
+    assert found[4:] == [(5, 7), (6, 7), (7, 12), (8, 12)] and found[0][1] < found[2][1] < 0
+
+
 def test_a_unified_csv_may_lack_columns_and_hold_text_for_numbers(spark, tmp_path):
     file = tmp_path / "unified.csv"
     header = "Nombre;Temporada;Reb. Ofensivos;Puntos"

@@ -28,9 +28,9 @@ from tests.builders import (
 from tests.compare import assert_same_rows
 
 
-def test_a_revised_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(revised, "SNAPSHOT_EVERY", 3)
-    stored, expected, draw = RevisedTable(spark, str(tmp_path), ["key"]), [], random.Random(6)
+def test_a_revised_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revised, "COMPACT_AFTER", 2)
+    stored, expected, draw = RevisedTable(spark, str(tmp_path), ["key"], 3), [], random.Random(6)
     for revision in range(8):
         rows = [(draw.randrange(8), draw.randrange(99)) for _ in range(draw.randrange(5))]
         gone = draw.randrange(8)
@@ -42,7 +42,20 @@ def test_a_revised_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_p
         expected = sorted([r for r in before if r[0] not in {gone, *dict(rows)}] + rows)
         assert rows_of(stored.read(), "key", "n") == expected
     assert rows_of(stored.read(before=7), "key", "n") == before
-    assert not any("revision=5" in file for file in stored.read().inputFiles())
+    assert not any("revision=0" in file for file in stored.read().inputFiles())
+
+
+def test_one_key_reads_and_writes_only_its_bucket(spark, tmp_path):
+    stored = RevisedTable(spark, str(tmp_path), ["key"])
+    stored.commit(0, spark.range(200).selectExpr("id AS key", "0 AS n"))
+    one = spark.range(1).selectExpr("7L AS key", "1 AS n")
+    stored.commit(1, one)
+    (own,) = (tmp_path / "revision=1").glob("bucket=*")
+    # Every other bucket is corrupted on purpose, so that reading it would fail.
+    for file in tmp_path.glob("revision=0/*/*.parquet"):
+        if file.parent.name != own.name:
+            file.write_bytes(b"unreadable")
+    assert stored.lookup(one, 2, like=one).collect() == [(7, 1)]
 
 
 def test_deliveries_may_be_late_split_repeated_and_interrupted(spark, tmp_path, stop_before):
@@ -77,6 +90,10 @@ def test_a_refresh_rewrites_the_touched_seasons_and_no_others(spark, tmp_path):
     fixtures.append(fixture(3, 500, season=2003, result="-"))
     write_tables(tmp_path / "tables", fixtures=fixtures)
     assert refreshed() == [(2001, 8, False), (2009, 8, False)]
+    # A game that arrives only now, though it was fetched long before the newest row.
+    late = {"box_lines": lines + box_score(4, 5), "fixtures": [*fixtures, fixture(4, 5, season=2004)]}
+    write_tables(tmp_path / "tables", **late)
+    assert refreshed() == [(2001, 8, False), (2004, 8, True), (2009, 8, False)]
 
 
 @pytest.fixture
@@ -107,7 +124,7 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_seasons(
 
     stop_before("finished_seasons/_published/1.json")
     with pytest.raises(RuntimeError, match="stopped on purpose"):
-        run(games_per_wave=1)
+        run()
     finished = set(tmp_path.rglob("season=2001/*.csv"))
     assert len(finished) == 4
 
@@ -124,6 +141,23 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_seasons(
         run(lang="English")
 
 
+def test_backfills_of_single_seasons_add_up_and_can_be_redone(
+    spark, stored_pages, tmp_path, as_if_huge
+):
+    def run(season, **options):
+        summary = backfill.season_backfill(
+            spark, stored_pages, str(tmp_path), seasons=[season], waves=1, **options
+        )
+        unreadable = spark.read.parquet(f"{tmp_path}/unreadable_game_pages")
+        return rows_of(summary, "season", "pts"), rows_of(unreadable, "page_id")
+
+    assert run(2001) == ([(2001, 64)], [])
+    assert run(2002) == ([(2002, 0), (2002, 12)], [(2,)])
+    write_tables(tmp_path / "tables", game_pages=[game_page(4, "a", box_score(pts="1"), 9)])
+    assert run(2001) == ([(2001, 64)], [(2,)])
+    assert run(2001, redo=True) == ([(2001, 8)], [(2,)])
+
+
 def test_running_one_season_again_replaces_only_that_season(spark, stored_pages, tmp_path):
     backfill.pages_to_unified_dataset(spark, stored_pages, str(tmp_path))
     write_tables(tmp_path / "tables", game_pages=[game_page(4, "b", box_score(pts="5"))])
@@ -135,14 +169,33 @@ def test_running_one_season_again_replaces_only_that_season(spark, stored_pages,
 
 
 def test_a_team_can_be_scouted_from_pages_with_fewer_reports(spark, stored_pages, tmp_path):
-    write_tables(tmp_path / "tables", report_requests=[request(1, season=2001)])
+    write_tables(tmp_path / "tables", page_requests=[request(1, season=2001)])
     off = dict.fromkeys(scouting.Switches._fields, False)
-    summary = scouting.scout_run(spark, stored_pages, str(tmp_path), from_pages=True, **off)
-    assert rows_of(summary, *summary.columns) == [(1, "ok", 1, 2, 12, 0, 2, 2, 0)]
+    summary = scouting.scout_run_from_pages(spark, stored_pages, str(tmp_path), **off)
+    assert rows_of(summary, *summary.columns) == [(1, "ok", 1, 3, 12, 0, 2, 2, 0, 3, 0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected_lines"), "page_id") == [(3,)]
     written = sorted(path.name for path in (tmp_path / "wave=0").iterdir())
     assert written == ["player_phases", "player_rankings", "player_segments"]
 
 
+def test_a_stopped_scouting_run_redoes_no_finished_request(spark, tmp_path, stop_before):
+    folder = write_tables(
+        tmp_path / "tables",
+        box_lines=box_score(1) + box_score(2),
+        fixtures=[fixture(1), fixture(2, league_id=2)],
+        report_requests=[request(1), request(2, league_id=2)],
+    )
+    off = dict.fromkeys(scouting.Switches._fields, False)
+    stop_before("finished_requests/_published/1.json")
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        scouting.scout_run(spark, folder, str(tmp_path), **off)
+    finished = set(tmp_path.glob("wave=0/**/*.csv"))
+    summary = scouting.scout_run(spark, folder, str(tmp_path), **off)
+    assert rows_of(summary, "request_id", "games") == [(1, 1), (2, 1)]
+    assert set(tmp_path.glob("wave=0/**/*.csv")) == finished != set()
+    assert {text[0] for text in file_lines(tmp_path / "wave=1")[1:]} == {"2"}
+
+
 def test_saved_models_answer_the_forms_and_are_not_trained_twice(
     spark, medium_tables, tmp_path, monkeypatch
 ):
