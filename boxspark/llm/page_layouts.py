@@ -27,6 +27,10 @@ class _Composer:
         self.written = 0
 
     def page(self) -> tuple[str, list[str]]:
+        if self.sometimes(0.02):
+            return self.kept(1, 100), self.content
+        if self.sometimes(0.06):
+            return self.unboxed(), self.content
         body = self.article()
         if self.sometimes(0.05):
             return body, self.content
@@ -44,6 +48,12 @@ class _Composer:
         bottom = self.some(self.form, self.notice, share=0.2) + self.some(self.footer, share=0.9)
         return f"<html><body>{self.wrapped(top + body + bottom)}</body></html>", self.content
 
+    def unboxed(self) -> str:
+        """A page whose passages lie straight in the body."""
+        self.semantic = self.named = True
+        text = self.some(lambda: f"<h1>{self.kept(1, 12)}</h1>") + self.several(self.passage)
+        return self.some(self.menu, self.advert, share=0.3) + text + self.some(self.footer)
+
     def article(self) -> str:
         title = ""
         if self.sometimes(0.85):

@@ -51,7 +51,7 @@ HARMLESS = (
     *"20##-0#-%# %#.0#.20## %/%#/20## 19##-19## @{word} https://{host}/{word}".split(),
     *("Version %.#.", "version %.", "^^ ^^-^^ %.#.", "^^^", "{Word} {Word} {Word},", "{word} = %#"),
     *('"{word}"', "{word}: {word}", "{word} | {word} |", "{WORD}!! {WORD}!!", "{word}{marks}"),
-    "{word}{marks} {Word}.{marks}",
+    *("{word}{marks} {Word}.{marks}", "{word}" * 4, "{word}" * 9, "{drawn_out}", "{drawn_out}"),
 )
 
 _CHOICES = {
@@ -126,6 +126,8 @@ class _Inventor:
                 return next(stem + last for last in string.digits if passes_luhn(stem + last))
             case "spaced_card":
                 return self.chance.choice(" -").join(re.findall("....", self.part("card")))
+            case "drawn_out":
+                return self.run(self.chance.choice(string.ascii_letters + "-=_."), 10, 70)
             case "hex":
                 return self.run(_ALPHABETS["~"], 24, 44)
             case "code":
