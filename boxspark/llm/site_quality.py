@@ -87,9 +87,9 @@ def shrink_by_site(scored: DataFrame, good_share: float) -> DataFrame:
 
     observed = (clarity * F.count("*")).alias("n"), F.sum(own).alias("good")
     paths = materialize(rows.groupBy(*_SITE).agg(*observed))
-    path_strength = _strength(paths, ["host"], clarity)
+    path_strength = _strength(paths, ["host"], share, clarity)
     hosts = materialize(pooled(paths, ["host"], path_strength))
-    host_strength = _strength(hosts, [], clarity)
+    host_strength = _strength(hosts, [], share, clarity)
     corpus = pooled(hosts, [], host_strength).first()
     typical_host = F.lit((corpus.good + share) / (corpus.n + 1))
 
@@ -147,16 +147,21 @@ def _worth(n: Column, strength: float, clarity: float) -> Column:
     return (strength + 1) / (strength + 1 + n - clarity)
 
 
-def _strength(groups: DataFrame, parents: list[str], clarity: float) -> float:
+def _strength(groups: DataFrame, parents: list[str], share: float, clarity: float) -> float:
     """The strength of a beta prior by the method of moments: from how much more the share of ``good``
     in ``n`` differs between the groups of the same ``parents`` than chance would have it.
     """
     n, good = F.col("n"), F.col("good")
     total, rate = F.sum(n), F.sum(good) / F.sum(n)
-    by_chance, freedom = _rate(rate) * (1 - _rate(rate)), F.count("*") - 1
+    variance, freedom = _rate(rate) * (1 - _rate(rate)), F.count("*") - 1
+    by_chance = clarity * variance + (1 - clarity) * share * (1 - share)
+    excess = F.sum(good * good / n) - total * rate * rate - freedom * by_chance
+    utmost = variance * (total - F.sum(n * n) / total - clarity * freedom)
+    # Beyond some ten documents a group tells little more of how groups differ, so that one huge host
+    # does not set the strength for all others.
+    weight = F.avg(n) / (1 + F.avg(n) / 10) ** 2
     per_parent = groups.groupBy(*parents).agg(
-        (F.sum(good * good / n) - total * rate * rate - freedom * by_chance).alias("excess"),
-        (by_chance * (total - F.sum(n * n) / total - clarity * freedom)).alias("utmost"),
+        (weight * excess).alias("excess"), (weight * utmost).alias("utmost")
     )
     excess, utmost = per_parent.agg(F.sum("excess"), F.sum("utmost")).first()
     if not utmost or min(excess, utmost) <= 1e-9:
