@@ -71,6 +71,7 @@ def build_parser(modules: Sequence[types.ModuleType] = _MODULES) -> argparse.Arg
         command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--save", help="a new folder to write the result to, as Parquet")
         for option, annotation, default in _options(job):
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=default, **_parsing(annotation))
@@ -82,7 +83,12 @@ def main(
 ) -> None:
     options = vars(build_parser(modules).parse_args(arguments))
     job, shown = jobs(modules)[options.pop("job")], options.pop("show")
-    job(build_session(), **options).show(shown)
+    spark, path = build_session(), options.pop("save")
+    result = job(spark, **options)
+    if path:
+        result.write.parquet(path)
+        result = spark.read.parquet(path)
+    result.show(shown)
 
 
 def _options(job: Callable) -> Iterator[tuple[str, object, object]]:

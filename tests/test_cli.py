@@ -16,6 +16,7 @@ def test_every_job_is_described_in_the_help():
     assert all(name in text for name in cli.jobs())
 
 
-def test_a_job_prints_its_result(small_tables, capsys):
-    cli.main(["dataset_preview", small_tables, "--rows", "1"])
+def test_a_job_prints_and_saves_its_result(spark, small_tables, tmp_path, capsys):
+    cli.main(["dataset_preview", small_tables, "--rows", "1", "--save", f"{tmp_path}/result"])
     assert "row_id" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 1
