@@ -6,13 +6,11 @@ one loads in any Spark application.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
@@ -24,10 +22,11 @@ from pyspark.sql import functions as F
 
 from boxspark.columns import LEVELS, LEVEL_FEATURES, LEVEL_SCORES
 from boxspark.functions.selecting import named
+from boxspark.ml.blocks import Vectors
 from boxspark.ml.levels import SEED, fill_formulas, with_levels, with_test_rows
+from boxspark.ml.margins import fit_machines
 from boxspark.ml.models import Scaler, dot
 from boxspark.operators.distribution import use_all_cores
-from boxspark.session import run_together
 from boxspark.sources.tables import require_columns
 from boxspark.storage import materialize, require_replaceable
 
@@ -37,6 +36,7 @@ FOREST_TREES = 100
 FOREST_DEPTH = 30
 HIDDEN_UNITS = 100
 NET_ITERATIONS = 300
+SVM_PENALTY = 1e-3
 
 # Optimisers stop once they gain less than this. The limit only ends one that fails to converge.
 TOLERANCE = 1e-4
@@ -139,25 +139,21 @@ def _svm(split: Split) -> list[Transformer]:
     directions = np.random.default_rng(split.seed).normal(scale=np.sqrt(2 * gamma), size=shape)
     waves = {
         f"{wave}_{number}": f"{wave}({dot(split.scaler.outputs, direction)})"
-        for number, direction in enumerate(directions)
         for wave in ("sin", "cos")
+        for number, direction in enumerate(directions)
     }
-    stages = [_adding(split.scaler.formulas()), _adding(named(waves)), _assembling(tuple(waves))]
-    expanded = materialize(_through(stages, split.training).select("label", "features"))
-
-    def against_the_rest(code: int) -> Transformer:
-        machine = LinearSVC(
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-            regParam=1e-3,
-            rawPredictionCol=f"margin_{code}",
-            predictionCol="",
-        )
-        return machine.fit(expanded.select(_label(f"label = {code}", ("rest", "it")), "features"))
-
-    fits = (partial(against_the_rest, code) for code in range(len(LEVELS)))
-    machines = run_together(expanded.sparkSession, *fits)
-    margins = [*machines, _assembling([m.getRawPredictionCol() for m in machines], "margins")]
+
+    def expand(points: np.ndarray) -> np.ndarray:
+        angles = points @ directions.T
+        return np.column_stack([np.sin(angles), np.cos(angles), np.ones(len(points))])
+
+    scaled = split.scaler.transform(split.rows.where("NOT is_test"))
+    labelled = scaled.withColumn("label", F.col("level_code").cast("double"))
+    with Vectors.of(labelled, ("label", *split.scaler.outputs), split.seed) as vectors:
+        machines = fit_machines(vectors, expand, (len(LEVELS), len(waves) + 1), SVM_PENALTY)
+    margins = {f"margin_{code}": dot((*waves, "1"), own) for code, own in enumerate(machines)}
+    stages = [*map(_adding, (split.scaler.formulas(), named(waves), named(margins)))]
+    stages.append(_assembling(tuple(margins), "margins"))
     calibration = LogisticRegression(
         featuresCol="margins",
         family="multinomial",
@@ -165,7 +161,8 @@ def _svm(split: Split) -> list[Transformer]:
         tol=TOLERANCE,
         regParam=1e-4,
     )
-    return [*stages, *margins, calibration.fit(_through(margins, expanded))]
+    measured = materialize(_through(stages, split.training).select("label", "margins"))
+    return [*stages, calibration.fit(measured)]
 
 
 def _label(code: str, classes: Sequence[str]) -> Column:
