@@ -110,7 +110,7 @@ def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def sliding(values: np.ndarray, width: int, combine: Callable = chain) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling. Overlap must not harm ``combine``."""
+    """Combine every ``width`` consecutive values, by doubling. The two halves may overlap."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -69,4 +69,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours onto the smallest of them."""
     moved = edges.join(_beside_smallest_neighbour(edges), "node")
-    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    hung = moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return hung.distinct()

@@ -8,9 +8,9 @@
 4. Tasks compare the members of a cell: by Hamming distance first, then by their shingle sets. They
    skip pairs that are connected already, and emit a spanning forest and never all pairs.
 
-A cell of any size is cut into tiles of bounded size. A first pass compares every document within one
-tile only, which connects most of a large group in linear time. A second pass then holds the members
-that are outside their cell's main component against the whole cell, so no link is lost.
+A cell of any size is cut into tiles of bounded size. A first pass compares every document within
+one tile only, which connects most of a large group in linear time. A second pass then holds the
+members that are outside their cell's main component against the whole cell, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -45,8 +45,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the first id of its group.
 
-    Two documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or more,
-    and a group is all that links connect. Words lie between ASCII white space, and A to Z are
+    Two documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or
+    more, and a group is all that links connect. Words lie between ASCII white space, and A to Z are
     lowered. A text shorter than a shingle is one shingle. A null or blank one has none and stays
     alone. Shingles are compared by their 64-bit hashes.
     """
@@ -88,7 +88,7 @@ def _sketch(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def _with_summary(rows: DataFrame, keys: list[str], *summaries: Column) -> DataFrame:
-    """``rows`` with aggregates of their group beside them; unlike a window, it splits hot groups."""
+    """``rows`` beside the aggregates of their group. Unlike a window, it splits hot groups."""
     return rows.join(splittable(rows.groupBy(*keys).agg(*summaries), keys), keys)
 
 
@@ -99,7 +99,7 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
 
 
 def _rare_blocks(sketches: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-    """The blocks that representatives share with others, less the most common ones they can spare."""
+    """The blocks that representatives share with others, less the commonest they can spare."""
     blocks = sketches.select("doc_id", F.explode("keys").alias("key"))
     shared = store(blocks.groupBy("key").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
@@ -134,7 +134,7 @@ def _all_slices(slices: str) -> Column:
 
 
 def _first_tiles(cells: DataFrame) -> DataFrame:
-    """Every document in one tile of its first cell, together with the document that names the cell."""
+    """Every document in one tile of its first cell, with the document that names the cell."""
     others = cells.where("cell != doc_id").groupBy("doc_id", "weight")
     slices = F.ceil(F.sum("weight")).cast("long").alias("slices")
     members = _with_summary(others.agg(F.min("cell").alias("cell")), ["cell"], slices)

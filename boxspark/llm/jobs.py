@@ -40,7 +40,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is made of 13-word passages of the benchmark, and of which items."""
+    """How much of each document is 13-word passages of the benchmark, and of which items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(read_corpus(spark, data_dir), benchmark).select(

@@ -1,9 +1,10 @@
 """Removing runs of lines that repeat anywhere in the corpus, by content-defined chunks.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. Boundaries thus
-follow the content: a passage is cut at the same places wherever it stands, and an edit disturbs only
-the chunks around it. Chunks first meet as fingerprints. Only those whose fingerprint repeats are
-shuffled with their text, and a chunk is removed only if its bytes equal those of an earlier one.
+follow the content: a passage is cut at the same places wherever it stands, and an edit disturbs
+only the chunks around it. Chunks first meet as fingerprints. Only those whose fingerprint repeats
+are shuffled with their text, and a chunk is removed only if its bytes equal those of an earlier
+one.
 
 Everything runs on Spark's built-in functions. Copies of a hot chunk are reduced to one row in each
 task before they are counted, and the joins back to the occurrences are ones that Spark can split.
@@ -21,7 +22,7 @@ from boxspark.storage import materialize, scratch_tables
 def remove_repeated_chunks(
     docs: DataFrame, mean_lines: int = 3, rolling_lines: int = 2, min_lines: int = 2
 ) -> DataFrame:
-    """``docs`` without the later copies of every chunk that has at least ``min_lines`` filled lines.
+    """``docs`` without the later copies of every chunk of at least ``min_lines`` filled lines.
 
     Lines end at ``\\n``, and chunks hold ``mean_lines`` of them on average. The copy that stays is
     the first by ``doc_id`` and position, so repeats within one document go too. Blank lines belong

@@ -1,7 +1,7 @@
 """Extracting the article from web pages with a graphical model on their DOM trees.
 
-``dom`` turns a page into a tree, and ``tree_crf`` gives every block of text its probability of being
-content. Pages are processed where they are read, many trees at a time, without a shuffle.
+``dom`` turns a page into a tree, and ``tree_crf`` gives every block of text its probability of
+being content. Pages are processed where they are read, many trees at a time, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -43,11 +43,11 @@ def default_extractor() -> np.ndarray:
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
-    """Per row: ``page_id``, ``url``, ``text``, ``n_chars``, and the ``marginals`` of all its blocks.
+    """Per row: ``page_id``, ``url``, ``text``, ``n_chars``, and the ``marginals`` of its blocks.
 
     ``text`` joins, in page order and by one space, the blocks whose marginal exceeds ``threshold``.
-    It is empty if there is none, as for a null or empty ``html``. Broken markup is read as far as it
-    goes. Null ids and addresses stay null, and repeated rows are all answered.
+    It is empty if there is none, as for a null or empty ``html``. Broken markup is read as far as
+    it goes. Null ids and addresses stay null, and repeated rows are all answered.
     """
 
     def extract(batches: Batches) -> Batches:
@@ -61,12 +61,16 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float =
                 "url": batch["url"],
                 "text": texts,
                 "n_chars": [len(text) for text in texts],
-                "marginals": pa.array([[p for _, p in page] for page in blocks], pa.list_(pa.float32())),
+                "marginals": pa.array(
+                    [[p for _, p in page] for page in blocks], pa.list_(pa.float32())
+                ),
             }
             yield pa.record_batch(columns)
 
     sources = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        text_or_empty("html").alias("html"),
     )
     schema = "page_id long, url string, text string, n_chars long, marginals array<float>"
     return sources.mapInArrow(extract, schema)

@@ -97,7 +97,8 @@ class _Composer:
 
     def header(self) -> str:
         tag = self.chance.choice(["div", "div", "p", "h2", "h1"])
-        return self.box("head", f"<{tag}>{self.words(1, 8)}</{tag}>{self.some(self.menu, self.form)}")
+        name = f"<{tag}>{self.words(1, 8)}</{tag}>"
+        return self.box("head", name + self.some(self.menu, self.form))
 
     def footer(self) -> str:
         return self.box("frame", self.line(30) + self.some(lambda: self.links(3)))
@@ -117,7 +118,8 @@ class _Composer:
         return self.box("notice", self.line(45), plainly=plainly)
 
     def tools(self, plainly: bool = False) -> str:
-        return self.box("tools", self.some(lambda: self.words(1, 3)) + self.links(1), plainly=plainly)
+        caption = self.some(lambda: self.words(1, 3))
+        return self.box("tools", caption + self.links(1), plainly=plainly)
 
     def form(self, plainly: bool = False) -> str:
         return f"<form>{self.line(20)}<input></form>"

@@ -1,7 +1,7 @@
 """Shingle sets and their parity sketches.
 
-Every shingle flips one bit of a sketch. A shingle that two sets share flips the same bit in both, so
-the Hamming distance of their sketches is at most the size of their symmetric difference.
+Every shingle flips one bit of a sketch. A shingle that two sets share flips the same bit in both,
+so the Hamming distance of their sketches is at most the size of their symmetric difference.
 """
 
 from bisect import bisect_left
@@ -95,9 +95,11 @@ class Similarity:
 
         In a band, a sketch has more blocks than two similar sets can differ in bits, so some blocks
         of theirs are equal. A block is 2**32 bits wide, which keeps strangers from agreeing by
-        chance, and is never laid out: its key hashes the band, its number and the bits that are set.
+        chance, and is never laid out: its key hashes the band, its number and the bits that are
+        set.
 
-        The lowest bit of a key tells whether its band is odd, and indexes the set's two spare counts.
+        The lowest bit of a key tells whether its band is odd, and indexes the set's two spare
+        counts.
         """
         sizes = np.diff(offsets)
         joined = [(no, band) for no, size in enumerate(sizes.tolist()) for band in self.bands(size)]

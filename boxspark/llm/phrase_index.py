@@ -1,7 +1,7 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
-The index is a Parquet table of postings: ``term``, ``doc_id`` and ``position``. It is partitioned by
-document, as in a search engine. Each task writes the postings of the documents it read, one list
+The index is a Parquet table of postings: ``term``, ``doc_id`` and ``position``. It is partitioned
+by document, as in a search engine. Each task writes the postings of the documents it read, one list
 per term, so building shuffles nothing and a frequent term is spread as evenly as the corpus is.
 
 A search intersects posting lists after shifting each by its term's offset in the phrase. It begins
@@ -66,7 +66,8 @@ def _words(text: Column) -> Column:
 
 def _lowered(word: Column) -> Column:
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, _CAPITALS, _CAPITALS.lower()))
+    letter_by_letter = F.translate(word, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(word)).otherwise(letter_by_letter)
 
 
 def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Labelled spans for the default tagger, for when nobody has annotated the corpus.
 
 Invented personal data is set between the words of passages from the corpus, in the forms that the
-patterns know and in those they miss, along with harmless numbers that look similar. All values are drawn at random and belong to nobody.
+patterns know and in those they miss, along with harmless numbers that look similar. All values are
+drawn at random and belong to nobody.
 """
 
 import random
@@ -23,7 +24,7 @@ FORMS = {
         "{user} (at) {word} (dot) {domain}",
         "{user} {bracketed_at} {word} {bracketed_dot} {domain}",
     ),
-    "ip": ("{byte}.{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.{byte}", "2~~~:~~~:~~~~:~~::~~~:~~~~"),
+    "ip": (*["{byte}.{byte}.{byte}.{byte}"] * 2, "2~~~:~~~:~~~~:~~::~~~:~~~~"),
     "card": ("{card}", "{card}", "{spaced_card}"),
     "phone": (
         "+% (%##) ###-####",

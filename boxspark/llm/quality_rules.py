@@ -79,9 +79,13 @@ class LabelModel:
     right_on_bad: tuple[float, ...]
 
     def weights(self) -> list[dict[int, float]]:
-        """Per rule, what each vote adds to the log-odds. A rule no better than chance adds nothing."""
+        """Per rule, what each vote adds to the log-odds. One no better than chance adds nothing."""
         return [
-            {1: max(math.log(good / (1 - bad)), 0.0), 0: 0.0, -1: min(math.log((1 - good) / bad), 0.0)}
+            {
+                1: max(math.log(good / (1 - bad)), 0.0),
+                0: 0.0,
+                -1: min(math.log((1 - good) / bad), 0.0),
+            }
             for good, bad in zip(self.right_on_good, self.right_on_bad)
         ]
 
@@ -122,7 +126,7 @@ def judge_quality(
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per row, ``doc_id`` and the counts that rules look at. Words lie between ASCII white space."""
+    """Per row, ``doc_id`` and the counts that rules look at. ASCII white space parts words."""
     parts = {
         "words": r"array_remove(split(text, '[ \\t-\\r]'), '')",
         "lines": r"filter(split(text, '\n'), line -> line RLIKE '[^ \\t-\\r]')",

@@ -6,11 +6,12 @@ are sent to one shard, chosen from the window's words alone:
 * A window's anchor is the smallest hash among its runs of about half its length. Neighbouring
   windows mostly share it, so there are ten times fewer anchors than words. A window whose anchor
   occurs nowhere else cannot repeat, and needs no shard.
-* The windows of an anchor go to the shard of the first document that has the anchor, and all of them
-  become part of that shard's reference.
-* An anchor with more than ``CROWD`` occurrences would make a shard of unbounded size. Its windows are
-  told apart by their own hashes, and only the first and last occurrence of each join the reference.
-  Such a shard has as many lanes as its readers need, and the reference is copied to each.
+* The windows of an anchor go to the shard of the first document that has the anchor, and all of
+  them become part of that shard's reference.
+* An anchor with more than ``CROWD`` occurrences would make a shard of unbounded size. Its windows
+  are told apart by their own hashes, and only the first and last occurrence of each join the
+  reference. Such a shard has as many lanes as its readers need, and the reference is copied to
+  each.
 
 Hashes only decide where text meets. Whether it is equal is for the automata to find.
 """
@@ -37,22 +38,24 @@ SHARD = ["home", "lanes"]
 def route_windows(texts: DataFrame, width: int, store: Store) -> DataFrame:
     """The shard of every window of ``width`` words that may repeat.
 
-    A row stands for the windows of ``doc_id`` that begin at the words ``first`` to ``last``. It names
-    their shard, by ``home`` and ``lanes``, and tells whether they are ``in_reference``.
+    A row stands for the windows of ``doc_id`` that begin at the words ``first`` to ``last``. It
+    names their shard, by ``home`` and ``lanes``, and tells whether they are ``in_reference``.
     """
     schema = "anchor long, doc_id long, first int, last int, occurrences int"
     runs = store(texts.mapInArrow(partial(_anchor_runs, width=width), schema))
     anchors = runs.groupBy("anchor").agg(
         F.sum("occurrences").alias("total"), F.min("doc_id").alias("home")
     )
-    homes = anchors.where("total > 1").selectExpr("anchor", f"if(total > {CROWD}, NULL, home) AS home")
+    home = f"if(total > {CROWD}, NULL, home) AS home"
+    homes = anchors.where("total > 1").selectExpr("anchor", home)
     shared = store(_joined_up(runs.join(store(homes), "anchor"), ["home"]))
     sparse = shared.where("home IS NOT NULL").selectExpr("*", "1 AS lanes", "true AS in_reference")
     return sparse.unionByName(_route_crowded(texts, shared.where("home IS NULL"), width, store))
 
 
 def _route_crowded(texts: DataFrame, runs: DataFrame, width: int, store: Store) -> DataFrame:
-    per_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    listed = F.collect_list(F.struct("first", "last")).alias("runs")
+    per_document = runs.groupBy("doc_id").agg(listed)
     hashed = partial(_window_hashes, width=width)
     schema = "hash long, doc_id long, first int"
     windows = store(texts.join(per_document, "doc_id").mapInArrow(hashed, schema))

@@ -6,8 +6,8 @@ prior is the posterior mean of its path given all other documents, and the class
 its own text turns that into its posterior. A sparse site thus stays close to the level above it,
 and a well-known one decides the cases that the text leaves open.
 
-Texts are read once. All that follows is grouped aggregation of one narrow row per document, in which
-a hot host is summed within each task, and joins that Spark can split.
+Texts are read once. All that follows is grouped aggregation of one narrow row per document, in
+which a hot host is summed within each task, and joins that Spark can split.
 """
 
 import numpy as np
@@ -94,7 +94,8 @@ def shrink_by_site(scored: DataFrame, good_share: float) -> DataFrame:
     typical_host = F.lit((corpus.good + share) / (corpus.n + 1))
 
     # A path is left out of its host, and a document out of its path, so nothing counts twice.
-    host_n, host_good, worth = F.col("host_n"), F.col("host_good"), _worth(n, path_strength, clarity)
+    host_n, host_good = F.col("host_n"), F.col("host_good")
+    worth = _worth(n, path_strength, clarity)
     other_paths = _shrunk(host_good - worth * good, host_n - worth * n, typical_host, host_strength)
     estimates = {
         "host_rate": _shrunk(host_good, host_n, typical_host, host_strength),
@@ -113,8 +114,9 @@ def _describe(batches: Batches) -> Batches:
 
 
 def _corpus_share(scored: DataFrame, guess: float) -> tuple[float, float]:
-    """The share of good documents, by expectation-maximisation, and the ``clarity`` of the evidence:
-    the part of the variance between good and bad that it explains. Counts all rows, in 601 bins.
+    """The share of good documents, by expectation-maximisation, and the ``clarity`` of the
+    evidence: the part of the variance between good and bad that it explains. Counts all rows, in
+    601 bins.
     """
     level = F.round(F.least(F.greatest("evidence", F.lit(-30)), F.lit(30)), 1)
     bins = scored.groupBy(level).count().collect()
@@ -140,7 +142,7 @@ def _posterior(prior: Column) -> Column:
 
 
 def _worth(n: Column, strength: float, clarity: float) -> Column:
-    """What each document of a group tells about the level above, as a share of what a lone one does.
+    """What each document of a group tells about the level above, compared with a lone one.
 
     Documents of one group resemble each other, so a large path cannot speak for its whole host.
     """
@@ -148,8 +150,8 @@ def _worth(n: Column, strength: float, clarity: float) -> Column:
 
 
 def _strength(groups: DataFrame, parents: list[str], share: float, clarity: float) -> float:
-    """The strength of a beta prior by the method of moments: from how much more the share of ``good``
-    in ``n`` differs between the groups of the same ``parents`` than chance would have it.
+    """The strength of a beta prior by the method of moments: from how much more the share of
+    ``good`` in ``n`` differs between the groups of the same ``parents`` than chance would have it.
     """
     n, good = F.col("n"), F.col("good")
     total, rate = F.sum(n), F.sum(good) / F.sum(n)
@@ -157,8 +159,8 @@ def _strength(groups: DataFrame, parents: list[str], share: float, clarity: floa
     by_chance = clarity * variance + (1 - clarity) * share * (1 - share)
     excess = F.sum(good * good / n) - total * rate * rate - freedom * by_chance
     utmost = variance * (total - F.sum(n * n) / total - clarity * freedom)
-    # Beyond some ten documents a group tells little more of how groups differ, so that one huge host
-    # does not set the strength for all others.
+    # Beyond some ten documents a group tells little more of how groups differ, so that one huge
+    # host does not set the strength for all others.
     weight = F.avg(n) / (1 + F.avg(n) / 10) ** 2
     per_parent = groups.groupBy(*parents).agg(
         (weight * excess).alias("excess"), (weight * utmost).alias("utmost")

@@ -1,9 +1,9 @@
 """Finding labelled spans in texts with a character-level BiLSTM and CRF transitions.
 
-Every kind of span has a tag for its first character and one for the others. The network reads a text
-in overlapping windows, and each character takes its scores from the window that shows it with
-``CONTEXT`` characters on either side. The best path is then found for the text as a whole, so a span
-that crosses the edge of a window is neither cut nor found twice.
+Every kind of span has a tag for its first character and one for the others. The network reads a
+text in overlapping windows, and each character takes its scores from the window that shows it with
+``CONTEXT`` characters on either side. The best path is then found for the text as a whole, so a
+span that crosses the edge of a window is neither cut nor found twice.
 """
 
 from collections.abc import Sequence
@@ -65,13 +65,14 @@ class SpanTagger:
         found = [[] for _ in texts]
         for first, length in zip(breaks[inside], lengths[inside]):
             start = int(positions[first] - offsets[owners[first]])
-            found[owners[first]].append(Span(self.kinds[kinds[first] - 1], start, start + int(length)))
+            span = Span(self.kinds[kinds[first] - 1], start, start + int(length))
+            found[owners[first]].append(span)
         return found
 
     def _doubtful(
         self, symbols: np.ndarray, offsets: np.ndarray, window: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Score every character, and give the positions and scores of those that may be in a span."""
+        """Score every character, and give position and scores of those that may be in a span."""
         # The windows of a text are of even length, and windows of like length are read together.
         lengths = np.diff(offsets)
         counts = -(-lengths // (window - 2 * CONTEXT))

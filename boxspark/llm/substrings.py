@@ -38,7 +38,7 @@ _STRETCHES = "doc_id long, first int, home long, lanes int, in_reference boolean
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
-    """Per document: ``doc_id``, the ``text`` that is left, ``n_words``, ``n_removed`` and ``spans``.
+    """Per document: ``doc_id``, the ``text`` left, ``n_words``, ``n_removed`` and ``spans``.
 
     A word is removed if it lies in a run of ``min_words`` words that also begins anywhere else in
     the input, be it in the same document. All copies go, the first too. Words lie between ASCII
@@ -82,7 +82,7 @@ def _cut(batches: Batches, width: int) -> Batches:
 
 
 def _busiest_shards(stretches: DataFrame) -> DataFrame:
-    """The shards worth broadcasting, with no more than ``BROADCAST_BYTES`` of reference together."""
+    """The shards worth broadcasting, with ``BROADCAST_BYTES`` of reference at most in all."""
     size = F.octet_length("text")
     shards = stretches.groupBy(*SHARD).agg(
         F.sum(size).alias("read"), F.sum(F.when(F.col("in_reference"), size)).alias("held")

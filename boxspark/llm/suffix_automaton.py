@@ -13,7 +13,7 @@ class SuffixAutomaton(NamedTuple):
     repeated: list[bool]
 
     def matching_statistics(self, words: Iterable[Hashable]) -> Iterator[int]:
-        """For each word, the length of the longest run ending in it that the passages hold twice."""
+        """Per word, the length of the longest run ending in it that the passages hold twice."""
         edges, link, length, repeated = self
         state = matched = 0
         for word in words:

@@ -14,7 +14,8 @@ MAX_LABELLED = 100_000
 
 # Classes of bytes whose shares are features. All other bytes, non-ASCII letters above all, count as
 # small letters, so that no language stands out.
-_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", ".", ",;:", "!?", "|", "#*$%&<>=~^_")
+_MARKS = (".", ",;:", "!?", "|", "#*$%&<>=~^_")
+_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", *_MARKS)
 _CLASS_OF = np.array(
     [next((no for no, own in enumerate(_CLASSES, 1) if chr(b) in own), 0) for b in range(256)]
 )
@@ -30,7 +31,7 @@ class TextClassifier:
     good_share: float
 
     def evidence(self, features: Column) -> Column:
-        """The log of how much likelier a text is if good than if bad: log-odds without the prior."""
+        """The log of how much likelier a text is if good than if bad: log-odds less the prior."""
         evidence = F.lit(self.intercept - float(np.log(self.good_share / (1 - self.good_share))))
         for number, weight in enumerate(self.weights):
             evidence += features[number] * weight
@@ -38,7 +39,7 @@ class TextClassifier:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per text: shares of byte classes, length, word lengths and two kinds of repetition."""
+    """One row per text: shares of byte classes, length, word lengths and repetition."""
     words, n_classes = arrays.Words(texts), len(_CLASSES) + 1
     sizes, counts = np.diff(words.text_offsets), np.maximum(words.counts, 1)
     cells = np.repeat(np.arange(len(sizes)) * n_classes, sizes) + _CLASS_OF[words.data]

@@ -34,20 +34,21 @@ class Forest:
         return totals
 
     def states(self, is_content: np.ndarray) -> np.ndarray:
-        """The states that follow from the leaves' labels: the article is the least that holds all."""
+        """The states that the leaves' labels imply: the article is the least node with them all."""
         held = self.totals(is_content)
         states = np.where(held > 0, CONTENT, NOISE)
         holds_all = np.zeros(len(held), bool)
         holds_all[self.roots] = held[self.roots] > 0
         for nodes in self.levels:
             above = self.parents[nodes]
-            holds_all[nodes] = holds_all[above] & (held[nodes] == held[above]) & ~self.is_leaf[nodes]
+            holds_as_much = (held[nodes] == held[above]) & ~self.is_leaf[nodes]
+            holds_all[nodes] = holds_all[above] & holds_as_much
             states[above[holds_all[nodes]]] = FRAME
         return states
 
 
 def edge_marginals(weights: np.ndarray, forest: Forest, features: np.ndarray) -> np.ndarray:
-    """Per node, the joint probabilities of its parent's state and its own. Roots hang in a frame."""
+    """Per node, the joint probabilities of its parent's state and its own. Roots lie in a frame."""
     potentials = np.tensordot(features, weights, 1) + _STRUCTURE
     potentials[forest.is_leaf, :, FRAME] = _NEVER
 
@@ -90,7 +91,8 @@ def fit_weights(
         turn = next(turns) % len(batches)
         forest, features, _ = batches[turn]
         surplus = edge_marginals(weights, forest, features) - observed[turn]
-        # Noise is the yardstick, so that a page's verdict does not depend on how much of it there is.
+        # Noise is the yardstick, so that a page's verdict does not depend on how much of it there
+        # is.
         surplus[:, :, NOISE] = 0
         return [np.tensordot(features.T, surplus, 1) / len(forest.roots) + penalty * weights]
 

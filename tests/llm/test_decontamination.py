@@ -18,7 +18,8 @@ def test_hits_equal_a_direct_search_for_every_window(spark, as_if_huge):
     items = [(10, long), (10, long), (9, long[20:35]), (2, short), (3, ["ÉÈ", "İß"]), (4, ["éè"])]
     items += [(5, ["la"] * 20), (None, ["one"]), (6, ["..."]), (7, ["never", "seen"])]
     items = [(no, " ".join(item)) for no, item in items] + [(8, None)]
-    planted = [long, long[:12], long[3:16], long[:13] + long[14:], short[:4], short * 2, ["la"] * 14]
+    planted = [long, long[:12], long[3:16], long[:13] + long[14:]]
+    planted += [short[:4], short * 2, ["la"] * 14]
     texts = {no: ", ".join(words(chance, no) + own).title() for no, own in enumerate(planted)}
     texts |= {20 + extra: "_".join(long[:13] + words(chance, 247 + extra)) for extra in (0, 1)}
     texts |= {30: " ".join(words(chance, 20_000) + long)} | ODD_TEXTS
@@ -41,7 +42,7 @@ def test_hits_equal_a_direct_search_for_every_window(spark, as_if_huge):
 
 
 def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
-    texts = {1: "The quick fox.", 2: "the quick brown fox", 3: "the quick and very sly fox", 4: "fox"}
+    texts = {1: "The quick fox.", 2: "the quick brown fox", 3: "the quick and so sly fox", 4: "fox"}
     postings = write_table(build_postings(documents(spark, texts | {5: "the"})), str(tmp_path))
     sought = [(1, ["the", "quick", "fox"]), (2, []), (3, None)]
     phrases = small_frame(spark, sought, "phrase_id long, terms array<string>")
