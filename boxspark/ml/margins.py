@@ -32,7 +32,8 @@ def fit_machines(
         means = totals[:, :-1] / totals[0, -1, 0]
         costs = means[:, -1, -1] + penalty * np.square(tried).sum(axis=1)
         curvature = means[:, :-1, :-1] + penalty * np.eye(shape[1])
-        newton = np.linalg.solve(curvature, (means[:, :-1, -1] - penalty * tried)[..., None])[..., 0]
+        downhill = means[:, :-1, -1] - penalty * tried
+        newton = np.linalg.solve(curvature, downhill[..., None])[..., 0]
         # A step that does not lower a machine's cost is tried again at half its length.
         lowered = costs < least
         weights[lowered], least[lowered] = tried[lowered], costs[lowered]

@@ -58,7 +58,7 @@ def splittable(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fan_out_join(rows: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may have so ``many`` partners that it yields far more than it reads.
+    """An inner join with so ``many`` partners per key that it may yield far more than it reads.
 
     Spark sizes tasks by what they read. So a key's partners are dealt into lanes, its ``rows`` are
     copied to each, and the lanes are spread over all tasks. ``many`` should be materialised.

@@ -106,7 +106,7 @@ def as_player_seasons(unified: DataFrame) -> DataFrame:
     league = F.coalesce("league_id", league_of(F.col("path")), F.lit(0))
     rows = materialize(unified.where("season IS NOT NULL").withColumn("league_id", league))
     shown = ["league_id", "season", "player", "team", *PLAYER_FIGURES]
-    order = ["league_id", "season", "path", "line_no", "player", "team", F.xxhash64(*PLAYER_FIGURES)]
+    order = ["league_id", "season", "path", "line_no", "player", "team", F.xxhash64(*shown)]
     numbered = running_totals(rows, [], order, {"row_id": F.lit(1)}, sliced=True)
     return numbered.select("row_id", *shown)
 

@@ -26,7 +26,7 @@ class Selection(TypedDict, total=False):
 
 
 class Source(Selection, total=False):
-    """``stored`` is the folder that ``team_games`` and ``player_games`` wrote to, to start there."""
+    """``stored`` names the folder of written ``team_games`` and ``player_games`` to start from."""
 
     stored: str | None
 
@@ -61,7 +61,7 @@ class Archive:
 
     @cached_property
     def box_scores(self) -> DataFrame:
-        """One scan gives each game's latest fetch, its total lines and its size, for all to share."""
+        """Each game's latest fetch, total lines and size, from one scan that all steps share."""
         return materialize(games.box_scores(self.lines, *size_aggregates()))
 
     def team_games(self) -> DataFrame:
@@ -78,7 +78,7 @@ class Archive:
 
 @dataclass(frozen=True)
 class StoredGames:
-    """The written tables of team games and player games, in the shapes that an ``Archive`` gives."""
+    """The written team games and player games, in the shapes that an ``Archive`` gives."""
 
     sides: DataFrame
     players: DataFrame

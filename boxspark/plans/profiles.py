@@ -54,8 +54,8 @@ def profile_kmeans(
     """Find four player profiles by k-means, save the model and label every row with the saved one.
 
     Writes ``profile_model``, ``clustered_dataset``, ``cluster_scores`` and ``cluster_summary``. The
-    silhouette holds every row against about ``anchors`` rows of each cluster. If a cluster has more,
-    it is an estimate, and ``silhouette_is_estimate`` says so.
+    silhouette holds every row against about ``anchors`` rows of each cluster. If a cluster has
+    more, it is an estimate, and ``silhouette_is_estimate`` says so.
     """
     out = output_folder(spark, out)
     figures = _figures(spark, data_dir)
@@ -66,7 +66,7 @@ def profile_kmeans(
 
     def write_scores() -> None:
         scores = small_frame(spark, [_scorecard(rows, model.scaler.outputs, anchors)], _SCORECARD)
-        how = (f"sizes[0] > {anchors} AS silhouette_is_estimate", f"{anchors} AS silhouette_anchors")
+        how = (f"sizes[0] > {anchors} silhouette_is_estimate", f"{anchors} silhouette_anchors")
         write_table(scores.selectExpr("*", *how), f"{out}/cluster_scores")
 
     run_together(

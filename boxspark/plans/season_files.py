@@ -49,7 +49,8 @@ def dataset_import(
 
     ``csv`` is a file or folder such as either unification exports; without it the season files are
     unified first. Afterwards ``out`` serves as the ``data_dir`` of the jobs that read the dataset.
-    A row's league is that of its file's folder. Rows without a season go to ``rows_without_season``.
+    A row's league is that of its file's folder. Rows without a season go to
+    ``rows_without_season``.
     """
     out = output_folder(spark, out)
     if csv is None:
@@ -68,7 +69,8 @@ def league_reports_to_dataset(
     """From box scores through the leagues' player report files to the dataset that models read.
 
     Writes ``player_report``, and from those files alone ``player_seasons.parquet`` and its export
-    ``unified_csv``. Afterwards ``out`` serves as the ``data_dir`` of the jobs that read the dataset.
+    ``unified_csv``. Afterwards ``out`` serves as the ``data_dir`` of the jobs that read the
+    dataset.
     """
     out = output_folder(spark, out)
     league_player_report(spark, data_dir, out, **source)

@@ -1,8 +1,8 @@
 """Filling the live tables from the stored history, which is replayed to them as a stream.
 
-A run into the same ``out`` resumes after the last finished batch, and takes in what has been added to
-the tables since. To follow a folder without end, give ``sources.replay.read_stream`` to the table's
-``writer`` instead.
+A run into the same ``out`` resumes after the last finished batch, and takes in what has been added
+to the tables since. To follow a folder without end, give ``sources.replay.read_stream`` to the
+table's ``writer`` instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
