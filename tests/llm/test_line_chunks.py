@@ -14,13 +14,14 @@ def corpus() -> dict:
     passage, refrain = prose(chance, 60), prose(chance, 30)
     # The same passage at every shift, a single line in many texts, and a text that repeats itself.
     texts = {no: f"{prose(chance, no)}\n{passage}\n{prose(chance, 3)}" for no in range(1, 21)}
-    texts |= {no: f"{prose(chance, 4)}\nRead more.\n\n\n{prose(chance, 4)}\n" for no in range(21, 41)}
+    texts |= {no: f"{prose(chance, 4)}\nMore.\n\n\n{prose(chance, 4)}\n" for no in range(21, 41)}
     texts |= {41: f"{refrain}\n{refrain}", 42: prose(chance, 5000), 43: "\n" * 50, 44: "\n" * 50}
     return texts | ODD_TEXTS
 
 
 def without_later_copies(spark, corpus: dict) -> dict:
-    lines = {no: dict(enumerate(text.split("\n"))) for no, text in corpus.items() if text is not None}
+    present = {no: text for no, text in corpus.items() if text is not None}
+    lines = {no: dict(enumerate(text.split("\n"))) for no, text in present.items()}
     chunks, seen = cut_chunks(documents(spark, corpus).select("doc_id", "text"), 3, 2, 2), set()
     for doc_id, first, size, chunk in sorted(chunks.collect()):
         assert chunk == "\n".join(lines[doc_id][no] for no in range(first, first + size))
@@ -46,6 +47,7 @@ def test_later_copies_of_chunks_go_and_all_else_stays(spark, corpus):
 
 def test_equal_fingerprints_alone_remove_nothing(spark, corpus, monkeypatch):
     repeated = line_chunks._repeated
-    monkeypatch.setattr(line_chunks, "_repeated", lambda p: repeated(p.withColumn("print", F.lit(0))))
+    alike = {"print": F.lit(0)}
+    monkeypatch.setattr(line_chunks, "_repeated", lambda own: repeated(own.withColumns(alike)))
     found = by_id(remove_repeated_chunks(documents(spark, corpus)))
     assert {no: row.text for no, row in found.items()} == without_later_copies(spark, corpus)

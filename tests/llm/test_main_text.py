@@ -18,16 +18,19 @@ LONG = "The river rose through the night and by morning had reached the second s
 NEWS = f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{margin:0}}</style>
 <script>var end = "</p>";</script></head><body>
 <div id="cookie-notice"><p>We use cookies to give you the best experience on this site.</p></div>
-<header><h2>The Daily Example</h2><nav><ul><li><a href="/">Home<li><a href="/w">World</ul></nav></header>
+<header><h2>The Daily Example</h2>
+<nav><ul><li><a href="/">Home<li><a href="/w">World</ul></nav></header>
 <main><article><h1>Flood &amp; fury</h1><p title="a > b"><b>{LONG}<br>Nobody was hurt.
 <div class="ad">Buy boots today and save</div><p>See   the <a href="/map">map</a>&#x21;<p>Ok.</p>
 <div hidden>unseen</div><!-- <p>old</p> --></article>
-<section class="comments"><h3>3 comments</h3><div><p>{LONG} I saw it. {LONG}</p></div></section></main>
+<section class="comments"><h3>3 comments</h3>
+<div><p>{LONG} I saw it. {LONG}</p></div></section></main>
 <aside><p>About us: {LONG}</p></aside><form><p>Sign up</p><button>Go</button></form>
 <footer>&copy; Example</footer>"""
 
 BOXES = f"""<div><div><a href="/">Home</a> | <a href="/a">About</a></div>
-<div><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG} Again.</p></div><div>Imprint 2020</div></div>"""
+<div><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG} Again.</p></div>
+<div>Imprint 2020</div></div>"""
 
 
 def extracted(spark, sources, weights=None) -> list[str]:
@@ -51,7 +54,8 @@ def test_only_the_article_is_left(spark):
 def test_odd_pages_have_a_result(spark):
     blank = [None, "", "<html><script>never ended", "<nav><a href=/>Home</a></nav>"]
     whole = [LONG, LONG, "<div>" * 3000 + f"<article><p>{LONG}<", f"<article>{f'<p>{LONG}' * 5000}"]
-    assert extracted(spark, blank + whole) == [*[""] * 4, LONG, LONG, f"{LONG}<", " ".join([LONG] * 5000)]
+    texts = [LONG, LONG, f"{LONG}<", " ".join([LONG] * 5000)]
+    assert extracted(spark, blank + whole) == [""] * len(blank) + texts
     assert extracted(spark, []) == []
 
 
@@ -83,7 +87,10 @@ def test_message_passing_equals_summing_over_all_states():
     np.testing.assert_allclose(marginals, expected / expected[0].sum(), atol=1e-9)
 
 
-@pytest.mark.parametrize("piece", ["<p ", '<p a="', "<!--", "<svg>", "<div></p>", "<", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "piece",
+    ["<p ", '<p a="', "<!--", "<svg>", "<div></p>", "<", pytest.param("&#" + "9" * 5000, id="&#9")],
+)
 def test_broken_markup_is_read_in_linear_time(piece):
     began = time.process_time()
     parse_page(piece * (200_000 // len(piece)))

@@ -21,7 +21,8 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 @pytest.fixture(scope="module")
 def tagger(spark):
     chance = random.Random(12)
-    return bootstrap_tagger(documents(spark, {no: prose(chance, 9) for no in range(300)} | ODD_TEXTS))
+    texts = {no: prose(chance, 9) for no in range(300)}
+    return bootstrap_tagger(documents(spark, texts | ODD_TEXTS))
 
 
 def plain_search(text: str) -> list[tuple]:
@@ -31,7 +32,10 @@ def plain_search(text: str) -> list[tuple]:
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda ip: max(map(int, ip.split("."))) < 256),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda c: 11 < len(digits(c)) < 20 and passes_luhn(digits(c))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda card: 11 < len(digits(card)) < 20 and passes_luhn(digits(card)),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda phone: 8 < len(digits(phone)) < 16),
     }
     spans = (

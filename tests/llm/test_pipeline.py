@@ -33,7 +33,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tables, tmp_path, mon
     documents(spark, rows).write.parquet(f"{tables}/documents.parquet")
 
     tokens = by_id(corpus_pipeline.run(spark, tables, str(tmp_path)))
-    outputs = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES]
+    names = dict(corpus_pipeline.STAGES)
+    outputs = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names]
     assert all(tuple(output.columns) == DOCUMENT_COLUMNS for output in outputs[:-1])
     kept = [by_id(output) for output in outputs]
     assert [{*ids} - {*clean} for ids in kept] == [{51, 52, 53}] * 2 + [{51, 53}, {51}, {51}]
@@ -46,7 +47,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tables, tmp_path, mon
 
 
 @pytest.mark.parametrize(
-    "rows, counts", [([], [0] * 5), ([*ODD_TEXTS.items(), (None, "a"), (9004, "one")], [0, 8, 7, 8, 9])]
+    "rows, counts",
+    [([], [0] * 5), ([*ODD_TEXTS.items(), (None, "a"), (9004, "one")], [0, 8, 7, 8, 9])],
 )
 def test_every_stage_bears_empty_and_odd_input(spark, tables, rows, counts):
     docs = documents(spark, rows)

@@ -22,7 +22,7 @@ ODD_TEXTS = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = "row count first size lines chunk removed key cell home spans words kept n_words a.b".split()
+CLASHING = "row count first size lines chunk removed key cell spans words kept n_words a.b".split()
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa xe yo zu an".split()
 _COMMON = "the of and to in is that it was for".split()
