@@ -8,8 +8,7 @@ The frames lie in uncompressed Parquet files. That gives them Spark's commit pro
 task leaves no stray file, and lets a reader skip to the blocks of a range of ids.
 """
 
-import json
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -18,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from boxspark.llm import arrays
-from boxspark.llm.arrays import Batches, Ragged
+from boxspark.llm.arrays import Batches
+from boxspark.llm.byte_bpe import TextEncoder
 from boxspark.llm.corpus import id_and_text, identified
 from boxspark.llm.rans import Coder, checksum, scale_counts
 from boxspark.storage import materialize, publish_marker, read_marker, scratch_tables
@@ -33,12 +32,6 @@ _DOCUMENTS = "doc_ids array<long>, lengths array<long>"
 _STAGED = f"offset long, size long, {_DOCUMENTS}, seen map<int, long>, packed binary"
 _BLOCKS = f"start long, stop long, {_DOCUMENTS}, frame binary"
 
-_MARKS = b".,;:!?"
-# The bytes with which a white-space character may begin in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_MARK = np.isin(np.arange(256), list(_MARKS))
-_IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
-
 
 def write_tokens(
     docs: DataFrame,
@@ -104,7 +97,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The corpus's ids from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per block.
+    """The corpus's ids from ``start`` up to ``stop``: a row of ``start`` and ``ids`` per block.
 
     Decoding begins at the last checkpoint before ``start``.
     """
@@ -122,64 +115,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return touched.select("start", "frame").mapInArrow(decode, "start long, ids array<int>")
 
 
-def text_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
-    """A function that gives the ids of texts, exactly as the tokenizer gives them for each whole.
-
-    A byte-level tokenizer encodes every word on its own, so it is asked once per distinct word.
-    """
-    tokenizer, by_words = Tokenizer.from_str(definition), _splits_into_words(json.loads(definition))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_parts(parts: pa.Array) -> Ragged:
-        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for some in arrays.bounded([pa.record_batch({"text": parts})], limit=1 << 14):
-            words = some["text"].cast(pa.large_string()).to_pylist()
-            coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(coded.ids, np.int32))
-            lengths.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words)))
-        return np.concatenate(ids), arrays.offsets_of(np.concatenate(lengths))
-
-    def encode(texts: pa.Array) -> Ragged:
-        data, offsets = arrays.text_bytes(texts)
-        cuts = _word_cuts(data) if by_words else np.zeros(len(data), bool)
-        return arrays.encode_in_parts((data, offsets), cuts, encode_parts)
-
-    return encode
-
-
-def _splits_into_words(definition: dict) -> bool:
-    """Whether no token of this tokenizer can reach across one of the ``_word_cuts``."""
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return (
-        definition["normalizer"] is None
-        and plain.items() <= (definition["pre_tokenizer"] or {}).items()
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or _word_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any()
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Where white space follows something else, or a punctuation mark a letter or digit."""
-    before, here = data[:-1], data[1:]
-    after_space = before <= 0x20
-    # White space outside ASCII is two or three bytes long.
-    after_space[1:] |= _MAY_BE_SPACE[before[:-1]] & (before[:-1] > 0x7F)
-    after_space[2:] |= _MAY_BE_SPACE[before[:-2]] & (before[:-2] > 0xDF)
-    cuts = np.zeros(len(data), bool)
-    cuts[1:] = ((here == 0x20) | (here == 0x0A)) & ~after_space
-    cuts[1:] |= _IS_MARK[here] & _IS_ALPHANUMERIC[before]
-    return cuts
-
-
 def _stage(batches: Batches, definition: str, end_id: int, limit: int) -> Batches:
     """Tokenise a sorted partition into blocks, packed until the frequency table is known."""
-    encode, offset = text_encoder(definition), 0
+    encode, offset = TextEncoder(definition), 0
     for batch in arrays.bounded(batches, limit=limit):
         ids, offsets = encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)
@@ -214,7 +152,7 @@ def _encode(batches: Batches, frequencies: np.ndarray, starts: dict[int, int]) -
 def _pack(ids: np.ndarray) -> bytes:
     """Compress ids byte plane by byte plane, since the upper planes are nearly empty."""
     planes = ids.astype("<i4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, count: int) -> np.ndarray:
@@ -222,5 +160,5 @@ def _unpack(packed: bytes, count: int) -> np.ndarray:
     return np.stack(list(planes), axis=1).view("<i4").ravel()
 
 
-def _one_by_one(batches: Batches):
+def _one_by_one(batches: Batches) -> Iterator[dict]:
     return (batch.slice(no, 1).to_pylist()[0] for batch in batches for no in range(len(batch)))
