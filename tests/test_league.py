@@ -37,7 +37,11 @@ EXPECTED = {
     "league_standings": (
         "season = 2020",
         "place team games wins losses pts_for pts_against",
-        [(1, "HARES", 2, 1, 1, 120, 100), (2, "OWLS", 2, 1, 1, 141, 155), (3, "FOXES", 2, 0, 2, 115, 121)],
+        [
+            (1, "HARES", 2, 1, 1, 120, 100),
+            (2, "OWLS", 2, 1, 1, 141, 155),
+            (3, "FOXES", 2, 0, 2, 115, 121),
+        ],
     ),
     "league_rankings": (
         "season = 2020 AND stat = 'pts' AND place <= 5",
@@ -58,13 +62,16 @@ EXPECTED = {
     "league_segment_splits": (
         f"team = 'OWLS' AND player = '{ANA}'",
         "games pts",
-        # Lost, easy and from the bench; won, tough and as a starter; all, at home and the last three.
+        # Lost, easy and from the bench; won, tough and starting; all, at home and the last three.
         [(1, 8)] * 3 + [(1, 20)] * 3 + [(2, 14)] * 3,
     ),
     "league_team_round_log": (
         "game_id = 2 AND side = 'own'",
         "team round_label minutes pts t1_pct win diff",
-        [("HARES", "Jornada 02", 200, 40, 0.625, True, 20), ("OWLS", "Jornada 02", 200, 40, 0.625, False, -20)],
+        [
+            ("HARES", "Jornada 02", 200, 40, 0.625, True, 20),
+            ("OWLS", "Jornada 02", 200, 40, 0.625, False, -20),
+        ],
     ),
     "player_careers": (
         f"player = '{ANA}'",
@@ -97,7 +104,7 @@ EXPECTED = {
         [("Jornada 01", 25, 160, "FOXES", 6), ("Jornada 02", 25, 160, "HARES", -20)],
     ),
     "box_score_audit": (
-        "game_id = 1 AND team = 'OWLS' AND check_name IN ('points', 'result', 'shots', 'starters', 'sum_pts')",
+        "game_id = 1 AND team = 'OWLS' AND check_name NOT RLIKE 'sum_(?!pts)'",
         "check_name expected found",
         [("points", 0, 1), ("result", 81, 40), ("starters", 5, 2), ("sum_pts", 28, 40)],
     ),
@@ -137,7 +144,8 @@ def results(spark, tables) -> dict:
     def run(name: str, condition: str, columns: str, _) -> tuple:
         return name, rows_of(jobs()[name](spark, tables).where(condition), *columns.split())
 
-    return dict(run_together(spark, *(partial(run, name, *case) for name, case in EXPECTED.items())))
+    runs = (partial(run, name, *case) for name, case in EXPECTED.items())
+    return dict(run_together(spark, *runs))
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -174,7 +182,8 @@ def test_report_files_become_a_dataset_with_their_leagues_and_names(spark, table
     dataset = season_files.league_reports_to_dataset(spark, tables, str(tmp_path))
     report = league.league_player_report(spark, tables)
     shown = (*PLAYER_SEASON, *PLAYER_FIGURES)
-    assert rows_of(dataset, *shown) == [pytest.approx(r, abs=0.005001) for r in rows_of(report, *shown)]
+    expected = [pytest.approx(row, abs=0.005001) for row in rows_of(report, *shown)]
+    assert rows_of(dataset, *shown) == expected
     assert rows_of(dataset, "row_id") == [(number,) for number in range(1, 13)]
     assert file_lines(tmp_path / "unified_csv")[0].startswith("Nombre;Temporada;Equipo;")
 

@@ -88,7 +88,8 @@ def test_thousands_of_requests_for_one_team_are_spread(spark, lopsided_tables, m
     archive = Archive.read(spark, lopsided_tables).settled()
     requests = table(spark, "report_requests", [request(number) for number in range(4000)])
     teams = materialize(scouting.requested_teams(requests.coalesce(1), archive.results))
-    monkeypatch.setattr(games, "with_game_numbers", lambda rows, *_: rows.selectExpr("*", "1 game_no"))
+    # Numbering the games would shuffle them, and so hide which task made them.
+    monkeypatch.setattr(games, "with_game_numbers", lambda g, *_: g.selectExpr("*", "1 game_no"))
     scouted = scouting.scouted_games(teams, archive.team_games(), archive.results)
     assert largest_task_share(teams) < 0.2
     assert largest_task_share(scouted.select("game_id")) < 0.2

@@ -91,7 +91,8 @@ def test_a_refresh_rewrites_the_touched_seasons_and_no_others(spark, tmp_path):
     write_tables(tmp_path / "tables", fixtures=fixtures)
     assert refreshed() == [(2001, 8, False), (2009, 8, False)]
     # A game that arrives only now, though it was fetched long before the newest row.
-    late = {"box_lines": lines + box_score(4, 5), "fixtures": [*fixtures, fixture(4, 5, season=2004)]}
+    fixtures.append(fixture(4, 5, season=2004))
+    late = {"box_lines": lines + box_score(4, 5), "fixtures": fixtures}
     write_tables(tmp_path / "tables", **late)
     assert refreshed() == [(2001, 8, False), (2004, 8, True), (2009, 8, False)]
 
