@@ -1,10 +1,12 @@
 """A double-array trie over bytes."""
 
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+
 ROOT = 0
 NONE = -1
 
@@ -12,13 +14,29 @@ NONE = -1
 class DoubleArray(NamedTuple):
     """Byte b leads from node n to ``base[n] + b``, provided that ``check`` holds n there.
 
-    ``value`` has the value of the key that ends at a node, or ``NONE``. The lists are long enough
+    ``value`` has the value of the key that ends at a node, or ``NONE``. The arrays are long enough
     for any byte to be tried from any node.
     """
 
-    base: list[int]
-    check: list[int]
-    value: list[int]
+    base: np.ndarray
+    check: np.ndarray
+    value: np.ndarray
+
+    def prefixes(
+        self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The keys that stand in ``data`` at any of ``starts`` and end by that start's limit.
+
+        All starts walk down the trie in step. Each step gives the starts, ends and values it found.
+        """
+        nodes, ends = np.full(len(starts), ROOT), starts
+        while len(starts):
+            children = self.base[nodes] + data.take(ends, mode="clip")
+            onward = np.flatnonzero((self.check[children] == nodes) & (ends < limits))
+            starts, limits = starts[onward], limits[onward]
+            nodes, ends = children[onward], ends[onward] + 1
+            found = np.flatnonzero((values := self.value[nodes]) != NONE)
+            yield starts[found], ends[found], values[found]
 
 
 def build_trie(values: Mapping[bytes, int]) -> DoubleArray:
@@ -49,4 +67,4 @@ def build_trie(values: Mapping[bytes, int]) -> DoubleArray:
             child = base[node] + byte
             taken[child], check[child], end = 1, node, max(end, child + 1)
             waiting.append((child, depth + 1, rest))
-    return DoubleArray(base[: end + 256], check[: end + 256], value[: end + 256])
+    return DoubleArray(*(np.array(slots[: end + 256], np.int32) for slots in (base, check, value)))

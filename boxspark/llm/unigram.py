@@ -4,8 +4,7 @@ Texts are encoded where they are read, without a shuffle. The trie is built once
 the tasks; its size depends on the vocabulary alone.
 """
 
-import math
-from itertools import chain
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +15,17 @@ from pyspark.sql import functions as F
 from boxspark.llm import arrays
 from boxspark.llm.arrays import Batches, Ragged
 from boxspark.llm.corpus import id_and_text
-from boxspark.llm.double_array import NONE, ROOT, build_trie
+from boxspark.llm.double_array import NONE, build_trie
 from boxspark.llm.piece_model import Vocabulary
 
 # A character without a piece scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # The larger a batch, the more of its words repeat and are segmented only once.
 BATCH_BYTES = 8 << 20
+LATTICE_BYTES = 1 << 16
 
 # How many bytes a UTF-8 character has, by its first byte; 0 for a byte within a character.
-_WIDTHS = [1] * 0x80 + [0] * 0x40 + [2] * 0x20 + [3] * 0x10 + [4] * 0x10
+_WIDTHS = np.repeat([1, 0, 2, 3, 4], [0x80, 0x40, 0x20, 0x10, 0x10])
 
 
 class UnigramTokenizer:
@@ -37,39 +37,43 @@ class UnigramTokenizer:
 
     def __init__(self, vocabulary: Vocabulary):
         self.trie = build_trie(vocabulary.matchable)
-        self.scores, self.byte_ids = vocabulary.scores, vocabulary.byte_ids
+        self.scores, self.byte_ids = np.array(vocabulary.scores), np.array(vocabulary.byte_ids)
         self.dummy_prefix = vocabulary.dummy_prefix
         self.surfaces = arrays.text_bytes(pa.array(vocabulary.surfaces))
         rarest = min((self.scores[piece] for piece in vocabulary.matchable.values()), default=0.0)
         self.unknown_score = rarest - UNKNOWN_PENALTY
         self.splits_at_spaces = not any(b" " in text.lstrip(b" ") for text in vocabulary.matchable)
 
-    def segment(self, text: bytes) -> list[int]:
-        """The best path through the lattice of pieces. Of equal paths, the longer last piece wins."""
-        (base, check, value), scores, size = self.trie, self.scores, len(text)
-        best, came_by = [0.0] + [-math.inf] * size, [None] * (size + 1)
-        for start, first in enumerate(text):
-            if not _WIDTHS[first]:
-                continue
-            so_far, next_character, known = best[start], start + _WIDTHS[first], False
-            node, end = ROOT, start
-            while end < size and check[child := base[node] + text[end]] == node:
-                node, end = child, end + 1
-                if (piece := value[node]) != NONE:
-                    known = known or end == next_character
-                    if (score := so_far + scores[piece]) > best[end]:
-                        best[end], came_by[end] = score, (start, piece)
-            if not known and (score := so_far + self.unknown_score) > best[next_character]:
-                best[next_character], came_by[next_character] = score, (start, NONE)
-        ids, end = [], size
-        while end:
-            start, piece = came_by[end]
-            if piece == NONE:
-                ids.extend(self.byte_ids[byte] for byte in reversed(text[start:end]))
-            else:
-                ids.append(piece)
-            end = start
-        return ids[::-1]
+    def segment(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
+        """Viterbi on many non-empty texts at once. Of equal paths, the longer last piece wins."""
+        lengths = np.diff(offsets)
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        starts, ends, pieces = self._lattice(data, offsets[owners + 1])
+
+        # Edges are taken in the order of where in their text they end, and the shorter ones first.
+        places = ends - offsets[owners[starts]]
+        order = places.astype(np.min_scalar_type(lengths.max())).argsort(kind="stable")
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        scores = np.where(pieces == NONE, self.unknown_score, self.scores[pieces])
+        # A text begins where the one before it ends, so all paths set out from node 0 instead.
+        sources = np.where(starts == offsets[owners[starts]], 0, starts)
+        best = np.append(0, np.full(len(data), -np.inf))
+        for step in starmap(slice, pairwise(np.bincount(places).cumsum().tolist())):
+            np.maximum.at(best, ends[step], best[sources[step]] + scores[step])
+        winners = np.flatnonzero(best[sources] + scores == best[ends])
+        came_by = np.zeros(len(best), np.int64)
+        np.maximum.at(came_by, ends[winners], winners)
+
+        ids, taken, nodes = np.full(len(data), NONE, np.int32), [], offsets[1:]
+        while len(nodes := nodes[nodes > 0]):
+            taken.append(came_by[nodes])
+            nodes = sources[taken[-1]]
+        taken = np.concatenate(taken)
+        ids[starts[taken]] = pieces[taken]
+        unknown = taken[pieces[taken] == NONE]
+        spelled = arrays.ranges(starts[unknown], ends[unknown] - starts[unknown])
+        ids[spelled] = self.byte_ids[data[spelled]]
+        return ids[ids != NONE], arrays.offsets_of(ids != NONE)[offsets]
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self.dummy_prefix:
@@ -93,21 +97,37 @@ class UnigramTokenizer:
         decoded = [text.removeprefix(prefix).decode(errors="replace") for text in texts]
         return pa.array(decoded, pa.string())
 
+    def _lattice(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+        """Start, end and piece of all edges, with ``NONE`` for a character that is no piece."""
+        characters = np.flatnonzero(_WIDTHS[data])
+        edges = list(self.trie.prefixes(data, characters, limits[characters]))
+        widths = _WIDTHS[data]
+        for starts, ends, _ in edges[:4]:
+            widths[starts[ends - starts == widths[starts]]] = 0
+        unknown = np.flatnonzero(widths)
+        edges.insert(0, (unknown, unknown + widths[unknown], np.full(len(unknown), NONE)))
+        return [np.concatenate(column) for column in zip(*edges)]
+
     def _segment_all(self, words: pa.Array) -> Ragged:
-        paths = [self.segment(word) for word in words.to_pylist()]
-        offsets = arrays.offsets_of([len(path) for path in paths])
-        return np.fromiter(chain.from_iterable(paths), np.int32, offsets[-1]), offsets
+        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for some in arrays.bounded([pa.record_batch({"text": words})], limit=LATTICE_BYTES):
+            found, offsets = self.segment(*arrays.text_bytes(some["text"]))
+            ids.append(found)
+            lengths.append(np.diff(offsets))
+        return np.concatenate(ids), arrays.offsets_of(np.concatenate(lengths))
 
 
 def encode_pieces(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """Per row: ``doc_id``, the piece ``ids``, ``n_tokens``, and ``round_trip``.
 
-    The last tells that the ids were decoded again and gave the text. A null or empty text has no ids.
+    The last tells that the ids were decoded again and gave the text. A null or empty text has no
+    ids.
     """
 
     def encode(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, limit=BATCH_BYTES):
-            encoded = batch.append_column("ids", arrays.list_array(*tokenizer.encode(batch["text"])))
+            lists = arrays.list_array(*tokenizer.encode(batch["text"]))
+            encoded = batch.append_column("ids", lists)
             for some in arrays.bounded([encoded]):
                 ids, offsets = _flat(some["ids"])
                 columns = {
