@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxspark.llm import arrays
@@ -31,6 +31,8 @@ from boxspark.storage import Store
 CROWD = 32
 # How many occurrences of one window a lane serves.
 LANE_READERS = 256
+# A long document is home to one shard for every so many of its words.
+SECTION_WORDS = 8192
 
 SHARD = ["home", "lanes"]
 
@@ -43,9 +45,7 @@ def route_windows(texts: DataFrame, width: int, store: Store) -> DataFrame:
     """
     schema = "anchor long, doc_id long, first int, last int, occurrences int"
     runs = store(texts.mapInArrow(partial(_anchor_runs, width=width), schema))
-    anchors = runs.groupBy("anchor").agg(
-        F.sum("occurrences").alias("total"), F.min("doc_id").alias("home")
-    )
+    anchors = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total"), _home())
     home = f"if(total > {CROWD}, NULL, home) AS home"
     homes = anchors.where("total > 1").selectExpr("anchor", home)
     shared = store(_joined_up(runs.join(store(homes), "anchor"), ["home"]))
@@ -68,7 +68,7 @@ def _route_crowded(texts: DataFrame, runs: DataFrame, width: int, store: Store)
         windows.groupBy("hash")
         .agg(
             F.count("*").alias("total"),
-            F.min("doc_id").alias("home"),
+            _home(),
             F.min(place).alias("earliest"),
             F.max(place).alias("latest"),
         )
@@ -81,6 +81,11 @@ def _route_crowded(texts: DataFrame, runs: DataFrame, width: int, store: Store)
     return _joined_up(routed, [*SHARD, "in_reference"])
 
 
+def _home() -> Column:
+    """The aggregate that names a group's shard. Groups along one passage mostly get the same."""
+    return F.xxhash64(F.min("doc_id"), F.floor(F.min("first") / SECTION_WORDS)).alias("home")
+
+
 def _joined_up(runs: DataFrame, keys: list[str]) -> DataFrame:
     """Merge the runs of a document that follow each other and agree in ``keys``."""
     along = Window.partitionBy("doc_id").orderBy("first")

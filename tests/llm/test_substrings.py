@@ -45,6 +45,7 @@ def corpus() -> dict:
 def test_removal_equals_counting_all_windows(spark, corpus, monkeypatch, width, broadcast_bytes):
     monkeypatch.setattr(substrings, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(reference_shards, "LANE_READERS", 40)
+    monkeypatch.setattr(reference_shards, "SECTION_WORDS", 30)
     docs = documents(spark, [*corpus.items(), (0, corpus[0])])
     found = by_id(remove_repeated_spans(docs, width))
     left = {doc_id: (row.n_words, row.text.encode().split()) for doc_id, row in found.items()}
