@@ -50,3 +50,13 @@ def identified(docs: DataFrame) -> DataFrame:
     versions = filled.select("doc_id", F.struct("*").alias("row"))
     order = [F.length("row.text").desc(), F.to_json("row")]
     return keep_first(versions, ["doc_id"], order).select("row.*")
+
+
+def training_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``keys`` and so the same however the rows lie.
+
+    A filter thins them first. Otherwise every task would send its own best ``limit`` rows.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+    share = (2 * limit + 50) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw, *rows.columns).limit(limit)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boxspark.llm import arrays
 from boxspark.llm.arrays import Batches
-from boxspark.llm.corpus import text_or_empty
+from boxspark.llm.corpus import text_or_empty, training_sample
 from boxspark.llm.dom import page_forest, parse_page
 from boxspark.llm.page_layouts import compose_pages
 from boxspark.llm.tree_crf import content_marginals, fit_weights
@@ -30,7 +30,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     At most ``max_pages`` are used, chosen by a hash of the page. Rows with a null are not.
     """
     usable = labelled.select("html", "content").dropna()
-    sample = usable.orderBy(F.xxhash64("html", "content")).limit(max_pages).collect()
+    sample = training_sample(usable, max_pages, "html").collect()
     if not sample:
         raise ValueError("there is no labelled page to train on")
     return _fit(sample)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boxspark.llm import arrays
 from boxspark.llm.arrays import Batches
-from boxspark.llm.corpus import id_and_text
+from boxspark.llm.corpus import id_and_text, training_sample
 from boxspark.llm.pii_examples import invent_examples
 from boxspark.llm.pii_patterns import pattern_spans
 from boxspark.llm.span_tagger import Span, SpanTagger, fit_tagger
@@ -31,7 +31,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, **settin
     are not. ``settings`` are those of ``fit_tagger``.
     """
     usable = labelled.select("text", "spans").dropna()
-    sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+    sample = training_sample(usable, max_examples, "text").collect()
     examples = [
         (text, [Span(s.kind, s.start, s.end) for s in spans if s and None not in s])
         for text, spans in sample
@@ -45,7 +45,7 @@ def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, **settin
     room = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("doc_id"), room) + 1).cast("int")
     passages = texts.select(F.substring("text", start, PASSAGE_CHARS).alias("passage"), "doc_id")
-    sample = passages.orderBy(F.xxhash64("doc_id", "passage")).limit(max_examples).collect()
+    sample = training_sample(passages, max_examples, "doc_id").collect()
     return fit_tagger(invent_examples([row.passage for row in sample], max_examples), **settings)
 
 
@@ -53,8 +53,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, masked: bool = False
     """Per row: ``doc_id``, the patterns' ``base_spans``, and ``spans``, which adds the tagger's.
 
     Spans count code points, and are ordered by start. A pattern's span always stays, even where it
-    overlaps one of another kind. A span of the tagger is added unless it overlaps one of them. With
-    ``masked``, ``text`` follows, with ``<KIND>`` for each span. A null text is an empty one.
+    overlaps one of another kind. Spans of the tagger that touch become one, which is added unless
+    it is trivial or overlaps a pattern's. With ``masked``, ``text`` follows, with ``<KIND>`` for
+    each span. A null text is an empty one.
     """
     span_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -87,10 +88,31 @@ def mask(text: str, spans: Sequence[Span]) -> str:
 
 
 def _combined(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    if not (base and tagged):
-        return base or tagged
+    if not tagged:
+        return base
     covered = np.zeros(len(text), bool)
     for _, start, end in base:
         covered[start:end] = True
-    added = [span for span in tagged if not covered[span.start : span.end].any()]
+    added = [
+        span
+        for span in _joined(tagged)
+        if _may_identify(text[span.start : span.end]) and not covered[span.start : span.end].any()
+    ]
     return sorted(base + added, key=lambda span: span.start)
+
+
+def _may_identify(value: str) -> bool:
+    """A few characters, or one drawn out, identify nobody."""
+    return len(value) >= 4 and len(set(value)) >= 2
+
+
+def _joined(spans: list[Span]) -> list[Span]:
+    """Merge spans that touch. The longer gives its kind."""
+    joined = []
+    for span in spans:
+        if joined and joined[-1].end == span.start:
+            before = joined.pop()
+            longer = max(before, span, key=lambda own: own.end - own.start)
+            span = Span(longer.kind, before.start, span.end)
+        joined.append(span)
+    return joined

@@ -53,6 +53,7 @@ HARMLESS = (
     *("Version %.#.", "version %.", "^^ ^^-^^ %.#.", "^^^", "{Word} {Word} {Word},", "{word} = %#"),
     *('"{word}"', "{word}: {word}", "{word} | {word} |", "{WORD}!! {WORD}!!", "{word}{marks}"),
     *("{word}{marks} {Word}.{marks}", "{word}" * 4, "{word}" * 9, "{drawn_out}", "{drawn_out}"),
+    *("{WORD}" * 3, "{WORD}" * 5 + "!!"),
 )
 
 _CHOICES = {
@@ -123,7 +124,7 @@ class _Inventor:
             case "byte":
                 return str(self.chance.randrange(256))
             case "card":
-                stem = self.fill("%" + "#" * 14)
+                stem = self.fill("#" * 15)
                 return next(stem + last for last in string.digits if passes_luhn(stem + last))
             case "spaced_card":
                 return self.chance.choice(" -").join(re.findall("....", self.part("card")))

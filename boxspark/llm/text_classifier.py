@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.llm import arrays
+from boxspark.llm.corpus import training_sample
 
 MAX_LABELLED = 100_000
 
@@ -68,8 +69,8 @@ def fit_classifier(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Tex
     At most ``max_labelled`` rows are used, chosen by a hash of the id. If they are all good or all
     bad, or if there are none, the classifier gives no evidence either way.
     """
-    chosen = labelled.orderBy(F.xxhash64("doc_id", "features")).limit(max_labelled)
-    sample = chosen.select("features", "quality").toArrow()
+    labelled = labelled.select("doc_id", "features", "quality")
+    sample = training_sample(labelled, max_labelled, "doc_id").toArrow()
     good = sample["quality"].to_numpy()
     share = float((good.sum() + 0.5) / (len(good) + 1))
     if len(np.unique(good)) < 2:
