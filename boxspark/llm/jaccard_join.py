@@ -104,7 +104,8 @@ def _rare_blocks(sketches: DataFrame, sets: DataFrame, store: Store) -> DataFram
     shared = store(blocks.groupBy("key").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
     needed = F.greatest(F.size("keys") - F.col("spare")[F.col("odd")], F.lit(0))
-    weight = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
+    by_size = F.least(F.col("n_shingles") / TILE_SHINGLES, F.lit(1))
+    weight = F.greatest(by_size, F.lit(1 / TILE_DOCUMENTS))
     return (
         blocks.join(shared, "key")
         .groupBy("doc_id", F.col("key").bitwiseAND(1).cast("int").alias("odd"))
