@@ -6,6 +6,8 @@ Null and repeated ids are settled as ``boxspark.llm.corpus.identified`` describe
 handed on, and an empty table stays empty.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from boxspark.llm.line_chunks import remove_repeated_chunks
 from boxspark.llm.piece_model import read_vocabulary
 from boxspark.llm.quality_rules import judge_quality
 from boxspark.llm.unigram import UnigramTokenizer, encode_pieces
-from boxspark.storage import output_folder, require_replaceable, write_once
+from boxspark.storage import exists, output_folder, publish_marker, read_marker
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,18 +70,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the last one's result.
 
-    Each stage writes ``<name>.parquet`` in ``out`` for the next to read. Run again with the same
-    ``out`` after a stop, it goes on behind the last finished stage.
+    Each stage writes ``<name>.parquet`` in ``out`` for the next to read, and then ``<name>.json``,
+    which names that table. Run again with the same ``out`` after a stop, it goes on behind the last
+    finished stage. A half-written table is left alone, and the new one gets a number.
     """
     folder, docs = output_folder(spark, out), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-
-        def write(path: str, stage=stage, docs=docs) -> None:
-            require_replaceable(spark, path)
-            stage(spark, docs, sf_dir).write.parquet(path, mode="overwrite")
-
-        write_once(spark, f"{folder}/{name}.parquet", write)
-        docs = read_corpus(spark, folder, name)
+        marker = f"{folder}/{name}.json"
+        if not exists(spark, marker):
+            tries = chain([name], (f"{name}-{number}" for number in count(2)))
+            table = next(table for table in tries if not exists(spark, f"{folder}/{table}.parquet"))
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{table}.parquet")
+            publish_marker(spark, marker, {"table": table})
+        docs = read_corpus(spark, folder, read_marker(spark, marker)["table"])
     return docs
 
 
