@@ -3,10 +3,8 @@
 import pytest
 
 from boxspark.plans import league, scouting
-from boxspark.plans.archive import Archive
 from boxspark.sinks import csv_files
 from boxspark.sinks.layouts import Layout
-from boxspark.sources.tables import read_table
 from tests.builders import box_score, file_lines, fixture, request, rows_of, write_tables
 
 REQUESTS = [
@@ -86,15 +84,14 @@ def test_a_key_is_fetched_from_its_own_bucket(spark, tmp_path, monkeypatch):
 
 def test_a_stopped_scouting_run_resumes_in_both_languages(spark, tables, tmp_path, stop_before):
     out = str(tmp_path)
-    arguments = (read_table(spark, tables, "report_requests"), Archive.read(spark, tables), out)
     stop_before("finished_requests/_published/1.json")
     with pytest.raises(RuntimeError, match="stopped on purpose"):
-        scouting.serve_requests(*arguments, requests_per_wave=3)
+        scouting.scout_run(spark, tables, out)
     with pytest.raises(LookupError):
         scouting.fetch_from_run(spark, out, "team_phases", 4)
     finished = set((tmp_path / "wave=0").rglob("*.csv"))
 
-    summary = scouting.serve_requests(*arguments, requests_per_wave=3)
+    summary = scouting.scout_run(spark, tables, out)
     assert set((tmp_path / "wave=0").rglob("*.csv")) == finished
     assert rows_of(summary, *summary.columns) == [
         (1, "ok", 1, 3, 18, 16, 2, 4, 6),

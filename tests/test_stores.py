@@ -179,24 +179,6 @@ def test_a_team_can_be_scouted_from_pages_with_fewer_reports(spark, stored_pages
     assert written == ["player_phases", "player_rankings", "player_segments"]
 
 
-def test_a_stopped_scouting_run_redoes_no_finished_request(spark, tmp_path, stop_before):
-    folder = write_tables(
-        tmp_path / "tables",
-        box_lines=box_score(1) + box_score(2),
-        fixtures=[fixture(1), fixture(2, league_id=2)],
-        report_requests=[request(1), request(2, league_id=2)],
-    )
-    off = dict.fromkeys(scouting.Switches._fields, False)
-    stop_before("finished_requests/_published/1.json")
-    with pytest.raises(RuntimeError, match="stopped on purpose"):
-        scouting.scout_run(spark, folder, str(tmp_path), **off)
-    finished = set(tmp_path.glob("wave=0/**/*.csv"))
-    summary = scouting.scout_run(spark, folder, str(tmp_path), **off)
-    assert rows_of(summary, "request_id", "games") == [(1, 1), (2, 1)]
-    assert set(tmp_path.glob("wave=0/**/*.csv")) == finished != set()
-    assert {text[0] for text in file_lines(tmp_path / "wave=1")[1:]} == {"2"}
-
-
 def test_saved_models_answer_the_forms_and_are_not_trained_twice(
     spark, medium_tables, tmp_path, monkeypatch
 ):
