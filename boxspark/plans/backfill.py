@@ -79,7 +79,8 @@ def season_backfill(
         played = materialize(archive.player_games(sides))
         made = LeagueReports(sides, played.withColumn("min_games", F.lit(min_games).cast("int")))
         made.write(out, lang, wave.select(*LEAGUE_SEASON).distinct())
-        ledger.enter(_summary(wave, made.tallies(out, lang)))
+        summary = tally({"listed": (wave, "1"), **made.tallies(out, lang, wave)}, LEAGUE_SEASON)
+        ledger.enter(summary.where("listed > 0"))
     return ledger.read().where(chosen).drop("wave")
 
 
@@ -117,10 +118,3 @@ def _planned_games(spark: SparkSession, data_dir: str, calendars: DataFrame) ->
     """The calendars' games within their season's planned rounds."""
     rounds = broadcast_if_small(read_table(spark, data_dir, "season_rounds"))
     return listed_games(calendars).join(rounds, "season").where("round_no <= rounds")
-
-
-def _summary(listed: DataFrame, tallies: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Per league season of the wave: its games, and the rows read back from each report."""
-    seasons = [row.season for row in listed.select("season").distinct().collect()]
-    summary = tally({"listed": (listed, "1"), **tallies}, LEAGUE_SEASON)
-    return summary.where(F.col("season").isin(seasons)).where("listed > 0")

@@ -37,12 +37,13 @@ def replay_table(
     if version := file_version(spark, path):
         cut = f"{out}/replay/{name}/{version}"
         write_once(spark, cut, partial(_write_batches, table, batches))
-        return read_stream(spark, f"{out}/replay/{name}", name, files_per_batch=1)
+        files = spark.read.schema(table.schema).parquet(cut)._jdf.inputFiles()
+        return read_stream(spark, f"{out}/replay/{name}", name, _batch_size(len(files), batches))
 
     # The list of files stays in the JVM.
     files = table._jdf.inputFiles()
     is_partitioned = "=" in files[0].rpartition(f"/{name}.parquet/")[2]
-    reader = _file_reader(spark, min(max(len(files) // batches, 1), MAX_FILES_PER_BATCH))
+    reader = _file_reader(spark, _batch_size(len(files), batches))
     reader = reader.schema(spark.read.parquet(path).schema)
     return conform(reader.parquet(path, recursiveFileLookup=not is_partitioned), name)
 
@@ -52,6 +53,10 @@ def cut_into_deliveries(table: DataFrame, count: int = BATCHES) -> list[DataFram
     return [table.where(_batch_of(table, count) == number) for number in range(count)]
 
 
+def _batch_size(files: int, batches: int) -> int:
+    return min(max(files // batches, 1), MAX_FILES_PER_BATCH)
+
+
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "100000d")
@@ -59,7 +64,7 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
 
 
 def _write_batches(table: DataFrame, batches: int, folder: str) -> None:
-    parts = enumerate(rows.coalesce(1) for rows in cut_into_deliveries(table, batches))
+    parts = enumerate(cut_into_deliveries(table, batches))
     writes = (partial(write_table, rows, f"{folder}/batch={number}") for number, rows in parts)
     run_together(table.sparkSession, *writes)
 
