@@ -63,7 +63,7 @@ def jobs(modules: Sequence[types.ModuleType] = _MODULES) -> dict[str, Callable[.
 
 
 def build_parser(modules: Sequence[types.ModuleType] = _MODULES) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="boxspark", description="Box-score analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="boxspark", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
