@@ -114,9 +114,9 @@ def _describe(batches: Batches) -> Batches:
 
 
 def _corpus_share(scored: DataFrame, guess: float) -> tuple[float, float]:
-    """The share of good documents, by expectation-maximisation, and the ``clarity`` of the
-    evidence: the part of the variance between good and bad that it explains. Counts all rows, in
-    601 bins.
+    """The share of good documents, by expectation-maximisation over all rows, and ``clarity``.
+
+    That is the part of the variance between good and bad which the evidence explains.
     """
     level = F.round(F.least(F.greatest("evidence", F.lit(-30)), F.lit(30)), 1)
     bins = scored.groupBy(level).count().collect()
@@ -150,8 +150,9 @@ def _worth(n: Column, strength: float, clarity: float) -> Column:
 
 
 def _strength(groups: DataFrame, parents: list[str], share: float, clarity: float) -> float:
-    """The strength of a beta prior by the method of moments: from how much more the share of
-    ``good`` in ``n`` differs between the groups of the same ``parents`` than chance would have it.
+    """The strength of a beta prior, by the method of moments.
+
+    It follows from how much more the groups of the same ``parents`` differ than chance would have.
     """
     n, good = F.col("n"), F.col("good")
     total, rate = F.sum(n), F.sum(good) / F.sum(n)

@@ -91,8 +91,7 @@ def fit_weights(
         turn = next(turns) % len(batches)
         forest, features, _ = batches[turn]
         surplus = edge_marginals(weights, forest, features) - observed[turn]
-        # Noise is the yardstick, so that a page's verdict does not depend on how much of it there
-        # is.
+        # Noise keeps the weight 0, so that the amount of it on a page decides nothing.
         surplus[:, :, NOISE] = 0
         return [np.tensordot(features.T, surplus, 1) / len(forest.roots) + penalty * weights]
 
