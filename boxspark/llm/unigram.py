@@ -21,7 +21,7 @@ from boxspark.llm.piece_model import Vocabulary
 # A character without a piece scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # The larger a batch, the more of its words repeat and are segmented only once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 LATTICE_BYTES = 1 << 16
 
 # How many bytes a UTF-8 character has, by its first byte; 0 for a byte within a character.
