@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 
@@ -47,15 +48,36 @@ HINTS = {
     "comments": "comment comments discussion disqus feedback replies reply respond responses",
     "tools": "login search share sharing social",
 }
+# Words that say nothing themselves, but are often run together with a hint, as in "commentlist".
+_FILLERS = """area bar block box column container item left links list page panel right section site
+    slot sub unit user wrap wrapper""".split()
+# Captions by which a box tells what it is, where its markup does not.
+CAPTIONS = {
+    "comments": r"(\d+ |no |readers?'? |user )?(comments?|responses|replies|kommentare"
+    r"|commentaires|comentarios)|leave a (comment|reply)",
+    "side": r"(related|popular|recent|more) (articles|posts|stories)|you (may|might) also like",
+    "advert": r"advertisement|sponsored( content| links)?|anzeige|publicité|publicidad",
+}
 N_FEATURES = len(ROLES) + len(HINTS) + 14
 
 _ROLE_OF = {tag: no for no, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << no for no, words in enumerate(HINTS.values()) for word in words.split()}
+_NAME_PARTS = dict.fromkeys(["", *_FILLERS], 0) | _HINT_OF
+_HINTS_IN = {a + b: _NAME_PARTS[a] | _NAME_PARTS[b] for a, b in product(_NAME_PARTS, repeat=2)}
+_CAPTION = re.compile(
+    f"(?:{'|'.join(f'(?P<{hint}>{words})' for hint, words in CAPTIONS.items())})[ (\\d):]*",
+    re.IGNORECASE,
+)
 _TEXT, _PAGE = 0, 1
+_BOXES = (_ROLE_OF["div"], _ROLE_OF["section"])
 
 # Elements whose content is never shown as running text.
 _UNSEEN = "script style title textarea noscript template svg iframe select button object".split()
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _UNSEEN}
+# Elements that have neither content nor an end tag.
+_EMPTY = set("area base col embed img input link meta param source track wbr".split())
+# Elements around the whole page, whose names and styles say nothing about any part of it.
+_WHOLE = {"", "html", "head", "body"}
 # The open elements that a start tag ends without being told.
 _ENDS = {
     "li": {"li"},
@@ -101,9 +123,11 @@ class _Parser:
         self.stack: list[tuple[str, int | None]] = [("", self.page.add(-1, _PAGE))]
         self.open = Counter()
         self.pieces, self.linked, self.in_link = [], 0, False
+        # The inline element that hides the text just now, once for each time that it is open.
+        self.hiding: list[str] = []
 
     def text(self, raw: str) -> None:
-        if raw:
+        if raw and not self.hiding:
             self.pieces.append(_unescape(raw))
             if self.in_link:
                 self.linked += len(self.pieces[-1].strip())
@@ -111,16 +135,45 @@ class _Parser:
     def end_block(self) -> None:
         parent = self.stack[-1][1]
         if (text := " ".join("".join(self.pieces).split())) and parent is not None:
-            self.page.add(parent, _TEXT, text=text, linked=self.linked)
-        self.pieces, self.linked = [], 0
+            node = self.page.add(parent, _TEXT, text=text, linked=self.linked)
+            if caption := _CAPTION.fullmatch(text):
+                self.name_box(node, _HINT_OF[caption.lastgroup])
+        self.pieces, self.linked, self.hiding = [], 0, []
+
+    def name_box(self, caption: int, hint: int) -> None:
+        """Give the hint to the box that a caption opens, by itself or as its first child's text."""
+        page, node = self.page, caption
+        while page.parents[node] == node - 1 and node > max(caption - 2, 0):
+            node -= 1
+            if page.roles[node] in _BOXES and not page.linked[caption]:
+                page.hints[node] = page.hints[node] or hint
+                return
+
+    def inline(self, tag: str, attributes: str) -> None:
+        """Open an element that is no block by its tag. An advert or a named component is one."""
+        hints, displayed = _read_attributes(tag, attributes)
+        if tag in _EMPTY or attributes.endswith(('"/', "'/", " /")):
+            return
+        if self.hiding:
+            self.hiding += [tag] * (tag == self.hiding[0])
+        elif hints & _HINT_OF["advert"] or (hints and "-" in tag):
+            self.start(tag, attributes)
+        elif not displayed:
+            self.hiding = [tag]
+
+    def end_inline(self, tag: str) -> None:
+        if self.hiding[:1] == [tag]:
+            self.hiding.pop()
+        elif self.open[tag]:
+            self.end(tag)
 
     def start(self, tag: str, attributes: str) -> None:
         self.end_block()
         while (top := self.stack[-1][0]) == "p" or top in _ENDS.get(tag, ()):
             self.pop()
-        parent, (hints, displayed) = self.stack[-1][1], _read_attributes(attributes)
-        shown = displayed and parent is not None
-        self.stack.append((tag, self.page.add(parent, _ROLE_OF[tag], hints) if shown else None))
+        parent, (hints, displayed) = self.stack[-1][1], _read_attributes(tag, attributes)
+        shown, role = displayed and parent is not None, _ROLE_OF.get(tag, _ROLE_OF["div"])
+        self.stack.append((tag, self.page.add(parent, role, hints) if shown else None))
         self.open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -146,8 +199,6 @@ def parse_page(source: str) -> Page:
             parser.end(tag)
         elif tag in _ROLE_OF:
             parser.start(tag, attributes)
-        elif tag == "a":
-            parser.in_link = not closing and "href" in attributes.lower()
         elif tag in ("br", "hr"):
             parser.text(" ")
         elif tag in _END_OF and not closing and tag not in never_ended:
@@ -159,6 +210,12 @@ def parse_page(source: str) -> Page:
                 at = len(source)
             else:
                 never_ended.add(tag)
+        elif closing:
+            parser.end_inline(tag)
+        elif tag not in _WHOLE:
+            parser.inline(tag, attributes)
+        if tag == "a":
+            parser.in_link = not closing and "href" in attributes.lower()
     parser.text(source[at:])
     parser.end_block()
     return parser.page
@@ -213,14 +270,20 @@ def _unescape(raw: str) -> str:
         return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The bits of the hints in an element's attributes, and whether it is displayed."""
-    hints, displayed = 0, True
+def _hints_in(name: str) -> int:
+    hints = 0
+    for word in map(str.lower, _NAME_WORD.findall(name)):
+        hints |= _HINT_OF.get(word) or _HINTS_IN.get(word, 0)
+    return hints
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
+    """The bits of the hints in an element's attributes or custom tag, and whether it is shown."""
+    hints, displayed = _hints_in(tag) if "-" in tag else 0, True
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
-                hints |= _HINT_OF.get(word.lower(), 0)
+            hints |= _hints_in(value)
         elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
             displayed = False
     return hints, displayed

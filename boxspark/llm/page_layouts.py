@@ -41,7 +41,8 @@ class _Composer:
         sidebar = self.some(self.sidebar, share=0.6)
         columns = self.chance.sample([body, sidebar], 2)
         if not self.semantic and self.sometimes(0.2):
-            body = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+            above, below = (self.some(lambda: f"<tr><td>{self.line(15)}") for _ in range(2))
+            body = f"<table>{above}<tr><td>{'<td>'.join(columns)}{below}</table>"
         else:
             body = self.wrapped("".join(columns))
         top = self.some(self.notice, self.header, self.menu, self.advert, share=0.55)

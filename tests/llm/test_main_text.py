@@ -51,6 +51,33 @@ def test_only_the_article_is_left(spark):
     ]
 
 
+def test_boilerplate_is_known_by_joined_names_custom_tags_and_captions(spark):
+    noise = f"<p>{LONG} I saw it.</p>"
+    inserts = [
+        f'<div id="commentlist">{noise}{noise}</div>',
+        f"<app-comments>{noise}</app-comments>",
+        f'<div class="c7"><h3>Comments (2)</h3><div>{noise}</div><div>{noise}</div></div>',
+        '<div class="adbox">Buy boots today</div>',
+        '<ins class="adsbygoogle">Buy boots today</ins>',
+        "<div><p>Advertisement</p><p>Buy boots today</p></div>",
+    ]
+    pages = [f"<article><h1>Title</h1><p>{LONG}</p>{part}<p>{LONG}</article>" for part in inserts]
+    assert extracted(spark, pages) == [f"Title {LONG} {LONG}"] * len(pages)
+
+
+@pytest.mark.parametrize(
+    "source, blocks",
+    [
+        ("<p>flo<span hidden>a<span>b</span>c</span>od</p>", ["flood"]),
+        ('<p>a<i style="display: none">never closed<p>b', ["a", "b"]),
+        ('<p>a <img hidden>b <i hidden class="x"/>c', ["a b c"]),
+        ('<body class="ads" hidden>a <my-term>b</my-term> c', ["a b c"]),
+    ],
+)
+def test_an_inline_element_hides_only_its_own_text(source, blocks):
+    assert [text for text in parse_page(source).texts if text] == blocks
+
+
 def test_odd_pages_have_a_result(spark):
     blank = [None, "", "<html><script>never ended", "<nav><a href=/>Home</a></nav>"]
     whole = [LONG, LONG, "<div>" * 3000 + f"<article><p>{LONG}<", f"<article>{f'<p>{LONG}' * 5000}"]
