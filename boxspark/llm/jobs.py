@@ -115,7 +115,7 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, from its text and from the site it comes from.
+    """How likely each document is well formed, and how likely toxic, by its text and its site.
 
     Documents carry no address, so the source is the host and its language section the path.
     """

@@ -6,18 +6,25 @@ prior is the posterior mean of its path given all other documents, and the class
 its own text turns that into its posterior. A sparse site thus stays close to the level above it,
 and a well-known one decides the cases that the text leaves open.
 
-Texts are read once. All that follows is grouped aggregation of one narrow row per document, in
-which a hot host is summed within each task, and joins that Spark can split.
+Two questions are answered this way: whether a text is well formed, which shows in its shape, and
+whether it is toxic, which shows in its words.
+
+Texts are read twice and never shuffled. All that follows is grouped aggregation of one narrow row
+per document, in which a hot host is summed within each task, and joins that Spark can split.
 """
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxspark.llm import arrays
 from boxspark.llm.arrays import Batches
-from boxspark.llm.corpus import text_or_empty
-from boxspark.llm.text_classifier import MAX_LABELLED, N_FEATURES, fit_classifier, text_features
+from boxspark.llm.corpus import text_or_empty, training_sample
+from boxspark.llm.text_classifier import MAX_LABELLED, TextClassifier, fit_classifier, text_features
+from boxspark.llm.word_cues import Cues, learn_cues
 from boxspark.storage import materialize, scratch_tables
 
 # Bounds on how many documents a prior is worth. The upper one is for groups that do not differ.
@@ -51,21 +58,41 @@ def score_quality(
     ``labels`` (``doc_id``, ``quality`` 0 or 1) train the classifier, ``max_labelled`` of them at
     most; a labelled document is scored like any other. Null labels are ignored and repeated ones
     averaged. A null host or path is one more host or path, with an empty name.
+
+    ``p_toxic`` and the verdict ``toxic`` follow, learned alike from the labels' ``toxic`` (0 or 1).
+    A toxic text may be well formed, so filter on ``kept AND NOT toxic`` to be rid of both kinds.
+    Without labels of both kinds, or without that column, no text gives evidence of being toxic.
     """
     sources = docs.select(
         F.col("doc_id").cast("long"),
         *(F.ifnull(key.cast("string"), F.lit("")).alias(n) for key, n in zip([host, path], _SITE)),
         text_or_empty().alias("text"),
     )
-    schema = "doc_id long, host string, path string, features array<float>"
-    known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("quality"))
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
+    schema = "doc_id long, host string, path string, shape array<float>, cues array<float>"
     with scratch_tables(docs.sparkSession) as store:
-        described = store(sources.mapInArrow(_describe, schema))
-        classifier = fit_classifier(described.join(known.dropna(), "doc_id"), max_labelled)
-        evidence = classifier.evidence(F.col("features")).alias("evidence")
-        scored = materialize(described.select("doc_id", *_SITE, evidence))
-    shrunk = shrink_by_site(scored, classifier.good_share)
-    return shrunk.withColumn("kept", F.col("p_good") >= threshold)
+        well_formed = store(_known(labels, F.col("quality"), max_labelled))
+        harmless = store(_known(labels, 1 - toxic.cast("double"), max_labelled))
+        labelled = sources.join(F.broadcast(harmless), "doc_id")
+        cues = learn_cues(labelled.withColumn("toxic", F.col("quality") < 0.5), store)
+        described = store(sources.mapInArrow(partial(_describe, cues=cues), schema))
+
+        def fitted(features: str, known: DataFrame) -> TextClassifier:
+            examples = described.join(F.broadcast(known), "doc_id")
+            return fit_classifier(examples.withColumnRenamed(features, "features"), max_labelled)
+
+        by_shape, by_cues = fitted("shape", well_formed), fitted("cues", harmless)
+        evidence = {
+            "by_shape": by_shape.evidence(F.col("shape")),
+            "evidence": by_cues.evidence(F.col("cues")),
+        }
+        scored = materialize(described.withColumns(evidence).drop("shape", "cues"))
+    scored = shrink_by_site(scored, by_cues.good_share).selectExpr(
+        "doc_id", *_SITE, "by_shape AS evidence", "1 - p_good AS p_toxic"
+    )
+    verdicts = {"kept": F.col("p_good") >= threshold, "toxic": F.col("p_toxic") > 0.5}
+    shrunk = shrink_by_site(materialize(scored), by_shape.good_share).withColumns(verdicts)
+    return shrunk.select(*shrunk.drop("p_toxic", "toxic").columns, "p_toxic", "toxic")
 
 
 def shrink_by_site(scored: DataFrame, good_share: float) -> DataFrame:
@@ -106,11 +133,21 @@ def shrink_by_site(scored: DataFrame, good_share: float) -> DataFrame:
     return rows.join(sites, _SITE).withColumns(estimates).select(*rows.columns, *estimates)
 
 
-def _describe(batches: Batches) -> Batches:
+def _known(labels: DataFrame, is_good: Column, limit: int) -> DataFrame:
+    """``doc_id`` and the mean label as ``quality``, of at most ``limit`` documents."""
+    means = labels.groupBy("doc_id").agg(F.avg(is_good.cast("double")).alias("quality"))
+    return training_sample(means.dropna(), limit, "doc_id")
+
+
+def _describe(batches: Batches, cues: Cues) -> Batches:
+    def lists(rows: np.ndarray) -> pa.Array:
+        offsets = np.arange(0, rows.size + 1, rows.shape[1])
+        return arrays.list_array(rows.astype(np.float32).ravel(), offsets)
+
     for batch in arrays.bounded(batches):
-        features = text_features(batch["text"]).astype(np.float32).ravel()
-        lists = arrays.list_array(features, np.arange(0, len(features) + 1, N_FEATURES))
-        yield batch.drop_columns("text").append_column("features", lists)
+        shape, found = text_features(batch["text"]), cues.features(batch["text"])
+        described = batch.drop_columns("text").append_column("shape", lists(shape))
+        yield described.append_column("cues", lists(found))
 
 
 def _corpus_share(scored: DataFrame, guess: float) -> tuple[float, float]:

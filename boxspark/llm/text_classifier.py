@@ -1,4 +1,4 @@
-"""A logistic classifier of a text's quality, from the shape of the text alone."""
+"""A logistic classifier of texts, and the features of a text's shape that tell its quality."""
 
 import string
 from dataclasses import dataclass
@@ -20,7 +20,6 @@ _CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", *_MARKS)
 _CLASS_OF = np.array(
     [next((no for no, own in enumerate(_CLASSES, 1) if chr(b) in own), 0) for b in range(256)]
 )
-N_FEATURES = len(_CLASSES) + 6
 
 
 @dataclass(frozen=True)
@@ -74,12 +73,12 @@ def fit_classifier(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Tex
     good = sample["quality"].to_numpy()
     share = float((good.sum() + 0.5) / (len(good) + 1))
     if len(np.unique(good)) < 2:
-        return TextClassifier((0.0,) * N_FEATURES, float(np.log(share / (1 - share))), share)
+        return TextClassifier((), float(np.log(share / (1 - share))), share)
 
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(good), -1)
     centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 0.01
     inputs = np.hstack([(features - centre) / scale, np.ones((len(good), 1))])
-    fitted, penalty = np.zeros(N_FEATURES + 1), np.diag([1.0] * N_FEATURES + [1e-3])
+    fitted, penalty = np.zeros(inputs.shape[1]), np.diag([1.0] * features.shape[1] + [1e-3])
     for _ in range(100):
         expected = 0.5 + 0.5 * np.tanh(inputs @ fitted / 2)
         curvature = (inputs.T * (expected * (1 - expected))) @ inputs + penalty

@@ -61,6 +61,13 @@ def test_quality_verdicts_agree_with_the_labels(results, medium_tables):
         assert (verdicts.kept == verdicts.quality).mean() > 0.98
 
 
+def test_toxic_documents_are_flagged_and_harmless_ones_left_alone(results, medium_tables):
+    labels = pd.read_parquet(f"{medium_tables}/labels.parquet").rename(columns={"toxic": "label"})
+    flagged = results["site_quality"].to_pandas().merge(labels).groupby("label").toxic.mean()
+    # Some fifty toxic examples teach only the commonest cues.
+    assert flagged[1] > 0.55 and flagged[0] < 0.01
+
+
 def test_stored_documents_follow_each_other_without_gaps(results):
     stored = results["token_blocks"].to_pandas().sort_values("doc_id")
     assert (stored.start == stored.n_tokens.cumsum() - stored.n_tokens).all()

@@ -72,7 +72,35 @@ def test_held_out_documents_are_told_apart_among_odd_rows(spark):
 def test_without_labels_nothing_is_rejected(spark, texts):
     docs, labels = documents(spark, texts), small_frame(spark, [], LABELS)
     scores = score_quality(docs, labels, F.col("source"), F.lit(None))
-    assert [row.kept for row in scores.collect()] == [True] * len(texts)
+    assert [(row.kept, row.toxic) for row in scores.collect()] == [(True, False)] * len(texts)
+
+
+def test_toxic_documents_are_found_by_words_learned_from_other_documents(spark):
+    chance = random.Random(6)
+    # Insults that are made up for the test.
+    insults = ["Grumpf!", "snarlk,", "BLÖRG", "zonkt", "(krazz)"]
+
+    def text(toxic: bool) -> str:
+        return " ".join([prose(chance, chance.randint(3, 20)), *chance.sample(insults, 2 * toxic)])
+
+    texts = {no: text(no % 5 == 0) for no in range(600)}
+    # A third of all rows are copies of one toxic text, whose other words must not become cues.
+    harmless_part = prose(chance, 10)
+    copies = dict.fromkeys(range(1000, 1300), f"{harmless_part} blörg grumpf")
+    labels = [(no, 1, int(no % 5 == 0)) for no in range(400)] + [(no, 1, 1) for no in copies]
+    labels += [(401, 1, None), (None, 0, 1), (9001, 0, 0), (9002, None, 0)]
+    docs = documents(spark, texts | copies | ODD_TEXTS | {601: harmless_part})
+    labels = small_frame(spark, labels, f"{LABELS}, toxic int")
+    found = by_id(score_quality(docs, labels, F.col("source"), F.col("lang")))
+    assert {no for no, row in found.items() if row.toxic} == {*range(0, 600, 5), *copies}
+
+
+def test_labels_drawn_by_lot_mark_nothing_as_toxic(spark):
+    chance = random.Random(7)
+    docs = documents(spark, {no: prose(chance, 20) for no in range(400)})
+    labels = [(no, 1, int(chance.random() < 0.15)) for no in range(400)]
+    labels = small_frame(spark, labels, f"{LABELS}, toxic int")
+    assert score_quality(docs, labels, F.col("source"), F.col("lang")).where("toxic").isEmpty()
 
 
 def test_host_and_section_of_an_address(spark):
