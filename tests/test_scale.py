@@ -95,6 +95,35 @@ def test_thousands_of_requests_for_one_team_are_spread(spark, lopsided_tables, m
     assert largest_task_share(scouted.select("game_id")) < 0.2
 
 
+def test_equal_requests_are_computed_once_and_copied_in_many_tasks(spark, lopsided_tables):
+    archive = Archive.read(spark, lopsided_tables).settled()
+    rows = [request(number, last_round=4 if number == 7 else None) for number in range(4000)]
+    requests = table(spark, "report_requests", rows)
+    requested = materialize(scouting.requested_teams(requests, archive.results))
+    teams, hand_out = scouting.without_repeats(requested)
+    assert sorted(row.request_id for row in teams.collect()) == [0, 7]
+    copies = hand_out(teams).select("request_id", "last_round")
+    assert sorted(copies.collect()) == [(row["request_id"], row["last_round"]) for row in rows]
+    assert largest_task_share(copies) < 0.2
+
+
+def test_copied_reports_agree_with_the_statements(spark, tmp_path):
+    kinds = [{}, {"target": "t"}, {"target": "T1"}, {"players": "ruiz"}, {"lang": "Castellano"}]
+    tables = write_tables(
+        tmp_path,
+        box_lines=[row for game in range(6) for row in box_score(game, ast=str(game))],
+        fixtures=[fixture(game, away_team=f"T{game % 2}", round_no=game + 1) for game in range(6)],
+        report_requests=[request(number, **kind) for number, kind in enumerate(kinds * 3)],
+    )
+    names = ("scout_games", "scout_rankings", "scout_team_report")
+    runs = (lambda name=name: jobs()[name](spark, tables).toArrow() for name in names)
+    *results, summary = run_together(spark, *runs, lambda: jobs()["scout_run"](spark, tables))
+    for name, actual in zip(names, results):
+        assert_same_rows(actual, expected_result(name, tables))
+    counts = [row[1:] for row in sorted(summary.collect())]
+    assert counts == counts[: len(kinds)] * 3 and all(all(own) for own in counts)
+
+
 @pytest.mark.parametrize("name", ["box_line_load", "league_player_report"])
 def test_raw_lines_are_scanned_twice_at_most(spark, small_tables, name):
     executions = spark._jsparkSession.sharedState().statusStore()
