@@ -6,8 +6,8 @@ are sent to one shard, chosen from the window's words alone:
 * A window's anchor is the smallest hash among its runs of about half its length. Neighbouring
   windows mostly share it, so there are ten times fewer anchors than words. A window whose anchor
   occurs nowhere else cannot repeat, and needs no shard.
-* The windows of an anchor go to the shard of the first document that has the anchor, and all of
-  them become part of that shard's reference.
+* The windows of an anchor go to the shard of one section of a document that has the anchor, and all
+  of them become part of that shard's reference. A section has few anchors, which bounds its shard.
 * An anchor with more than ``CROWD`` occurrences would make a shard of unbounded size. Its windows
   are told apart by their own hashes, and only the first and last occurrence of each join the
   reference. Such a shard has as many lanes as its readers need, and the reference is copied to
@@ -83,7 +83,7 @@ def _route_crowded(texts: DataFrame, runs: DataFrame, width: int, store: Store)
 
 def _home() -> Column:
     """The aggregate that names a group's shard. Groups along one passage mostly get the same."""
-    return F.xxhash64(F.min("doc_id"), F.floor(F.min("first") / SECTION_WORDS)).alias("home")
+    return F.min(F.xxhash64("doc_id", F.floor(F.col("first") / SECTION_WORDS))).alias("home")
 
 
 def _joined_up(runs: DataFrame, keys: list[str]) -> DataFrame:
@@ -108,7 +108,10 @@ def _joined_up(runs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _anchor_runs(batches: Batches, width: int) -> Batches:
-    """The runs of windows with one anchor. It ``occurs`` twice in a run that may repeat itself."""
+    """The runs of windows with one anchor, and about how many ``occurrences`` of it each has.
+
+    A run that may repeat itself counts as two at least.
+    """
     gram = max(1, width * 4 // 9)
     choices = width - gram + 1
     for batch in arrays.bounded(batches):
@@ -129,12 +132,13 @@ def _anchor_runs(batches: Batches, width: int) -> Batches:
         for distance in range(1, choices + 1):
             recurs[:-distance] |= grams[distance:] == grams[:-distance]
         recurring = arrays.offsets_of(recurs)
+        may_repeat = recurring[last + choices] > recurring[first]
         columns = {
             "anchor": anchors[bounds[:-1]].view(np.int64),
             "doc_id": batch["doc_id"].take(owners),
             "first": (first - words.offsets[owners]).astype(np.int32),
             "last": (last - words.offsets[owners]).astype(np.int32),
-            "occurrences": np.int32(1) + (recurring[last + choices] > recurring[first]),
+            "occurrences": 1 + np.maximum(may_repeat, (last - first) // choices).astype(np.int32),
         }
         yield pa.record_batch(columns)
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from boxspark.llm import reference_shards, substrings
 from boxspark.llm.substrings import remove_repeated_spans
 from boxspark.llm.suffix_automaton import build_automaton
+from boxspark.storage import scratch_tables
 from tests.llm.texts import ODD_TEXTS, by_id, documents, words
 
 
@@ -56,6 +57,30 @@ def test_removal_equals_counting_all_windows(spark, corpus, monkeypatch, width,
         assert row.spans or row.text == (corpus[doc_id] or "")
 
 
+def reference_sizes(spark, corpus: dict) -> Counter:
+    """How many windows of 35 words the automaton of each shard is built from."""
+    sizes, texts = Counter(), documents(spark, corpus).select("doc_id", "text")
+    with scratch_tables(spark) as store:
+        for row in reference_shards.route_windows(texts, 35, store).where("in_reference").collect():
+            sizes[row.home, row.lanes] += row.last - row.first + 1
+    return sizes
+
+
+def test_a_long_text_that_short_ones_quote_is_home_to_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(reference_shards, "SECTION_WORDS", 500)
+    anthology = words(random.Random(4), 20_000)
+    quotations = {at + 1: " ".join(anthology[at : at + 200]) for at in range(0, 20_000, 200)}
+    sizes = reference_sizes(spark, {0: " ".join(anthology)} | quotations)
+    assert sizes.total() > 30_000 and max(sizes.values()) < 1500
+
+
+def test_a_text_that_goes_round_in_circles_needs_a_small_automaton(spark):
+    corpus = {1: "la " * 50_000, 2: f"start {'tic tac toe ' * 10_000}end"}
+    assert reference_sizes(spark, corpus).total() < 100
+    found = by_id(remove_repeated_spans(documents(spark, corpus)))
+    assert (found[1].text, found[2].text) == ("", "start end")
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab", max_size=12), max_size=4), st.text("abc", max_size=15))
 def test_matching_statistics_equal_a_direct_search(passages, query):
