@@ -2,9 +2,11 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. Boundaries thus
 follow the content: a passage is cut at the same places wherever it stands, and an edit disturbs
-only the chunks around it. Chunks first meet as fingerprints. Only those whose fingerprint repeats
-are shuffled with their text, and a chunk is removed only if its bytes equal those of an earlier
-one.
+only the chunks around it. A chunk that comes out too short reaches back into the one before it, so
+that a copied passage leaves no single lines behind.
+
+Chunks first meet as fingerprints. Only those whose fingerprint repeats are shuffled with their
+text, and a chunk is removed only if its bytes equal those of an earlier one.
 
 Everything runs on Spark's built-in functions. Copies of a hot chunk are reduced to one row in each
 task before they are counted, and the joins back to the occurrences are ones that Spark can split.
@@ -24,9 +26,9 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """``docs`` without the later copies of every chunk of at least ``min_lines`` filled lines.
 
-    Lines end at ``\\n``, and chunks hold ``mean_lines`` of them on average. The copy that stays is
-    the first by ``doc_id`` and position, so repeats within one document go too. Blank lines belong
-    to their chunk but do not count towards ``min_lines``.
+    Lines end at ``\\n``, and a chunk ends after every ``mean_lines`` filled ones on average. Blank
+    lines go with the line before them. The copy that stays is the first by ``doc_id`` and position,
+    so repeats within one document go too, and the first occurrence of every line always stays.
 
     All columns are kept and ``text`` is replaced; a null text stays null. ``n_lines`` (before) and
     ``n_lines_removed`` are added, in place of any columns of these names.
@@ -50,18 +52,27 @@ def cut_chunks(texts: DataFrame, mean_lines: int, rolling_lines: int, min_lines:
         f"coalesce({_rotated(f'get(hashes, line - {back + 1})', back)}, 0)"
         for back in range(rolling_lines)
     )
-    ends_here = f"line IN (0, size(hashes)) OR pmod(xxhash64({rolled}), {mean_lines}) = 0"
-    bounds = f"filter(sequence(0, size(hashes)), line -> {ends_here})"
-    pieces = """transform(slice(bounds, 2, size(bounds)), (end, no) ->
-        struct(bounds[no] AS first, slice(lines, bounds[no] + 1, end - bounds[no]) AS lines))"""
+    by_content = f"line >= {min_lines} AND pmod(xxhash64({rolled}), {mean_lines}) = 0"
+    filled = r"filter(sequence(0, size(lines) - 1), no -> lines[no] RLIKE '\\S')"
+    # From here on only filled lines are counted, and ``starts`` leads back to all lines.
+    counted = {
+        "hashes": "transform(filled, no -> xxhash64(lines[no]))",
+        "starts": "concat(array(0), slice(filled, 2, size(filled)), array(size(lines)))",
+    }
+    bounds = f"filter(sequence(0, size(hashes)), line -> line IN (0, size(hashes)) OR {by_content})"
+    ranges = f"""transform(slice(bounds, 2, size(bounds)), (end, no) ->
+        struct(starts[least(bounds[no], end - {min_lines})] AS first, starts[end] AS end))"""
+    chunks = r"""transform(ranges, own -> struct(own.first AS first, own.end - own.first AS size,
+        array_join(slice(lines, own.first + 1, own.end - own.first), '\n') AS chunk))"""
     return (
         texts.where(F.col("text").isNotNull())
         .selectExpr("doc_id", computed_once({"lines": r"split(text, '\n')"}))
-        .selectExpr("*", computed_once({"hashes": "transform(lines, line -> xxhash64(line))"}))
-        .selectExpr("doc_id", "lines", computed_once({"bounds": bounds}))
-        .selectExpr("doc_id", f"inline({pieces})")
-        .where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= min_lines)
-        .select("doc_id", "first", F.size("lines").alias("size"), _joined("lines").alias("chunk"))
+        .selectExpr("*", computed_once({"filled": filled}))
+        .where(F.size("filled") >= min_lines)
+        .selectExpr("*", computed_once(counted))
+        .selectExpr("*", computed_once({"bounds": bounds}))
+        .selectExpr("*", computed_once({"ranges": ranges}))
+        .selectExpr("doc_id", f"inline({chunks})")
     )
 
 
@@ -100,7 +111,7 @@ def _later_copies(suspects: DataFrame) -> DataFrame:
         suspects.join(splittable(originals, ["chunk"]), "chunk")
         .where(place != F.col("original"))
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(lines)).alias("removed"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("removed"))
     )
 
 

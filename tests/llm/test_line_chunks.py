@@ -20,13 +20,14 @@ def corpus() -> dict:
 
 
 def without_later_copies(spark, corpus: dict) -> dict:
-    present = {no: text for no, text in corpus.items() if text is not None}
-    lines = {no: dict(enumerate(text.split("\n"))) for no, text in present.items()}
+    whole = {no: text.split("\n") for no, text in corpus.items() if text is not None}
+    lines = {no: dict(enumerate(own)) for no, own in whole.items()}
     chunks, seen = cut_chunks(documents(spark, corpus).select("doc_id", "text"), 3, 2, 2), set()
     for doc_id, first, size, chunk in sorted(chunks.collect()):
-        assert chunk == "\n".join(lines[doc_id][no] for no in range(first, first + size))
+        assert chunk.split("\n") == whole[doc_id][first : first + size]
+        assert sum(bool(line.strip()) for line in chunk.split("\n")) >= 2
         for no in range(first, first + size) if chunk in seen else ():
-            del lines[doc_id][no]
+            lines[doc_id].pop(no, None)
         seen.add(chunk)
     return {no: "\n".join(lines[no].values()) if no in lines else None for no in corpus}
 
@@ -45,6 +46,16 @@ def test_later_copies_of_chunks_go_and_all_else_stays(spark, corpus):
     assert (found[9001].n_lines, found[42].n_lines, found[42]["a.b"]) == (0, 5000, "extra")
 
 
+def test_a_copy_leaves_no_line_behind(spark):
+    chance = random.Random(8)
+    originals = {no: prose(chance, 2 + no % 20) for no in range(60)}
+    originals |= {no: "\n" + prose(chance, 9).replace("\n", "\n \n") + "\n" for no in range(60, 80)}
+    copies = {100 + no: text for no, text in originals.items()}
+    found = by_id(remove_repeated_chunks(documents(spark, originals | copies)))
+    assert {no: row.text for no, row in found.items()} == originals | dict.fromkeys(copies, "")
+    assert all(found[no].n_lines_removed == found[no].n_lines for no in copies)
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, corpus, monkeypatch):
     repeated = line_chunks._repeated
     alike = {"print": F.lit(0)}
