@@ -150,15 +150,15 @@ class _Parser:
                 return
 
     def inline(self, tag: str, attributes: str) -> None:
-        """Open an element that is no block by its tag. An advert or a named component is one."""
+        """Open an element of no known role. A named component is a box, and an advert unread."""
         hints, displayed = _read_attributes(tag, attributes)
         if tag in _EMPTY or attributes.endswith(('"/', "'/", " /")):
             return
         if self.hiding:
             self.hiding += [tag] * (tag == self.hiding[0])
-        elif hints & _HINT_OF["advert"] or (hints and "-" in tag):
+        elif "-" in tag and (hints or self.open[tag]):
             self.start(tag, attributes)
-        elif not displayed:
+        elif not displayed or hints & _HINT_OF["advert"]:
             self.hiding = [tag]
 
     def end_inline(self, tag: str) -> None:

@@ -70,6 +70,8 @@ def test_boilerplate_is_known_by_joined_names_custom_tags_and_captions(spark):
     [
         ("<p>flo<span hidden>a<span>b</span>c</span>od</p>", ["flood"]),
         ('<p>a<i style="display: none">never closed<p>b', ["a", "b"]),
+        ('<p>a <span class="ad"><span>x</span> y</span> b', ["a b"]),
+        ('<p>a <span class="ad">never closed<p>b', ["a", "b"]),
         ('<p>a <img hidden>b <i hidden class="x"/>c', ["a b c"]),
         ('<body class="ads" hidden>a <my-term>b</my-term> c', ["a b c"]),
     ],
