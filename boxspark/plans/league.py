@@ -79,8 +79,9 @@ def league_rankings_wide(
     **source: Unpack[Source],
 ) -> DataFrame:
     """The ranking sheet of every league season: a line per place with 43 players and values."""
-    ranked = league_rankings(spark, data_dir, min_games=min_games, **source)
-    return _exported(rankings.side_by_side(ranked, LEAGUE_SEASON), out, "rankings", lang)
+    report = _season_report(spark, data_dir, **source)
+    sheet = rankings.rank_players(report, LEAGUE_SEASON, F.lit(min_games), rankings.side_by_side)
+    return _exported(sheet, out, "rankings", lang)
 
 
 def league_round_log(
@@ -186,7 +187,8 @@ def player_careers(spark: SparkSession, data_dir: str, **source: Unpack[Source])
 
 
 def _season_report(spark: SparkSession, data_dir: str, **source: Unpack[Source]) -> DataFrame:
-    played = select_games(spark, data_dir, **source).player_games()
+    chosen = select_games(spark, data_dir, **source)
+    played = chosen.player_games_by_team() if isinstance(chosen, Archive) else chosen.player_games()
     return materialize(reports.player_report(played, PLAYER_SEASON))
 
 
