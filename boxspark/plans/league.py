@@ -166,8 +166,11 @@ def league_segment_splits(
     opponents = rankings.standings(archive.results).selectExpr(
         *LEAGUE_SEASON, "team AS opp", "tier = 'top' AS vs_top", "tier = 'bottom' AS vs_bottom"
     )
-    played = archive.player_games(sides.join(opponents, [*LEAGUE_SEASON, "opp"]))
-    labelled = segments.by_segment(played, PLAYER_SEASON, segments.PLAYER_SEGMENTS)
+    sides = materialize(sides.join(opponents, [*LEAGUE_SEASON, "opp"]))
+    played, tasks = archive.player_games(sides), archive.tasks_for(sides, TEAM_SEASON)
+    if tasks:
+        played = played.repartition(tasks, *TEAM_SEASON)
+    labelled = segments.by_segment(played, PLAYER_SEASON, segments.PLAYER_SEGMENTS, bool(tasks))
     keys = (*PLAYER_SEASON, "segment")
     return reports.player_report(labelled, keys).select(*keys, *_SPLIT_FIGURES)
 
