@@ -38,7 +38,7 @@ def game_page_scrape(spark: SparkSession, data_dir: str, out: str | None = None)
     """
     out = output_folder(spark, out)
     stored = use_all_cores(read_table(spark, data_dir, "game_pages"))
-    scraped = materialize(pages.scrape_game_pages(stored))
+    scraped = pages.scraped_once(stored)
     raw = pages.page_lines(pages.newest_pages(scraped, ("game_code",))).select(
         "game_code", "line_no", "page_id", "home", "team", *RAW_CELLS
     )

@@ -36,7 +36,7 @@ class LivePageLines:
         return self.store.read().select(*shown)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        scraped = materialize(pages.scrape_game_pages(use_all_cores(batch)))
+        scraped = pages.scraped_once(use_all_cores(batch))
         raw = pages.page_lines(scraped.where("reason IS NULL"))
         unreadable, rejected = pages.set_aside(scraped), lines.unreadable_lines(raw)
         run_together(
