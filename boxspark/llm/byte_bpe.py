@@ -26,6 +26,9 @@ _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_MARK = np.isin(np.arange(256), list(_MARKS))
 _IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
 
+# How much an encoder remembers, in bytes of words and their ids, before it starts afresh.
+MEMORY_BYTES = 32 << 20
+
 
 class TextEncoder:
     """Gives texts exactly the ids that the tokenizer gives each whole, without special tokens.
@@ -38,12 +41,35 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_words = _splits_into_words(json.loads(definition))
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if not self.by_words:
             return self._encode_any(texts)
         data, offsets = arrays.text_bytes(texts)
-        return arrays.encode_in_parts((data, offsets), _word_cuts(data), self._encode_parts)
+        return arrays.encode_in_parts((data, offsets), _word_cuts(data), self._recall_parts)
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_binary())
+        self._ids, self._starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _recall_parts(self, parts: pa.Array) -> Ragged:
+        """The ids of distinct parts, of which only those new to this encoder are encoded."""
+        found = pc.index_in(self._known, value_set=parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        if len(new):
+            ids, offsets = self._encode_parts(new)
+            self._known = pa.concat_arrays([self._known, new])
+            self._starts = np.append(self._starts, len(self._ids) + offsets[1:])
+            self._ids = np.append(self._ids, ids)
+        lengths = np.diff(self._starts)[places]
+        ids = self._ids[arrays.ranges(self._starts[places], lengths)]
+        if self._known.nbytes + self._ids.nbytes + self._starts.nbytes > MEMORY_BYTES:
+            self._forget()
+        return ids, arrays.offsets_of(lengths)
 
     def _encode_parts(self, parts: pa.Array) -> Ragged:
         parts = parts.cast(pa.large_string())

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def write_tokens(
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text("utf-8")
     ordered = id_and_text(identified(docs)).repartitionByRange("doc_id")
-    stage = partial(_stage, definition=definition, end_id=end_id, limit=block_text_bytes)
+    shared = spark.sparkContext.broadcast({"definition": definition})
+    stage = partial(_stage, shared=shared, end_id=end_id, limit=block_text_bytes)
     with scratch_tables(spark):
         staged = ordered.sortWithinPartitions("doc_id").mapInArrow(stage, _STAGED)
         staged = materialize(staged.withColumn("part", F.spark_partition_id()))
@@ -115,9 +117,16 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return touched.select("start", "frame").mapInArrow(decode, "start long, ids array<int>")
 
 
-def _stage(batches: Batches, definition: str, end_id: int, limit: int) -> Batches:
+def _encoder(shared: Broadcast) -> TextEncoder:
+    """A worker keeps a broadcast value from task to task, and with it all its encoder has seen."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
+def _stage(batches: Batches, shared: Broadcast, end_id: int, limit: int) -> Batches:
     """Tokenise a sorted partition into blocks, packed until the frequency table is known."""
-    encode, offset = TextEncoder(definition), 0
+    encode, offset = _encoder(shared), 0
     for batch in arrays.bounded(batches, limit=limit):
         ids, offsets = encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id)

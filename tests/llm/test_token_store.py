@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from boxspark.llm import rans
+from boxspark.llm import byte_bpe, rans
 from boxspark.llm.byte_bpe import TextEncoder
 from boxspark.llm.corpus import tokenizer_file
 from boxspark.llm.jobs import BYTE_TOKENIZER
@@ -37,6 +37,18 @@ def test_texts_get_the_ids_that_the_tokenizer_gives_each_whole(encoders, texts):
     assert [ids[first:end].tolist() for first, end in pairwise(offsets)] == expected
 
 
+@pytest.mark.parametrize(("memory", "asked_again"), [(1 << 20, []), (0, [b"one", b" two"])])
+def test_words_are_remembered_between_blocks_up_to_a_bound(monkeypatch, memory, asked_again):
+    monkeypatch.setattr(byte_bpe, "MEMORY_BYTES", memory)
+    encode = TextEncoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8"))
+    encode(pa.array(["one two"]))
+    asked, ask = [], encode._encode_parts
+    monkeypatch.setattr(encode, "_encode_parts", lambda p: asked.extend(p.to_pylist()) or ask(p))
+    ids, _ = encode(pa.array(["one two three"]))
+    assert asked == [*asked_again, b" three"]
+    assert ids.tolist() == encode.tokenizer.encode("one two three", add_special_tokens=False).ids
+
+
 def skewed_ids(count: int) -> np.ndarray:
     return (np.random.default_rng(count).zipf(1.2, count) % 70_000).astype(np.int32)
 
