@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxspark.operators.distribution import use_all_cores
-from boxspark.operators.lines import fold_names, parse_lines
+from boxspark.operators.lines import fold_names, parse_lines, size_aggregates, without_repeats
+from boxspark.operators.totals import sums
 from boxspark.sinks.revised import RevisedTable
 from boxspark.storage import materialize
 
@@ -38,7 +39,9 @@ class LineStore:
         Only the games in ``raw`` are rewritten. Lines that are stored already change nothing.
         """
         revision = self.table.next_revision() if revision is None else revision
-        versions = materialize(raw.select(self.game, *self.version).distinct())
+        keys = (self.game, *self.version)
+        sizes = materialize(raw.groupBy(*keys).agg(*size_aggregates()))
+        versions = sizes.select(*keys)
         typed = fold_names(use_all_cores(parse_lines(raw), scan=raw))
         arrived = typed.unionByName(versions, allowMissingColumns=True)
         before = self.table.lookup(versions, revision, like=arrived)
@@ -48,7 +51,10 @@ class LineStore:
             .agg(F.max(F.struct(*self.version)).alias("newest"))
             .select(self.game, "newest.*")
         )
-        merged = arrived.union(before).distinct().join(newest, newest.columns, "semi")
+        sizes = sizes.union(before.groupBy(*keys).agg(*size_aggregates()))
+        sizes = sizes.groupBy(*keys).agg(*sums(("n_rows", "n_numbers")))
+        distinct = without_repeats(arrived.union(before), sizes, keys)
+        merged = distinct.join(newest, newest.columns, "semi")
         after = self.table.commit(revision, merged.select(*arrived.columns))
         return _lines_of(before), _lines_of(after)
 

@@ -13,7 +13,6 @@ from boxspark.operators import forms, games, lines, pages, scoring, season_files
 from boxspark.operators.distribution import use_all_cores
 from boxspark.operators.quantiles import long_values
 from boxspark.operators.rankings import recent_form
-from boxspark.operators.totals import sums
 from boxspark.session import run_together
 from boxspark.sinks.line_store import LineStore
 from boxspark.sinks.revised import RevisedTable
@@ -72,10 +71,17 @@ class LivePlayerTotals:
 
     @staticmethod
     def _added(typed: DataFrame, sign: int) -> DataFrame:
-        """What the lines add to their players' totals, game by game, times ``sign``."""
-        played = typed.where("NOT is_total").groupBy(*PLAYER_SEASON, "game_id").agg(*sums(AMOUNTS))
-        signed = (f"{sign} * {name} AS {name}" for name in AMOUNTS)
-        return played.selectExpr(*PLAYER_SEASON, f"{sign} AS games", *signed)
+        """What the lines add to their players' totals, times ``sign``.
+
+        Games are counted on the keys alone, so the amounts are never shuffled game by game.
+        """
+        played = typed.where("NOT is_total")
+        signed = (f"{sign}L * {name} AS {name}" for name in AMOUNTS)
+        amounts = played.selectExpr(*PLAYER_SEASON, "0 AS games", *signed)
+        listed = played.select(*PLAYER_SEASON, "game_id").distinct()
+        return amounts.unionByName(
+            listed.selectExpr(*PLAYER_SEASON, f"{sign} AS games"), allowMissingColumns=True
+        )
 
 
 class LiveTeamGames:
