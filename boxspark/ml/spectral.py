@@ -7,14 +7,14 @@ one pass adds up. Half of the landmarks are drawn evenly and the others by their
 chosen so far, so that a small group far from the rest gets landmarks of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxspark.ml.blocks import Vectors, pairwise_squares
+from boxspark.ml.blocks import BLOCK_ROWS, Vectors, pairwise_squares
 from boxspark.ml.kmeans import draw_by_distance, fit_kmeans
 
 LANDMARKS = 300
@@ -56,11 +56,19 @@ def spectral_clusters(
 
     @F.pandas_udf("int")
     def nearest(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(pairwise_squares(embed(rows.to_numpy()), centres).argmin(axis=1))
+        return pd.Series(_nearest_centres(rows.to_numpy(), embed, centres))
 
     return frame.withColumn("cluster", nearest(F.struct(*columns)))
 
 
+def _nearest_centres(
+    points: np.ndarray, embed: Callable[[np.ndarray], np.ndarray], centres: np.ndarray
+) -> np.ndarray:
+    """Each row's cluster. Rows are tied to the landmarks block by block, however many come."""
+    blocks = np.split(points, range(BLOCK_ROWS, len(points), BLOCK_ROWS))
+    return np.concatenate([pairwise_squares(embed(b), centres).argmin(axis=1) for b in blocks])
+
+
 def _kernel_width(landmarks: np.ndarray) -> float:
     """The usual squared distance from a landmark to its seventh neighbour.
 
