@@ -6,7 +6,7 @@ from boxspark.operators import ordering
 from boxspark.plans import scouting
 from boxspark.sinks import csv_files
 from boxspark.sinks.layouts import Layout
-from tests.builders import box_score, fixture, request, write_tables
+from tests.builders import box_score, fixture, request, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +47,15 @@ def test_a_log_keeps_its_order_whether_or_not_its_request_fits_one_task(
     fetched = scouting.fetch_report(spark, str(tmp_path), "player_game_log", 1).collect()
     expected = [(name, points) for name in ("RUIZ, ANA", "SOL, EVA") for points in (1, 2)]
     assert [(row.Name, row.Points) for row in fetched] == expected
+
+
+def test_written_keys_are_those_of_the_rows_as_stored(spark, tmp_path):
+    written = [(1, 'OWLS, "B"'), (1, ""), (-2, None), (None, "FOXES"), (2**62, "7")]
+    rows = spark.createDataFrame(written, "request_id bigint, team string")
+    layout = Layout(("request_id", "team"), separator=",")
+    for name, own in (("all", rows), ("none", rows.limit(0))):
+        path = str(tmp_path / name)
+        stored = csv_files.write_keyed_csv(own, path, layout, "request_id")
+        keys = csv_files.written_keys(spark, path, layout)
+        assert rows_of(keys, "request_id") == rows_of(stored, "request_id")
+        assert keys.count() == own.count()
