@@ -31,3 +31,17 @@ def test_more_rows_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(distribution, "TASK_ROWS", 10)
     monkeypatch.setattr(distribution, "MIN_TASK_ROWS", 1)
     assert distribution.by_keys(spark.range(400), ["id"], 400).rdd.getNumPartitions() >= 40
+
+
+def test_players_are_qualified_in_the_one_shuffle_that_ranks_them(spark, capsys):
+    sheet_of_uneven_leagues(spark).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_rows_that_compress_well_are_not_merged_into_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "TASK_ROWS", 10)
+    monkeypatch.setattr(distribution, "MIN_TASK_ROWS", 1)
+    session, tasks = spark.newSession(), 2 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 2 * tasks)
+    dealt = distribution.by_keys(session.range(10 * tasks), ["id"], 10 * tasks)
+    assert dealt.rdd.getNumPartitions() == tasks
